@@ -1,6 +1,7 @@
 """Counts that arrive as text, and sums that are never null or infinite."""
 
 import math
+import string
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,7 +15,8 @@ _EUCLID_STEPS = 92
 def parse_count(text: ColumnOrName) -> Column:
     """The number written as one to nine ASCII digits; null for `1.0`, `-1`, ` 1` and the like."""
     text = as_column(text)
-    return F.when(text.rlike(r"\A[0-9]{1,9}\z"), text.try_cast("bigint"))
+    only_digits = F.btrim(text, F.lit(string.digits)) == ""
+    return F.when(F.octet_length(text).between(1, 9) & only_digits, text.try_cast("bigint"))
 
 
 def finite(number: ColumnOrName) -> Column:

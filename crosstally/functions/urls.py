@@ -12,7 +12,8 @@ from crosstally.functions.columns import ColumnOrName
 # What may precede the host: white space, "//" with an optional scheme, and user info.
 _BEFORE_HOST = r"\A\s*+(?:(?:[A-Za-z][A-Za-z0-9+.-]*+:)?//)?+(?:[^/?#@]*+@)*+"
 # The host: a bracketed IPv6 address, or the text up to a port, path, query, fragment or space.
-_HOST = r"(\[[^\]]*+\]|[^/?#:\s]*+)"
+# White space is spelled out because Java matches a class that contains \s several times slower.
+_HOST = r"(\[[^\]]*+\]|[^/?#: \t\n\x0B\f\r]*+)"
 # A mirror's prefix, unless it is all there is, and the dot of a fully qualified name.
 _HOST_DECORATION = r"\A(?:www|m)\.(?!\z)|\.\z"
 

@@ -1,17 +1,32 @@
 """Rows that are equal in every column: counting them, and writing them out again."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crosstally.sources.scratch import materialize
+
 
 def count_copies(rows: DataFrame, name: str) -> DataFrame:
     """Each distinct row once, with its number of copies in column `name`. Nulls are equal."""
     return rows.groupBy(*rows.columns).agg(F.count("*").alias(name))
 
 
+def count_rare_copies(rows: DataFrame, name: str, telling: Sequence[str]) -> DataFrame:
+    """`count_copies` for wide rows of which few have copies. The result is cheap to read twice.
+
+    Only a hash of the `telling` columns is grouped at first. Whole rows are compared just where
+    that hash repeats, so the choice of columns affects the speed but never the result.
+    """
+    hashed = rows.withColumn("_hash", F.xxhash64(*telling))
+    repeated = materialize(hashed.groupBy("_hash").count().where(F.col("count") > 1).drop("count"))
+    singles = hashed.join(repeated, "_hash", "left_anti").drop("_hash")
+    suspects = hashed.join(repeated, "_hash", "left_semi").drop("_hash")
+    return materialize(count_copies(suspects, name)).unionByName(singles.withColumn(name, F.lit(1)))
+
+
 def expand_copies(rows: DataFrame, name: str, chunk_size: int = 100_000) -> DataFrame:
     """Undo `count_copies`: repeat each row as often as column `name` says.
 

@@ -10,7 +10,7 @@ to that size with joins, taking out many rarely visited states per pass.
 """
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -154,13 +154,14 @@ def _put_back(visits: DataFrame, removed: DataFrame, detours: DataFrame) -> Data
 def _solve_in_tasks(edges: DataFrame) -> DataFrame:
     """`visits`, which is N[target, source], for every edge of chains that are small enough."""
 
-    def solve(chain: pd.DataFrame) -> pd.DataFrame:
-        codes, states = pd.factorize(np.concatenate([chain["source"], chain["target"]]))
-        sources, targets = np.split(codes, 2)
-        size = len(states)
+    def solve(chain: pa.Table) -> pa.Table:
+        names = pa.concat_arrays(chain["source"].chunks + chain["target"].chunks)
+        states = names.dictionary_encode()
+        sources, targets = states.indices.to_numpy().reshape(2, -1)
+        size = len(states.dictionary)
         chance, visits = np.zeros((size, size)), np.zeros((size, size))
         ends, stays = np.zeros(size), np.zeros(size)
-        chance[sources, targets] = chain.pop("chance")
+        chance[sources, targets] = chain["chance"].to_numpy()
 
         for last in reversed(range(size)):
             if not chance[last, :last].any() and not ends[last]:
@@ -174,10 +175,10 @@ def _solve_in_tasks(edges: DataFrame) -> DataFrame:
             visits[last, :last] = chance[last, :last] @ visits[:last, :last]
             visits[:last, last] = visits[:last, :last] @ chance[:last, last] * stays[last]
             visits[last, last] = stays[last] + chance[last, :last] @ visits[:last, last]
-        return chain.assign(visits=visits[targets, sources])
+        return chain.drop_columns("chance").append_column("visits", [visits[targets, sources]])
 
     schema = edges.withColumnRenamed("chance", "visits").schema
-    return edges.groupBy("chain").applyInPandas(solve, schema)
+    return edges.groupBy("chain").applyInArrow(solve, schema)
 
 
 def _chances(visits: DataFrame) -> DataFrame:

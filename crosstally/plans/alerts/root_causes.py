@@ -28,6 +28,9 @@ INCIDENT = ["hostname", "first_date", "last_date"]
 # What each condition costs a suspect's score, so that the shorter of two explanations wins.
 CONDITION_PENALTY = 0.05
 
+# A day of an incident, with that day's signed gap and the size of the whole incident's gap.
+_INCIDENT_DAY = [*INCIDENT, "date", "gap", "gap_deals"]
+
 
 def explain_incidents(
     flagged: DataFrame,
@@ -48,14 +51,13 @@ def explain_incidents(
     known_to_ads = [shape for shape in shapes if set(shape) <= {"campaign_id"}]
     daily = (
         stack(
-            _as_suspects(_crm_cells(crm, analytics, days), shapes, "deals"),
-            _as_suspects(_ad_cells(ads, analytics), known_to_ads, "credited"),
+            _as_suspects(_crm_deals(crm, analytics, days), shapes, "deals"),
+            _as_suspects(_ad_credits(ads, analytics, days), known_to_ads, "credited"),
         )
-        .groupBy(*SITE_DAY, *FACTORS)
+        .groupBy(*_INCIDENT_DAY, *FACTORS)
         .agg(total("deals").alias("deals"), total("credited").alias("credited"))
     )
-    scored = _scores(lookup(daily, days, SITE_DAY, "inner"))
-    best = top_per_group(scored, INCIDENT, [F.desc("score"), *map(F.desc, FACTORS)], 1)
+    best = top_per_group(_scores(daily), INCIDENT, [F.desc("score"), *map(F.desc, FACTORS)], 1)
     figures = ["gap_deals", "explained_deals", "coverage", "precision", "score"]
     return best.select(*INCIDENT, _explanation().alias("explanation"), *FACTORS, *figures)
 
@@ -63,30 +65,33 @@ def explain_incidents(
 def _incident_days(flagged: DataFrame) -> DataFrame:
     days = with_incident(flagged).withColumn("gap", F.col("crm_deals") - F.col("ads_deals"))
     whole_gap = F.sum(F.abs("gap")).over(Window.partitionBy(*INCIDENT))
-    return days.select(*INCIDENT, "date", "gap", whole_gap.alias("gap_deals"))
+    return days.withColumn("gap_deals", whole_gap).select(*_INCIDENT_DAY)
 
 
-def _crm_cells(crm: DataFrame, analytics: DataFrame, days: DataFrame) -> DataFrame:
+def _crm_deals(crm: DataFrame, analytics: DataFrame, days: DataFrame) -> DataFrame:
     deals = paid_site_rows(crm).where(present("deal_id"))
-    in_incidents = lookup(deals, days.select(*SITE_DAY), SITE_DAY, "left_semi").withColumns(
+    in_incidents = lookup(deals, days, SITE_DAY, "inner").withColumns(
         {"lead_source": F.col("source"), "landing_page": url_path("url")}
     )
     with_campaign = lookup(in_incidents, campaigns_of_deals(analytics), ["deal_id"])
-    return with_campaign.groupBy(*SITE_DAY, *FACTORS).agg(F.count("*").alias("deals"))
+    return with_campaign.withColumn("deals", F.lit(1))
 
 
-def _ad_cells(ads: DataFrame, analytics: DataFrame) -> DataFrame:
-    return with_site(ad_group_days(ads), analytics).withColumnRenamed("ads_deals", "credited")
+def _ad_credits(ads: DataFrame, analytics: DataFrame, days: DataFrame) -> DataFrame:
+    attributed = with_site(ad_group_days(ads.where(F.col("conversions") != 0)), analytics)
+    return lookup(attributed, days, SITE_DAY, "inner").withColumnRenamed("ads_deals", "credited")
 
 
-def _as_suspects(cells: DataFrame, shapes: list[tuple[str, ...]], figure: str) -> DataFrame:
-    """Each cell once for every choice of factors, with the factors not chosen set to null."""
+def _as_suspects(rows: DataFrame, shapes: list[tuple[str, ...]], figure: str) -> DataFrame:
+    """Each row once for every choice of factors, with the factors not chosen set to null."""
 
     def suspect(shape: tuple[str, ...]) -> Column:
         free = F.lit(None).cast("string")
         return F.struct(*((or_not_set(f) if f in shape else free).alias(f) for f in FACTORS))
 
-    return cells.select(*SITE_DAY, figure, F.inline(F.array(*map(suspect, shapes))))
+    # With a day's rows side by side, most of the copies are summed up before they are shuffled.
+    together = rows.hint("rebalance", *SITE_DAY)
+    return together.select(*_INCIDENT_DAY, figure, F.inline(F.array(*map(suspect, shapes))))
 
 
 def _scores(daily: DataFrame) -> DataFrame:

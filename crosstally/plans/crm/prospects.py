@@ -7,6 +7,7 @@ from crosstally.functions.columns import present
 from crosstally.functions.ids import is_captured
 from crosstally.operators.components import connected_components
 from crosstally.operators.joins import lookup
+from crosstally.sources.scratch import materialize
 
 LINKING_IDS = ["google_client_id", "click_id"]
 
@@ -31,11 +32,12 @@ def deal_groups(crm: DataFrame) -> DataFrame:
 
 def _links(rows: DataFrame) -> DataFrame:
     """Link each deal to the first deal with the same id, which connects as much as all pairs."""
-    uses = rows.unpivot("deal_id", LINKING_IDS, "kind", "id").where(is_captured("id")).distinct()
-    shared = (
+    uses = rows.unpivot("deal_id", LINKING_IDS, "kind", "id").where(is_captured("id"))
+    shared = materialize(
         uses.groupBy("kind", "id")
-        .agg(F.min("deal_id").alias("first_deal"), F.count("*").alias("deals"))
-        .where(F.col("deals") > 1)
+        .agg(F.min("deal_id").alias("first_deal"), F.max("deal_id").alias("last_deal"))
+        .where(F.col("first_deal") != F.col("last_deal"))
+        .drop("last_deal")
     )
     links = lookup(uses, shared, ["kind", "id"], "inner")
-    return links.select(F.col("deal_id").alias("left"), F.col("first_deal").alias("right"))
+    return links.select("deal_id", "first_deal").toDF("left", "right").distinct()

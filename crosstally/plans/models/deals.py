@@ -22,9 +22,9 @@ from crosstally.sources.scratch import materialize
 # The penalty on a weight equals a normal prior with this precision, so rare values stay near 0.
 PRIOR_PRECISION = 2.0
 MAX_ITERATIONS = 30
-# Hash slots per distinct attribute value, and their overall limit.
-SLOTS_PER_VALUE = 64
-MAX_SLOTS = 2**20
+# Hash slots per distinct attribute value, and the range that their total is kept in.
+SLOTS_PER_VALUE = 8
+MIN_SLOTS, MAX_SLOTS = 2**13, 2**20
 
 
 def untracked_risk(
@@ -104,7 +104,7 @@ def _predict(examples: DataFrame, deals: DataFrame) -> DataFrame:
     hasher = FeatureHasher(
         inputCols=list(_attributes()),
         outputCol="features",
-        numFeatures=min(values * SLOTS_PER_VALUE, MAX_SLOTS),
+        numFeatures=min(max(values * SLOTS_PER_VALUE, MIN_SLOTS), MAX_SLOTS),
     )
     regression = LogisticRegression(
         weightCol="weight",

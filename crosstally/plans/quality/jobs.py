@@ -25,7 +25,7 @@ class Validated(NamedTuple):
 
 def split_crm(warehouse: Warehouse, crm: DataFrame) -> Validated:
     """Replace `crm_clean` and `crm_quarantine`. Extra columns are carried along."""
-    checked = materialize(validation.check_crm(require_columns(crm, CRM_EXPORT, "crm_export")))
+    checked = validation.check_crm(require_columns(crm, CRM_EXPORT, "crm_export"))
     return Validated(
         _store(warehouse, "crm_clean", validation.clean_rows(checked)),
         _store(warehouse, "crm_quarantine", validation.quarantined_rows(checked)),
@@ -34,8 +34,7 @@ def split_crm(warehouse: Warehouse, crm: DataFrame) -> Validated:
 
 def split_hits(warehouse: Warehouse, hits: DataFrame, registry: DataFrame) -> Validated:
     """Replace `hits_clean`, typed and stored by day, and `hits_quarantine`."""
-    hits = require_columns(hits, WEB_HITS, "web_hits")
-    checked = materialize(validation.check_hits(hits, registry))
+    checked = validation.check_hits(require_columns(hits, WEB_HITS, "web_hits"), registry)
     typed = validation.clean_rows(checked).withColumns(
         {"date": parse_day("date"), "total_events": parse_count("total_events")}
     )

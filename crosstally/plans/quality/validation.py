@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from crosstally.functions.dates import parse_day
 from crosstally.functions.numbers import parse_count
 from crosstally.functions.urls import url_host
-from crosstally.operators.copies import count_copies, expand_copies
+from crosstally.operators.copies import count_rare_copies, expand_copies
 from crosstally.operators.joins import lookup
+from crosstally.operators.projections import with_costly_column
 from crosstally.plans.reports.views import registered_views
 
 OK, REPEAT = "ok", "repeat"
@@ -30,12 +31,10 @@ def check_crm(crm: DataFrame) -> DataFrame:
         .when(url_host("url").isNull(), "no_host")
         .when(F.col("lead_date") > F.col("date"), "lead_after_date")
     )
+    counted = count_rare_copies(crm, "copies", ["deal_id", "changed_at"])
+    judged = with_costly_column(counted, "first_verdict", fault.otherwise(OK))
     first = F.col("first_verdict")
-    return (
-        count_copies(crm, "copies")
-        .withColumn("first_verdict", fault.otherwise(OK))
-        .withColumn("later_verdict", F.when(first == OK, REPEAT).otherwise(first))
-    )
+    return judged.withColumn("later_verdict", F.when(first == OK, REPEAT).otherwise(first))
 
 
 def check_hits(hits: DataFrame, registry: DataFrame) -> DataFrame:
@@ -47,11 +46,9 @@ def check_hits(hits: DataFrame, registry: DataFrame) -> DataFrame:
         .when(parse_day("date").isNull(), "bad_date")
         .when(parse_count("total_events").isNull(), "bad_count")
     )
-    return (
-        lookup(count_copies(hits, "copies"), listed, ["view_id"])
-        .withColumns({"first_verdict": fault.otherwise(OK), "later_verdict": F.lit(REPEAT)})
-        .drop("is_listed")
-    )
+    counted = lookup(count_rare_copies(hits, "copies", ["hit_id"]), listed, ["view_id"])
+    judged = with_costly_column(counted, "first_verdict", fault.otherwise(OK))
+    return judged.withColumn("later_verdict", F.lit(REPEAT)).drop("is_listed")
 
 
 def clean_rows(checked: DataFrame) -> DataFrame:

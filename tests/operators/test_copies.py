@@ -1,6 +1,7 @@
+import pytest
 from pyspark.sql import functions as F
 
-from crosstally.operators.copies import count_copies, expand_copies, thin_copies
+from crosstally.operators.copies import count_copies, count_rare_copies, expand_copies, thin_copies
 from tests.support.compare import assert_same_rows
 
 
@@ -11,6 +12,13 @@ def test_expanding_undoes_counting(rows):
     assert_same_rows(expand_copies(counted, "copies", chunk_size=3), records)
 
 
+@pytest.mark.parametrize("telling", [["text"], ["n"], ["text", "n"]])
+def test_rare_copies_are_counted_exactly_whichever_columns_are_hashed(rows, telling):
+    records = [("a", 1), ("a", 1), ("a", 2), ("b", 2), ("c", 3), (None, None), (None, None)]
+    table = rows.of({"text": "string", "n": "int"}, records)
+    assert_same_rows(count_rare_copies(table, "copies", telling), count_copies(table, "copies"))
+
+
 def test_the_copies_of_one_row_are_made_by_many_tasks(rows):
     counted = rows.of({"text": "string", "copies": "bigint"}, [("hot", 80_000), ("none", 0)])
     copies = expand_copies(counted, "copies", chunk_size=1000)
