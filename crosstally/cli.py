@@ -1,24 +1,36 @@
 """The command line: jobs on a lasting warehouse, streams, and named queries."""
 
 import inspect
-from argparse import ArgumentParser, Namespace
+import logging
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 from functools import partial
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 from crosstally import Feeds, Warehouse
 from crosstally.catalog import named_queries
-from crosstally.plans.ads.jobs import create_ad_table, merge_restatements
+from crosstally.functions.columns import all_of
+from crosstally.functions.dates import days_before, instant
+from crosstally.plans.ads.jobs import AD_FIGURES, add_first_reports, merge_restatements
+from crosstally.plans.alerts.jobs import post_digest, post_volume_alert
 from crosstally.plans.alerts.messages import AlertSettings
 from crosstally.plans.crm.jobs import export_unsent_conversions
 from crosstally.plans.daily.jobs import run_day
+from crosstally.plans.estimates.jobs import replace_deal_sketches
 from crosstally.plans.ingest import jobs as ingest
 from crosstally.plans.quality import jobs as quality
-from crosstally.plans.reconciliation.jobs import replace_statistics
-from crosstally.plans.reconciliation.statistics import reconcile
+from crosstally.plans.reconciliation.jobs import refresh_site_days, replace_statistics
+from crosstally.plans.reconciliation.statistics import reconcile, reconcile_legacy
+from crosstally.plans.reports.jobs import run_saved_requests, run_view_report
+from crosstally.plans.reports.views import ReportRequest
 from crosstally.session import get_session
 from crosstally.streaming import (
+    ad_restatements,
     conversion_totals,
+    deal_states,
     hourly_comparison,
     report_files,
     untracked_changes,
@@ -34,6 +46,8 @@ SINGLE_FEED_STREAMS = {
     "conversion-totals": conversion_totals,
     "volume-alerts": volume_alerts,
     "view-silences": view_silences,
+    "deal-states": deal_states,
+    "ad-restatements": ad_restatements,
 }
 TWO_FEED_STREAMS = {"hourly-comparison": hourly_comparison, "untracked-changes": untracked_changes}
 
@@ -41,6 +55,8 @@ TWO_FEED_STREAMS = {"hourly-comparison": hourly_comparison, "untracked-changes":
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command. A failed job raises, so the process exits with an error."""
     options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("crosstally").setLevel(logging.INFO)
     options.run(options)
 
 
@@ -51,8 +67,12 @@ def _init(feeds: Feeds, warehouse: Warehouse, _: Namespace) -> None:
 
 def _daily(feeds: Feeds, warehouse: Warehouse, options: Namespace) -> None:
     """Load and reconcile yesterday, and post the digest and any volume alert."""
-    settings = AlertSettings(options.tolerance, options.volume_threshold, options.sender)
-    run_day(warehouse, feeds, options.run_date, settings)
+    run_day(warehouse, feeds, options.run_date, _alert_settings(options))
+
+
+def _load(feeds: Feeds, warehouse: Warehouse, options: Namespace) -> None:
+    """Load yesterday's conversions into the analytics table."""
+    ingest.load_yesterday(warehouse, feeds.hits, feeds.views, options.run_date)
 
 
 def _catch_up(feeds: Feeds, warehouse: Warehouse, options: Namespace) -> None:
@@ -66,19 +86,53 @@ def _reload(feeds: Feeds, warehouse: Warehouse, options: Namespace) -> None:
 
 
 def _load_reports(feeds: Feeds, warehouse: Warehouse, _: Namespace) -> None:
-    """Append the landed report files to the analytics table."""
+    """Append the report files that the analytics table does not have yet."""
     ingest.load_responses(warehouse, feeds.report_files)
 
 
-def _reconcile(feeds: Feeds, warehouse: Warehouse, _: Namespace) -> None:
-    """Replace the statistics table with a reconciliation of all days."""
+def _reconcile(feeds: Feeds, warehouse: Warehouse, options: Namespace) -> None:
+    """Replace the statistics table with a reconciliation of all days, or refresh it."""
     analytics = warehouse.table(ingest.ANALYTICS).read()
-    replace_statistics(warehouse, reconcile(feeds.crm, analytics, feeds.ads))
+    ads = warehouse.table(AD_FIGURES).read() if options.restated else feeds.ads
+    if options.since:
+        arrivals = feeds.crm.where(F.col("exported_at") >= instant(options.since))
+        refresh_site_days(warehouse, arrivals, feeds.crm, analytics, ads)
+    else:
+        replace_statistics(warehouse, reconcile(feeds.crm, analytics, ads))
+
+
+def _reconcile_legacy(feeds: Feeds, warehouse: Warehouse, options: Namespace) -> None:
+    """Replace the statistics table with the figures that legacy matching gives."""
+    analytics, day = warehouse.table(ingest.ANALYTICS).read(), days_before(options.run_date)
+    replace_statistics(warehouse, reconcile_legacy(feeds.crm, analytics, feeds.ads, day))
+
+
+def _digest(feeds: Feeds, warehouse: Warehouse, options: Namespace) -> None:
+    """Post the digest of the stored statistics."""
+    post_digest(warehouse, feeds.recipients, options.run_date, _alert_settings(options))
+
+
+def _check_volume(feeds: Feeds, warehouse: Warehouse, options: Namespace) -> None:
+    """Post an alert if yesterday's CRM export shrank."""
+    settings = _alert_settings(options)
+    post_volume_alert(warehouse, feeds.crm, feeds.recipients, options.run_date, settings)
+
+
+def _report(feeds: Feeds, warehouse: Warehouse, options: Namespace) -> None:
+    """Store one traffic report for all registered views."""
+    period = options.first_day, options.last_day
+    request = ReportRequest(*period, options.dimensions, options.metrics, _equal(options.where))
+    run_view_report(warehouse, feeds.hits, feeds.views, request)
+
+
+def _saved_reports(feeds: Feeds, warehouse: Warehouse, _: Namespace) -> None:
+    """Store the answers to all saved report requests."""
+    run_saved_requests(warehouse, feeds.requests, feeds.hits)
 
 
 def _merge_restatements(feeds: Feeds, warehouse: Warehouse, _: Namespace) -> None:
-    """Merge the ad platform's corrections into the stored ad figures."""
-    create_ad_table(warehouse, feeds.ads)
+    """Bring the stored ad figures up to date with new reports and corrections."""
+    add_first_reports(warehouse, feeds.ads)
     merge_restatements(warehouse, feeds.restatements)
 
 
@@ -88,6 +142,16 @@ def _validate(feeds: Feeds, warehouse: Warehouse, _: Namespace) -> None:
     quality.split_hits(warehouse, feeds.raw("web_hits"), feeds.views)
 
 
+def _repair(_feeds: Feeds, warehouse: Warehouse, _: Namespace) -> None:
+    """Write a copy of the analytics table in which no day is loaded twice."""
+    quality.repair_double_loads(warehouse, warehouse.table(ingest.ANALYTICS).read())
+
+
+def _sketch_deals(feeds: Feeds, warehouse: Warehouse, _: Namespace) -> None:
+    """Store the daily sketches from which distinct deals are estimated."""
+    replace_deal_sketches(warehouse, feeds.crm)
+
+
 def _export_unsent(feeds: Feeds, warehouse: Warehouse, _: Namespace) -> None:
     """Export the conversions that the ad platform was never told about, as CSV."""
     export_unsent_conversions(warehouse, feeds.crm)
@@ -100,11 +164,13 @@ def _stream(start: Callable, feeds: Feeds, warehouse: Warehouse, options: Namesp
 
 def _run_job(job: Job, options: Namespace) -> None:
     spark = get_session()
-    job(Feeds(spark, options.feeds), Warehouse(spark, options.warehouse), options)
+    feeds = Feeds(spark, options.feeds, dict(options.table))
+    job(feeds, Warehouse(spark, options.warehouse), options)
 
 
 def _run_query(options: Namespace) -> None:
-    rows = named_queries()[options.name](get_session(), options.feeds)
+    query = named_queries()[options.name]
+    rows = query(get_session(), options.feeds, **_query_arguments(query, options.set))
     if options.output:
         rows.write.parquet(options.output)
     else:
@@ -113,20 +179,57 @@ def _run_query(options: Namespace) -> None:
 
 def _list_queries(_: Namespace) -> None:
     for name, query in named_queries().items():
-        print(f"{name:28}{_summary(query)}")
+        defaults = "".join(f" [{key}={value}]" for key, value in _settable(query).items())
+        print(f"{name:28}{_summary(query)}{defaults}")
+
+
+def _settable(query: Callable) -> dict[str, object]:
+    """The query's parameters that can be given as text, with their defaults."""
+    parameters = inspect.signature(query).parameters.values()
+    return {p.name: p.default for p in parameters if isinstance(p.default, date | int | str)}
+
+
+def _query_arguments(query: Callable, texts: Sequence[tuple[str, str]]) -> dict[str, object]:
+    kinds = {name: type(default) for name, default in _settable(query).items()}
+    if unknown := [name for name, _ in texts if name not in kinds]:
+        raise SystemExit(f"{query.__name__} takes {list(kinds)}, not {unknown}")
+    return {name: getattr(kinds[name], "fromisoformat", kinds[name])(text) for name, text in texts}
+
+
+def _alert_settings(options: Namespace) -> AlertSettings:
+    return AlertSettings(
+        options.tolerance, options.volume_threshold, options.sender, options.subject
+    )
+
+
+def _equal(values: Sequence[tuple[str, str]]) -> Column:
+    return all_of(F.col(name) == value for name, value in values)
+
+
+def _pair(text: str) -> tuple[str, str]:
+    name, separator, value = text.partition("=")
+    if not separator:
+        raise ArgumentTypeError(f"expected NAME=VALUE, not {text!r}")
+    return name, value
 
 
 def _summary(documented: object) -> str:
     return inspect.getdoc(documented).splitlines()[0]
 
 
+def _add_pairs(command: ArgumentParser, flag: str, form: str, purpose: str) -> None:
+    command.add_argument(flag, type=_pair, action="append", default=[], metavar=form, help=purpose)
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="crosstally", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def add_job(name: str, job: Job, *days: str, summary: str | None = None) -> ArgumentParser:
-        command = commands.add_parser(name, help=summary or _summary(job))
-        command.add_argument("--feeds", required=True, help="folder with the input feeds")
+        summary = summary or _summary(job)
+        command = commands.add_parser(name, help=summary, description=summary)
+        command.add_argument("--feeds", help="folder with the input feeds")
+        _add_pairs(command, "--table", "FEED=TABLE", "read a feed from the catalog instead")
         command.add_argument("--warehouse", required=True, help="folder for the stored tables")
         for day in days:
             command.add_argument(day, required=True, type=date.fromisoformat, metavar="YYYY-MM-DD")
@@ -134,16 +237,34 @@ def _parser() -> ArgumentParser:
         return command
 
     add_job("init", _init)
-    daily = add_job("daily", _daily, "--run-date")
-    daily.add_argument("--tolerance", type=float, default=AlertSettings.tolerance)
-    daily.add_argument("--volume-threshold", type=float, default=AlertSettings.volume_threshold)
-    daily.add_argument("--sender", default=AlertSettings.sender)
+    for name, job in {"daily": _daily, "digest": _digest, "check-volume": _check_volume}.items():
+        alert = add_job(name, job, "--run-date")
+        alert.add_argument("--tolerance", type=float, default=AlertSettings.tolerance)
+        alert.add_argument("--volume-threshold", type=float, default=AlertSettings.volume_threshold)
+        alert.add_argument("--sender", default=AlertSettings.sender)
+        alert.add_argument("--subject", default=AlertSettings.subject)
+
+    add_job("load", _load, "--run-date")
     add_job("catch-up", _catch_up, "--run-date")
     add_job("reload", _reload, "--first-day", "--last-day")
     add_job("load-reports", _load_reports)
-    add_job("reconcile", _reconcile)
+
+    statistics = add_job("reconcile", _reconcile)
+    only_since = "refresh only the site-days of CRM rows exported since this time"
+    statistics.add_argument("--since", type=datetime.fromisoformat, help=only_since)
+    statistics.add_argument("--restated", action="store_true", help="use the corrected ad figures")
+    add_job("reconcile-legacy", _reconcile_legacy, "--run-date")
+
+    report = add_job("report", _report, "--first-day", "--last-day")
+    report.add_argument("--dimensions", nargs="*", default=[], metavar="COLUMN")
+    report.add_argument("--metrics", nargs="+", required=True, metavar="COLUMN")
+    _add_pairs(report, "--where", "COLUMN=VALUE", "count only the hits with this value")
+    add_job("saved-reports", _saved_reports)
+
     add_job("merge-restatements", _merge_restatements)
     add_job("validate", _validate)
+    add_job("repair", _repair)
+    add_job("sketch-deals", _sketch_deals)
     add_job("export-unsent", _export_unsent)
 
     for name, module in (SINGLE_FEED_STREAMS | TWO_FEED_STREAMS).items():
@@ -156,6 +277,7 @@ def _parser() -> ArgumentParser:
     query = commands.add_parser("query", help="Run a named query.")
     query.add_argument("name", choices=named_queries(), metavar="NAME")
     query.add_argument("--feeds", required=True, help="folder with the input feeds")
+    _add_pairs(query, "--set", "PARAMETER=VALUE", "change a default that `list` shows")
     query.add_argument("--output", help="new folder for all rows; without it, the first are shown")
     query.set_defaults(run=_run_query)
     commands.add_parser("list", help="List the named queries.").set_defaults(run=_list_queries)

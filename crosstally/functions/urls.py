@@ -7,7 +7,7 @@ would silently take real deals out of the counts. These patterns accept any text
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from crosstally.functions.columns import ColumnOrName
+from crosstally.functions.columns import ColumnOrName, as_column
 
 # What may precede the host: white space, "//" with an optional scheme, and user info.
 _BEFORE_HOST = r"\A\s*+(?:(?:[A-Za-z][A-Za-z0-9+.-]*+:)?//)?+(?:[^/?#@]*+@)*+"
@@ -48,6 +48,11 @@ def bare_path(page_path: ColumnOrName) -> Column:
     return F.substring_index(F.substring_index(page_path, "?", 1), "#", 1)
 
 
+def may_hold_click_id(url: ColumnOrName) -> Column:
+    """A cheap test that reaches the scan, and is true wherever `click_id_in` finds an id."""
+    return as_column(url).contains("gclid=")
+
+
 def click_id_in(url: ColumnOrName) -> Column:
     """The undecoded value of the first `gclid` parameter; null if it is absent or empty."""
     return _extract(url, r"[?&]gclid=([^&#]*)")

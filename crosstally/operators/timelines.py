@@ -1,9 +1,9 @@
-"""Looking back along a key's timeline without putting the whole key into one task.
+"""Looking back along a key's timeline without putting a hot key into one task.
 
 A window over a key sends all its rows to one task, and one call-centre browser can be behind
-a large share of all hits. So a timeline is cut into slices of time. Windows run inside each
-slice, and only the rows at the edges of the slices meet in a window over the key. That window
-grows with the length of the period, not with the number of rows.
+a large share of all hits. So only ordinary keys take that window. A hot key's timeline is cut
+into slices of time. Windows run inside each slice, and only the rows at the edges of the slices
+meet in a window over the key, which grows with the length of the period and not with the rows.
 """
 
 from collections.abc import Sequence
@@ -14,16 +14,12 @@ from pyspark.sql import functions as F
 
 from crosstally.functions.columns import present
 from crosstally.functions.dates import time_slice
-from crosstally.operators.joins import stack
+from crosstally.operators.joins import lookup, stack
+from crosstally.operators.skew import ROWS_PER_KEY, hot_keys
 
 SLICE_WIDTH = timedelta(minutes=1)
 
 
-def _across_slices(keys: Sequence[str], is_edge: Column) -> WindowSpec:
-    """Gather a key's edge rows, while all other rows stay in their own slice."""
-    return Window.partitionBy(*keys, F.when(~is_edge, F.col("_slice")))
-
-
 def with_preceding(
     rows: DataFrame,
     keys: Sequence[str],
@@ -31,62 +27,119 @@ def with_preceding(
     value: Column,
     name: str,
     slice_width: timedelta = SLICE_WIDTH,
+    max_rows: int = ROWS_PER_KEY,
 ) -> DataFrame:
-    """Add column `name` with the `value` of the key's previous row, like `lag`.
+    """Each distinct row once, with the `value` of its key's previous row in column `name`.
 
-    `order` starts with a time column that holds no nulls, and must leave no ties within a key.
+    `order` starts with a time column that holds no nulls. Within a key, only copies of one row
+    may tie in it.
     """
-    in_slice = Window.partitionBy(*keys, "_slice").orderBy(*order)
-    sliced = rows.withColumns({"_slice": time_slice(order[0], slice_width), "_value": value})
-    marked = sliced.withColumns(
-        {
-            "_neighbour": F.lag("_value").over(in_slice),
-            "_opens": F.lag("_slice").over(in_slice).isNull(),
-            "_closes": F.lead("_slice").over(in_slice).isNull(),
-        }
+    is_hot = hot_keys(rows, keys, max_rows)
+    if is_hot is None:
+        return _lag_by_key(rows, keys, order, value, name)
+    return stack(
+        _lag_by_key(rows.where(~is_hot), keys, order, value, name),
+        _lag_by_slice(rows.where(is_hot).distinct(), keys, order, value, name, slice_width),
     )
-    edges = _across_slices(keys, F.col("_opens") | F.col("_closes")).orderBy(*order)
-    preceding = F.when(F.col("_opens"), F.lag("_value").over(edges)).otherwise(F.col("_neighbour"))
-    return marked.select(*rows.columns, preceding.alias(name))
 
 
 def as_of_join(
     probes: DataFrame,
     facts: DataFrame,
     keys: Sequence[str],
-    time: str,
+    order: Sequence[str],
     value: str,
     slice_width: timedelta = SLICE_WIDTH,
+    max_rows: int = ROWS_PER_KEY,
 ) -> DataFrame:
-    """Give every probe the `value` of its key's latest fact at or before the probe's `time`.
+    """Give every probe the `value` of its key's last fact at or before the probe's time.
 
-    `facts` has one row per key and time, and no null values. The result has one row per probe.
+    `order` starts with the time column, which both sides have. Further columns decide between
+    simultaneous facts. Facts with a null value are ignored. The result has one row per probe.
     Its value is null if there is no such fact, or if the probe has a null key or time.
     """
-    placed = present(*keys, time)
-    timeline = stack(
-        probes.where(placed).withColumn("_is_probe", F.lit(True)),
-        facts.where(placed).select(*keys, time, value, F.lit(False).alias("_is_probe")),
-    ).withColumn("_slice", time_slice(time, slice_width))
+    moment = [*keys, order[0]]
+    facts = facts.where(present(*moment, value)).select(*keys, *order, value)
+    placed, unplaced = probes.where(present(*moment)), probes.where(~present(*moment))
+    timeline = stack(placed.withColumn("_is_probe", F.lit(True)), facts)
 
-    same_slice = Window.partitionBy(*keys, "_slice")
-    facts_first = same_slice.orderBy(time, "_is_probe")
-    so_far = facts_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    answered = timeline.withColumns(
+    def by_key(rows: DataFrame) -> DataFrame:
+        facts_first = Window.partitionBy(*keys).orderBy(order[0], "_is_probe", *order[1:])
+        answered = rows.withColumn(value, _last_known(value, facts_first))
+        return answered.where("_is_probe").select(*probes.columns, value)
+
+    is_hot = hot_keys(timeline, keys, max_rows)
+    if is_hot is None:
+        return stack(by_key(timeline), unplaced)
+    last_fact = F.max_by(value, F.when(present(value), F.struct(*order))).alias(value)
+    moments = timeline.where(is_hot).groupBy(*moment)
+    moments = moments.agg(last_fact, F.bool_or("_is_probe").alias("_is_probe"))
+    answers = _fill_by_slice(moments, keys, order[0], value, slice_width)
+    hot = lookup(placed.where(is_hot), answers, moment)
+    return stack(by_key(timeline.where(~is_hot)), hot, unplaced)
+
+
+def _last_known(value: str, window: WindowSpec, up_to: int = Window.currentRow) -> Column:
+    frame = window.rowsBetween(Window.unboundedPreceding, up_to)
+    return F.last(value, ignorenulls=True).over(frame)
+
+
+def _across_slices(keys: Sequence[str], is_edge: Column) -> WindowSpec:
+    """Gather a key's edge rows, while all other rows stay in their own slice."""
+    return Window.partitionBy(*keys, F.when(~is_edge, F.col("_slice")))
+
+
+def _lag_by_key(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column, name: str
+) -> DataFrame:
+    in_key = Window.partitionBy(*keys).orderBy(*order)
+    place = F.struct(*order)
+    lagged = rows.withColumns(
+        {name: F.lag(value).over(in_key), "_is_copy": place.eqNullSafe(F.lag(place).over(in_key))}
+    )
+    return lagged.where(~F.col("_is_copy")).drop("_is_copy")
+
+
+def _lag_by_slice(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    value: Column,
+    name: str,
+    slice_width: timedelta,
+) -> DataFrame:
+    in_slice = Window.partitionBy(*keys, "_slice").orderBy(*order)
+    sliced = rows.withColumns({"_slice": time_slice(order[0], slice_width), "_value": value})
+    marked = sliced.withColumns(
         {
-            value: F.last(value, ignorenulls=True).over(so_far),
-            "_closes": F.lead("_slice").over(facts_first).isNull(),
+            "_neighbour": F.lag("_value").over(in_slice),
+            "_opens": F.lag("_slice").over(in_slice).isNull(),
+            "_closes": F.lead("_slice").over(in_slice).isNull(),
         }
-    ).where(F.col("_is_probe") | F.col("_closes"))
+    )
+    edges = _across_slices(keys, F.col("_opens") | F.col("_closes")).orderBy(*order)
+    preceding = F.when(F.col("_opens"), F.lag("_value").over(edges)).otherwise(F.col("_neighbour"))
+    return marked.select(*rows.columns, preceding.alias(name))
+
 
+def _fill_by_slice(
+    moments: DataFrame, keys: Sequence[str], time: str, value: str, slice_width: timedelta
+) -> DataFrame:
+    """The last known `value` at each probed moment, given one row per key and time."""
+    same_slice = Window.partitionBy(*keys, "_slice")
+    in_order = same_slice.orderBy(time)
+    answered = (
+        moments.withColumn("_slice", time_slice(time, slice_width))
+        .withColumn(value, _last_known(value, in_order))
+        .withColumn("_closes", F.lead("_slice").over(in_order).isNull())
+        .where(F.col("_is_probe") | F.col("_closes"))
+    )
     # The row that closes a slice fetches what earlier slices left, then shares it with its slice.
     closing_rows = _across_slices(keys, F.col("_closes")).orderBy("_slice")
-    earlier_slices = closing_rows.rowsBetween(Window.unboundedPreceding, -1)
-    inherited = F.when(F.col("_closes"), F.last(value, ignorenulls=True).over(earlier_slices))
-    resolved = (
+    inherited = F.when(F.col("_closes"), _last_known(value, closing_rows, up_to=-1))
+    return (
         answered.withColumn("_inherited", inherited)
         .withColumn(value, F.coalesce(value, F.max("_inherited").over(same_slice)))
         .where("_is_probe")
-        .select(*probes.columns, value)
+        .select(*keys, time, value)
     )
-    return stack(resolved, probes.where(~placed))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from crosstally.plans.ads.restatements import VERSION, apply_restatements, as_first_reported
+from crosstally.plans.ads.restatements import AD_DAY, VERSION, apply_restatements, as_first_reported
 from crosstally.sources.schemas import AD_STATS
 from crosstally.sources.tables import TableSpec, by_column
 from crosstally.sources.warehouse import Warehouse
@@ -10,9 +10,12 @@ from crosstally.sources.warehouse import Warehouse
 AD_FIGURES = TableSpec("ad_figures", {**AD_STATS, **VERSION}, [by_column("date")])
 
 
-def create_ad_table(warehouse: Warehouse, ads: DataFrame) -> None:
-    """Start the table from the figures as first reported. A table with rows is left alone."""
-    warehouse.table(AD_FIGURES).create(as_first_reported(ads))
+def add_first_reports(warehouse: Warehouse, ads: DataFrame) -> None:
+    """Add the figures of the days and creatives that the table lacks, creating it if it is absent.
+
+    A correction that got there before the first report stays in force.
+    """
+    warehouse.table(AD_FIGURES).load_new(as_first_reported(ads), AD_DAY)
 
 
 def merge_restatements(warehouse: Warehouse, restatements: DataFrame) -> None:

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from crosstally import Feeds, Warehouse
-from crosstally.plans.ads import campaigns, jobs, legacy, sites
+from crosstally.plans.ads import campaigns, jobs, landings, legacy, restatements, sites
 
 
 def ad_group_sites(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -13,6 +13,11 @@ def ad_group_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     return sites.sites_of_ad_groups(Feeds(spark, data_dir).analytics)
 
 
+def ad_group_site_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From when to when each ad group led to which site."""
+    return sites.site_history(Feeds(spark, data_dir).analytics)
+
+
 def ads_by_site_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ad conversions and spend per site and day, including those that reach no site."""
     feeds = Feeds(spark, data_dir)
@@ -40,11 +45,23 @@ def ad_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_ad_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored ad figures after merging in all corrections."""
     feeds, warehouse = Feeds(spark, data_dir), Warehouse.temporary(spark)
-    jobs.create_ad_table(warehouse, feeds.ads)
+    jobs.add_first_reports(warehouse, feeds.ads)
     jobs.merge_restatements(warehouse, feeds.restatements)
     return warehouse.table(jobs.AD_FIGURES).read().drop("restated_at")
 
 
+def ad_restatement_settling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For how many days each customer's ad figures keep being corrected, and by how much."""
+    feeds = Feeds(spark, data_dir)
+    return restatements.settling(feeds.ads, feeds.restatements)
+
+
+def ad_clicks_vs_landings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each campaign's billed clicks per day, against those that web analytics saw land."""
+    feeds = Feeds(spark, data_dir)
+    return landings.clicks_against_landings(feeds.ads, feeds.hits)
+
+
 def reconcile_by_campaign(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ad-platform against web-analytics conversions, per campaign and day."""
     feeds = Feeds(spark, data_dir)

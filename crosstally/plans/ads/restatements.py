@@ -1,10 +1,13 @@
 """Applying the ad platform's corrections to its first figures."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crosstally.functions.columns import present
+from crosstally.functions.dates import day_of
+from crosstally.functions.numbers import finite, or_zero, total
 from crosstally.operators.joins import lookup, stack
+from crosstally.plans.ads.sites import total_conversions
 from crosstally.sources.schemas import AD_STATS
 
 AD_DAY = ["date", "external_customer_id", "campaign_id", "ad_group_id", "creative_id"]
@@ -33,3 +36,41 @@ def apply_restatements(figures: DataFrame, restatements: DataFrame) -> DataFrame
     corrected = restatements.select(*AD_DAY).distinct()
     untouched = lookup(figures.where(F.isnull("restatement_id")), corrected, AD_DAY, "left_anti")
     return untouched.unionByName(winners)
+
+
+def settling(ads: DataFrame, restatements: DataFrame) -> DataFrame:
+    """Per customer, what corrections change once figures are `age_days` old.
+
+    `settled_share` is the part of all movement in conversions that has happened by that age, so it
+    tells how long to wait before trusting a gap. Of one day's corrections to a figure, only the
+    last counts.
+    """
+    first_reports = ads.groupBy(*AD_DAY).agg(
+        total_conversions().alias("first_conversions"), total("cost_micros").alias("first_cost")
+    )
+    conversions, cost = or_zero(finite("conversions")), or_zero("cost_micros")
+    correction = F.struct(*VERSION, conversions.alias("conversions"), cost.alias("cost"))
+    daily = (
+        restatements.groupBy(*AD_DAY, F.datediff(day_of("restated_at"), "date").alias("age_days"))
+        .agg(F.max(correction).alias("newest"))
+        .select(*AD_DAY, "age_days", "newest.*")
+    )
+
+    def change(figure: str) -> Column:
+        earlier = F.lag(figure).over(Window.partitionBy(*AD_DAY).orderBy("age_days"))
+        return F.col(figure) - F.coalesce(earlier, f"first_{figure}", F.lit(0))
+
+    ages = (
+        daily.join(first_reports, AD_DAY, "left")
+        .withColumns({figure: change(figure) for figure in ("conversions", "cost")})
+        .groupBy(F.col("external_customer_id").alias("customer_id"), "age_days")
+        .agg(
+            F.count("*").alias("corrections"),
+            F.sum("conversions").alias("conversions_change"),
+            F.sum("cost").alias("cost_micros_change"),
+            F.sum(F.abs("conversions")).alias("movement"),
+        )
+    )
+    customer, movement = Window.partitionBy("customer_id"), F.sum("movement")
+    settled = F.try_divide(movement.over(customer.orderBy("age_days")), movement.over(customer))
+    return ages.withColumn("settled_share", settled).drop("movement")

@@ -31,6 +31,11 @@ def with_common_ids(rows: DataFrame) -> DataFrame:
     return rows.withColumnsRenamed(_ID_NAMES)
 
 
+def credited_rows(ads: DataFrame) -> DataFrame:
+    """The ad rows with conversions. Where only those are summed, the others can stay unread."""
+    return ads.where(F.col("conversions") != 0)
+
+
 def total_conversions() -> Column:
     """Aggregate: the conversions credited by the ad platform, ignoring broken values."""
     return total(finite("conversions"))
@@ -57,6 +62,25 @@ def sites_of_ad_groups(analytics: DataFrame, per: Sequence[str] = ()) -> DataFra
     )
 
 
+def site_history(analytics: DataFrame) -> DataFrame:
+    """One row per stretch of time in which an ad group led to the same site.
+
+    A stretch lasts from `valid_from` up to, but not including, `valid_until`, which is null for
+    the current one. `days_seen` counts its days with conversions.
+    """
+    by_day = Window.partitionBy(*AD_GROUP).orderBy("date")
+    by_start = Window.partitionBy(*AD_GROUP).orderBy("valid_from")
+    return (
+        sites_of_ad_groups(analytics, per=["date"])
+        .withColumn("moved", F.col("hostname") != F.lag("hostname").over(by_day))
+        .withColumn("stretch", F.count_if("moved").over(by_day))
+        .groupBy(*AD_GROUP, "stretch", "hostname")
+        .agg(F.min("date").alias("valid_from"), F.count("*").alias("days_seen"))
+        .withColumn("valid_until", F.lead("valid_from").over(by_start))
+        .select(*AD_GROUP, "hostname", "valid_from", "valid_until", "days_seen")
+    )
+
+
 def ad_group_days(ads: DataFrame) -> DataFrame:
     """The dated ad figures per ad group and day, which leaves even a huge group one row a day."""
     return (

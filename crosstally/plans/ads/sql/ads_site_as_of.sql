@@ -1,15 +1,6 @@
-WITH evidence AS (
-    SELECT customer_id, campaign_id, ad_group_id, date, hostname
-    FROM {{ tracked_rows }}
-    WHERE customer_id || campaign_id || ad_group_id || hostname IS NOT NULL AND date IS NOT NULL
-    GROUP BY customer_id, campaign_id, ad_group_id, date, hostname
-    QUALIFY row_number() OVER (
-        PARTITION BY customer_id, campaign_id, ad_group_id, date
-        ORDER BY coalesce(sum(total_events), 0) DESC, hostname
-    ) = 1
-)
 SELECT coalesce(hostname, '(not set)') AS hostname, ads.date, count(*) AS ad_rows,
        sum(credited) AS ads_deals
-FROM {{ ad_rows }} AS ads ASOF LEFT JOIN evidence USING (customer_id, campaign_id, ad_group_id, date)
+FROM {{ ad_rows }} AS ads
+ASOF LEFT JOIN {{ daily_ad_group_sites }} USING (customer_id, campaign_id, ad_group_id, date)
 WHERE ads.date IS NOT NULL
 GROUP BY ALL

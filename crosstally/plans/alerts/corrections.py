@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crosstally.plans.ads.restatements import apply_restatements, as_first_reported
+from crosstally.plans.ads.sites import credited_rows
 from crosstally.plans.alerts.gaps import is_flagged
 from crosstally.plans.crm.rows import SITE_DAY, paid_site_rows
 from crosstally.plans.reconciliation.statistics import ads_totals, beside_crm, crm_totals, gap_text
@@ -14,10 +15,11 @@ def alerts_changed_by(
 ) -> DataFrame:
     """The site-days whose alert the corrections have `raised` or `cleared`."""
     restated = apply_restatements(as_first_reported(ads), restatements)
+    before, after = (ads_totals(credited_rows(rows), analytics) for rows in (ads, restated))
     totals = beside_crm(
         crm_totals(paid_site_rows(crm)),
-        ads_totals(ads, analytics).withColumnRenamed("ads_deals", "ads_before"),
-        ads_totals(restated, analytics).withColumnRenamed("ads_deals", "ads_after"),
+        before.withColumnRenamed("ads_deals", "ads_before"),
+        after.withColumnRenamed("ads_deals", "ads_after"),
     )
     gaps = {"gap_before": gap_text("ads_before"), "gap_after": gap_text("ads_after")}
     flagged_before, flagged_after = is_flagged(gap="gap_before"), is_flagged(gap="gap_after")

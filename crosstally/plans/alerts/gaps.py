@@ -30,6 +30,11 @@ def gap_size() -> Column:
     return F.abs(parse_percent("ads_vs_crm"))
 
 
+def deals_at_stake() -> Column:
+    """The ads gap in deals, without its direction."""
+    return F.abs(F.col("crm_deals") - F.col("ads_deals"))
+
+
 def flagged_site_days(statistics: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
     """The statistics rows that call for an alert."""
     return statistics.where(is_flagged(tolerance))
@@ -37,7 +42,7 @@ def flagged_site_days(statistics: DataFrame, tolerance: float = TOLERANCE) -> Da
 
 def worst_per_day(flagged: DataFrame, size: int = 10) -> DataFrame:
     """Each day's flagged sites with the most deals at stake, in either direction."""
-    at_stake = F.round(F.abs(F.col("crm_deals") - F.col("ads_deals")), 6).alias("deals_at_stake")
+    at_stake = F.round(deals_at_stake(), 6).alias("deals_at_stake")
     figures = ["hostname", "crm_deals", "ads_deals", "ads_vs_crm"]
     rows = flagged.select("date", *figures, at_stake)
     worst = top_per_group(rows, ["date"], [F.desc("deals_at_stake"), "hostname"], size)

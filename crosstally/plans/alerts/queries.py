@@ -3,12 +3,24 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from crosstally import Feeds, Warehouse
-from crosstally.plans.alerts import corrections, gaps, jobs, messages, root_causes, volume
+from crosstally.operators.joins import side_by_side
+from crosstally.plans.alerts import (
+    backtests,
+    corrections,
+    gaps,
+    jobs,
+    messages,
+    root_causes,
+    triage,
+    volume,
+)
+from crosstally.plans.crm.rows import SITE_DAY
 from crosstally.plans.defaults import RUN_DATE
 from crosstally.plans.reconciliation.jobs import replace_statistics
-from crosstally.plans.reconciliation.statistics import reconcile
+from crosstally.plans.reconciliation.statistics import canonical_totals, reconcile
 
 
 def discrepancy_digest(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
@@ -59,6 +71,24 @@ def gap_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return gaps.anomalies(_statistics(Feeds(spark, data_dir)))
 
 
+def significant_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The site-days whose ads gap is too large, for their number of deals, to be chance."""
+    return triage.beyond_chance(_statistics(Feeds(spark, data_dir)))
+
+
+def gap_suspects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which system contradicts the other two, per site and day that analytics has loaded."""
+    feeds = Feeds(spark, data_dir)
+    site_days = side_by_side(SITE_DAY, *canonical_totals(feeds.crm, feeds.analytics, feeds.ads))
+    last_loaded_day = feeds.analytics.agg(F.max("date")).scalar()
+    return triage.odd_system_out(site_days.where(F.col("date") <= last_loaded_day))
+
+
+def alert_tolerance_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many alerts other tolerances would have raised, and how many deals those would cover."""
+    return backtests.compare_tolerances(_statistics(Feeds(spark, data_dir)))
+
+
 def restatement_alert_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts that the ad platform's corrections raise or clear."""
     feeds = Feeds(spark, data_dir)
@@ -70,6 +100,11 @@ def crm_volume_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return volume.with_status(volume.day_pairs(Feeds(spark, data_dir).crm))
 
 
+def volume_alert_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which mornings' volume checks were misled by CRM rows that came late."""
+    return backtests.volume_checks_in_hindsight(Feeds(spark, data_dir).crm)
+
+
 def site_volume_drops(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sites and days whose export shrank, even where the total looks fine."""
     return volume.site_drops(Feeds(spark, data_dir).crm)

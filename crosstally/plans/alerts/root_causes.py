@@ -18,7 +18,7 @@ from crosstally.functions.urls import url_path
 from crosstally.operators.joins import lookup, stack
 from crosstally.operators.ranking import top_per_group
 from crosstally.plans.ads.campaigns import campaigns_of_deals
-from crosstally.plans.ads.sites import ad_group_days, with_site
+from crosstally.plans.ads.sites import ad_group_days, credited_rows, with_site
 from crosstally.plans.alerts.gaps import with_incident
 from crosstally.plans.crm.rows import SITE_DAY, paid_site_rows
 from crosstally.sources.scratch import materialize
@@ -78,7 +78,7 @@ def _crm_deals(crm: DataFrame, analytics: DataFrame, days: DataFrame) -> DataFra
 
 
 def _ad_credits(ads: DataFrame, analytics: DataFrame, days: DataFrame) -> DataFrame:
-    attributed = with_site(ad_group_days(ads.where(F.col("conversions") != 0)), analytics)
+    attributed = with_site(ad_group_days(credited_rows(ads)), analytics)
     return lookup(attributed, days, SITE_DAY, "inner").withColumnRenamed("ads_deals", "credited")
 
 

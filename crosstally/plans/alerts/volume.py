@@ -43,18 +43,22 @@ def last_two_days(crm: DataFrame, run_date: date) -> DataFrame:
 
 
 def with_baseline(
-    counts: DataFrame, keys: Sequence[str], period: str, baseline_for: Column
+    counts: DataFrame,
+    keys: Sequence[str],
+    period: str,
+    baseline_for: Column,
+    baseline_count: str = "count",
 ) -> DataFrame:
     """Turn a `count` per period into `yesterday` and `today`, including periods that fell silent.
 
-    `baseline_for` is the later period that each row's count is the baseline of.
+    `baseline_for` is the later period that each row's `baseline_count` is the baseline of.
     """
 
     def share(of_period: Column, yesterday: Column, today: Column) -> Column:
         return F.struct(of_period.alias(period), yesterday.alias("yesterday"), today.alias("today"))
 
-    count, nothing = F.col("count"), F.lit(0)
-    shares = F.array(share(F.col(period), nothing, count), share(baseline_for, count, nothing))
+    count, baseline, nothing = F.col("count"), F.col(baseline_count), F.lit(0)
+    shares = F.array(share(F.col(period), nothing, count), share(baseline_for, baseline, nothing))
     return (
         counts.select(*keys, F.inline(shares))
         .groupBy(*keys, period)

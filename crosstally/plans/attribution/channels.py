@@ -75,11 +75,9 @@ def removal_effects(hits: DataFrame, crm: DataFrame) -> DataFrame:
 def _channel_moves(hits: DataFrame) -> DataFrame:
     """Each time that a visitor came through another `channel` than their `previous` one."""
     order = ["hit_time", "hit_id"]
-    touches = (
-        hits.where(is_page_view() & present("view_id", "source_medium") & is_captured("client_id"))
-        .select(*_VISITOR, *order, F.col("source_medium").alias("channel"))
-        .distinct()
-    )
+    is_touch = is_page_view() & present("view_id", "source_medium") & is_captured("client_id")
+    channel = F.col("source_medium").alias("channel")
+    touches = hits.where(is_touch).select(*_VISITOR, *order, channel)
     ordered = with_preceding(touches, _VISITOR, order, F.col("channel"), "previous")
     return ordered.where(~F.col("channel").eqNullSafe(F.col("previous")))
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crosstally.functions.columns import present
-from crosstally.functions.urls import click_id_in
+from crosstally.functions.urls import click_id_in, may_hold_click_id
 from crosstally.operators.projections import with_costly_column
 from crosstally.operators.ranking import top_per_group
 from crosstally.plans.attribution.visits import with_last_hit
@@ -15,9 +15,9 @@ _TIE = 1e-9
 
 
 def recover_click_ids(crm: DataFrame, hits: DataFrame) -> DataFrame:
-    """Each paid row without a click id, with the one in its URL or its browser's last ad landing."""
+    """Each paid row without a click id, with the one in its URL or its browser's last landing."""
     lacking = crm.where(is_paid() & lacks_click_id()).withColumn("from_url", click_id_in("url"))
-    landings = hits.where(F.col("page_path").contains("gclid="))
+    landings = hits.where(may_hold_click_id("page_path"))
     landings = with_costly_column(landings, "from_hits", click_id_in("page_path"))
     found_in = F.when(present("from_url"), "url").when(present("from_hits"), "hits")
     return with_last_hit(lacking, landings, "from_hits").select(

@@ -1,9 +1,7 @@
 """Connecting a CRM row to what its browser did before."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from crosstally.functions.columns import present
 from crosstally.functions.ids import captured, is_captured
 from crosstally.operators.timelines import as_of_join
 
@@ -13,10 +11,7 @@ def with_last_hit(crm: DataFrame, hits: DataFrame, value: str) -> DataFrame:
 
     Of simultaneous hits, the one with the largest id counts. Blank browser ids match nothing.
     """
-    facts = (
-        hits.where(is_captured("client_id") & present(value))
-        .groupBy("client_id", F.col("hit_time").alias("changed_at"))
-        .agg(F.max_by(value, "hit_id").alias(value))
-    )
+    facts = hits.where(is_captured("client_id")).withColumnRenamed("hit_time", "changed_at")
     probes = crm.withColumn("client_id", captured("google_client_id"))
-    return as_of_join(probes, facts, ["client_id"], "changed_at", value).drop("client_id")
+    answered = as_of_join(probes, facts, ["client_id"], ["changed_at", "hit_id"], value)
+    return answered.drop("client_id")

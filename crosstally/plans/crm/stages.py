@@ -15,7 +15,7 @@ CHANGE = ["deal_id", "changed_at", "previous_stage", "current_stage"]
 
 def chain_breaks(crm: DataFrame) -> DataFrame:
     """The changes that do not start where their deal's previous change ended: a row was lost."""
-    changes = crm.where(present("deal_id", "changed_at")).select(*CHANGE).distinct()
+    changes = crm.where(present("deal_id", "changed_at")).select(*CHANGE)
     outcome = F.struct(
         F.col("current_stage").alias("expected_stage"), F.col("changed_at").alias("preceding_at")
     )

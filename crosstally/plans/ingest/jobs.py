@@ -1,22 +1,29 @@
-"""Loads into the analytics table. A day is always stored whole, so every load can be rerun."""
+"""Loads into the analytics table, all of which can be rerun.
+
+Loads from hits store a day whole. The load of report files adds each file once. Use only one of
+the two kinds for any one day, as both describe the same conversions.
+"""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crosstally.functions.dates import day_text_in, days_before, days_between, parse_day
+from crosstally.functions.dates import day_text_in, days_before, days_between
 from crosstally.operators.joins import lookup
 from crosstally.plans.ingest import responses
 from crosstally.plans.ingest.conversions import analytics_rows, conversion_hits
-from crosstally.plans.reports.views import registered_views
+from crosstally.plans.reports.views import days_with_hits, registered_views
 from crosstally.sources.schemas import ANALYTICS_HISTORY
 from crosstally.sources.scratch import cached, materialize
 from crosstally.sources.tables import TableSpec, by_column
 from crosstally.sources.warehouse import Warehouse
 
 ANALYTICS = TableSpec("analytics", ANALYTICS_HISTORY, [by_column("date")])
+# The same table with the report file that each row came from, which is null for all other rows.
+_ANALYTICS_WITH_FILE = replace(ANALYTICS, columns={**ANALYTICS_HISTORY, "file_id": "bigint"})
 VIEWS_WITHOUT_CONVERSIONS = TableSpec(
     "views_without_conversions", {"view_id": "string", "date": "date"}, [by_column("date")]
 )
@@ -72,26 +79,25 @@ def catch_up(
 ) -> list[date]:
     """Load every day before the run date that has hits but no stored rows; return those days."""
     analytics = warehouse.table(ANALYTICS)
-    stored = analytics.read().select("date").distinct()
-    tracked = hits.select("date").distinct().select(parse_day("date").alias("date"))
-    lacking = analytics.partitions_of(tracked.join(stored, "date", "left_anti"))
-    due = sorted(day for (day,) in lacking if day and day < run_date)
+    stored = {day for (day,) in analytics.partitions_of(analytics.read())}
+    due = sorted(day for day in set(days_with_hits(hits).first().days) - stored if day < run_date)
     load_days(warehouse, hits, registry, due)
     return due
 
 
 def load_responses(warehouse: Warehouse, files: DataFrame) -> DataFrame:
-    """Append the rows of all complete reports to the analytics table, and return them.
+    """Append the rows of all complete reports to the analytics table, and return those added.
 
     Reports with an unusable file go to `skipped_reports`, and rows with a bad date or count to
-    `rejected_report_rows`. Unlike the other loads this one adds to its days, so pass each file
-    once.
+    `rejected_report_rows`. Rows are stored with the id of their file, so the one write that adds
+    them also records that the file is done.
     """
-    analytics = warehouse.table(ANALYTICS).require()
-    parsed = materialize(responses.parse_responses(files))
+    analytics = warehouse.table(_ANALYTICS_WITH_FILE).require()
+    done = materialize(analytics.read().select("file_id").distinct())
+    parsed = materialize(responses.parse_responses(files.join(done, "file_id", "left_anti")))
     rows = responses.report_rows(responses.complete_reports(parsed))
-    warehouse.table(SKIPPED_REPORTS).load(responses.skipped_reports(parsed))
-    warehouse.table(REJECTED_REPORT_ROWS).load(responses.rejected_rows(rows))
-    loaded = responses.loadable_rows(rows)
+    warehouse.table(SKIPPED_REPORTS).load_new(responses.skipped_reports(parsed), responses.REPORT)
+    warehouse.table(REJECTED_REPORT_ROWS).load_new(responses.rejected_rows(rows), ["file_id"])
+    loaded = responses.loadable_rows(rows, keep=["file_id"])
     analytics.append(loaded)
-    return loaded
+    return loaded.drop("file_id")

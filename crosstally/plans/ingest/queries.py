@@ -63,6 +63,11 @@ def report_failed_views(spark: SparkSession, data_dir: str) -> DataFrame:
     return responses.reports_to_refetch(feeds.report_files, feeds.views)
 
 
+def report_column_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The columns that each view's report files lack, repeat or add, which no load objects to."""
+    return responses.column_drift(responses.parse_responses(Feeds(spark, data_dir).report_files))
+
+
 def late_hit_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many conversions the daily load misses, and how many a three-day reload still would."""
     feeds = Feeds(spark, data_dir)

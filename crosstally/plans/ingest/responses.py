@@ -1,5 +1,7 @@
 """Raw responses of the reporting service: which are usable, and the rows inside them."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,7 +36,7 @@ _STRICT_JSON = {
 
 
 def parse_responses(files: DataFrame) -> DataFrame:
-    """Each file's `columns` and `rows`, or the `error` that makes it unusable. Takes streams too."""
+    """Each file's `columns` and `rows`, or the `error` that makes it unusable. Takes streams."""
     # Spark stops reading after the first JSON value. Wrapping the body exposes any text after it.
     wrapped = F.concat(F.lit('{"bodies": ['), "body", F.lit('], "complete": true}'))
     schema = f"bodies array<{_BODY}>, complete boolean, corrupt string"
@@ -90,10 +92,10 @@ def _typed_values() -> dict[str, Column]:
     return {"date": parse_day("date"), "total_events": parse_count("total_events")}
 
 
-def loadable_rows(rows: DataFrame) -> DataFrame:
-    """The report rows with a readable date and count, as rows of the analytics table."""
+def loadable_rows(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The report rows with a readable date and count: the analytics columns, and any to `keep`."""
     typed = _typed_values()
-    return rows.withColumns(typed).where(present(*typed)).select(*REPORT_FIELDS)
+    return rows.withColumns(typed).where(present(*typed)).select(*REPORT_FIELDS, *keep)
 
 
 def rejected_rows(rows: DataFrame) -> DataFrame:
@@ -126,3 +128,32 @@ def reports_to_refetch(files: DataFrame, registry: DataFrame) -> DataFrame:
         .select(*REPORT, reason.alias("reason"), *counts)
         .where(present("reason"))
     )
+
+
+def column_drift(responses: DataFrame) -> DataFrame:
+    """Per view, each `field` that usable files lack, repeat or add, and the rows this concerns.
+
+    A load goes through all the same. But rows without, say, a hostname then count for no site.
+    """
+    expected = F.lit(list(REPORT_FIELDS.values()))
+
+    def is_repeated(field: Column) -> Column:
+        return F.size("columns") - F.size(F.array_remove("columns", field)) > 1
+
+    faults = {
+        "missing": F.array_except(expected, "columns"),
+        "repeated": F.filter(expected, is_repeated),
+        "unknown": F.array_except("columns", expected),
+    }
+    return (
+        responses.withColumns({**faults, "row_count": F.array_size("rows")})
+        .unpivot([*REPORT, "row_count"], list(faults), "fault", "fields")
+        .withColumn("field", F.explode("fields"))
+        .groupBy("view_id", "field", "fault")
+        .agg(
+            F.count("*").alias("files"),
+            total("row_count").alias("row_count"),
+            F.min("report_date").alias("first_date"),
+            F.max("report_date").alias("last_date"),
+        )
+    )

@@ -1,46 +1,37 @@
 """Writing cleaned copies of the feeds. The feeds themselves are never changed."""
 
-from collections.abc import Sequence
-from typing import NamedTuple
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
-from crosstally.functions.dates import parse_day
-from crosstally.functions.numbers import parse_count
-from crosstally.plans.quality import double_loads, validation
+from crosstally.plans.quality import double_loads
+from crosstally.plans.quality.validation import Validated, check_crm, check_hits
 from crosstally.sources.schemas import ANALYTICS_HISTORY, CRM_EXPORT, WEB_HITS, require_columns
 from crosstally.sources.scratch import materialize
-from crosstally.sources.tables import PartitionKey, TableSpec, by_column
+from crosstally.sources.tables import TableSpec, by_column
 from crosstally.sources.warehouse import Warehouse
 
+CLEAN_CRM = TableSpec("crm_clean")
+QUARANTINED_CRM = TableSpec("crm_quarantine")
+# A landed file of hits spans few days, so the largest feed is not shuffled just to be stored.
+CLEAN_HITS = TableSpec("hits_clean", partition_by=[by_column("date")], rebalance=False)
+QUARANTINED_HITS = TableSpec("hits_quarantine")
 REPAIRED_ANALYTICS = TableSpec("analytics_repaired", ANALYTICS_HISTORY, [by_column("date")])
 
 
-class Validated(NamedTuple):
-    """The two stored tables of a validation. Together they hold every row of the feed."""
-
-    clean: DataFrame
-    quarantine: DataFrame
-
-
 def split_crm(warehouse: Warehouse, crm: DataFrame) -> Validated:
     """Replace `crm_clean` and `crm_quarantine`. Extra columns are carried along."""
-    checked = validation.check_crm(require_columns(crm, CRM_EXPORT, "crm_export"))
+    clean, quarantine = check_crm(require_columns(crm, CRM_EXPORT, "crm_export"))
     return Validated(
-        _store(warehouse, "crm_clean", validation.clean_rows(checked)),
-        _store(warehouse, "crm_quarantine", validation.quarantined_rows(checked)),
+        _store(warehouse, CLEAN_CRM, clean), _store(warehouse, QUARANTINED_CRM, quarantine)
     )
 
 
 def split_hits(warehouse: Warehouse, hits: DataFrame, registry: DataFrame) -> Validated:
     """Replace `hits_clean`, typed and stored by day, and `hits_quarantine`."""
-    checked = validation.check_hits(require_columns(hits, WEB_HITS, "web_hits"), registry)
-    typed = validation.clean_rows(checked).withColumns(
-        {"date": parse_day("date"), "total_events": parse_count("total_events")}
-    )
+    clean, quarantine = check_hits(require_columns(hits, WEB_HITS, "web_hits"), registry)
     return Validated(
-        _store(warehouse, "hits_clean", typed, [by_column("date")]),
-        _store(warehouse, "hits_quarantine", validation.quarantined_rows(checked)),
+        _store(warehouse, CLEAN_HITS, clean), _store(warehouse, QUARANTINED_HITS, quarantine)
     )
 
 
@@ -51,9 +42,7 @@ def repair_double_loads(warehouse: Warehouse, analytics: DataFrame) -> DataFrame
     return days
 
 
-def _store(
-    warehouse: Warehouse, name: str, rows: DataFrame, partition_by: Sequence[PartitionKey] = ()
-) -> DataFrame:
-    table = warehouse.table(TableSpec(name, dict(rows.dtypes), partition_by))
+def _store(warehouse: Warehouse, spec: TableSpec, rows: DataFrame) -> DataFrame:
+    table = warehouse.table(replace(spec, columns=dict(rows.dtypes)))
     table.replace(rows)
     return table.read()

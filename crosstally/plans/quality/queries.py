@@ -10,7 +10,7 @@ from crosstally.functions.dates import day_of
 from crosstally.operators.joins import stack
 from crosstally.plans.crm.rows import is_paid
 from crosstally.plans.defaults import RUN_DATE
-from crosstally.plans.quality import audits, jobs
+from crosstally.plans.quality import audits, blanks, jobs
 from crosstally.plans.quality.validation import OK
 
 
@@ -36,6 +36,11 @@ def validate_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def crm_blank_field_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days on which a property's CRM rows kept coming, but a field in them went blank."""
+    return blanks.blank_share_jumps(Feeds(spark, data_dir).crm)
+
+
 def double_loaded_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each day of the analytics history was loaded, after writing a repaired copy."""
     return jobs.repair_double_loads(Warehouse.temporary(spark), Feeds(spark, data_dir).analytics)

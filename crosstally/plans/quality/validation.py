@@ -1,27 +1,36 @@
 """Verdicts on single rows of the CRM export and of the hits.
 
-Equal rows are counted rather than numbered, so any number of copies costs one row per task in
-the shuffle.
+Most rows are sound and have no copy, so they pass straight through without a shuffle. The rest
+are counted rather than numbered, so any number of copies costs one row per task in the shuffle.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crosstally.functions.dates import parse_day
 from crosstally.functions.numbers import parse_count
 from crosstally.functions.urls import url_host
-from crosstally.operators.copies import count_rare_copies, expand_copies
+from crosstally.operators.copies import count_copies, expand_copies, mark_possible_copies
 from crosstally.operators.joins import lookup
 from crosstally.operators.projections import with_costly_column
 from crosstally.plans.reports.views import registered_views
+from crosstally.sources.scratch import materialize
 
 OK, REPEAT = "ok", "repeat"
-# What a check adds to each distinct row: its number of copies, and the verdicts on them.
-FINDINGS = ["copies", "first_verdict", "later_verdict"]
 
 
-def check_crm(crm: DataFrame) -> DataFrame:
-    """Judge the rows that the reconciliation would drop or count twice.
+class Validated(NamedTuple):
+    """One copy of each sound row, and all other rows with their `verdict`."""
+
+    clean: DataFrame
+    quarantine: DataFrame
+
+
+def check_crm(crm: DataFrame) -> Validated:
+    """Set aside the rows that the reconciliation would drop or count twice.
 
     All copies of a faulty row share its fault. Only copies of a sound row are repeats.
     """
@@ -31,35 +40,43 @@ def check_crm(crm: DataFrame) -> DataFrame:
         .when(url_host("url").isNull(), "no_host")
         .when(F.col("lead_date") > F.col("date"), "lead_after_date")
     )
-    counted = count_rare_copies(crm, "copies", ["deal_id", "changed_at"])
-    judged = with_costly_column(counted, "first_verdict", fault.otherwise(OK))
-    first = F.col("first_verdict")
-    return judged.withColumn("later_verdict", F.when(first == OK, REPEAT).otherwise(first))
+    marked = mark_possible_copies(crm, ["property_id", "deal_id", "changed_at"], "_may_repeat")
+    return _split(marked, crm.columns, fault, later_verdict=F.coalesce("_fault", F.lit(REPEAT)))
+
 
+def check_hits(hits: DataFrame, registry: DataFrame) -> Validated:
+    """Set aside the hits that no load would pick up, and type the day and count of the others.
 
-def check_hits(hits: DataFrame, registry: DataFrame) -> DataFrame:
-    """Judge the hits that no load would pick up. Every redelivery is a repeat, faulty or not."""
-    listed = registered_views(registry).withColumn("is_listed", F.lit(True))
+    Every redelivery is a repeat, faulty or not.
+    """
     fault = (
         F.when(F.isnull("view_id"), "no_view")
-        .when(F.isnull("is_listed"), "unregistered")
+        .when(F.isnull("_is_listed"), "unregistered")
         .when(parse_day("date").isNull(), "bad_date")
         .when(parse_count("total_events").isNull(), "bad_count")
     )
-    counted = lookup(count_rare_copies(hits, "copies", ["hit_id"]), listed, ["view_id"])
-    judged = with_costly_column(counted, "first_verdict", fault.otherwise(OK))
-    return judged.withColumn("later_verdict", F.lit(REPEAT)).drop("is_listed")
+    listed = registered_views(registry).withColumn("_is_listed", F.lit(True))
+    marked = lookup(mark_possible_copies(hits, ["hit_id"], "_may_repeat"), listed, ["view_id"])
+    clean, quarantine = _split(marked, hits.columns, fault, later_verdict=F.lit(REPEAT))
+    typed = {"date": parse_day("date"), "total_events": parse_count("total_events")}
+    return Validated(clean.withColumns(typed), quarantine)
 
 
-def clean_rows(checked: DataFrame) -> DataFrame:
-    """One copy of each sound row."""
-    return checked.where(F.col("first_verdict") == OK).drop(*FINDINGS)
+def _split(
+    marked: DataFrame, columns: Sequence[str], fault: Column, later_verdict: Column
+) -> Validated:
+    """A row's first copy is judged by its `fault`, and all further ones get `later_verdict`."""
+    judged = with_costly_column(marked, "_fault", fault)
+    is_sound = F.isnull("_fault")
+    is_plain = is_sound & ~F.col("_may_repeat")
+    doubtful = judged.where(~is_plain).select(*columns, "_fault")
+    counted = materialize(count_copies(doubtful, "_copies"))
 
+    # Counting scatters the days over all tasks, while the plain rows are still in feed order.
+    cleared = counted.where(is_sound).select(*columns).hint("rebalance", "date")
+    clean = judged.where(is_plain).select(*columns).unionByName(cleared)
 
-def quarantined_rows(checked: DataFrame) -> DataFrame:
-    """All other rows, unchanged and as often as they came, each with its `verdict`."""
-    first = F.struct(F.col("first_verdict").alias("verdict"), F.lit(1).alias("times"))
-    later = F.struct(F.col("later_verdict").alias("verdict"), (F.col("copies") - 1).alias("times"))
-    with_findings = checked.where((F.col("first_verdict") != OK) | (F.col("copies") > 1))
-    verdicts = with_findings.select("*", F.inline(F.array(first, later))).drop(*FINDINGS)
-    return expand_copies(verdicts.where(F.col("verdict") != OK), "times")
+    first = F.struct(F.col("_fault").alias("verdict"), F.lit(1).alias("_times"))
+    later = F.struct(later_verdict.alias("verdict"), (F.col("_copies") - 1).alias("_times"))
+    verdicts = counted.select(*columns, F.inline(F.array(first, later)))
+    return Validated(clean, expand_copies(verdicts.where(F.isnotnull("verdict")), "_times"))

@@ -11,6 +11,7 @@ from crosstally.functions.columns import holds, present
 from crosstally.functions.ids import is_set
 from crosstally.functions.numbers import total, total_if
 from crosstally.operators.joins import lookup, stack
+from crosstally.operators.timelines import as_of_join
 from crosstally.plans.crm.rows import SITE_DAY, is_paid, paid_site_rows
 
 
@@ -101,11 +102,8 @@ def explain_gaps(crm: DataFrame, analytics: DataFrame) -> DataFrame:
 
 def with_last_change(conversions: DataFrame, crm: DataFrame) -> DataFrame:
     """Add `change_date`: the last day up to `date` on which the CRM changed deal `deal_id`."""
-    # However many rows a deal has, the calendar bounds its set of days.
-    change_days = crm.groupBy("deal_id").agg(F.collect_set("date").alias("change_days"))
-    latest = F.array_max(F.filter("change_days", lambda day: day <= F.col("date")))
-    with_days = lookup(conversions, change_days, ["deal_id"])
-    return with_days.withColumn("change_date", latest).drop("change_days")
+    changes = crm.withColumn("change_date", F.col("date"))
+    return as_of_join(conversions, changes, ["deal_id"], ["date"], "change_date")
 
 
 def report_lags(analytics: DataFrame, crm: DataFrame) -> DataFrame:

@@ -62,7 +62,8 @@ def _orphans(conversions: DataFrame, crm: DataFrame) -> DataFrame:
 def _with_repaired_number(orphans: DataFrame, crm: DataFrame) -> DataFrame:
     only_number = F.regexp_extract("event_action", r"\A[^0-9]*+([0-9]++)[^0-9]*+\z", 1)
     guessed = materialize(orphans.withColumn("deal_id", F.nullif(only_number, F.lit(""))))
-    their_changes = crm.join(guessed.select("deal_id"), "deal_id", "left_semi")
+    changes = crm.select("deal_id", "date")
+    their_changes = materialize(changes.join(guessed.select("deal_id"), "deal_id", "left_semi"))
     confirmed = F.when(present("change_date"), F.col("deal_id"))
     return with_last_change(guessed, their_changes).withColumn("deal_id", confirmed)
 

@@ -1,18 +1,5 @@
 -- The ordinary reconciliation, over copies of the two tables that hold canonical hosts.
--- DuckDB's lower() drops the dot of a dotted capital I, which Unicode's full mapping keeps.
-WITH canonical_crm AS (
-    SELECT * EXCLUDE (hostname) REPLACE ('//' || regexp_replace(
-        regexp_replace(lower(replace(hostname, chr(304), 'i' || chr(775))), '\.$', ''),
-        '^(www|m)\.', ''
-    ) AS url)
-    FROM {{ crm_with_hostname }}
-), canonical_analytics AS (
-    SELECT * REPLACE (nullif(regexp_replace(
-        regexp_replace(lower(replace(hostname, chr(304), 'i' || chr(775))), '\.$', ''),
-        '^(www|m)\.', ''
-    ), '') AS hostname)
-    FROM analytics_history
-)
+WITH canonical_crm AS {{ canonical_crm }}, canonical_analytics AS {{ canonical_analytics }}
 SELECT *
 FROM (
     WITH crm_export AS (FROM canonical_crm), analytics_history AS (FROM canonical_analytics)

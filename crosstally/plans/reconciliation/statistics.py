@@ -17,7 +17,7 @@ from crosstally.functions.urls import canonical_host, url_host
 from crosstally.operators.joins import side_by_side
 from crosstally.operators.projections import with_costly_column
 from crosstally.plans.ads.legacy import legacy_site_totals
-from crosstally.plans.ads.sites import site_totals
+from crosstally.plans.ads.sites import credited_rows, site_totals
 from crosstally.plans.crm.rows import (
     PAID_SOURCE,
     SITE_DAY,
@@ -96,15 +96,20 @@ def reconcile(
     return compare(
         crm_totals(paid_site_rows(crm.where(chosen), paid_source)),
         analytics_totals(analytics.where(chosen)),
-        ads_totals(ads.where(chosen), analytics),
+        ads_totals(credited_rows(ads).where(chosen), analytics),
     )
 
 
-def reconcile_canonical(crm: DataFrame, analytics: DataFrame, ads: DataFrame) -> DataFrame:
-    """The statistics with each site's spellings and its mobile mirror counted as one site."""
+def canonical_totals(crm: DataFrame, analytics: DataFrame, ads: DataFrame) -> list[DataFrame]:
+    """The three systems' totals, with a site's spellings and mobile mirror counted as one site."""
     paid = site_rows(crm.where(is_paid()), canonical_host(url_host("url")))
-    analytics = with_costly_column(analytics, "hostname", canonical_host("hostname"))
-    return compare(crm_totals(paid), analytics_totals(analytics), ads_totals(ads, analytics))
+    tracked = with_costly_column(analytics, "hostname", canonical_host("hostname"))
+    return [crm_totals(paid), analytics_totals(tracked), ads_totals(credited_rows(ads), tracked)]
+
+
+def reconcile_canonical(crm: DataFrame, analytics: DataFrame, ads: DataFrame) -> DataFrame:
+    """The statistics from `canonical_totals`."""
+    return compare(*canonical_totals(crm, analytics, ads))
 
 
 def reconcile_legacy(

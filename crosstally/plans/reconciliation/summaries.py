@@ -13,6 +13,7 @@ from crosstally.functions.dates import week_start
 from crosstally.functions.numbers import or_zero, total
 from crosstally.operators.joins import stack
 from crosstally.operators.ranking import rank_descending
+from crosstally.plans.ads.sites import credited_rows
 from crosstally.plans.alerts.gaps import is_flagged
 from crosstally.plans.crm.rows import SITE_DAY, paid_site_rows
 from crosstally.plans.reconciliation.statistics import ads_totals
@@ -74,11 +75,12 @@ def freshness(crm: DataFrame, analytics: DataFrame, ads: DataFrame, run_date: da
         reported = rows.where(has_deals & present("hostname") & (F.col("date") < run_date))
         return reported.select("hostname", F.col("date").alias(name))
 
+    credited = ads_totals(credited_rows(ads), analytics)
     return (
         stack(
             days_with_deals(paid_site_rows(crm), present("deal_id"), "crm_last"),
             days_with_deals(analytics, F.col("total_events") > 0, "ga_last"),
-            days_with_deals(ads_totals(ads, analytics), F.col("ads_deals") > 0, "ads_last"),
+            days_with_deals(credited, F.col("ads_deals") > 0, "ads_last"),
         )
         .groupBy("hostname")
         .agg(*(F.max(name).alias(name) for name in ("crm_last", "ga_last", "ads_last")))

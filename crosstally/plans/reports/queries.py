@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crosstally import Feeds, Warehouse
-from crosstally.plans.reports import jobs
+from crosstally.plans.reports import jobs, sessions
 from crosstally.plans.reports.views import ReportRequest, single_view_report
 
 
@@ -30,7 +30,7 @@ def report_single_view(
 def report_multi_view(
     spark: SparkSession, data_dir: str, request: ReportRequest | None = None
 ) -> DataFrame:
-    """One report for all registered views; by default, a month by day, site, channel and category."""
+    """A report for all registered views; by default, a month by day, site, channel and category."""
     request = request or ReportRequest(
         first_day=date(2024, 3, 1),
         last_day=date(2024, 3, 31),
@@ -45,3 +45,9 @@ def report_request_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answers to all saved report requests."""
     feeds = Feeds(spark, data_dir)
     return jobs.run_saved_requests(Warehouse.temporary(spark), feeds.requests, feeds.hits)
+
+
+def report_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions, visitors and first visits for each registered view, day and channel."""
+    feeds = Feeds(spark, data_dir)
+    return sessions.session_totals(feeds.hits, feeds.views)

@@ -1,9 +1,14 @@
-"""Answering a whole table of saved report requests with one pass over the hits.
+"""Answering a whole table of saved report requests at once.
 
 Matching requests to hits by view alone would pair every request of a busy view with every one of
-its hits. Instead the hits are totalled once at the finest grain, then once per layout in use (a
-choice of dimensions and of filtered fields). A request then picks up its rows by an equality
-join on view, layout, filter values and day, so every joined pair is part of an answer.
+its hits. Instead the hits are totalled in three ever coarser steps:
+
+1. per view and day, by all the fields that any request of the view uses;
+2. per layout and day, a layout being a view with its filters and its dimensions;
+3. per request, over the days that it covers.
+
+Sets of fields are bit masks, and there are only 32 such sets, which bounds the joins of step 2.
+Every pair that step 3 joins is part of an answer.
 """
 
 from collections.abc import Sequence
@@ -14,19 +19,21 @@ from pyspark.sql import functions as F
 from crosstally.functions.columns import all_of, holds, present
 from crosstally.functions.dates import format_day, parse_day
 from crosstally.functions.numbers import parse_count, total
+from crosstally.operators.joins import lookup
 from crosstally.operators.projections import with_costly_column
+from crosstally.plans.reports.views import days_with_hits
 from crosstally.sources.scratch import materialize
 
-TEXT_DIMENSIONS = [
-    "hostname",
-    "source_medium",
-    "event_category",
-    "device_category",
-    "adwords_campaign_id",
-]
-DIMENSIONS = ["date", *TEXT_DIMENSIONS]
+FIELDS = ["hostname", "source_medium", "event_category", "device_category", "adwords_campaign_id"]
+DIMENSIONS = ["date", *FIELDS]
 METRICS = ["total_events", "event_value"]
 
+_BITS = {name: 1 << position for position, name in enumerate(DIMENSIONS + METRICS)}
+# The value that each field must have. It is the empty string for fields that are not `filtered`.
+_EXPECTED = {field: f"expected_{field}" for field in FIELDS}
+_SELECTION = ["view_id", "filtered", *_EXPECTED.values()]
+_LAYOUT = [*_SELECTION, "grouped"]
+
 
 def invalid_requests(requests: DataFrame) -> DataFrame:
     """The `request_id` and `fault` of each request that cannot be answered."""
@@ -35,26 +42,15 @@ def invalid_requests(requests: DataFrame) -> DataFrame:
 
 def answer_requests(requests: DataFrame, hits: DataFrame) -> DataFrame:
     """A row per valid request and combination of its dimensions; what it left out is null."""
-    wanted = _answerable(requests)
-    finest = materialize(_finest_totals(hits, wanted))
-    layout = ["view_id", "grouped", "filtered"]
-
-    per_layout = (
-        finest.join(wanted.select(*layout).distinct(), "view_id")
-        .groupBy(
-            *layout,
-            F.array(*_only("filtered", TEXT_DIMENSIONS)).alias("expected"),
-            "date",
-            *_only("grouped", TEXT_DIMENSIONS),
-        )
-        .agg(*_sums())
-    )
+    wanted = materialize(_answerable(requests))
+    layouts = wanted.groupBy(*_LAYOUT).agg(F.min("request_id").alias("layout_id"))
+    totals = _layout_totals(_view_totals(hits, wanted), layouts)
     return (
-        _per_day(wanted, finest)
-        .join(per_layout, [*layout, "expected", "date"])
-        .groupBy("request_id", "metric_names", *_only("dimension_names", DIMENSIONS))
+        _per_day(lookup(wanted, layouts, _LAYOUT), hits)
+        .join(totals, ["layout_id", "date"])
+        .groupBy("request_id", "shown", *_only("shown", ["date"]), *FIELDS)
         .agg(*_sums())
-        .select("request_id", *DIMENSIONS, *_only("metric_names", METRICS))
+        .select("request_id", *DIMENSIONS, *_only("shown", METRICS))
     )
 
 
@@ -62,9 +58,18 @@ def _sums() -> list[Column]:
     return [F.sum(metric).alias(metric) for metric in METRICS]
 
 
-def _only(chosen: str, names: Sequence[str]) -> list[Column]:
-    """The named columns, each null unless the array column `chosen` lists it."""
-    return [F.when(F.array_contains(chosen, name), F.col(name)).alias(name) for name in names]
+def _mask(listed: str, names: Sequence[str]) -> Column:
+    """The bits of those names that occur in the array column `listed`."""
+    return sum(F.array_contains(listed, name).cast("int") * _BITS[name] for name in names)
+
+
+def _has(mask: str, name: str) -> Column:
+    return F.col(mask).bitwiseAND(_BITS[name]) != 0
+
+
+def _only(mask: str, names: Sequence[str]) -> list[Column]:
+    """The named columns, each null unless the mask has it."""
+    return [F.when(_has(mask, name), F.col(name)).alias(name) for name in names]
 
 
 def _with_fault(requests: DataFrame) -> DataFrame:
@@ -83,44 +88,66 @@ def _with_fault(requests: DataFrame) -> DataFrame:
 
 
 def _answerable(requests: DataFrame) -> DataFrame:
-    """The valid requests whose filters can all hold, with their layout and filter values."""
+    """The valid requests whose filters can all hold, with their layout and what is `shown`."""
 
-    def expected_values(field: str) -> Column:
+    def values(field: str) -> Column:
         return F.array_distinct(F.filter("filters", lambda each: each["field"] == field).expected)
 
     no_nulls = F.forall("filters.expected", lambda value: value.isNotNull())
-    no_contradiction = all_of(F.size(expected_values(field)) <= 1 for field in DIMENSIONS)
-    expected = {field: F.get(expected_values(field), 0) for field in DIMENSIONS}
-    return (
-        _with_fault(requests)
-        .where(F.col("fault").isNull() & no_nulls & no_contradiction)
-        .withColumns(
-            {
-                "grouped": F.array_intersect(F.lit(TEXT_DIMENSIONS), "dimension_names"),
-                "filtered": F.array_intersect(F.lit(TEXT_DIMENSIONS), "filters.field"),
-                "expected": F.array(*(expected[field] for field in TEXT_DIMENSIONS)),
-                "expected_day": expected["date"],
-            }
-        )
+    no_contradiction = all_of(F.size(values(field)) <= 1 for field in DIMENSIONS)
+    expected = [
+        F.coalesce(F.get(values(field), 0), F.lit("")).alias(name)
+        for field, name in _EXPECTED.items()
+    ]
+    valid = _with_fault(requests.where(present("view_id"))).where(F.isnull("fault"))
+    return valid.where(no_nulls & no_contradiction).select(
+        "request_id",
+        "view_id",
+        "start_date",
+        "end_date",
+        F.get(values("date"), 0).alias("expected_day"),
+        *expected,
+        _mask("filters.field", FIELDS).alias("filtered"),
+        _mask("dimension_names", FIELDS).alias("grouped"),
+        (_mask("dimension_names", ["date"]) + _mask("metric_names", METRICS)).alias("shown"),
     )
 
 
-def _finest_totals(hits: DataFrame, requests: DataFrame) -> DataFrame:
-    requested = hits.join(requests.select("view_id"), "view_id", "left_semi")
+def _view_totals(hits: DataFrame, requests: DataFrame) -> DataFrame:
+    needs = requests.groupBy("view_id").agg(
+        F.bit_or(F.col("grouped").bitwiseOR(F.col("filtered"))).alias("used"),
+        F.min("start_date").alias("start_date"),
+        F.max("end_date").alias("end_date"),
+    )
     return (
-        with_costly_column(requested, "date", parse_day("date"))
-        .where(present("date"))
-        .groupBy("view_id", *DIMENSIONS)
+        with_costly_column(lookup(hits, needs, ["view_id"], "inner"), "date", parse_day("date"))
+        .where(F.col("date").between(F.col("start_date"), F.col("end_date")))
+        .groupBy("view_id", "date", *_only("used", FIELDS))
         .agg(*(total(parse_count(metric)).alias(metric) for metric in METRICS))
     )
 
 
-def _per_day(requests: DataFrame, totals: DataFrame) -> DataFrame:
-    """Each request once per day that it covers. Only days with hits count, so ranges may be wide."""
+def _layout_totals(view_totals: DataFrame, layouts: DataFrame) -> DataFrame:
+    own_values = {
+        name: F.when(_has("filtered", field), F.col(field)).otherwise("")
+        for field, name in _EXPECTED.items()
+    }
+    return (
+        view_totals.join(layouts.select("view_id", "filtered").distinct(), "view_id")
+        .withColumns(own_values)
+        .join(layouts, _SELECTION)
+        .groupBy("layout_id", "date", *_only("grouped", FIELDS))
+        .agg(*_sums())
+    )
+
+
+def _per_day(requests: DataFrame, hits: DataFrame) -> DataFrame:
+    """Each request once per day that it covers and that has hits, however wide its range is."""
 
     def covers(day: Column) -> Column:
         in_range = day.between(F.col("start_date"), F.col("end_date"))
         return in_range & ~holds(format_day(day) != F.col("expected_day"))
 
-    with_calendar = requests.withColumn("days", totals.agg(F.collect_set("date")).scalar())
-    return with_calendar.withColumn("date", F.explode(F.filter("days", covers))).drop("days")
+    with_calendar = requests.withColumn("days", days_with_hits(hits).scalar())
+    covered = F.explode(F.filter("days", covers)).alias("date")
+    return with_calendar.select("request_id", "layout_id", "shown", covered)

@@ -54,6 +54,11 @@ def in_registered_views(hits: DataFrame, registry: DataFrame) -> DataFrame:
     return hits.join(registry.select("view_id"), "view_id", "left_semi")
 
 
+def days_with_hits(hits: DataFrame) -> DataFrame:
+    """Always one row, with the set of `days` that occur. Each spelling is parsed only once."""
+    return hits.select("date").distinct().agg(F.collect_set(parse_day("date")).alias("days"))
+
+
 def views_without_rows(registry: DataFrame, report: DataFrame) -> DataFrame:
     """The registered views that do not occur in a report."""
     return registered_views(registry).join(registered_views(report), "view_id", "left_anti")

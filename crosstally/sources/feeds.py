@@ -1,5 +1,6 @@
 """The input feeds, read as batches or as streams against their declared schemas."""
 
+from collections.abc import Mapping
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,15 +10,31 @@ from crosstally.sources.schemas import FEEDS, ddl, require_columns
 
 
 class Feeds:
-    """A folder with one Parquet file or directory per feed, named `<feed>.parquet`."""
-
-    def __init__(self, spark: SparkSession, folder: str):
+    """A folder with one Parquet file or directory per feed, named `<feed>.parquet`.
+
+    `tables` names the feeds that come from a table or view of the session's catalog instead, such
+    as `{"crm_export": "sales.crm"}`. A view can give an existing table the declared columns.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str | None = None,
+        tables: Mapping[str, str] | None = None,
+    ):
         self.spark = spark
-        self.folder = str(folder).rstrip("/")
+        self.folder = None if folder is None else str(folder).rstrip("/")
+        self.tables = dict(tables or {})
+        if unknown := sorted(set(self.tables) - set(FEEDS)):
+            raise ValueError(f"No such feeds: {unknown}. The feeds are {list(FEEDS)}")
 
     def raw(self, feed: str) -> DataFrame:
         """A feed with any extra columns it carries. Raises on a missing or mistyped column."""
-        return require_columns(self.spark.read.parquet(self._path(feed)), FEEDS[feed], feed)
+        if feed in self.tables:
+            rows = self.spark.table(self.tables[feed])
+        else:
+            rows = self.spark.read.parquet(self._path(feed))
+        return require_columns(rows, FEEDS[feed], feed)
 
     def read(self, feed: str) -> DataFrame:
         """The declared columns of a feed."""
@@ -26,9 +43,13 @@ class Feeds:
     def stream(self, feed: str, max_bytes_per_batch: int = 32 * 2**30) -> DataFrame:
         """A feed as a stream of the files that land in it.
 
-        Files that are there already have their columns checked first. A backlog is worked off in
-        batches of at most the given size.
+        What is there already has its columns checked first. A backlog is worked off in batches of
+        at most the given size.
         """
+        reader = self.spark.readStream.option("maxBytesPerTrigger", max_bytes_per_batch)
+        if feed in self.tables:
+            rows = require_columns(reader.table(self.tables[feed]), FEEDS[feed], feed)
+            return rows.select(*FEEDS[feed])
         path = self._path(feed)
         is_file = folders.is_file(self.spark, path)
         if is_file or folders.any_data_file(self.spark, path):
@@ -36,10 +57,11 @@ class Feeds:
         if is_file:
             # The file source takes a directory or a glob pattern, but not a plain file.
             path = f"{self.folder}/{{{feed}}}.parquet"
-        reader = self.spark.readStream.schema(ddl(FEEDS[feed]))
-        return reader.option("maxBytesPerTrigger", max_bytes_per_batch).parquet(path)
+        return reader.schema(ddl(FEEDS[feed])).parquet(path)
 
     def _path(self, feed: str) -> str:
+        if self.folder is None:
+            raise ValueError(f"Neither a folder nor a table is given for the feed {feed}")
         return f"{self.folder}/{feed}.parquet"
 
     @cached_property

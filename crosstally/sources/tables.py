@@ -2,9 +2,11 @@
 
 Everything goes through Spark's own writer. Partitions are replaced by dynamic partition
 overwrite: the new files are staged and swapped in only once every task has succeeded. So a
-job may read the partitions it replaces, and a failed job leaves them as they were.
+job may read the partitions it replaces, and a failed job leaves them as they were. A table
+without partitions has no such protection: it is emptied first, and has to be written again.
 """
 
+import logging
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
@@ -18,6 +20,8 @@ from crosstally.sources.scratch import cached
 # The folder name that Spark gives the partition of null.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+_log = logging.getLogger(__name__)
+
 
 class MissingTableError(FileNotFoundError):
     """A job needs a table that has not been created."""
@@ -42,9 +46,9 @@ def by_day_of(time: str) -> PartitionKey:
     return PartitionKey("day", "date", f"cast({time} as date)")
 
 
-def by_month_of(day: str) -> PartitionKey:
-    """A folder per month of a date column."""
-    return PartitionKey("month", "date", f"trunc({day}, 'month')")
+def by_month_of(time: str) -> PartitionKey:
+    """A folder per month of a date or time column."""
+    return PartitionKey("month", "date", f"trunc(cast({time} as date), 'month')")
 
 
 def by_hash_of(key: str, buckets: int) -> PartitionKey:
@@ -54,11 +58,16 @@ def by_hash_of(key: str, buckets: int) -> PartitionKey:
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A table's name, columns and folders. Without columns, its first rows define them."""
+    """A table's name, columns and folders. Without columns, its first rows define them.
+
+    `rebalance` shuffles the rows so that a small partition gets one file and a large one is spread
+    over many tasks. Without it, each task writes a file for every partition that it has rows of.
+    """
 
     name: str
     columns: Columns | None = None
     partition_by: Sequence[PartitionKey] = ()
+    rebalance: bool = True
 
 
 @dataclass(frozen=True)
@@ -102,6 +111,15 @@ class Table:
         if self.spec.columns is None and self.exists():
             rows = self._arranged(rows, dict(self.read().dtypes))
         self._writer(rows).mode("append").parquet(self.path)
+        _log.info("Added rows to %s", self.path)
+
+    def load_new(self, rows: DataFrame, keys: Sequence[str]) -> None:
+        """Like `load`, but pass over the keys that are stored, null being a key like any other."""
+        if self.exists():
+            stored = self.read().select(*keys).distinct()
+            same_keys = [rows[key].eqNullSafe(stored[key]) for key in keys]
+            rows = rows.join(stored, same_keys, "left_anti")
+        self.load(rows)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows by column name to a table that must exist."""
@@ -114,10 +132,13 @@ class Table:
             self._overwrite(rows, folders.matching(self.spark, f"{self.path}/{pattern}"))
         else:
             self._writer(rows).mode("overwrite").parquet(self.path)
+        _log.info("Replaced %s", self.path)
 
     def replace_partitions(self, rows: DataFrame, partitions: Iterable) -> None:
         """Make the given partitions hold just these rows. One that gets none ends up empty."""
-        self._overwrite(rows, self._folders(partitions))
+        partition_folders = self._folders(partitions)
+        self._overwrite(rows, partition_folders)
+        _log.info("Replaced %d partition(s) of %s", len(partition_folders), self.path)
 
     def merge(
         self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
@@ -173,14 +194,16 @@ class Table:
         keys = {key.name: F.expr(key.expression) for key in self.spec.partition_by}
         if not keys:
             return rows.write
-        # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-        return rows.withColumns(keys).hint("rebalance", *keys).write.partitionBy(*keys)
+        rows = rows.withColumns(keys)
+        if self.spec.rebalance:
+            rows = rows.hint("rebalance", *keys)
+        return rows.write.partitionBy(*keys)
 
     def _overwrite(self, rows: DataFrame, partition_folders: Sequence[str]) -> None:
         old_files = {path: folders.any_data_file(self.spark, path) for path in partition_folders}
         writer = self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path)
-        # Dynamic overwrite passes over a partition that got no rows, so its old files are still there.
+        # Dynamic overwrite passes over a partition that got no rows, which keeps its old files.
         nothing = self._no_rows(dict(rows.dtypes)).drop(*(k.name for k in self.spec.partition_by))
         for folder, old_file in old_files.items():
             if old_file and self._holds(old_file):

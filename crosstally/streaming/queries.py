@@ -9,10 +9,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from crosstally import Feeds, Warehouse
+from crosstally.plans.ads.jobs import AD_FIGURES
+from crosstally.plans.crm.jobs import DEALS
 from crosstally.plans.defaults import HIT_FEED_START
 from crosstally.sources.tables import TableSpec
 from crosstally.streaming import (
+    ad_restatements,
     conversion_totals,
+    deal_states,
     hourly_comparison,
     report_files,
     untracked_changes,
@@ -64,6 +68,16 @@ def stream_view_silences(spark: SparkSession, data_dir: str) -> DataFrame:
     return _work_off(spark, data_dir, view_silences.start, view_silences.VIEW_SILENCES)
 
 
+def stream_deal_states(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table with one current row per deal, kept up to date by the arriving CRM exports."""
+    return _work_off(spark, data_dir, deal_states.start, DEALS)
+
+
+def stream_ad_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored ad figures, with each correction merged in as it arrives."""
+    return _work_off(spark, data_dir, ad_restatements.start, AD_FIGURES).drop("restated_at")
+
+
 def _work_off(
     spark: SparkSession,
     data_dir: str,

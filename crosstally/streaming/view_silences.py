@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from crosstally.functions.columns import present
 from crosstally.functions.dates import time_slice
 from crosstally.sources.feeds import Feeds
-from crosstally.sources.tables import TableSpec, by_hash_of
+from crosstally.sources.tables import TableSpec, by_hash_of, by_month_of
 from crosstally.streaming.runner import StreamRunner
 
 LONGEST_PAUSE = timedelta(hours=6)
@@ -21,6 +21,7 @@ LONGEST_PAUSE = timedelta(hours=6)
 VIEW_SILENCES = TableSpec(
     "view_silences",
     {"view_id": "string", "silent_from": "timestamp_ntz", "silent_until": "timestamp_ntz"},
+    [by_month_of("silent_from")],
 )
 ACTIVE_SPANS = TableSpec(
     "view_active_spans",

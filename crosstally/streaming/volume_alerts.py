@@ -10,7 +10,7 @@ from crosstally.functions.dates import hour_start
 from crosstally.plans.alerts.volume import THRESHOLD, only_drops, with_baseline, with_status
 from crosstally.sources.feeds import Feeds
 from crosstally.sources.scratch import cached
-from crosstally.sources.tables import TableSpec
+from crosstally.sources.tables import TableSpec, by_month_of
 from crosstally.streaming.runner import StreamRunner
 
 HOURLY_VOLUME_ALERTS = TableSpec(
@@ -21,6 +21,7 @@ HOURLY_VOLUME_ALERTS = TableSpec(
         "row_count": "bigint",
         "diff": "double",
     },
+    [by_month_of("hour_start")],
 )
 
 

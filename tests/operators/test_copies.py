@@ -1,8 +1,14 @@
 import pytest
 from pyspark.sql import functions as F
 
-from crosstally.operators.copies import count_copies, count_rare_copies, expand_copies, thin_copies
+from crosstally.operators.copies import (
+    count_copies,
+    expand_copies,
+    mark_possible_copies,
+    thin_copies,
+)
 from tests.support.compare import assert_same_rows
+from tests.support.plans import planned
 
 
 def test_expanding_undoes_counting(rows):
@@ -12,11 +18,21 @@ def test_expanding_undoes_counting(rows):
     assert_same_rows(expand_copies(counted, "copies", chunk_size=3), records)
 
 
-@pytest.mark.parametrize("telling", [["text"], ["n"], ["text", "n"]])
-def test_rare_copies_are_counted_exactly_whichever_columns_are_hashed(rows, telling):
+@pytest.mark.parametrize(
+    "telling, max_hashes, unmarked",
+    [
+        (["text"], 2, [("b", 2), ("c", 3)]),
+        (["n"], 3, [("c", 3)]),
+        (["text", "n"], 2, [("a", 2), ("b", 2), ("c", 3)]),
+        (["text", "n"], 1, []),
+    ],
+)
+def test_every_copy_is_marked_whichever_columns_are_hashed(rows, telling, max_hashes, unmarked):
     records = [("a", 1), ("a", 1), ("a", 2), ("b", 2), ("c", 3), (None, None), (None, None)]
     table = rows.of({"text": "string", "n": "int"}, records)
-    assert_same_rows(count_rare_copies(table, "copies", telling), count_copies(table, "copies"))
+    marked = mark_possible_copies(table, telling, "may_repeat", max_hashes)
+    assert_same_rows(marked, [(*record, record not in unmarked) for record in records])
+    assert ("Broadcast" in planned(marked)) == bool(unmarked)
 
 
 def test_the_copies_of_one_row_are_made_by_many_tasks(rows):

@@ -6,10 +6,19 @@ from pyspark.sql import functions as F
 
 from crosstally.operators.timelines import as_of_join, with_preceding
 from tests.support.compare import assert_same_rows
+from tests.support.plans import planned
 from tests.support.rows import at
 
 COLUMNS = {"key": "string", "time": "timestamp_ntz"}
-WIDTHS = [timedelta(minutes=1), timedelta(minutes=17), timedelta(days=2)]
+NUMBERED = COLUMNS | {"number": "int", "value": "int"}
+# The width of a slice, and the number of rows above which a key is sliced.
+TUNINGS = [
+    pytest.param((timedelta(minutes=1), 0), id="narrow slices"),
+    pytest.param((timedelta(minutes=17), 0), id="wide slices"),
+    pytest.param((timedelta(days=2), 0), id="one slice"),
+    pytest.param((timedelta(minutes=1), 300), id="only the hot key sliced"),
+    pytest.param((timedelta(minutes=1), 10_000), id="no key sliced"),
+]
 
 
 def random_events(seed, size, keys):
@@ -17,30 +26,43 @@ def random_events(seed, size, keys):
     return [(draw.choice(keys), at(seconds=10 * draw.randrange(400))) for _ in range(size)]
 
 
-@pytest.mark.parametrize("width", WIDTHS)
-def test_with_preceding_equals_a_walk_along_each_timeline(rows, width):
-    events = random_events(1, 900, ["hot"] * 30 + ["b", "c", None])
-    records = [(*event, number, number % 5 or None) for number, event in enumerate(events)]
+def numbered(events):
+    return [(*event, number, number % 5 or None) for number, event in enumerate(events)]
+
+
+@pytest.mark.parametrize("tuning", TUNINGS)
+def test_with_preceding_equals_a_walk_along_each_timeline(rows, tuning):
+    records = numbered(random_events(1, 900, ["hot"] * 30 + ["b", "c", None]))
     expected, last_value = [], {}
     for record in sorted(records, key=lambda record: record[1:3]):
         expected.append((*record, last_value.get(record[0])))
         last_value[record[0]] = record[3]
 
-    table = rows.of(COLUMNS | {"number": "int", "value": "int"}, records)
-    found = with_preceding(table, ["key"], ["time", "number"], F.col("value"), "before", width)
+    table = rows.of(NUMBERED, records + records[::3] * 2)
+    found = with_preceding(table, ["key"], ["time", "number"], F.col("value"), "before", *tuning)
     assert_same_rows(found, expected)
 
 
-@pytest.mark.parametrize("width", WIDTHS)
-def test_as_of_join_equals_a_search_through_all_facts(rows, width):
+@pytest.mark.parametrize("tuning", TUNINGS)
+def test_as_of_join_equals_a_search_through_all_facts(rows, tuning):
     keys = ["hot"] * 9 + ["b", "c", None]
-    facts = {event: number for number, event in enumerate(random_events(2, 120, keys))}
+    events = random_events(2, 120, keys)
+    facts = numbered(events + events[:41] + events[:13] + [("hot", None)])
     probes = random_events(3, 700, [*keys, "no facts"]) + [("hot", None), (None, None)] * 2
 
     def latest(key, time):
-        earlier = [event for event in facts if key and time and event[0] == key and event[1] <= time]
-        return facts[max(earlier)] if earlier else None
+        usable = [fact for fact in facts if None not in (*fact, time)]
+        earlier = [fact for fact in usable if fact[0] == key and fact[1] <= time]
+        return max(earlier)[3] if earlier else None
 
-    table = rows.of(COLUMNS | {"value": "int"}, [(*event, n) for event, n in facts.items()])
-    found = as_of_join(rows.of(COLUMNS, probes), table, ["key"], "time", "value", width)
+    tables = rows.of(COLUMNS, probes), rows.of(NUMBERED, facts)
+    found = as_of_join(*tables, ["key"], ["time", "number"], "value", *tuning)
     assert_same_rows(found, [(*probe, latest(*probe)) for probe in probes])
+
+
+def test_ordinary_keys_are_shuffled_once(rows):
+    table = rows.of(NUMBERED, numbered(random_events(4, 20, ["a", "b"])))
+    order = ["time", "number"]
+    lagged = with_preceding(table, ["key"], order, F.col("value"), "before")
+    joined = as_of_join(table.select(*COLUMNS), table, ["key"], order, "value")
+    assert [planned(result).count("Exchange") for result in (lagged, joined)] == [1, 1]

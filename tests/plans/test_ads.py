@@ -2,9 +2,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from crosstally import Feeds
-from crosstally.plans.ads import jobs, sites
+from crosstally.plans.ads import jobs, landings, restatements, sites
 from tests.support.compare import assert_same_rows
-from tests.support.rows import DAY, ad_row, analytics_row, at, day
+from tests.support.rows import DAY, ad_row, analytics_row, at, day, page_hit
 
 
 @pytest.mark.parametrize("attribute", [sites.site_totals, sites.site_totals_as_of])
@@ -24,12 +24,56 @@ def test_an_ad_group_that_moves_takes_only_later_days_along(rows):
     assert [row.hostname for row in by_day] == ["(not set)"] + ["a.example"] * 2 + ["b.example"] * 2
 
 
-def test_an_older_correction_never_overwrites_a_newer_one(warehouse, rows):
-    def correction(number, hours, conversions, **changes):
-        return ad_row(conversions, restatement_id=number, restated_at=at(hours=hours), **changes)
+def test_an_ad_group_that_moves_back_starts_a_new_stretch(rows):
+    hosts = {0: "a.example", 3: "a.example", 5: "b.example", 6: "a.example"}
+    analytics = rows.analytics(*(analytics_row(date=day(n), hostname=h) for n, h in hosts.items()))
+    assert_same_rows(
+        sites.site_history(analytics).drop(*sites.AD_GROUP),
+        [
+            ("a.example", day(0), day(5), 2),
+            ("b.example", day(5), day(6), 1),
+            ("a.example", day(6), None, 1),
+        ],
+    )
+
+
+def test_a_click_lands_once_and_only_days_with_hits_are_compared(rows):
+    paths = ["/?gclid=g1", "/again?gclid=g1", "/?gclid=g2", "/?gclid=", "/"]
+    hits = rows.hits(*(page_hit(page_path=path) for path in paths))
+    ads = rows.ads(
+        ad_row(ad_clicks=8), ad_row(ad_clicks=5, group="1/dead/3"), ad_row(date=day(-1))
+    )
+    compared = landings.clicks_against_landings(ads, hits)
+    expected = [("2", 2, 0.25), ("dead", 0, 0.0)]
+    assert_same_rows(compared.select("campaign_id", "landed_clicks", "landing_rate"), expected)
+
+
+def correction(number, hours, conversions, **changes):
+    return ad_row(conversions, restatement_id=number, restated_at=at(hours=hours), **changes)
 
+
+def test_changes_by_age_add_up_to_what_merging_the_corrections_changes(spark, messy_dir):
+    feeds = Feeds(spark, messy_dir)
+    first = restatements.as_first_reported(feeds.ads)
+    merged = restatements.apply_restatements(first, feeds.restatements)
+    before, after = (rows.agg(sites.total_conversions()).first()[0] for rows in (first, merged))
+    changes = restatements.settling(feeds.ads, feeds.restatements)
+    assert_same_rows(changes.agg(F.sum("conversions_change")), [(after - before,)])
+
+
+def test_later_first_reports_are_added_once_and_never_undo_a_correction(warehouse, rows):
+    monday = [ad_row(1.0), ad_row(1.0), ad_row(2.0, creative_id=None)]
+    tuesday = [ad_row(3.0, date=day(1)), ad_row(4.0, date=day(1), creative_id="other")]
+    jobs.add_first_reports(warehouse, rows.ads(*monday))
+    jobs.merge_restatements(warehouse, rows.restatements(correction(1, 0, 9.0, date=day(1))))
+    jobs.add_first_reports(warehouse, rows.ads(*monday, *tuesday))
+    stored = warehouse.table(jobs.AD_FIGURES).read()
+    assert sorted(row.conversions for row in stored.collect()) == [1.0, 1.0, 2.0, 4.0, 9.0]
+
+
+def test_an_older_correction_never_overwrites_a_newer_one(warehouse, rows):
     untouched = [ad_row(8.0, creative_id=None)] * 2 + [ad_row(9.0, date=None)]
-    jobs.create_ad_table(warehouse, rows.ads(ad_row(1.0), ad_row(1.0), *untouched))
+    jobs.add_first_reports(warehouse, rows.ads(ad_row(1.0), ad_row(1.0), *untouched))
     newest = correction(2, 5, None)
     batches = [
         [newest, newest],

@@ -88,8 +88,11 @@ def test_one_bad_file_skips_its_report_and_bad_rows_are_set_aside(warehouse, ana
     loaded = [(DAY, "a", 2), (DAY, None, 1)]
 
     assert_same_rows(brief(jobs.load_responses(warehouse, files)), loaded)
+    # A rerun adds only the file that has landed since, although its row equals a stored one.
+    files = files.union(rows.files(report_file(report_body(["20240314", "a", "2"]), "v3")))
+    assert_same_rows(brief(jobs.load_responses(warehouse, files)), loaded[:1])
 
-    assert_same_rows(brief(analytics.read()), HISTORY + loaded)
+    assert_same_rows(brief(analytics.read()), HISTORY + loaded + loaded[:1])
     skipped = warehouse.table(jobs.SKIPPED_REPORTS).read()
     assert_same_rows(skipped, [("v2", DAY, "HTTP 429 quota used up")])
     rejected = warehouse.table(jobs.REJECTED_REPORT_ROWS).read().select("total_events", "fault")

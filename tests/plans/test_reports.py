@@ -3,9 +3,10 @@ from pyspark.sql import functions as F
 
 from crosstally.operators.joins import stack
 from crosstally.plans.reports import jobs
+from crosstally.plans.reports.sessions import session_totals
 from crosstally.plans.reports.views import ReportRequest, single_view_report
 from tests.support.compare import assert_same_rows
-from tests.support.rows import DAY, conversion_hit, page_hit
+from tests.support.rows import DAY, at, conversion_hit, page_hit
 
 
 def test_names_may_be_single_or_repeated():
@@ -58,3 +59,18 @@ def test_invalid_saved_requests_are_named_and_the_others_answered(warehouse, row
     assert_same_rows(answers, [(1, *[None] * 6, 2, None)])
     faults = ["no_metric", "unknown_metric", "unknown_dimension", "unknown_filter_field"]
     assert_same_rows(warehouse.table(jobs.INVALID_REQUESTS).read(), enumerate(faults, start=2))
+
+
+def test_a_session_ends_only_after_more_than_half_an_hour(rows):
+    first = page_hit()
+    hits = rows.hits(
+        first,
+        first,
+        page_hit(hit_time=at(minutes=30), source_medium="in the same session"),
+        conversion_hit(client_id="b1", hit_time=at(minutes=45)),
+        page_hit(hit_time=at(minutes=60, microseconds=1)),
+        page_hit("0"),
+        page_hit("b2", view_id="unlisted"),
+    )
+    expected = [("v1", DAY, "google / cpc", 2, 1, 1)]
+    assert_same_rows(session_totals(hits, rows.views("v1")), expected)

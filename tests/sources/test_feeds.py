@@ -7,6 +7,7 @@ from crosstally import Feeds
 from crosstally.sources import folders
 from crosstally.sources.schemas import SchemaError
 from crosstally.sources.scratch import materialize
+from tests.support.compare import assert_same_rows
 
 
 @pytest.mark.parametrize("read", [Feeds.read, Feeds.stream])
@@ -25,6 +26,27 @@ def test_extra_columns_are_tolerated(spark, tmp_path, rows):
     assert feeds.raw("alert_recipients").columns == ["floor", "team", "email"]
 
 
+def test_a_feed_can_come_from_a_catalog_table(spark, tmp_path, rows):
+    recipients = rows.recipients("a@x.example").withColumn("floor", F.lit(1))
+    recipients.write.option("path", str(tmp_path / "people")).saveAsTable("people")
+    try:
+        feeds = Feeds(spark, tables={"alert_recipients": "people", "view_registry": "people"})
+        assert_same_rows(feeds.recipients, [("a@x.example", None)])
+        stream = feeds.stream("alert_recipients")
+        assert stream.isStreaming and stream.columns == ["email", "team"]
+        with pytest.raises(SchemaError, match="view_id"):
+            feeds.read("view_registry")
+        with pytest.raises(ValueError, match="Neither a folder nor a table"):
+            feeds.read("crm_export")
+    finally:
+        spark.sql("DROP TABLE people")
+
+
+def test_a_table_for_an_unknown_feed_is_rejected(spark):
+    with pytest.raises(ValueError, match="No such feeds"):
+        Feeds(spark, tables={"crm": "sales.crm"})
+
+
 def test_scratch_rows_go_to_the_shared_folder(spark):
     stored = materialize(spark.range(3))
     assert stored.count() == 3

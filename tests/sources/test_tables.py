@@ -37,6 +37,13 @@ def test_create_leaves_existing_rows_alone(table, rows):
     assert_same_rows(table.read(), STORED)
 
 
+def test_load_new_adds_all_rows_of_new_keys_and_none_of_stored_ones(table, rows):
+    new = [(None, "a", 5), (None, "a", 5)]
+    for _ in range(2):
+        table.load_new(rows.of(COLUMNS, [(day(0), "a", 9), (None, "d", 9), *new]), ["date", "key"])
+        assert_same_rows(table.read(), STORED + new)
+
+
 def test_an_empty_first_load_still_sets_the_columns(warehouse, rows):
     table = warehouse.table(TableSpec("loaded"))
     table.load(rows.of(COLUMNS, []))

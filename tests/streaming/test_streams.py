@@ -6,9 +6,13 @@ from pyspark.errors import StreamingQueryException
 
 from crosstally import Feeds
 from crosstally.catalog import stated_sql
+from crosstally.plans.ads.jobs import AD_FIGURES
+from crosstally.plans.crm.jobs import DEALS
 from crosstally.plans.defaults import HIT_FEED_START
 from crosstally.streaming import (
+    ad_restatements,
     conversion_totals,
+    deal_states,
     hourly_comparison,
     report_files,
     untracked_changes,
@@ -40,6 +44,8 @@ STREAMS = {
     "stream_volume_alerts": (volume_alerts.start, volume_alerts.HOURLY_VOLUME_ALERTS),
     "stream_untracked_changes": (start_untracked, untracked_changes.UNTRACKED_CHANGES),
     "stream_view_silences": (view_silences.start, view_silences.VIEW_SILENCES),
+    "stream_deal_states": (deal_states.start, DEALS),
+    "stream_ad_restatements": (ad_restatements.start, AD_FIGURES),
 }
 
 
@@ -68,7 +74,7 @@ def deliver(warehouse, feeds):
             land(feeds.folder, feed, rows)
         start, spec = STREAMS[name]
         wait_for(start(StreamRunner(warehouse), feeds))
-        return warehouse.table(spec).read()
+        return warehouse.table(spec).read().drop("restated_at")
 
     return run
 
@@ -76,10 +82,11 @@ def deliver(warehouse, feeds):
 @pytest.mark.parametrize("name", STREAMS)
 def test_lateness_restarts_and_replays_change_nothing(warehouse, feeds, deliver, messy_dir, name):
     def land_a_third(index):
-        for feed in ("crm_export", "web_hits", "report_files"):
+        for feed in ("crm_export", "web_hits", "report_files", "ad_restatements"):
             land(feeds.folder, feed, read_feed(messy_dir, feed)[index::3])
 
-    land(feeds.folder, "view_registry", read_feed(messy_dir, "view_registry"))
+    for static in ("view_registry", "ad_stats"):
+        land(feeds.folder, static, read_feed(messy_dir, static))
     land_a_third(0)
     assert_matches_sql(deliver(name), stated_sql(name), feeds.folder)
 
@@ -130,7 +137,8 @@ def test_late_hits_shorten_split_and_remove_a_silence(deliver):
         return deliver("stream_view_silences", web_hits=hits).drop("view_id")
 
     assert_same_rows(silences_after(0, 20), [(NOON, at(hours=20))])
-    assert_same_rows(silences_after(1, 8), [(at(hours=1), at(hours=8)), (at(hours=8), at(hours=20))])
+    split = [(at(hours=1), at(hours=8)), (at(hours=8), at(hours=20))]
+    assert_same_rows(silences_after(1, 8), split)
     assert silences_after(7, 14).isEmpty()
 
 

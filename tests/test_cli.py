@@ -1,4 +1,5 @@
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -7,6 +8,7 @@ from crosstally.cli import main
 from crosstally.plans.ads.jobs import AD_FIGURES
 from crosstally.plans.alerts.jobs import OUTBOX
 from crosstally.plans.reconciliation.jobs import STATISTICS
+from crosstally.plans.reports.jobs import VIEW_REPORT
 from crosstally.streaming.hourly_comparison import HOURLY_COMPARISON
 from tests.support.compare import assert_matches_sql
 
@@ -40,12 +42,61 @@ def test_jobs_build_on_each_other_in_one_warehouse(run, warehouse, small_dir):
     assert max(row.date for row in tracked.collect()) > date(2024, 3, 15)
 
 
-def test_corrections_can_be_merged_twice(run, warehouse, small_dir):
+def test_the_jobs_of_the_morning_run_also_work_one_by_one(run, warehouse, small_dir):
+    statistics = warehouse.table(STATISTICS)
+    run("init")
+    run("reconcile-legacy --run-date 2024-03-15")
+    assert_matches_sql(statistics.read(), stated_sql("reconcile_as_written"), small_dir)
+    run("reconcile --since 2020-01-01T06:00")
+    assert_matches_sql(statistics.read(), stated_sql("reconcile_deals"), small_dir)
+
+    run("load --run-date 2024-03-15")
+    run("digest --run-date 2024-03-15 --subject Gaps")
+    run("check-volume --run-date 2024-03-15 --subject Volume --volume-threshold 1000")
+    messages = warehouse.table(OUTBOX).read().select("kind", "subject").collect()
+    assert set(map(tuple, messages)) == {("digest", "Gaps"), ("volume_drop", "Volume")}
+
+
+def test_a_report_takes_its_request_from_the_options(run, warehouse, small_dir):
+    run(
+        "report --first-day 2024-03-11 --last-day 2024-03-24 --metrics total_events event_value"
+        " --dimensions date source_medium device_category"
+        " --where view_id=100000000 --where event_category=engagement"
+    )
+    report = warehouse.table(VIEW_REPORT).read().drop("view_id")
+    assert_matches_sql(report, stated_sql("report_single_view"), small_dir)
+
+
+@pytest.mark.parametrize(
+    "commands, folder",
+    [
+        (["validate"], "hits_quarantine"),
+        (["init", "repair"], "analytics_repaired"),
+        (["saved-reports"], "request_answers"),
+        (["sketch-deals"], "deal_sketches"),
+        (["export-unsent"], "exports/unsent_conversions"),
+    ],
+)
+def test_a_maintenance_job_leaves_its_output_in_the_warehouse(run, warehouse, commands, folder):
+    for command in commands:
+        run(command)
+    assert any(Path(warehouse.folder, folder).glob("**/part-*"))
+
+
+def test_corrections_can_be_merged_twice_and_reconciled(run, warehouse, small_dir):
     run("merge-restatements")
     run("merge-restatements")
     stored = warehouse.table(AD_FIGURES).read().drop("restated_at")
     assert_matches_sql(stored, stated_sql("merge_ad_restatements"), small_dir)
 
+    run("init")
+    run("reconcile --restated")
+    with_corrections = (
+        f"WITH merged AS ({stated_sql('merge_ad_restatements')})"
+        f" FROM (WITH ad_stats AS (FROM merged) FROM ({stated_sql('reconcile_deals')}))"
+    )
+    assert_matches_sql(warehouse.table(STATISTICS).read(), with_corrections, small_dir)
+
 
 def test_a_stream_works_off_its_feeds_and_stops(run, warehouse, small_dir):
     run("stream-hourly-comparison --since 2024-03-11")
@@ -59,6 +110,15 @@ def test_a_named_query_can_be_written_out(spark, run, small_dir, tmp_path):
     assert_matches_sql(spark.read.parquet(output), stated_sql("ad_group_sites"), small_dir)
 
 
+def test_the_defaults_of_a_named_query_can_be_changed(spark, run, small_dir, tmp_path):
+    output = str(tmp_path / "output")
+    command = ["query", "filter_relative_day", "--feeds", small_dir, "--output", output, "--set"]
+    main([*command, "run_date=2024-02-02"])
+    assert {row.date for row in spark.read.parquet(output).collect()} == {date(2024, 2, 1)}
+    with pytest.raises(SystemExit, match="run_date"):
+        main([*command, "day=2024-02-02"])
+
+
 def test_every_named_query_is_listed_with_its_purpose(capsys):
     main(["list"])
     listed = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())
