@@ -24,7 +24,7 @@ def days_between(first: date, last: date) -> list[date]:
 
 
 def parse_day(text: ColumnOrName) -> Column:
-    """The day written as `yyyyMMdd` or `yyyy-MM-dd`; null for anything else, such as 30 February."""
+    """The day written as `yyyyMMdd` or `yyyy-MM-dd`; null for anything else, like 30 February."""
     text = as_column(text)
     dashed = F.concat_ws("-", text.substr(1, 4), text.substr(5, 2), text.substr(7, 2))
     iso = F.when(F.octet_length(text) == 8, dashed).otherwise(text)
@@ -88,5 +88,5 @@ def time_slice(time: ColumnOrName, width: timedelta) -> Column:
 
 
 def seconds_between(earlier: ColumnOrName, later: ColumnOrName) -> Column:
-    """Seconds from one time to another, with fractions; negative if they are the other way round."""
+    """Seconds from one time to another, with fractions; negative if the second is earlier."""
     return (as_column(later) - as_column(earlier)).cast("decimal(18,6)").cast("double")

@@ -4,6 +4,9 @@ A window over a key sends all its rows to one task, and one call-centre browser
 a large share of all hits. So only ordinary keys take that window. A hot key's timeline is cut
 into slices of time. Windows run inside each slice, and only the rows at the edges of the slices
 meet in a window over the key, which grows with the length of the period and not with the rows.
+
+The inputs are read once to look for hot keys, and once more for each kind of key. Materialize an
+input that costs much more than a scan of a few columns.
 """
 
 from collections.abc import Sequence

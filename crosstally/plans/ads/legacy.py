@@ -47,12 +47,12 @@ def legacy_site_totals(ads: DataFrame, analytics: DataFrame, day: date) -> DataF
 def colliding_ad_groups(ads: DataFrame, analytics: DataFrame) -> DataFrame:
     """The ad groups that share their flat key with another, and how much each has to lose."""
     credited = with_common_ids(ads).select(*AD_GROUP, "conversions")
-    tracked = with_common_ids(analytics).select(*AD_GROUP, F.lit(True).alias("is_tracked"))
+    tracked = with_common_ids(analytics).select(*AD_GROUP, F.lit(True).alias("tracked"))
     groups = (
         stack(credited, tracked)
         .where(present(*AD_GROUP))
         .groupBy(*AD_GROUP)
-        .agg(total_conversions().alias("conversions"), F.count("is_tracked").alias("analytics_rows"))
+        .agg(total_conversions().alias("conversions"), F.count("tracked").alias("analytics_rows"))
     )
     # A key can be cut into three ids in only so many ways, which bounds this window.
     sharing = F.count("*").over(Window.partitionBy("flat_key"))

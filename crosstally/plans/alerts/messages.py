@@ -1,5 +1,6 @@
 """The text of the alerts, and one copy of each per recipient."""
 
+import math
 from dataclasses import dataclass
 from datetime import date
 
@@ -12,6 +13,7 @@ from crosstally.functions.percents import format_percent
 from crosstally.plans.alerts.gaps import TOLERANCE, gap_size
 from crosstally.plans.alerts.volume import DROP, THRESHOLD, only_drops
 from crosstally.plans.reconciliation.statistics import STATISTICS_COLUMNS
+from crosstally.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -40,20 +42,15 @@ def volume_alert(check: DataFrame) -> DataFrame:
     return only_drops(check).select("diff", "message").toDF("figure", "body_html")
 
 
-def digest_table(flagged: DataFrame, max_rows: int) -> DataFrame:
-    """Always one row: `table_html` with the widest gaps first, and how many rows it shows.
+def digest(flagged: DataFrame, run_date: date, max_rows: int) -> DataFrame:
+    """Always one row: the number of flagged site-days as `figure`, and the digest's `body_html`.
 
-    A mail can only be so long, so the table ends after `max_rows`. `flagged_rows` counts them all.
+    A mail can only be so long, so its table shows the `max_rows` widest gaps.
     """
-    worst = flagged.withColumn("calm", -gap_size()).orderBy("calm", "hostname", "date")
-    table = worst.limit(max_rows).agg(
-        F.count("*").alias("shown_rows"), _table_by("calm", "hostname", "date").alias("table_html")
-    )
-    return table.select(flagged.agg(F.count("*")).scalar().alias("flagged_rows"), "*")
-
-
-def digest(flagged: DataFrame, run_date: date, max_rows: int) -> DataFrame:
-    """Always one row: the number of flagged site-days as `figure`, and the digest's `body_html`."""
+    order = ["calm", "hostname", "date"]
+    worst = flagged.withColumn("calm", -gap_size()).orderBy(*order).limit(max_rows)
+    shown = worst.agg(F.count("*").alias("shown_rows"), _table_by(*order).alias("table_html"))
+    counted = shown.withColumn("flagged_rows", flagged.agg(F.count("*")).scalar())
     summary = F.format_string(
         "Flagged site-days: %d. Shown, widest gap first: %d.", "flagged_rows", "shown_rows"
     )
@@ -62,8 +59,20 @@ def digest(flagged: DataFrame, run_date: date, max_rows: int) -> DataFrame:
         html.element("p", summary),
         "table_html",
     )
-    figure = F.col("flagged_rows").cast("double")
-    return digest_table(flagged, max_rows).select(figure.alias("figure"), body.alias("body_html"))
+    return counted.select(F.col("flagged_rows").cast("double"), body).toDF("figure", "body_html")
+
+
+def digest_pages(flagged: DataFrame, rows_per_page: int) -> DataFrame:
+    """All flagged rows as HTML tables, one per `page`, of `rows_per_page` rows on average.
+
+    Sites are dealt out to the pages by a hash, which keeps each site's days together.
+    """
+    flagged = materialize(flagged)
+    pages = max(math.ceil(flagged.count() / rows_per_page), 1)
+    page = (F.pmod(F.xxhash64("hostname"), pages) + 1).alias("page")
+    return flagged.groupBy(page).agg(
+        F.count("*").alias("row_count"), _table_by("hostname", "date").alias("table_html")
+    )
 
 
 def site_digests(flagged: DataFrame, run_date: date) -> DataFrame:

@@ -74,7 +74,7 @@ def _crm_deals(crm: DataFrame, analytics: DataFrame, days: DataFrame) -> DataFra
         {"lead_source": F.col("source"), "landing_page": url_path("url")}
     )
     with_campaign = lookup(in_incidents, campaigns_of_deals(analytics), ["deal_id"])
-    return with_campaign.withColumn("deals", F.lit(1))
+    return with_campaign.groupBy(*_INCIDENT_DAY, *FACTORS).agg(F.count("*").alias("deals"))
 
 
 def _ad_credits(ads: DataFrame, analytics: DataFrame, days: DataFrame) -> DataFrame:

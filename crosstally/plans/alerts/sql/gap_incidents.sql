@@ -1,5 +1,6 @@
 WITH marked AS (
-    SELECT *, date - 1 IS DISTINCT FROM lag(date) OVER (PARTITION BY hostname ORDER BY date) AS opens
+    SELECT *,
+           date - 1 IS DISTINCT FROM lag(date) OVER (PARTITION BY hostname ORDER BY date) AS opens
     FROM {{ discrepancy_digest }}
 ), dated AS (
     SELECT *, max(date) FILTER (opens) OVER (PARTITION BY hostname ORDER BY date) AS first_date

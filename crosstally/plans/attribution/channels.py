@@ -22,7 +22,7 @@ _VISITOR = ["view_id", "client_id"]
 
 
 def paid_under_other_tags(crm: DataFrame) -> DataFrame:
-    """Per site and day, the rows that look paid by their `spelling` or `click_id` but don't count."""
+    """Per site and day, the uncounted rows that look paid by their `spelling` or `click_id`."""
     ascii_lower = F.translate(F.trim("utm_source"), string.ascii_uppercase, string.ascii_lowercase)
     evidence = F.when(ascii_lower == PAID_SOURCE, "spelling")
     evidence = evidence.when(is_captured("click_id"), "click_id")

@@ -16,7 +16,9 @@ _TIE = 1e-9
 
 def recover_click_ids(crm: DataFrame, hits: DataFrame) -> DataFrame:
     """Each paid row without a click id, with the one in its URL or its browser's last landing."""
-    lacking = crm.where(is_paid() & lacks_click_id()).withColumn("from_url", click_id_in("url"))
+    lacking = crm.where(is_paid() & lacks_click_id()).select(
+        "deal_id", "date", "google_client_id", "changed_at", click_id_in("url").alias("from_url")
+    )
     landings = hits.where(may_hold_click_id("page_path"))
     landings = with_costly_column(landings, "from_hits", click_id_in("page_path"))
     found_in = F.when(present("from_url"), "url").when(present("from_hits"), "hits")

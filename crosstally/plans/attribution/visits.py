@@ -1,17 +1,23 @@
 """Connecting a CRM row to what its browser did before."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from crosstally.functions.ids import captured, is_captured
+from crosstally.operators.joins import lookup
 from crosstally.operators.timelines import as_of_join
+from crosstally.sources.scratch import materialize
 
 
 def with_last_hit(crm: DataFrame, hits: DataFrame, value: str) -> DataFrame:
     """Add the `value` of the browser's last hit that has one, up to the row's `changed_at`.
 
-    Of simultaneous hits, the one with the largest id counts. Blank browser ids match nothing.
+    Of simultaneous hits, the one with the largest id counts. Blank browser ids match nothing. Few
+    browsers ever become leads, so each feed is read once and only their hits are put in order.
     """
-    facts = hits.where(is_captured("client_id")).withColumnRenamed("hit_time", "changed_at")
-    probes = crm.withColumn("client_id", captured("google_client_id"))
-    answered = as_of_join(probes, facts, ["client_id"], ["changed_at", "hit_id"], value)
-    return answered.drop("client_id")
+    probes = materialize(crm.withColumn("client_id", captured("google_client_id")))
+    browsers = probes.select("client_id").distinct()
+    theirs = lookup(hits.where(is_captured("client_id")), browsers, ["client_id"], "left_semi")
+    facts = theirs.select("client_id", F.col("hit_time").alias("changed_at"), "hit_id", value)
+    order = ["changed_at", "hit_id"]
+    return as_of_join(probes, materialize(facts), ["client_id"], order, value).drop("client_id")

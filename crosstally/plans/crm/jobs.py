@@ -7,10 +7,11 @@ from crosstally.functions.dates import day_of, midnight
 from crosstally.plans.crm.deals import combine_states, deal_states, unsent_changes
 from crosstally.sources.exports import export_csv
 from crosstally.sources.scratch import materialize
-from crosstally.sources.tables import TableSpec, by_hash_of
+from crosstally.sources.tables import TableSpec, by_month_of
 from crosstally.sources.warehouse import Warehouse
 
 CRM = TableSpec("crm")
+# Deals come to rest within weeks, so a batch leaves the older months as they are.
 DEALS = TableSpec(
     "deals",
     {
@@ -21,7 +22,7 @@ DEALS = TableSpec(
         "first_date": "date",
         "ever_won": "boolean",
     },
-    [by_hash_of("deal_id", buckets=8)],
+    [by_month_of("first_date")],
 )
 UNSENT_CONVERSIONS = "unsent_conversions"
 
@@ -33,7 +34,7 @@ def load_batch(warehouse: Warehouse, batch: DataFrame) -> None:
 
 def upsert_deals(warehouse: Warehouse, batch: DataFrame) -> None:
     """Bring the `deals` table up to date with a batch, which may be late or a repeat."""
-    warehouse.table(DEALS).merge(deal_states(batch), combine_states)
+    warehouse.table(DEALS).merge(deal_states(batch), combine_states, moving_keys=["deal_id"])
 
 
 def backfill_deals(warehouse: Warehouse, crm: DataFrame) -> None:
@@ -49,5 +50,5 @@ def backfill_deals(warehouse: Warehouse, crm: DataFrame) -> None:
 def export_unsent_conversions(warehouse: Warehouse, crm: DataFrame) -> DataFrame:
     """Replace the CSV export of conversions to upload again, and return its rows."""
     changes = materialize(unsent_changes(crm))
-    export_csv(changes, warehouse.export_folder(UNSENT_CONVERSIONS))
+    export_csv(changes, warehouse, UNSENT_CONVERSIONS)
     return changes

@@ -39,6 +39,5 @@ def run_day(
         post_digest(warehouse, feeds.recipients, run_date, settings)
     finally:
         check = post_volume_alert(warehouse, feeds.crm, feeds.recipients, run_date, settings)
-    return statistics.withColumns(
-        {"flagged": is_flagged(settings.tolerance), "volume_status": check.select("status").scalar()}
-    )
+    flagged, volume_status = is_flagged(settings.tolerance), check.select("status").scalar()
+    return statistics.withColumns({"flagged": flagged, "volume_status": volume_status})

@@ -73,7 +73,8 @@ def _shared_rhythm(crm: DataFrame) -> Column:
 
     def typical(weekday: int) -> Column:
         not_seen_yet = F.when(F.max("age") < weekday, F.median("count"))
-        return or_zero(F.coalesce(F.median(F.when(_is_past(weekday), F.col("count"))), not_seen_yet))
+        seen = F.median(F.when(_is_past(weekday), F.col("count")))
+        return or_zero(F.coalesce(seen, not_seen_yet))
 
     days = crm.where(F.col("age") >= 0).groupBy("age").count()
     return days.agg(_per_weekday(typical)).scalar()

@@ -26,13 +26,15 @@ def filter_outside_tolerance(spark: SparkSession, data_dir: str) -> DataFrame:
     return gaps.flagged_site_days(_statistics(Feeds(spark, data_dir)))
 
 
-def render_html_digest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The digest's HTML table, and how many of the flagged rows it shows."""
-    return messages.digest_table(filter_outside_tolerance(spark, data_dir), _MAX_DIGEST_ROWS)
+def render_html_digest(
+    spark: SparkSession, data_dir: str, rows_per_page: int = _MAX_DIGEST_ROWS
+) -> DataFrame:
+    """Every flagged row rendered as HTML, in pages that each fit into a mail."""
+    return messages.digest_pages(filter_outside_tolerance(spark, data_dir), rows_per_page)
 
 
 def format_digest_body(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
-    """A preview of the whole digest."""
+    """A preview of the digest as it would be posted."""
     return messages.digest(filter_outside_tolerance(spark, data_dir), run_date, _MAX_DIGEST_ROWS)
 
 
@@ -70,7 +72,7 @@ def filter_below_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def format_alert_message(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The text of the alert for each of those days."""
+    """The text of the alert for each day on which the volume check finds a drop."""
     checks = messages.with_volume_message(_volume_checks(Feeds(spark, data_dir)))
     return volume.only_drops(checks).select("date", "diff", "message")
 

@@ -107,7 +107,7 @@ def join_crm_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def join_crm_ads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same with the ad platform's totals added."""
+    """The CRM's totals beside those of web analytics and of the ad platform."""
     return beside_crm(join_crm_analytics(spark, data_dir), agg_ads_deals(spark, data_dir))
 
 

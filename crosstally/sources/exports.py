@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame
 
+from crosstally.sources.warehouse import Warehouse
+
 # RFC 4180 quoting. Spark's writer trims values unless it is told not to.
 CSV_FORMAT = {
     "header": "true",
@@ -12,6 +14,6 @@ CSV_FORMAT = {
 }
 
 
-def export_csv(rows: DataFrame, folder: str) -> None:
-    """Write the rows as CSV files with a header each, in place of the previous export."""
-    rows.write.mode("overwrite").options(**CSV_FORMAT).csv(folder)
+def export_csv(rows: DataFrame, warehouse: Warehouse, name: str) -> None:
+    """Write the rows as CSV files with a header each, in place of the export of that name."""
+    rows.write.mode("overwrite").options(**CSV_FORMAT).csv(warehouse.export_folder(name))

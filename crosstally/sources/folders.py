@@ -1,5 +1,6 @@
 """Questions about paths on any file system that Spark can reach, and scratch space on it."""
 
+import re
 import tempfile
 import uuid
 
@@ -12,6 +13,13 @@ def _open(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
+def plain_name(value: object) -> str:
+    """The value as the name of a folder. Raises for text that could lead to any other folder."""
+    if not re.fullmatch(r"[A-Za-z0-9_-]+", name := str(value)):
+        raise ValueError(f"{name!r} cannot name a folder")
+    return name
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
     file_system, hadoop_path = _open(spark, path)

@@ -141,11 +141,22 @@ class Table:
         _log.info("Replaced %d partition(s) of %s", len(partition_folders), self.path)
 
     def merge(
-        self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
+        self,
+        changes: DataFrame,
+        combine: Callable[[DataFrame, DataFrame], DataFrame],
+        moving_keys: Sequence[str] = (),
     ) -> None:
-        """Rewrite only the partitions that `changes` touch, as `combine(stored rows, changes)`."""
+        """Rewrite only the partitions that `changes` touch, as `combine(stored rows, changes)`.
+
+        Give `moving_keys` if a stored row can lie in another partition than its change. Those
+        columns of the table are then searched for the partitions to include.
+        """
         with cached(changes):
-            touched = self.partitions_of(changes)
+            affected = changes
+            if moving_keys and self.exists():
+                stored = self.read().join(changes, list(moving_keys), "left_semi")
+                affected = changes.unionByName(stored)
+            touched = self.partitions_of(affected)
             self.replace_partitions(combine(self.read_partitions(touched), changes), touched)
 
     def upsert(self, changes: DataFrame, keys: Sequence[str]) -> None:
@@ -163,7 +174,7 @@ class Table:
         def folder(partition: object) -> str:
             values = partition if isinstance(partition, tuple) else (partition,)
             levels = [
-                f"{key.name}={_NULL_PARTITION if value is None else value}"
+                f"{key.name}={_NULL_PARTITION if value is None else folders.plain_name(value)}"
                 for key, value in zip(self.spec.partition_by, values, strict=True)
             ]
             return "/".join([self.path, *levels])

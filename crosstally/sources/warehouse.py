@@ -2,7 +2,7 @@
 
 from pyspark.sql import SparkSession
 
-from crosstally.sources.folders import new_scratch_folder
+from crosstally.sources.folders import new_scratch_folder, plain_name
 from crosstally.sources.tables import Table, TableSpec
 
 
@@ -20,12 +20,12 @@ class Warehouse:
 
     def table(self, spec: TableSpec) -> Table:
         """The table that a job module describes with `spec`."""
-        return Table(self.spark, f"{self.folder}/{spec.name}", spec)
+        return Table(self.spark, f"{self.folder}/{plain_name(spec.name)}", spec)
 
     def export_folder(self, name: str) -> str:
         """Where a file export for another system goes."""
-        return f"{self.folder}/exports/{name}"
+        return f"{self.folder}/exports/{plain_name(name)}"
 
     def checkpoint_folder(self, name: str) -> str:
         """Where a stream records its progress and state."""
-        return f"{self.folder}/checkpoints/{name}"
+        return f"{self.folder}/checkpoints/{plain_name(name)}"

@@ -19,7 +19,9 @@ def random_chain(seed):
 
 
 CHAINS = {f"random {seed}": random_chain(seed) for seed in range(25)} | {
-    "endless loop": Counter([(START, ":a"), (":a", GOAL), (":a", ":b"), (":b", ":c"), (":c", ":b")]),
+    "endless loop": Counter(
+        [(START, ":a"), (":a", GOAL), (":a", ":b"), (":b", ":c"), (":c", ":b")]
+    ),
     "single path": Counter([(START, ":a"), (":a", ":b"), (":b", ":a"), (":b", ":c"), (":c", GOAL)]),
     "no start": Counter([(":a", ":a"), (":a", GOAL), (":a", ":dead end")]),
 }

@@ -14,7 +14,7 @@ def statistic(hostname, crm, ads, date=DAY, ga=None):
 def test_real_losses_stand_out_from_the_noise_of_many_small_sites(rows):
     draw = np.random.default_rng(0)
     sizes = draw.integers(1, 40, size=2000).tolist()
-    healthy = [statistic(f"ok-{n}", size, float(draw.poisson(size))) for n, size in enumerate(sizes)]
+    healthy = [statistic(str(n), size, float(draw.poisson(size))) for n, size in enumerate(sizes)]
     broken = [statistic("slight", 20_000, 19_000.0), statistic("dead", 30, 0.0)]
     statistics = rows.statistics(*healthy, *broken, statistic("no deals", 0, 5.0))
 

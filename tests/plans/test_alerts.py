@@ -80,18 +80,30 @@ def test_the_outbox_has_one_message_per_recipient_and_kind(spark, data_dir):
     _, flagged = run_sql(stated_sql("discrepancy_digest"), data_dir)
     _, drops = run_sql(stated_sql("sink_alert_outbox"), data_dir)
     emails = {row["email"] for row in read_feed(data_dir, "alert_recipients")} - {None}
-    [(_, shown, table)] = alerting.render_html_digest(spark, data_dir).collect()
     [(figure, body)] = alerting.format_digest_body(spark, data_dir).collect()
 
     flagged.sort(key=lambda row: (-abs(float(row[6][:-1])), row[0], row[1]))
-    assert (figure, shown) == (len(flagged), min(len(flagged), AlertSettings.max_digest_rows))
-    assert body.endswith(table)
-    assert table_cells(body) == [HEADER, *map(as_cells, flagged[:shown])]
+    assert figure == len(flagged)
+    shown = flagged[: AlertSettings.max_digest_rows]
+    assert f"first: {len(shown)}." in body
+    assert table_cells(body) == [HEADER, *map(as_cells, shown)]
     envelope = (AlertSettings.sender, AlertSettings.subject)
     digests = [(RUN_DATE, "digest", email, figure, *envelope, body) for email in emails]
     assert_same_rows(queries.alert_outbox(spark, data_dir), digests + drops)
 
 
+def test_the_pages_parse_back_into_all_flagged_rows(spark, data_dir):
+    _, flagged = run_sql(stated_sql("discrepancy_digest"), data_dir)
+    found, sites = [], []
+    for _, row_count, table in alerting.render_html_digest(spark, data_dir, 20).collect():
+        header, *cells = table_cells(table)
+        assert (header, len(cells)) == (HEADER, row_count)
+        found += cells
+        sites += {row[0] for row in cells}
+    assert_same_rows(found, map(as_cells, flagged))
+    assert len(sites) == len(set(sites))
+
+
 def test_a_site_digest_parses_back_into_its_flagged_rows(spark, data_dir):
     _, flagged = run_sql(stated_sql("discrepancy_digest"), data_dir)
     digests = queries.site_digest_html(spark, data_dir).collect()

@@ -9,7 +9,7 @@ from crosstally.plans.crm import jobs, queries
 from crosstally.plans.crm.prospects import deal_groups
 from tests.support.compare import assert_matches_sql, assert_same_rows
 from tests.support.graphs import components, reach_chances
-from tests.support.rows import crm_row, read_feed
+from tests.support.rows import at, crm_row, day, read_feed
 
 
 def test_bulk_loads_keep_every_row_as_it_is(warehouse, rows):
@@ -28,6 +28,19 @@ def test_deal_states_do_not_depend_on_batch_order_or_replays(spark, warehouse, m
     assert_matches_sql(stored, stated_sql("deal_current_state"), messy_dir)
 
 
+def test_a_late_early_row_moves_its_deal_and_leaves_other_months_alone(warehouse, rows):
+    table = warehouse.table(jobs.DEALS)
+    resting = crm_row("resting", date=day(-60))
+    jobs.upsert_deals(warehouse, rows.crm(crm_row(current_stage="won"), resting))
+    january = {file for file in table.read().inputFiles() if "month=2024-01-01" in file}
+
+    jobs.upsert_deals(warehouse, rows.crm(crm_row(date=day(-20), changed_at=at(days=-20))))
+
+    stored = table.read().select("deal_id", "current_stage", "first_date")
+    assert_same_rows(stored, [("d1", "won", day(-20)), ("resting", "new", day(-60))])
+    assert january and january <= set(stored.inputFiles())
+
+
 def test_the_export_reads_back_exactly_and_a_rerun_replaces_it(warehouse, rows):
     jobs.export_unsent_conversions(warehouse, rows.crm(crm_row("earlier", conversion_sent="no")))
     texts = ["", " padded ", 'a,"b"', "two\nlines", "back\\slash", "#я"]
@@ -61,7 +74,8 @@ def test_deal_groups_equal_flooding(spark, data_dir):
     for row in read_feed(data_dir, "crm_export"):
         if (deal := row["deal_id"]) is not None:
             ids = [(kind, row[kind]) for kind in ("google_client_id", "click_id")]
-            edges += [(deal, deal)] + [(deal, each) for each in ids if each[1] not in (None, "", "0")]
+            edges.append((deal, deal))
+            edges += [(deal, each) for each in ids if each[1] not in (None, "", "0")]
     groups = [[node for node in nodes if isinstance(node, str)] for nodes in components(edges)]
     expected = [(deal, min(group), len(group)) for group in groups for deal in group]
     assert_same_rows(queries.duplicate_deal_groups(spark, data_dir), expected)

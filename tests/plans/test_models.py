@@ -39,7 +39,8 @@ def test_every_known_site_gets_a_week_of_forecasts(spark, data_dir):
     sites = {site for site, seen_on in actual if seen_on <= LAST_KNOWN_DAY}
     week = [LAST_KNOWN_DAY + timedelta(days=ahead) for ahead in range(1, 8)]
     found = queries.forecast_site_volume(spark, data_dir).collect()
-    assert_same_rows([row[:3] for row in found], [(s, d, actual[s, d]) for s in sites for d in week])
+    expected = [(site, on, actual[site, on]) for site in sites for on in week]
+    assert_same_rows([row[:3] for row in found], expected)
     assert all(0 <= row.expected_rows < np.inf for row in found)
 
 

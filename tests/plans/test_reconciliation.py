@@ -135,7 +135,8 @@ def test_orphans_are_linked_by_the_strongest_evidence(rows):
 def test_every_orphan_conversion_is_listed_once(spark, data_dir):
     feeds = Feeds(spark, data_dir)
     deals = {row.deal_id for row in feeds.crm.select("deal_id").dropna().collect()}
-    orphans = [row for row in feeds.analytics.collect() if row.date and row.event_action not in deals]
+    dated = [row for row in feeds.analytics.collect() if row.date]
+    orphans = [row for row in dated if row.event_action not in deals]
     links = link_orphans(feeds.analytics, feeds.crm).collect()
     assert_same_rows([link[:5] for link in links], {(*row[:4], row[7]) for row in orphans})
     assert sum(link.total_events for link in links) == sum(r.total_events or 0 for r in orphans)

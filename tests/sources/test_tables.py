@@ -64,6 +64,16 @@ def test_replace_partitions_empties_one_that_gets_no_rows(table, rows):
     assert table.read_partitions([day(2)]).dtypes == list(COLUMNS.items())
 
 
+@pytest.mark.parametrize("name", ["", "..", "a/../..", "*"])
+def test_no_name_leads_out_of_its_own_folder(warehouse, table, name):
+    with pytest.raises(ValueError, match="cannot name a folder"):
+        warehouse.table(TableSpec(name))
+    with pytest.raises(ValueError, match="cannot name a folder"):
+        warehouse.export_folder(name)
+    with pytest.raises(ValueError, match="cannot name a folder"):
+        table.read_partitions([name])
+
+
 def test_a_failed_write_is_raised_and_keeps_the_old_rows(table):
     failing = F.when(F.col("key") == "c", F.raise_error(F.lit("disk on fire"))).otherwise(0)
     with pytest.raises(Exception, match="disk on fire"):
