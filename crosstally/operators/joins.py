@@ -22,9 +22,9 @@ def lookup(
     """Join rows, of which any share may have the same key, to a table with one entry per key.
 
     Spark broadcasts the entries if it finds them small enough. Otherwise adaptive execution
-    splits a hot key over many tasks, but only if both sides come straight from a shuffle. That
-    fails for entries that were just grouped by the same keys, as they are partitioned already.
-    A null-safe comparison is partitioned differently, so it gives both sides their shuffle.
+    splits a hot key over many tasks, but not if the join shares its partitioning with a grouping
+    or window before or after it. A null-safe comparison is partitioned in a way of its own, so
+    it shares nothing and can always be split.
     """
     if not nulls_match:
         entries = entries.where(present(*keys))

@@ -1,5 +1,7 @@
 """From rows of stage changes to one row per deal or per change."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,12 +13,15 @@ from crosstally.plans.crm.rows import WON, is_paid, was_sent
 _RECENCY = ["changed_at", "exported_at", "current_stage"]
 
 
-def deal_states(crm: DataFrame) -> DataFrame:
-    """Each deal's latest stage, its first day, and whether it was ever won."""
+def deal_states(crm: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    """Each deal's latest stage, its first day, and whether it was ever won.
+
+    `per` names further columns, such as a batch, for each value of which the state is taken.
+    """
     single_rows = crm.where(present("deal_id")).withColumns(
         {"first_date": F.col("date"), "ever_won": holds(F.col("current_stage") == WON)}
     )
-    return _fold_states(single_rows)
+    return _fold_states(single_rows, per)
 
 
 def combine_states(earlier: DataFrame, later: DataFrame) -> DataFrame:
@@ -24,9 +29,9 @@ def combine_states(earlier: DataFrame, later: DataFrame) -> DataFrame:
     return _fold_states(earlier.unionByName(later))
 
 
-def _fold_states(states: DataFrame) -> DataFrame:
+def _fold_states(states: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     latest = F.max(F.struct(*_RECENCY))
-    return states.groupBy("deal_id").agg(
+    return states.groupBy("deal_id", *per).agg(
         *(latest[name].alias(name) for name in ("current_stage", "changed_at", "exported_at")),
         F.min("first_date").alias("first_date"),
         F.bool_or("ever_won").alias("ever_won"),

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crosstally.functions.dates import day_of, midnight
+from crosstally.functions.dates import day_of
 from crosstally.plans.crm.deals import combine_states, deal_states, unsent_changes
 from crosstally.sources.exports import export_csv
 from crosstally.sources.scratch import materialize
-from crosstally.sources.tables import TableSpec, by_month_of
+from crosstally.sources.tables import TableSpec, by_column, by_month_of
 from crosstally.sources.warehouse import Warehouse
 
 CRM = TableSpec("crm")
@@ -34,17 +34,22 @@ def load_batch(warehouse: Warehouse, batch: DataFrame) -> None:
 
 def upsert_deals(warehouse: Warehouse, batch: DataFrame) -> None:
     """Bring the `deals` table up to date with a batch, which may be late or a repeat."""
-    warehouse.table(DEALS).merge(deal_states(batch), combine_states, moving_keys=["deal_id"])
+    _merge_states(warehouse, deal_states(batch))
 
 
 def backfill_deals(warehouse: Warehouse, crm: DataFrame) -> None:
-    """Upsert a long export month by month, oldest first, so that a stop loses little work."""
+    """Upsert a long export month by month, oldest first. It is read once, for all the months."""
+    spec = TableSpec("batches", {**DEALS.columns, "batch": "date"}, [by_column("batch")])
+    batches = Warehouse.temporary(warehouse.spark).table(spec)
+    by_month = crm.withColumn("batch", F.trunc(day_of("exported_at"), "month"))
+    batches.load(deal_states(by_month, per=["batch"]))
     warehouse.table(DEALS).create(deal_states(crm.limit(0)))
-    exported_at = F.col("exported_at")
-    months = crm.agg(F.collect_set(F.trunc(day_of(exported_at), "month"))).first()[0]
-    for month in sorted(months):
-        start, end = midnight(F.lit(month)), midnight(F.add_months(F.lit(month), 1))
-        upsert_deals(warehouse, crm.where((exported_at >= start) & (exported_at < end)))
+    for month in sorted(batches.partitions_of(batches.read())):
+        _merge_states(warehouse, batches.read_partitions([month]).drop("batch"))
+
+
+def _merge_states(warehouse: Warehouse, states: DataFrame) -> None:
+    warehouse.table(DEALS).merge(states, combine_states, moving_keys=["deal_id"])
 
 
 def export_unsent_conversions(warehouse: Warehouse, crm: DataFrame) -> DataFrame:

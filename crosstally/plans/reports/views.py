@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from crosstally.functions.columns import present
 from crosstally.functions.dates import day_text_between, parse_day
 from crosstally.functions.numbers import parse_count, total
-from crosstally.operators.joins import keep_listed
+from crosstally.operators.joins import keep_listed, lookup
 
 Names = str | list[str]
 
@@ -51,7 +51,7 @@ def in_registered_views(hits: DataFrame, registry: DataFrame) -> DataFrame:
     """The hits whose view is listed, each once however often it is listed."""
     if hits.isStreaming:
         return keep_listed(hits, registry, "view_id", salt_by="hit_id")
-    return hits.join(registry.select("view_id"), "view_id", "left_semi")
+    return lookup(hits, registered_views(registry), ["view_id"], "left_semi")
 
 
 def days_with_hits(hits: DataFrame) -> DataFrame:
@@ -72,7 +72,7 @@ def single_view_report(hits: DataFrame, view_id: str, request: ReportRequest) ->
 def multi_view_report(hits: DataFrame, registry: DataFrame, request: ReportRequest) -> DataFrame:
     """The reports of all registered views, stacked and told apart by `view_id`."""
     dimensions = _distinct_names(["view_id", *request.dimensions], "dimensions")
-    return _totals(in_registered_views(hits, registry), request, dimensions)
+    return in_registered_views(_totals(hits, request, dimensions), registry)
 
 
 def _totals(hits: DataFrame, request: ReportRequest, dimensions: list[str]) -> DataFrame:

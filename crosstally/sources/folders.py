@@ -38,11 +38,22 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(hadoop_path) or []]
 
 
+def any_match(spark: SparkSession, pattern: str) -> str | None:
+    """One of the paths that match a glob pattern, or None if there is none."""
+    file_system, hadoop_path = _open(spark, pattern)
+    matches = file_system.globStatus(hadoop_path)
+    return matches[0].getPath().toString() if matches else None
+
+
 def any_data_file(spark: SparkSession, folder: str) -> str | None:
     """One of the Parquet files in a folder, or None if it has none."""
-    file_system, hadoop_path = _open(spark, f"{folder}/*.parquet")
-    files = file_system.globStatus(hadoop_path)
-    return files[0].getPath().toString() if files else None
+    return any_match(spark, f"{folder}/*.parquet")
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Make an empty file, unless there is something at the path already."""
+    file_system, hadoop_path = _open(spark, path)
+    file_system.createNewFile(hadoop_path)
 
 
 def shared_folder(spark: SparkSession) -> str:

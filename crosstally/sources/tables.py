@@ -19,6 +19,8 @@ from crosstally.sources.scratch import cached
 
 # The folder name that Spark gives the partition of null.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# A glob for data files and partitions, the marker of a finished batch, and the log of a stream.
+_SIGNS_OF_A_WRITE = "{[!_.]*,_SUCCESS,_spark_metadata}"
 
 _log = logging.getLogger(__name__)
 
@@ -79,8 +81,8 @@ class Table:
     spec: TableSpec
 
     def exists(self) -> bool:
-        """Whether the table has been created, with or without rows."""
-        return folders.exists(self.spark, self.path)
+        """Whether a write has succeeded, even of no rows. A failed one leaves just a folder."""
+        return folders.any_match(self.spark, f"{self.path}/{_SIGNS_OF_A_WRITE}") is not None
 
     def require(self) -> "Table":
         """The table itself. Raises if it has not been created."""
@@ -215,7 +217,9 @@ class Table:
         writer = self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path)
         # Dynamic overwrite passes over a partition that got no rows, which keeps its old files.
-        nothing = self._no_rows(dict(rows.dtypes)).drop(*(k.name for k in self.spec.partition_by))
+        keys = [key.name for key in self.spec.partition_by]
         for folder, old_file in old_files.items():
             if old_file and self._holds(old_file):
-                nothing.write.mode("overwrite").parquet(folder)
+                self._no_rows(dict(rows.dtypes)).drop(*keys).write.mode("overwrite").parquet(folder)
+        # Nor does it leave the marker, without which a table of no rows would not exist.
+        folders.touch(self.spark, f"{self.path}/_SUCCESS")

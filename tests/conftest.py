@@ -14,11 +14,8 @@ def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
-        # Thousands of tiny jobs spend their time compiling, so compile less and keep the results.
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-        "spark.sql.artifact.isolation.enabled": "false",
-        "spark.sql.codegen.cache.maxEntries": "4000",
+        "spark.sql.ui.explainMode": "simple",
         # A zone whose clocks change inside the sample period, as no result may depend on it.
         "spark.sql.session.timeZone": "Europe/Berlin",
     }

@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 
 from crosstally.operators.joins import keep_listed, lookup, side_by_side, stack
 from tests.support.compare import assert_same_rows
-from tests.support.plans import NEVER_BROADCAST, executed
+from tests.support.plans import LIKE_HUGE_TABLES, executed
 
 
 @pytest.fixture
@@ -26,14 +26,7 @@ def test_lookup_matches_nulls_only_when_asked(facts, entries):
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_lookup_splits_a_hot_key_even_against_freshly_grouped_entries(spark, configure, how):
-    configure(
-        NEVER_BROADCAST
-        | {
-            "spark.sql.shuffle.partitions": "64",
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-        }
-    )
+    configure(LIKE_HUGE_TABLES)
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))
     facts = spark.range(0, 90_000, 1, 8).withColumn("key", key)
     sizes = facts.groupBy("key").count().where("count > 1")

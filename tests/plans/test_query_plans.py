@@ -3,11 +3,13 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from crosstally import Feeds
 from crosstally.catalog import named_queries
 from crosstally.plans.reconciliation.statistics import reconcile
-from tests.support.plans import NEVER_BROADCAST, executed, planned
+from crosstally.plans.reports.views import in_registered_views
+from tests.support.plans import LIKE_HUGE_TABLES, NEVER_BROADCAST, executed, planned
 from tests.support.rows import DAY
 
 QUERIES = named_queries()
@@ -34,6 +36,14 @@ def test_a_report_pushes_its_view_and_days_into_the_scan(spark, sample_dir):
     assert "In(date, [2024-03-11," in pushed
 
 
+def test_a_hot_view_is_split_although_its_hits_are_then_grouped_by_view(spark, configure):
+    configure(LIKE_HUGE_TABLES)
+    view = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 1000)
+    hits = spark.range(0, 90_000, 1, 8).withColumn("view_id", view)
+    listed = in_registered_views(hits, spark.range(500).toDF("view_id"))
+    assert "skew=true" in executed(listed.groupBy("view_id", F.col("id") % 7).count())
+
+
 def test_each_report_file_is_parsed_once(spark, sample_dir):
     assert executed(QUERIES["union_reports"](spark, sample_dir)).count("from_json(") == 1
 

@@ -1,10 +1,11 @@
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from crosstally.sources.schemas import SchemaError
-from crosstally.sources.tables import MissingTableError, TableSpec, by_column, by_month_of
+from crosstally.sources.tables import MissingTableError, Table, TableSpec, by_column, by_month_of
 from tests.support.compare import assert_same_rows
 from tests.support.rows import day
 
@@ -12,6 +13,11 @@ COLUMNS = {"date": "date", "key": "string", "n": "bigint"}
 STORED = [(day(0), "a", 1), (day(0), "a", 1), (day(1), "b", 2), (day(40), "c", 3), (None, "d", 4)]
 
 
+def failing(rows):
+    error = F.raise_error(F.lit("disk on fire"))
+    return rows.withColumn("n", F.when(F.col("key") == "c", error).otherwise(0))
+
+
 @pytest.fixture
 def table(warehouse, rows):
     table = warehouse.table(TableSpec("counts", COLUMNS, [by_column("date")]))
@@ -75,12 +81,28 @@ def test_no_name_leads_out_of_its_own_folder(warehouse, table, name):
 
 
 def test_a_failed_write_is_raised_and_keeps_the_old_rows(table):
-    failing = F.when(F.col("key") == "c", F.raise_error(F.lit("disk on fire"))).otherwise(0)
     with pytest.raises(Exception, match="disk on fire"):
-        table.replace(table.read().withColumn("n", failing))
+        table.replace(failing(table.read()))
     assert_same_rows(table.read(), STORED)
 
 
+@pytest.mark.parametrize("spec", [TableSpec("new"), TableSpec("new", COLUMNS, [by_column("date")])])
+def test_a_failed_first_load_creates_no_table_and_can_be_repeated(warehouse, table, spec):
+    new = warehouse.table(replace(spec, rebalance=False))
+    with pytest.raises(Exception, match="disk on fire"):
+        new.load(failing(table.read()))
+    assert not new.exists()
+    new.load(table.read())
+    assert_same_rows(new.read(), STORED)
+
+
+@pytest.mark.parametrize("write", [Table.load, Table.replace])
+def test_a_table_can_be_created_without_rows(warehouse, rows, write):
+    table = warehouse.table(TableSpec("empty", COLUMNS, [by_column("date")]))
+    write(table, rows.of(COLUMNS, []))
+    assert table.read().isEmpty()
+
+
 def test_upsert_rewrites_only_the_partitions_it_touches(warehouse, rows):
     table = warehouse.table(TableSpec("monthly", COLUMNS, [by_month_of("date")]))
     table.load(rows.of(COLUMNS, STORED))

@@ -6,6 +6,12 @@ import io
 from pyspark.sql import DataFrame
 
 NEVER_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+# Settings under which a small table is joined the way a huge one would be.
+LIKE_HUGE_TABLES = NEVER_BROADCAST | {
+    "spark.sql.shuffle.partitions": "64",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+}
 
 
 def planned(rows: DataFrame, mode: str = "simple") -> str:
