@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from datetime import date, datetime
 from functools import partial
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crosstally import Feeds, Warehouse
@@ -19,7 +19,7 @@ from crosstally.plans.alerts.jobs import post_digest, post_volume_alert
 from crosstally.plans.alerts.messages import AlertSettings
 from crosstally.plans.crm.jobs import export_unsent_conversions
 from crosstally.plans.daily.jobs import run_day
-from crosstally.plans.estimates.jobs import replace_deal_sketches
+from crosstally.plans.estimates.jobs import refresh_deal_sketches, replace_deal_sketches
 from crosstally.plans.ingest import jobs as ingest
 from crosstally.plans.quality import jobs as quality
 from crosstally.plans.reconciliation.jobs import refresh_site_days, replace_statistics
@@ -95,8 +95,7 @@ def _reconcile(feeds: Feeds, warehouse: Warehouse, options: Namespace) -> None:
     analytics = warehouse.table(ingest.ANALYTICS).read()
     ads = warehouse.table(AD_FIGURES).read() if options.restated else feeds.ads
     if options.since:
-        arrivals = feeds.crm.where(F.col("exported_at") >= instant(options.since))
-        refresh_site_days(warehouse, arrivals, feeds.crm, analytics, ads)
+        refresh_site_days(warehouse, _arrivals(feeds, options.since), feeds.crm, analytics, ads)
     else:
         replace_statistics(warehouse, reconcile(feeds.crm, analytics, ads))
 
@@ -147,9 +146,12 @@ def _repair(_feeds: Feeds, warehouse: Warehouse, _: Namespace) -> None:
     quality.repair_double_loads(warehouse, warehouse.table(ingest.ANALYTICS).read())
 
 
-def _sketch_deals(feeds: Feeds, warehouse: Warehouse, _: Namespace) -> None:
-    """Store the daily sketches from which distinct deals are estimated."""
-    replace_deal_sketches(warehouse, feeds.crm)
+def _sketch_deals(feeds: Feeds, warehouse: Warehouse, options: Namespace) -> None:
+    """Store or refresh the daily sketches from which distinct deals are estimated."""
+    if options.since:
+        refresh_deal_sketches(warehouse, _arrivals(feeds, options.since), feeds.crm)
+    else:
+        replace_deal_sketches(warehouse, feeds.crm)
 
 
 def _export_unsent(feeds: Feeds, warehouse: Warehouse, _: Namespace) -> None:
@@ -178,9 +180,11 @@ def _run_query(options: Namespace) -> None:
 
 
 def _list_queries(_: Namespace) -> None:
-    for name, query in named_queries().items():
+    def line(name: str, query: Callable) -> str:
         defaults = "".join(f" [{key}={value}]" for key, value in _settable(query).items())
-        print(f"{name:28}{_summary(query)}{defaults}")
+        return f"{name:28}{_summary(query)}{defaults}\n"
+
+    print("".join(line(*named) for named in named_queries().items()), end="")
 
 
 def _settable(query: Callable) -> dict[str, object]:
@@ -196,6 +200,10 @@ def _query_arguments(query: Callable, texts: Sequence[tuple[str, str]]) -> dict[
     return {name: getattr(kinds[name], "fromisoformat", kinds[name])(text) for name, text in texts}
 
 
+def _arrivals(feeds: Feeds, since: datetime) -> DataFrame:
+    return feeds.crm.where(F.col("exported_at") >= instant(since))
+
+
 def _alert_settings(options: Namespace) -> AlertSettings:
     return AlertSettings(
         options.tolerance, options.volume_threshold, options.sender, options.subject
@@ -250,7 +258,7 @@ def _parser() -> ArgumentParser:
     add_job("load-reports", _load_reports)
 
     statistics = add_job("reconcile", _reconcile)
-    only_since = "refresh only the site-days of CRM rows exported since this time"
+    only_since = "refresh only what the CRM rows exported since this time touch"
     statistics.add_argument("--since", type=datetime.fromisoformat, help=only_since)
     statistics.add_argument("--restated", action="store_true", help="use the corrected ad figures")
     add_job("reconcile-legacy", _reconcile_legacy, "--run-date")
@@ -264,7 +272,8 @@ def _parser() -> ArgumentParser:
     add_job("merge-restatements", _merge_restatements)
     add_job("validate", _validate)
     add_job("repair", _repair)
-    add_job("sketch-deals", _sketch_deals)
+    sketches = add_job("sketch-deals", _sketch_deals)
+    sketches.add_argument("--since", type=datetime.fromisoformat, help=only_since)
     add_job("export-unsent", _export_unsent)
 
     for name, module in (SINGLE_FEED_STREAMS | TWO_FEED_STREAMS).items():

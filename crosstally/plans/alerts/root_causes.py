@@ -4,6 +4,9 @@ A suspect is a combination of conditions on the paid CRM rows, such as "lead sou
 sent". It explains an incident well if, day by day, its own gap makes up the site's gap and most
 of its deals are affected. The ad platform only reports by campaign, so a campaign's own gap is
 known in both directions. Any other suspect is tried as if none of its deals had been credited.
+
+A loss that hits all deals alike looks much like the loss of any large part of them. So suspects
+also have to beat the explanation that the gap is the same share of the site's deals every day.
 """
 
 from itertools import combinations
@@ -12,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crosstally.functions.columns import present
-from crosstally.functions.ids import or_not_set
+from crosstally.functions.ids import captured, or_not_set
 from crosstally.functions.numbers import total
 from crosstally.functions.urls import url_path
 from crosstally.operators.joins import lookup, stack
@@ -20,7 +23,7 @@ from crosstally.operators.ranking import top_per_group
 from crosstally.plans.ads.campaigns import campaigns_of_deals
 from crosstally.plans.ads.sites import ad_group_days, credited_rows, with_site
 from crosstally.plans.alerts.gaps import with_incident
-from crosstally.plans.crm.rows import SITE_DAY, paid_site_rows
+from crosstally.plans.crm.rows import SITE_DAY, paid_site_rows, was_sent
 from crosstally.sources.scratch import materialize
 
 FACTORS = ["campaign_id", "lead_source", "landing_page", "conversion_sent"]
@@ -57,21 +60,29 @@ def explain_incidents(
         .groupBy(*_INCIDENT_DAY, *FACTORS)
         .agg(total("deals").alias("deals"), total("credited").alias("credited"))
     )
-    best = top_per_group(_scores(daily), INCIDENT, [F.desc("score"), *map(F.desc, FACTORS)], 1)
+    suspects = stack(_scores(daily).withColumn("explanation", _explanation()), _even_spread(days))
+    best_first = [F.desc("score"), *map(F.desc, FACTORS), F.desc("explanation")]
     figures = ["gap_deals", "explained_deals", "coverage", "precision", "score"]
-    return best.select(*INCIDENT, _explanation().alias("explanation"), *FACTORS, *figures)
+    best = top_per_group(suspects, INCIDENT, best_first, 1)
+    return best.select(*INCIDENT, "explanation", *FACTORS, *figures)
 
 
 def _incident_days(flagged: DataFrame) -> DataFrame:
     days = with_incident(flagged).withColumn("gap", F.col("crm_deals") - F.col("ads_deals"))
-    whole_gap = F.sum(F.abs("gap")).over(Window.partitionBy(*INCIDENT))
-    return days.withColumn("gap_deals", whole_gap).select(*_INCIDENT_DAY)
+    incident = Window.partitionBy(*INCIDENT)
+    whole_gap = F.sum(F.abs("gap")).over(incident)
+    lost_share = F.sum("gap").over(incident) / F.sum("crm_deals").over(incident)
+    days = days.withColumns({"gap_deals": whole_gap, "even_gap": lost_share * F.col("crm_deals")})
+    return days.select(*_INCIDENT_DAY, "even_gap")
 
 
 def _crm_deals(crm: DataFrame, analytics: DataFrame, days: DataFrame) -> DataFrame:
     deals = paid_site_rows(crm).where(present("deal_id"))
+    # The ad platform cannot credit a change that was sent to it without a click id.
+    sent_in_vain = was_sent() & captured("click_id").isNull()
+    status = F.when(sent_in_vain, "without click id").otherwise(F.col("conversion_sent"))
     in_incidents = lookup(deals, days, SITE_DAY, "inner").withColumns(
-        {"lead_source": F.col("source"), "landing_page": url_path("url")}
+        {"lead_source": F.col("source"), "landing_page": url_path("url"), "conversion_sent": status}
     )
     with_campaign = lookup(in_incidents, campaigns_of_deals(analytics), ["deal_id"])
     return with_campaign.groupBy(*_INCIDENT_DAY, *FACTORS).agg(F.count("*").alias("deals"))
@@ -91,14 +102,34 @@ def _as_suspects(rows: DataFrame, shapes: list[tuple[str, ...]], figure: str) ->
 
     # With a day's rows side by side, most of the copies are summed up before they are shuffled.
     together = rows.hint("rebalance", *SITE_DAY)
-    return together.select(*_INCIDENT_DAY, figure, F.inline(F.array(*map(suspect, shapes))))
+    suspects = together.select(*_INCIDENT_DAY, figure, F.inline(F.array(*map(suspect, shapes))))
+    # Having been sent properly is no reason to go missing.
+    return suspects.where(~was_sent())
+
+
+def _explained_by(own_gap: Column) -> Column:
+    """Aggregate: the part of the daily gaps that a suspect's own gaps account for."""
+    same_way = F.greatest(own_gap * F.signum("gap"), F.lit(0.0))
+    return F.sum(F.least(same_way, F.abs("gap")))
+
+
+def _even_spread(days: DataFrame) -> DataFrame:
+    """The same share lost every day. Fitting it costs one day's credit and two penalties."""
+    explained = _explained_by(F.col("even_gap"))
+    coverage = F.try_divide(explained, "gap_deals")
+    return days.groupBy(*INCIDENT, "gap_deals").agg(
+        F.lit("spread evenly over the site").alias("explanation"),
+        explained.alias("explained_deals"),
+        coverage.alias("coverage"),
+        F.try_divide(explained, F.sum(F.abs("even_gap"))).alias("precision"),
+        F.round(coverage * (1 - 1 / F.count("*")) - 2 * CONDITION_PENALTY, 9).alias("score"),
+    )
 
 
 def _scores(daily: DataFrame) -> DataFrame:
-    own_gap = (F.col("deals") - F.col("credited")) * F.signum("gap")
-    explained = F.greatest(F.least(own_gap, F.abs("gap")), F.lit(0.0))
+    own_gap = F.col("deals") - F.col("credited")
     suspects = daily.groupBy(*INCIDENT, "gap_deals", *FACTORS).agg(
-        F.sum(explained).alias("explained_deals"),
+        _explained_by(own_gap).alias("explained_deals"),
         F.sum(F.greatest("deals", "credited", F.abs(own_gap))).alias("size"),
     )
     harmonic_mean = F.try_divide(2 * F.col("explained_deals"), F.col("gap_deals") + F.col("size"))

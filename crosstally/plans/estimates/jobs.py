@@ -1,7 +1,9 @@
 """Storing sketches, so that any period can be counted without reading the export again."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from crosstally.plans.crm.rows import SITE_DAY
 from crosstally.plans.estimates.sketches import daily_deal_sketches
 from crosstally.sources.tables import TableSpec, by_month_of
 from crosstally.sources.warehouse import Warehouse
@@ -18,3 +20,10 @@ def replace_deal_sketches(warehouse: Warehouse, crm: DataFrame) -> DataFrame:
     table = warehouse.table(DEAL_SKETCHES)
     table.replace(daily_deal_sketches(crm))
     return table.read()
+
+
+def refresh_deal_sketches(warehouse: Warehouse, arrivals: DataFrame, crm: DataFrame) -> None:
+    """Sketch again only the days that newly arrived rows belong to. `crm` includes the arrivals."""
+    days = arrivals.agg(F.collect_set("date")).first()[0]
+    fresh = daily_deal_sketches(crm.where(F.col("date").isin(days)))
+    warehouse.table(DEAL_SKETCHES).require().upsert(fresh, SITE_DAY)

@@ -7,10 +7,10 @@ from crosstally.plans.defaults import HIT_FEED_START
 from crosstally.plans.estimates import jobs, pages, sketches
 
 
-def approx_distinct_deals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct paid deals per site and month, estimated from stored daily sketches alone."""
+def approx_distinct_deals(spark: SparkSession, data_dir: str, period: str = "month") -> DataFrame:
+    """Distinct paid deals per site and period, estimated from stored daily sketches alone."""
     stored = jobs.replace_deal_sketches(Warehouse.temporary(spark), Feeds(spark, data_dir).crm)
-    return sketches.monthly_deals(stored)
+    return sketches.deals_per_period(stored, period)
 
 
 def approx_visitor_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from crosstally.plans.ingest.conversions import is_page_view
 
 # Sketches hold up to 2**13 registers or hashes, for a standard error of about 1.1 percent.
 SKETCH_BITS = 13
+PERIODS = ("week", "month", "quarter", "year")
 # A percentile's rank is off by at most one part in this many.
 PERCENTILE_ACCURACY = 10_000
 DELAY_PERCENTILES = {"p50_seconds": 0.5, "p95_seconds": 0.95, "p99_seconds": 0.99}
@@ -27,12 +28,17 @@ def daily_deal_sketches(crm: DataFrame) -> DataFrame:
     return site_days.agg(F.count("*").alias("row_count"), sketch.alias("sketch"))
 
 
-def monthly_deals(sketches: DataFrame) -> DataFrame:
-    """Distinct deals per site and month, and with a null hostname for all sites together."""
-    grains = [["hostname", "month_start"], ["month_start"]]
+def deals_per_period(sketches: DataFrame, period: str = "month") -> DataFrame:
+    """Distinct deals per site and period, and with a null hostname for all sites together.
+
+    `period` is `week`, `month`, `quarter` or `year`. Column `<period>_start` has its first day.
+    """
+    if period not in PERIODS:
+        raise ValueError(f"The period must be one of {PERIODS}, not {period!r}")
+    start = f"{period}_start"
     return (
-        sketches.withColumn("month_start", F.trunc("date", "month"))
-        .groupingSets(grains, "hostname", "month_start")
+        sketches.withColumn(start, F.trunc("date", period))
+        .groupingSets([["hostname", start], [start]], "hostname", start)
         .agg(
             F.sum("row_count").alias("row_count"),
             F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("approx_deals"),

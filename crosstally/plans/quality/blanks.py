@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from crosstally.functions.columns import present
 from crosstally.functions.ids import captured
+from crosstally.functions.numbers import or_zero
 
 WATCHED_FIELDS = ("deal_id", "source", "utm_source", "google_client_id", "click_id", "url")
 BASELINE_DAYS = 14
@@ -21,7 +22,8 @@ MIN_SCORE = 4.0
 def blank_share_jumps(crm: DataFrame, fields: Sequence[str] = WATCHED_FIELDS) -> DataFrame:
     """The properties, days and fields with far more blank values than on the days before.
 
-    Null, empty and `0` are blank. `score` is the z-score of the two-proportion test.
+    Null, empty and `0` are blank. `score` is the root of the likelihood-ratio statistic. It reads
+    like a z-score, but one blank row on a quiet day cannot make it large.
     """
     days = (
         crm.where(present("property_id", "date"))
@@ -33,24 +35,32 @@ def blank_share_jumps(crm: DataFrame, fields: Sequence[str] = WATCHED_FIELDS) ->
     )
     by_day = Window.partitionBy("property_id").orderBy(F.unix_date("date"))
     baseline = by_day.rangeBetween(-BASELINE_DAYS, -1)
-    counts = days.withColumns(
-        {f"earlier_{name}": F.sum(name).over(baseline) for name in ("row_count", *fields)}
-    )
 
-    def comparison(field: str) -> Column:
-        blanks, earlier_blanks = F.col(field), F.col(f"earlier_{field}")
-        rows, earlier_rows = F.col("row_count"), F.col("earlier_row_count")
-        share, usual = blanks / rows, earlier_blanks / earlier_rows
-        pooled = (blanks + earlier_blanks) / (rows + earlier_rows)
-        standard_error = F.sqrt(pooled * (1 - pooled) * (1 / rows + 1 / earlier_rows))
-        return F.struct(
-            F.lit(field).alias("field"),
-            share.alias("blank_share"),
-            usual.alias("usual_share"),
-            F.try_divide(share - usual, standard_error).alias("score"),
-        )
+    def counts_of(field: str) -> Column:
+        earlier = F.sum(field).over(baseline).alias("earlier_blanks")
+        return F.struct(F.lit(field).alias("field"), F.col(field).alias("blanks"), earlier)
 
-    compared = F.inline(F.array(*map(comparison, fields)))
+    counts = days.withColumns(
+        {
+            "earlier_rows": F.sum("row_count").over(baseline),
+            "fields": F.array(*map(counts_of, fields)),
+        }
+    ).select("*", F.inline("fields"))
+
+    blanks, earlier_blanks = F.col("blanks"), F.col("earlier_blanks")
+    rows, earlier_rows = F.col("row_count"), F.col("earlier_rows")
+    apart = _log_likelihood(blanks, rows) + _log_likelihood(earlier_blanks, earlier_rows)
+    pooled = _log_likelihood(blanks + earlier_blanks, rows + earlier_rows)
+    figures = {
+        "blank_share": blanks / rows,
+        "usual_share": earlier_blanks / earlier_rows,
+        "score": F.sqrt(2 * (apart - pooled)),
+    }
     rise = F.col("blank_share") - F.col("usual_share")
-    is_jump = (rise > MIN_RISE) & (F.col("score") > MIN_SCORE)
-    return counts.select("property_id", "date", "row_count", compared).where(is_jump)
+    jumps = counts.withColumns(figures).where((rise > MIN_RISE) & (F.col("score") > MIN_SCORE))
+    return jumps.select("property_id", "date", "row_count", "field", *figures)
+
+
+def _log_likelihood(blanks: Column, rows: Column) -> Column:
+    """How well the observed share of blanks explains these rows."""
+    return sum(or_zero(count * F.log(count / rows)) for count in (blanks, rows - blanks))

@@ -15,7 +15,15 @@ WITH cells AS (
 )
 SELECT property_id, date, row_count, field, blanks / row_count AS blank_share,
        earlier_blanks / earlier_rows AS usual_share,
-       (blank_share - usual_share)
-           / sqrt(pooled * (1 - pooled) * (1 / row_count + 1 / earlier_rows)) AS score
-FROM (SELECT *, (blanks + earlier_blanks) / (row_count + earlier_rows) AS pooled FROM compared)
+       sqrt(abs(2 * (
+           list_sum([n * ln(greatest(n, 1)) FOR n IN [
+               blanks, row_count - blanks, earlier_blanks, earlier_rows - earlier_blanks, all_rows
+           ]]) - list_sum([n * ln(greatest(n, 1)) FOR n IN [
+               row_count, earlier_rows, all_blanks, all_rows - all_blanks
+           ]])
+       ))) AS score
+FROM (
+    SELECT *, row_count + earlier_rows AS all_rows, blanks + earlier_blanks AS all_blanks
+    FROM compared
+)
 WHERE blank_share - usual_share > 0.2 AND score > 4

@@ -7,7 +7,8 @@ a change links it:
 - `same_ad`: a paid change of that day lacks its conversion, and the deal's other conversions
   carry the orphan's creative and deal type.
 - `same_site`: a paid change of that site and day lacks its conversion, and analytics has no
-  other conversion of the deal that could speak against it.
+  other conversion of the deal that could speak against it. This is too weak to overrule a number
+  in the text, which more likely belongs to a deal that the export lost.
 
 The last two count the candidates per block instead of pairing them with the orphans.
 """
@@ -15,7 +16,7 @@ The last two count the candidates per block instead of pairing them with the orp
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crosstally.functions.columns import present
+from crosstally.functions.columns import holds, present
 from crosstally.functions.ids import is_set
 from crosstally.functions.numbers import total
 from crosstally.functions.urls import canonical_host
@@ -45,7 +46,8 @@ def link_orphans(analytics: DataFrame, crm: DataFrame) -> DataFrame:
     rows = lookup(rows, by_site, ["date", "site"])
 
     by_number = F.struct("deal_id", "change_date", *_evidence("number", F.lit(1)))
-    link = F.coalesce(F.when(present("deal_id"), by_number), "same_ad", "same_site")
+    guess = F.when(~holds(F.col("event_action").rlike("[0-9]")), F.col("same_site"))
+    link = F.coalesce(F.when(present("deal_id"), by_number), "same_ad", guess)
     links = rows.withColumn("link", link).select(*ORPHAN, "total_events", "link.*")
     return links.fillna({"method": "none", "candidates": 0})
 

@@ -118,6 +118,7 @@ def test_a_site_digest_parses_back_into_its_flagged_rows(spark, data_dir):
 FAULTS = {
     "whole site": lambda deal: 0,
     "conversion_sent = no": lambda deal: deal["sent"] == "yes",
+    "conversion_sent = without click id": lambda deal: (deal["sent"], deal["click"]) != ("yes", ""),
     "campaign_id = c1": lambda deal: 3 if deal["campaign"] == "c1" else 1,
     "lead_source = phone and landing_page = /sale": (
         lambda deal: (deal["source"], deal["page"]) != ("phone", "/sale")
@@ -132,6 +133,7 @@ def test_a_planted_cause_is_found(rows):
         "source": ["phone", "chat"],
         "page": ["/sale", "/"],
         "sent": ["yes", "yes", "no"],
+        "click": ["k1", ""],
     }
     crm, analytics, ads = [], [], []
     for site, credit in enumerate(FAULTS.values()):
@@ -140,7 +142,8 @@ def test_a_planted_cause_is_found(rows):
             deal_id, date = f"{site}-{number}", day(number % 3)
             host, group = f"{site}.example", f"{site}/{deal['campaign']}/1"
             details = {"source": deal["source"], "conversion_sent": deal["sent"]}
-            crm.append(crm_row(deal_id, date=date, url=f"{host}{deal['page']}?x", **details))
+            url = f"{host}{deal['page']}?x"
+            crm.append(crm_row(deal_id, date=date, url=url, click_id=deal["click"], **details))
             analytics.append(analytics_row(deal_id, group, date=date, hostname=host))
             ads.append(ad_row(float(credit(deal)), group, date=date))
     sources = rows.crm(*crm), rows.analytics(*analytics), rows.ads(*ads)
@@ -151,6 +154,18 @@ def test_a_planted_cause_is_found(rows):
     assert_same_rows(causes.select(*root_causes.INCIDENT, "explanation", "coverage"), expected)
 
 
+def test_a_loss_that_hits_all_deals_alike_is_not_blamed_on_some_of_them(rows):
+    draw = random.Random(0)
+    days = [day(offset) for offset in range(30)]
+    crm = [crm_row(date=date, source=draw.choice(["phone", "chat"])) for date in days * 12]
+    ads = [ad_row(6.0, date=date) for date in days]
+    sources = rows.crm(*crm), rows.analytics(analytics_row()), rows.ads(*ads)
+
+    causes = root_causes.explain_incidents(gaps.flagged_site_days(reconcile(*sources)), *sources)
+
+    assert_same_rows(causes.select("explanation"), [("spread evenly over the site",)])
+
+
 def test_every_incident_gets_one_explanation(spark, data_dir):
     _, incidents = run_sql(stated_sql("gap_incidents"), data_dir)
     causes = queries.gap_root_causes(spark, data_dir).collect()

@@ -4,8 +4,8 @@ from collections import defaultdict
 import pytest
 
 from crosstally.catalog import stated_sql
-from crosstally.plans.estimates import queries
-from tests.support.compare import run_sql
+from crosstally.plans.estimates import jobs, queries, sketches
+from tests.support.compare import assert_same_rows, run_sql
 from tests.support.rows import DAY, at, crm_row, day, page_hit, read_feed, write_feeds
 
 
@@ -34,6 +34,20 @@ def test_distinct_deals_are_within_five_percent(spark, folder):
     assert estimates == pytest.approx({row[:3]: row[3] for row in exact}, rel=0.05, abs=0.5)
 
 
+def test_late_rows_refresh_their_days_and_any_period_counts_a_deal_once(warehouse, rows):
+    early = [crm_row("d1", date=day(-40)), crm_row("d1"), crm_row("d2")]
+    late = [crm_row("d2"), crm_row("d3", date=day(1))]
+    jobs.replace_deal_sketches(warehouse, rows.crm(*early))
+    for _ in range(2):
+        jobs.refresh_deal_sketches(warehouse, rows.crm(*late), rows.crm(*early, *late))
+
+    stored = warehouse.table(jobs.DEAL_SKETCHES).read()
+    quarters = sketches.deals_per_period(stored, "quarter").drop("quarter_start")
+    assert_same_rows(quarters, [("a.example", 5, 3), (None, 5, 3)])
+    with pytest.raises(ValueError, match="fortnight"):
+        sketches.deals_per_period(stored, "fortnight")
+
+
 def test_visitor_overlaps_are_within_five_percent_of_the_union(spark, folder):
     _, exact = run_sql(stated_sql("exact_visitor_overlap"), folder)
     estimates = {row[0]: row[1:] for row in queries.approx_visitor_overlap(spark, folder).collect()}

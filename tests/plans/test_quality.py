@@ -77,8 +77,8 @@ def test_a_field_going_blank_is_found_but_not_one_that_always_was(rows):
     crm = rows.crm(
         *export("broken", -14, 40, 0),
         *export("broken", 0, 10, 30),
-        *export("too small to tell", -1, 3, 0),
-        *export("too small to tell", 0, 0, 2),
+        *export("too small to tell", -1, 100, 0),
+        *export("too small to tell", 0, 2, 2),
         *export("no recent baseline", -15, 40, 0),
         *export("no recent baseline", 0, 10, 30),
     )

@@ -118,6 +118,7 @@ def test_orphans_are_linked_by_the_strongest_evidence(rows):
         analytics_row("D-11"),
         analytics_row("(not set)", hostname="checkout.example"),
         analytics_row(None, hostname="m.b.example", adwords_creative_id="8"),
+        analytics_row("98", hostname="b.example", adwords_creative_id="8"),
         analytics_row("#99", hostname="c.example", adwords_creative_id="9"),
     )
     links = link_orphans(analytics, crm)
@@ -127,6 +128,7 @@ def test_orphans_are_linked_by_the_strongest_evidence(rows):
             ("D-11", "11", day(-2), "number", 1),
             ("(not set)", "22", DAY, "same_ad", 1),
             (None, "33", DAY, "same_site", 2),
+            ("98", None, None, "none", 0),
             ("#99", None, None, "none", 0),
         ],
     )
