@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from crosstally.functions.columns import present
@@ -15,9 +15,11 @@ from crosstally.plans.ingest.conversions import is_page_view
 # Sketches hold up to 2**13 registers or hashes, for a standard error of about 1.1 percent.
 SKETCH_BITS = 13
 PERIODS = ("week", "month", "quarter", "year")
-# A percentile's rank is off by at most one part in this many.
-PERCENTILE_ACCURACY = 10_000
+# The size of a KLL sketch that puts a percentile's rank within about 0.04 percent.
+QUANTILE_SKETCH_SIZE = 8192
 DELAY_PERCENTILES = {"p50_seconds": 0.5, "p95_seconds": 0.95, "p99_seconds": 0.99}
+# The partial sketches of one key are merged in this many tasks before they meet in one.
+MERGE_TASKS = 256
 
 
 def daily_deal_sketches(crm: DataFrame) -> DataFrame:
@@ -50,8 +52,10 @@ def visitor_overlap(crm: DataFrame, hits: DataFrame, leads_from: date) -> DataFr
     """Per site, the browsers that the CRM knows, that web analytics knows, and that both know."""
 
     def browsers(rows: DataFrame, browser: str, name: str) -> DataFrame:
-        sites = rows.where(present("hostname") & is_captured(browser)).groupBy("hostname")
-        return sites.agg(F.theta_sketch_agg(F.xxhash64(browser), SKETCH_BITS).alias(name))
+        known = rows.where(present("hostname") & is_captured(browser))
+        part = F.theta_sketch_agg(F.xxhash64(browser), SKETCH_BITS).alias("part")
+        parts = _in_parts(known, "hostname").agg(part)
+        return parts.groupBy("hostname").agg(F.theta_union_agg("part", SKETCH_BITS).alias(name))
 
     def size(sketch: Column) -> Column:
         return or_zero(F.theta_sketch_estimate(sketch))
@@ -73,11 +77,22 @@ def visitor_overlap(crm: DataFrame, hits: DataFrame, leads_from: date) -> DataFr
 
 def arrival_delays(hits: DataFrame) -> DataFrame:
     """Percentiles of the seconds that hits take to arrive, per view and, as null, overall."""
-    percentiles = F.percentile_approx("delay", [*DELAY_PERCENTILES.values()], PERCENTILE_ACCURACY)
-    estimates = [percentiles[index].alias(name) for index, name in enumerate(DELAY_PERCENTILES)]
-    return (
-        hits.where(present("view_id"))
-        .withColumn("delay", seconds_between("hit_time", "received_at"))
-        .rollup("view_id")
-        .agg(F.count("*").alias("hits"), *estimates)
+    delay = seconds_between("hit_time", "received_at")
+    parts = _in_parts(hits.where(present("view_id")), "view_id").agg(
+        F.count("*").alias("hits"),
+        F.kll_sketch_agg_double(delay, QUANTILE_SKETCH_SIZE).alias("part"),
     )
+    merged = F.kll_merge_agg_double("part", QUANTILE_SKETCH_SIZE)
+    estimates = [
+        F.kll_sketch_get_quantile_double(merged, F.lit(share)).alias(name)
+        for name, share in DELAY_PERCENTILES.items()
+    ]
+    return parts.rollup("view_id").agg(F.sum("hits").alias("hits"), *estimates)
+
+
+def _in_parts(rows: DataFrame, key: str) -> GroupedData:
+    """Group by the key and by a share of the input's tasks.
+
+    A busy key gets a sketch of many kilobytes from every task, too much for one task to merge.
+    """
+    return rows.withColumn("share", F.spark_partition_id() % MERGE_TASKS).groupBy(key, "share")
