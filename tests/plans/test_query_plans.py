@@ -55,18 +55,25 @@ def test_the_share_of_a_page_takes_one_scan(spark, sample_dir):
 @pytest.mark.parametrize(
     "name",
     [
+        "ad_clicks_vs_landings",
+        "ad_restatement_settling",
         "ads_site_as_of",
+        "alert_tolerance_backtest",
         "click_id_recovery",
         "conversion_report_lag",
         "crm_volume_history",
         "deal_match_status",
         "gap_breakdown",
+        "gap_suspects",
         "last_touch_source_check",
         "report_failed_views",
+        "report_sessions",
         "restatement_alert_changes",
+        "significant_gaps",
         "site_day_ranking",
         "site_volume_drops",
         "view_coverage",
+        "volume_alert_backtest",
     ],
 )
 def test_no_join_needs_a_broadcast_all_pairs_or_python(spark, sample_dir, configure, name):

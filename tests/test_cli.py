@@ -7,6 +7,7 @@ from crosstally.catalog import named_queries, stated_sql
 from crosstally.cli import main
 from crosstally.plans.ads.jobs import AD_FIGURES
 from crosstally.plans.alerts.jobs import OUTBOX
+from crosstally.plans.crm.jobs import DEALS
 from crosstally.plans.reconciliation.jobs import STATISTICS
 from crosstally.plans.reports.jobs import VIEW_REPORT
 from crosstally.streaming.hourly_comparison import HOURLY_COMPARISON
@@ -104,6 +105,16 @@ def test_a_stream_works_off_its_feeds_and_stops(run, warehouse, small_dir):
     assert_matches_sql(stored, stated_sql("stream_reconcile"), small_dir)
 
 
+def test_a_catalog_table_takes_the_place_of_a_feed(spark, run, warehouse, messy_dir, tmp_path):
+    export = spark.read.parquet(f"{messy_dir}/crm_export.parquet")
+    export.write.option("path", str(tmp_path / "sales")).saveAsTable("sales")
+    try:
+        run("stream-deal-states --table crm_export=sales")
+    finally:
+        spark.sql("DROP TABLE sales")
+    assert_matches_sql(warehouse.table(DEALS).read(), stated_sql("deal_current_state"), messy_dir)
+
+
 def test_a_named_query_can_be_written_out(spark, run, small_dir, tmp_path):
     output = str(tmp_path / "output")
     main(["query", "ad_group_sites", "--feeds", small_dir, "--output", output])
