@@ -7,19 +7,16 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from crosstally.sources.schemas import FEEDS
-
 # DuckDB's names for the Spark types that it spells differently.
 SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
 
 def run_sql(sql: str, data_dir: str | Path) -> tuple[list[tuple[str, str]], list[tuple]]:
-    """The typed columns and the rows of a DuckDB query over the feeds in a folder."""
+    """The typed columns and the rows of a DuckDB query over the tables in a folder."""
     with duckdb.connect() as connection:
-        for feed in FEEDS:
-            path = Path(data_dir, f"{feed}.parquet")
+        for path in Path(data_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {feed} AS FROM read_parquet('{files}')")
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
         described = connection.execute(f"DESCRIBE {sql}").fetchall()
         columns = [(row[0], SPARK_TYPES.get(row[1].lower(), row[1].lower())) for row in described]
         return columns, connection.execute(sql).fetchall()
