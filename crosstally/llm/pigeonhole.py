@@ -16,7 +16,6 @@ from math import comb
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 BITS = 64
 # Shuffling one probe takes about as long as verifying this many candidates.

@@ -7,7 +7,6 @@ few, no text is shuffled. The entities lie in the shared scratch folder until th
 """
 
 import logging
-from collections.abc import Iterator
 from itertools import count
 
 import pyarrow as pa
