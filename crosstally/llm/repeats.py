@@ -4,7 +4,7 @@ Documents are dealt into blocks, and windows of words into shards by their diges
 shards then exchange packed arrays:
 
 1. Every block sends each shard its part of the block's sketch, four bytes per window. The shard
-   merges them and names the keys that it estimates to be repeated. The sketch never exists in one
+   merges them and marks the keys that it estimates to be repeated. The sketch never exists in one
    place, so it grows with the corpus and is as selective at any size.
 2. Every block sends the full 128-bit digests of just those windows, each with its first
    occurrence. The shard groups them and names the occurrences that are not the first of all.
@@ -104,21 +104,25 @@ class _Steps:
         senders, keys = _receive(inbox, _KEY)
         merged = CountMinSketch(int(len(keys) * self.counters_per_key))
         merged.merge(keys)
-        is_suspect = merged.estimate(keys) > 1
-        return _send(inbox, senders[is_suspect], keys[is_suspect])
+        return _send(inbox, senders, merged.estimate(keys) > 1, pack=np.packbits)
 
     def report(self, documents: pa.Table, inbox: pa.Table) -> pa.Table:
         block = Block(documents, self.window_words)
         (high, low), bounds = block.digests()
-        shards, keys = _receive(inbox, _KEY)
-        suspects = pa.array(shards.astype(np.uint64) << 32 | keys)
-        windows = np.flatnonzero(pc.is_in(self._addresses(high), suspects))
+        addresses = self._addresses(high)
+        sent = sparse_sketch(addresses)
+        suspects = sent[_receive_marks(inbox, sent >> 32)]
+        windows = np.flatnonzero(pc.is_in(addresses, pa.array(suspects)))
         doc_ids = block.doc_ids.fill_null(np.iinfo(np.int64).max).to_numpy()
         owners = doc_ids[np.searchsorted(bounds, windows, "right") - 1]
         found = np.rec.fromarrays([high[windows], low[windows], windows, owners], _OCCURRENCE)
 
-        first, later = (found[chosen] for chosen in _first_and_later(found))
-        open_cases = _send(documents, self._addresses(first["high"]) >> 32, first)
+        # In the order of their windows, occurrences compress better than in that of their digests.
+        is_first = _is_earliest(found)
+        first, later = found[is_first], found[~is_first]
+        shards = self._addresses(first["high"]) >> 32
+        by_shard = np.argsort(shards, kind="stable")
+        open_cases = _send(documents, shards[by_shard], first[by_shard])
         # Repeats within the block need no shard. They come back through its own task number.
         settled = _send(documents, np.full(len(later), _task_of(documents)), later["window"])
         is_settled = np.repeat([False, True], [len(open_cases), len(settled)])
@@ -126,7 +130,7 @@ class _Steps:
 
     def group(self, inbox: pa.Table) -> pa.Table:
         senders, found = _receive(inbox.filter(pc.invert(inbox["is_settled"])), _OCCURRENCE)
-        later = np.sort(_first_and_later(found)[1])
+        later = ~_is_earliest(found)
         replies = _send(inbox, senders[later], found["window"][later])
         settled = inbox.filter(inbox["is_settled"]).select(replies.column_names)
         return pa.concat_tables([replies, settled.cast(replies.schema)])
@@ -139,28 +143,27 @@ class _Steps:
         return ((digests >> 32) * self.n_shards >> 32) << 32 | digests.astype(_KEY)
 
 
-def _first_and_later(found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The places of each digest's earliest occurrence and of all others, by digest.
-
-    Within a document, the occurrences must come in the order of their windows.
-    """
+def _is_earliest(found: np.ndarray) -> np.ndarray:
+    """Which occurrences are the first of their digest. Those of a document must come in order."""
     order = np.lexsort([found["doc_id"], found["low"], found["high"]])
     is_first = np.ones(len(order), bool)
-    is_first[1:] = (np.diff(found["high"][order]) | np.diff(found["low"][order])) != 0
-    return order[is_first], order[~is_first]
+    is_first[order[1:]] = (np.diff(found["high"][order]) | np.diff(found["low"][order])) != 0
+    return is_first
 
 
 def _task_of(rows: pa.Table) -> int:
     return rows["task"][0].as_py()
 
 
-def _send(own_rows: pa.Table, receivers: np.ndarray, values: np.ndarray) -> pa.Table:
+def _send(
+    own_rows: pa.Table, receivers: np.ndarray, values: np.ndarray, pack: Callable = np.asarray
+) -> pa.Table:
     """One message for each run of values with the same receiver."""
     runs = list(runs_of(receivers))
     columns = {
         "task": pa.array([int(receivers[run.start]) for run in runs], pa.int32()),
         "sender": np.full(len(runs), _task_of(own_rows), np.int32),
-        "payload": pa.array([values[run].tobytes() for run in runs], pa.binary()),
+        "payload": pa.array([pack(values[run]).tobytes() for run in runs], pa.binary()),
     }
     return pa.table(columns)
 
@@ -171,3 +174,12 @@ def _receive(inbox: pa.Table, kind: np.dtype) -> tuple[np.ndarray, np.ndarray]:
     counts = pc.binary_length(inbox["payload"]).to_numpy() // kind.itemsize
     values = np.frombuffer(b"".join(inbox["payload"].to_pylist()), kind)
     return np.repeat(inbox["sender"].to_numpy(), counts), values
+
+
+def _receive_marks(inbox: pa.Table, receivers: np.ndarray) -> np.ndarray:
+    """The bit that came back for each value that was sent to these ascending receivers."""
+    payloads = inbox.sort_by("sender")["payload"].to_pylist()
+    marks = np.empty(len(receivers), bool)
+    for run, payload in zip(runs_of(receivers), payloads, strict=True):
+        marks[run] = np.unpackbits(np.frombuffer(payload, np.uint8), count=run.stop - run.start)
+    return marks
