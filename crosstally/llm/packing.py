@@ -26,7 +26,7 @@ POOL_SIZE = 2048
 BYTES_PER_ID = 4
 
 _SEGMENT_FIELDS = ("doc_id", "start", "length", "doc_tokens", "offset", "loss_tokens")
-_PORTION_BYTES = 2**23
+_PORTION_BYTES = 5 * 2**20
 _SEQUENCES_PER_BATCH = 256
 
 
@@ -122,6 +122,8 @@ def _tokenized(batches: Iterator[pa.RecordBatch], encoder: Encoder) -> Iterator[
         for portion in portions(batch["text"], _PORTION_BYTES):
             doc_ids, prompts, texts = batch[portion].columns
             encoded = encoder.encode(pa.concat_arrays([prompts, texts]))
+            # Arrow would hold on to what the encoder has freed, in every worker of the executor.
+            pa.default_memory_pool().release_unused()
             ids = np.split(encoded.values.to_numpy(), encoded.offsets.to_numpy())[1:-1]
             yield from zip(doc_ids.to_pylist(), ids, ids[len(prompts) :])
 

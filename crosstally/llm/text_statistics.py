@@ -5,7 +5,7 @@ ordinary prose, as if the text had twenty more words, so a very short text gets
 """
 
 import unicodedata
-from collections.abc import Iterator
+from functools import cache
 from math import log, log1p
 from operator import eq
 
@@ -43,13 +43,11 @@ _MARGIN = 0.005
 
 def text_statistics(text: ColumnOrName) -> Column:
     """An array of finite numbers, in the order of `STATISTICS`. A null text is empty."""
+    kinds = _kinds_by_code_point()
 
     @F.arrow_udf("array<double>")
-    def measure_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        kinds = np.array([_KINDS.index(_kind_of(chr(point))) for point in range(2**16)], np.uint8)
-        for texts in batches:
-            measured = [_measure(text.as_py(), kinds) for text in texts]
-            yield pa.array(measured, pa.list_(pa.float64()))
+    def measure_texts(texts: pa.Array) -> pa.Array:
+        return pa.array([_measure(text.as_py(), kinds) for text in texts], pa.list_(pa.float64()))
 
     return measure_texts(or_empty(text).cast("binary"))
 
@@ -81,6 +79,11 @@ def _logit(count: int, out_of: int, usual: float, prior: int = _PRIOR_WORDS) ->
     return log((share + _MARGIN) / (1 - share + _MARGIN))
 
 
+@cache
+def _kinds_by_code_point() -> np.ndarray:
+    return np.array([_KINDS.index(_kind_of(chr(point))) for point in range(2**16)], np.uint8)
+
+
 def _kind_of(character: str) -> str:
     category = unicodedata.category(character)
     if character.isspace():

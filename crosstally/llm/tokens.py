@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 from crosstally.llm.arrays import bounds_of, portions, split_words
 
 DEFAULT_VOCABULARY = "word_bpe_49k.json"
-MAX_KNOWN_WORDS = 1_000_000
+MAX_KNOWN_WORDS = 800_000
 
 _BYTES_PER_CALL = 2**16
 _IDS = pa.list_(pa.int32())
