@@ -3,7 +3,6 @@
 import os
 from collections.abc import Callable
 from functools import cached_property
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -12,12 +11,14 @@ from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from crosstally.llm.arrays import bounds_of, portions, split_words
+from crosstally.llm.arrays import portions, split_words
 
 DEFAULT_VOCABULARY = "word_bpe_49k.json"
 MAX_KNOWN_WORDS = 800_000
 
-_BYTES_PER_CALL = 2**16
+_BYTES_PER_CALL = 2**14
+# A word that texts hardly ever have.
+_DIVIDER = "\x01"
 _IDS = pa.list_(pa.int32())
 
 
@@ -60,11 +61,12 @@ class Encoder:
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text, with no special tokens added. No text may be null."""
         if not self.by_word:
-            return self._encode_each(texts)
+            return _in_portions(texts, self._encode_each)
         words, bounds = split_words(texts.cast(pa.string()))
         n_known = len(self._known_words)
         coded = pa.concat_arrays([self._known_words, words]).dictionary_encode()
-        ids = pa.concat_arrays([self._known_ids, self._encode_each(coded.dictionary[n_known:])])
+        new_ids = _in_portions(coded.dictionary[n_known:], self._encode_together)
+        ids = pa.concat_arrays([self._known_ids, new_ids])
         self._known_words = coded.dictionary[: self.max_known_words]
         self._known_ids = ids[: self.max_known_words]
         by_word = ids.take(coded.indices[n_known:])
@@ -79,12 +81,24 @@ class Encoder:
         tokenizer.no_padding()
         return tokenizer
 
-    def _encode_each(self, texts: pa.Array) -> pa.ListArray:
-        parts = [pa.array([], _IDS)]
-        for portion in portions(texts, _BYTES_PER_CALL):
-            some = texts[portion].to_pylist()
-            encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            ids = [encoding.ids for encoding in encodings]
-            flat = np.fromiter(chain.from_iterable(ids), np.int32)
-            parts.append(pa.ListArray.from_arrays(bounds_of(list(map(len, ids))), flat))
-        return pa.concat_arrays(parts)
+    def _ids_of(self, texts: list[str]) -> list[list[int]]:
+        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [encoding.ids for encoding in encodings]
+
+    def _encode_each(self, texts: list[str]) -> pa.ListArray:
+        return pa.array(self._ids_of(texts), _IDS)
+
+    def _encode_together(self, words: list[str]) -> pa.ListArray:
+        """Like `_encode_each` in half the time: as one text, with a divider after each word."""
+        divider, ids = self._ids_of([_DIVIDER, f" {_DIVIDER} ".join([*words, ""])])
+        ids = np.array(ids, np.int32)
+        ends = np.flatnonzero(np.isin(ids, divider))
+        if len(ends) != len(words):
+            return self._encode_each(words)
+        bounds = np.append(0, ends - np.arange(len(ends)))
+        return pa.ListArray.from_arrays(bounds, np.delete(ids, ends))
+
+
+def _in_portions(texts: pa.Array, encode: Callable[[list[str]], pa.ListArray]) -> pa.ListArray:
+    parts = [encode(texts[portion].to_pylist()) for portion in portions(texts, _BYTES_PER_CALL)]
+    return pa.chunked_array(parts, _IDS).combine_chunks()

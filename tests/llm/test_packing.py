@@ -50,7 +50,7 @@ def test_the_encoder_gives_the_ids_of_whole_texts_also_when_its_memory_is_full(n
     tokenizer = Tokenizer.from_file(vocabulary(name))
     encoder = Encoder(vocabulary(name), by_word, max_known_words=20)
     texts = [*ODD_TEXTS[1:], "it's 12,5 a<|endoftext|>b ' s", prose(1, 300)]
-    for batch in (texts, [], [""], texts[::-1]):
+    for batch in (texts, [], [""], texts[::-1], ["a divider \x01 and one\x01"]):
         expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in batch]
         assert encoder.encode(pa.array(batch, pa.string())).to_pylist() == expected
 
