@@ -15,6 +15,11 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def quoted(name: str) -> str:
+    """A column's name in a form that Spark takes literally, dots and backticks included."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def all_of(conditions: Iterable[Column]) -> Column:
     """True if every condition holds, and for no conditions at all."""
     return reduce(operator.and_, conditions, F.lit(True))

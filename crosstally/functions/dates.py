@@ -23,6 +23,16 @@ def days_between(first: date, last: date) -> list[date]:
     return [first + timedelta(days=offset) for offset in range((last - first).days + 1)]
 
 
+def months_of(days: Iterable[date]) -> set[date]:
+    """The first day of each month that has one of the days."""
+    return {day.replace(day=1) for day in days}
+
+
+def day_literal(day: date) -> Column:
+    """A DATE literal. `F.lit` fails on years before 1000, which feeds use as placeholders."""
+    return F.lit(day.isoformat()).cast("date")
+
+
 def parse_day(text: ColumnOrName) -> Column:
     """The day written as `yyyyMMdd` or `yyyy-MM-dd`; null for anything else, like 30 February."""
     text = as_column(text)
@@ -42,10 +52,17 @@ def day_text_in(text: ColumnOrName, days: Iterable[date]) -> Column:
 
 
 def day_text_between(text: ColumnOrName, first: date, last: date) -> Column:
-    """True if the text names a day from `first` to `last`."""
+    """True if the text names a day from `first` to `last`. This reaches the scan for any range.
+
+    Within one spelling, texts sort as their days do. A short range is listed instead, which also
+    lets the reader skip a row group that has just one stray text on either side of it.
+    """
     if (last - first).days < _MOST_DAYS_TO_LIST:
         return day_text_in(text, days_between(first, last))
-    return parse_day(text).between(first, last)
+    dashed = first.isoformat(), last.isoformat()
+    compact = (day.replace("-", "") for day in dashed)
+    in_bounds = as_column(text).between(*dashed) | as_column(text).between(*compact)
+    return in_bounds & parse_day(text).between(day_literal(first), day_literal(last))
 
 
 def format_day(day: ColumnOrName) -> Column:

@@ -4,6 +4,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
+from crosstally.functions.columns import quoted
+
 Columns = Mapping[str, str]
 """Column names in order, each with its Spark SQL type."""
 
@@ -115,7 +117,7 @@ FEEDS: Mapping[str, Columns] = {
 
 def ddl(columns: Columns) -> str:
     """The columns as a schema string for Spark's readers."""
-    return ", ".join(f"`{name}` {kind}" for name, kind in columns.items())
+    return ", ".join(f"{quoted(name)} {kind}" for name, kind in columns.items())
 
 
 def require_columns(rows: DataFrame, columns: Columns, source: str) -> DataFrame:

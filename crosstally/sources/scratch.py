@@ -3,6 +3,7 @@
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
 from crosstally.sources.folders import new_scratch_folder
@@ -20,9 +21,11 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
+def cached(
+    rows: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK_DESER
+) -> Iterator[DataFrame]:
     """Cache the rows for the length of a `with` block. Lost blocks are computed again."""
-    rows.persist()
+    rows.persist(level)
     try:
         yield rows
     finally:

@@ -10,17 +10,20 @@ import logging
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+from crosstally.functions.columns import holds, quoted
 from crosstally.sources import folders
 from crosstally.sources.schemas import Columns, SchemaError, ddl
-from crosstally.sources.scratch import cached
+from crosstally.sources.scratch import cached, materialize
 
 # The folder name that Spark gives the partition of null.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # A glob for data files and partitions, the marker of a finished batch, and the log of a stream.
 _SIGNS_OF_A_WRITE = "{[!_.]*,_SUCCESS,_spark_metadata}"
+# Marks a partition whose first file holds no rows.
+_EMPTIED = "_EMPTIED"
 
 _log = logging.getLogger(__name__)
 
@@ -64,12 +67,16 @@ class TableSpec:
 
     `rebalance` shuffles the rows so that a small partition gets one file and a large one is spread
     over many tasks. Without it, each task writes a file for every partition that it has rows of.
+
+    With `fold`, an upsert is just a `load`: reading combines each key's stored rows into one. It
+    must not mind their order or copies, and a key's rows must share a partition.
     """
 
     name: str
     columns: Columns | None = None
     partition_by: Sequence[PartitionKey] = ()
     rebalance: bool = True
+    fold: Callable[[DataFrame], DataFrame] | None = None
 
 
 @dataclass(frozen=True)
@@ -103,9 +110,20 @@ class Table:
         keys = [F.expr(key.expression).alias(key.name) for key in self.spec.partition_by]
         return [tuple(partition) for partition in rows.select(*keys).distinct().collect()]
 
+    def filled_partitions(self) -> list[str]:
+        """The non-null values, as text, that have rows in a table with one level of folders."""
+        [key] = self.spec.partition_by
+        found = folders.matching(self.spark, f"{self.path}/{key.name}=*")
+        values = [folder.rpartition("=")[2] for folder in found if self._file_with_rows(folder)]
+        return [value for value in values if value != _NULL_PARTITION]
+
+    def is_blank(self) -> bool:
+        """Whether the table is absent or has no rows."""
+        return not self.exists() or self.read().isEmpty()
+
     def create(self, rows: DataFrame) -> None:
         """Start the table with these rows, unless it already holds some."""
-        if not self.exists() or self.read().isEmpty():
+        if self.is_blank():
             self.load(rows)
 
     def load(self, rows: DataFrame) -> None:
@@ -115,10 +133,16 @@ class Table:
         self._writer(rows).mode("append").parquet(self.path)
         _log.info("Added rows to %s", self.path)
 
-    def load_new(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Like `load`, but pass over the keys that are stored, null being a key like any other."""
+    def load_new(
+        self, rows: DataFrame, keys: Sequence[str], partitions: Iterable | None = None
+    ) -> None:
+        """Like `load`, but pass over the keys that are stored, null being a key like any other.
+
+        Give the `partitions` of the rows to look for the keys in those alone.
+        """
         if self.exists():
-            stored = self.read().select(*keys).distinct()
+            searched = self.read() if partitions is None else self.read_partitions(partitions)
+            stored = searched.select(*keys).distinct()
             same_keys = [rows[key].eqNullSafe(stored[key]) for key in keys]
             rows = rows.join(stored, same_keys, "left_anti")
         self.load(rows)
@@ -142,23 +166,33 @@ class Table:
         self._overwrite(rows, partition_folders)
         _log.info("Replaced %d partition(s) of %s", len(partition_folders), self.path)
 
+    def replace_where(self, rows: DataFrame, condition: Column, partitions: Iterable) -> None:
+        """Store the rows in place of those that meet a condition, all within the partitions."""
+        partitions = set(partitions)
+        others = self.read_partitions(partitions).where(~holds(condition))
+        self.replace_partitions(others.unionByName(rows), partitions)
+
+    def replace_changed(self, rows: DataFrame) -> None:
+        """Like `replace` for one level of folders, but unchanged partitions keep their files."""
+        if not self.exists():
+            self.replace(rows)
+            return
+        rows, stored = materialize(self._arranged(rows, self.spec.columns)), self.read()
+        changed = self.partitions_of(rows.exceptAll(stored).union(stored.exceptAll(rows)))
+        [key] = self.spec.partition_by
+        listed = [F.array(F.lit(value).cast(key.kind)) for (value,) in changed]
+        self.replace_partitions(rows.where(F.array(F.expr(key.expression)).isin(listed)), changed)
+
+    def compact(self) -> None:
+        """Rewrite the table into few files, with each key's rows folded for good."""
+        self.replace(self.read())
+
     def merge(
-        self,
-        changes: DataFrame,
-        combine: Callable[[DataFrame, DataFrame], DataFrame],
-        moving_keys: Sequence[str] = (),
+        self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
     ) -> None:
-        """Rewrite only the partitions that `changes` touch, as `combine(stored rows, changes)`.
-
-        Give `moving_keys` if a stored row can lie in another partition than its change. Those
-        columns of the table are then searched for the partitions to include.
-        """
+        """Rewrite only the partitions that `changes` touch, as `combine(stored rows, changes)`."""
         with cached(changes):
-            affected = changes
-            if moving_keys and self.exists():
-                stored = self.read().join(changes, list(moving_keys), "left_semi")
-                affected = changes.unionByName(stored)
-            touched = self.partitions_of(affected)
+            touched = self.partitions_of(changes)
             self.replace_partitions(combine(self.read_partitions(touched), changes), touched)
 
     def upsert(self, changes: DataFrame, keys: Sequence[str]) -> None:
@@ -172,6 +206,13 @@ class Table:
     def _holds(self, path: str) -> bool:
         return folders.exists(self.spark, path)
 
+    def _file_with_rows(self, folder: str) -> str | None:
+        """One of a partition's files, or None if the partition has no rows."""
+        if self._holds(f"{folder}/{_EMPTIED}"):
+            if len(folders.matching(self.spark, f"{folder}/*.parquet")) == 1:
+                return None
+        return folders.any_data_file(self.spark, folder)
+
     def _folders(self, partitions: Iterable) -> list[str]:
         def folder(partition: object) -> str:
             values = partition if isinstance(partition, tuple) else (partition,)
@@ -190,7 +231,8 @@ class Table:
             return self._no_rows(self.spec.columns)
         schema = ddl({**self.spec.columns, **{k.name: k.kind for k in self.spec.partition_by}})
         reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*paths).select(*self.spec.columns)
+        rows = reader.parquet(*paths).select(*map(quoted, self.spec.columns))
+        return self.spec.fold(rows) if self.spec.fold else rows
 
     def _no_rows(self, columns: Columns) -> DataFrame:
         nulls = [F.lit(None).cast(kind).alias(name) for name, kind in columns.items()]
@@ -199,7 +241,7 @@ class Table:
     def _arranged(self, rows: DataFrame, columns: Columns) -> DataFrame:
         if different := set(rows.columns) ^ set(columns):
             raise SchemaError(f"{self.spec.name}: rows and table differ in {sorted(different)}")
-        return rows.select(*(F.col(name).cast(kind) for name, kind in columns.items()))
+        return rows.select(*(F.col(quoted(name)).cast(kind) for name, kind in columns.items()))
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         if self.spec.columns is not None:
@@ -213,7 +255,7 @@ class Table:
         return rows.write.partitionBy(*keys)
 
     def _overwrite(self, rows: DataFrame, partition_folders: Sequence[str]) -> None:
-        old_files = {path: folders.any_data_file(self.spark, path) for path in partition_folders}
+        old_files = {path: self._file_with_rows(path) for path in partition_folders}
         writer = self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path)
         # Dynamic overwrite passes over a partition that got no rows, which keeps its old files.
@@ -221,5 +263,6 @@ class Table:
         for folder, old_file in old_files.items():
             if old_file and self._holds(old_file):
                 self._no_rows(dict(rows.dtypes)).drop(*keys).write.mode("overwrite").parquet(folder)
+                folders.touch(self.spark, f"{folder}/{_EMPTIED}")
         # Nor does it leave the marker, without which a table of no rows would not exist.
         folders.touch(self.spark, f"{self.path}/_SUCCESS")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from crosstally.sources.schemas import SchemaError
 from crosstally.sources.tables import MissingTableError, Table, TableSpec, by_column, by_month_of
 from tests.support.compare import assert_same_rows
+from tests.support.plans import jobs_of
 from tests.support.rows import day
 
 COLUMNS = {"date": "date", "key": "string", "n": "bigint"}
@@ -113,3 +114,25 @@ def test_upsert_rewrites_only_the_partitions_it_touches(warehouse, rows):
         table.upsert(rows.of(COLUMNS, changes), ["date", "key"])
         assert_same_rows(table.read(), changes + STORED[2:])
     assert set(april.iterdir()) == april_files
+
+
+def test_emptied_partitions_cost_no_further_jobs_until_they_get_rows(spark, table, rows):
+    one_day = rows.of(COLUMNS, STORED[:1])
+    table.replace(one_day)
+    plain = jobs_of(spark, lambda: table.replace_partitions(one_day, [day(0)]))
+    assert len(jobs_of(spark, lambda: table.replace(one_day))) == len(plain)
+    assert table.filled_partitions() == [str(day(0))]
+
+    table.append(rows.of(COLUMNS, STORED[2:3]))
+    assert sorted(table.filled_partitions()) == [str(day(0)), str(day(1))]
+    table.replace(one_day)
+    assert_same_rows(table.read(), STORED[:1])
+
+
+def test_only_partitions_that_change_get_new_files(table, rows):
+    before = set(table.read().inputFiles())
+    for _ in range(2):
+        table.replace_changed(rows.of(COLUMNS, [*STORED[1:4], (None, "d", 5)]))
+        assert_same_rows(table.read(), [*STORED[1:4], (None, "d", 5)])
+    kept = {Path(file).parent.name for file in before & set(table.read().inputFiles())}
+    assert kept == {f"date={day(1)}", f"date={day(40)}"}

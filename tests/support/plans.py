@@ -2,8 +2,10 @@
 
 import contextlib
 import io
+import uuid
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 NEVER_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 # Settings under which a small table is joined the way a huge one would be.
@@ -24,3 +26,15 @@ def executed(rows: DataFrame) -> str:
     """The plan after adaptive execution has had its say."""
     rows.collect()
     return planned(rows).split("\n+- == Initial Plan ==")[0]
+
+
+def jobs_of(spark: SparkSession, action: Callable[[], object]) -> list[int]:
+    """The ids of the Spark jobs that an action runs."""
+    group = uuid.uuid4().hex
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    spark._jsc.sc().listenerBus().waitUntilEmpty()
+    return spark.sparkContext.statusTracker().getJobIdsForGroup(group)
