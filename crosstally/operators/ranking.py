@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 from crosstally.functions.columns import ColumnOrName
 from crosstally.functions.numbers import or_zero
 from crosstally.operators.joins import lookup
+from crosstally.sources.scratch import materialize
 
 # Amounts that differ by more than about one part in this many fall into different bands.
 _BAND_RESOLUTION = 4096
+# `monotonically_increasing_id` has the number of the task above this many bits of row number.
+_ROW_BITS = 33
 
 
 def top_per_group(
@@ -25,6 +28,20 @@ def top_per_group(
     return rows.withColumn("place", place).where(F.col("place") <= size)
 
 
+def number_rows(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
+    """Add `place`, which numbers all rows from 1, and `places`, which is their count.
+
+    The rows are sorted over many tasks, and only the tasks' sizes meet in one.
+    """
+    placed = materialize(rows.orderBy(*order).withColumn("_id", F.monotonically_increasing_id()))
+    placed = placed.withColumn("_task", F.shiftright("_id", _ROW_BITS))
+    before = F.sum("count").over(Window.orderBy("_task")) - F.col("count")
+    in_all = F.sum("count").over(Window.partitionBy())
+    tasks = placed.groupBy("_task").count().withColumns({"_before": before, "places": in_all})
+    place = F.col("_before") + F.col("_id") % 2**_ROW_BITS + 1
+    return lookup(placed, tasks, ["_task"]).select(*rows.columns, place.alias("place"), "places")
+
+
 def rank_descending(rows: DataFrame, keys: Sequence[str], amount: str) -> DataFrame:
     """Add `place`: 1 plus the number of rows of the group with a larger amount, like `rank`.
 

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ROWS_PER_KEY = 100_000
-BUCKETS = 2**14
+MIN_BUCKETS = 2**14
+_BUCKETS_PER_TASK = 16
 # In a large table every bucket is large, so a hot one must also exceed the average this much.
 _TIMES_AVERAGE = 4
 
@@ -14,13 +15,16 @@ _TIMES_AVERAGE = 4
 def hot_keys(rows: DataFrame, keys: Sequence[str], max_rows: int = ROWS_PER_KEY) -> Column | None:
     """A condition that all rows of every hot key meet, or None if no key is hot. Runs a job.
 
-    A key is hot if it has more than `max_rows` rows and more than one in 4,096 of all rows. Rows
-    are counted in a fixed number of hash buckets, which bounds both the shuffle and the condition.
-    Keys that share a bucket with a hot one meet the condition too.
+    A key is hot if it has more than `max_rows` rows and more than a quarter of what a task of a
+    shuffle gets on average, so no other key can make its task much slower than the rest. Rows are
+    counted in hash buckets, whose number depends on the tasks alone and bounds both the shuffle and
+    the condition. Smaller keys meet the condition too if their bucket is full enough.
     """
-    bucket = F.pmod(F.xxhash64(*keys), BUCKETS)
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = max(MIN_BUCKETS, tasks * _BUCKETS_PER_TASK)
+    bucket = F.pmod(F.xxhash64(*keys), buckets)
     sizes = rows.groupBy(bucket.alias("bucket")).count()
     large = F.when(F.col("count") > max_rows, F.struct("bucket", "count"))
     all_rows, candidates = sizes.agg(F.sum("count"), F.collect_list(large)).first()
-    hot = [number for number, size in candidates if size * BUCKETS > all_rows * _TIMES_AVERAGE]
+    hot = [number for number, size in candidates if size * buckets > all_rows * _TIMES_AVERAGE]
     return bucket.isin(hot) if hot else None

@@ -2,25 +2,23 @@
 
 A window over a key sends all its rows to one task, and one call-centre browser can be behind
 a large share of all hits. So only ordinary keys take that window. A hot key's timeline is cut
-into slices of time. Windows run inside each slice, and only the rows at the edges of the slices
-meet in a window over the key, which grows with the length of the period and not with the rows.
+into slices of equally many rows, however these are spread over time. Windows run inside each
+slice, and only the rows at the edges of the slices meet in a window over the key. There is a slice
+per task of a shuffle, unless `slices` gives another number.
 
 The inputs are read once to look for hot keys, and once more for each kind of key. Materialize an
 input that costs much more than a scan of a few columns.
 """
 
 from collections.abc import Sequence
-from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from crosstally.functions.columns import present
-from crosstally.functions.dates import time_slice
 from crosstally.operators.joins import lookup, stack
 from crosstally.operators.skew import ROWS_PER_KEY, hot_keys
-
-SLICE_WIDTH = timedelta(minutes=1)
+from crosstally.sources.scratch import materialize
 
 
 def with_preceding(
@@ -29,7 +27,7 @@ def with_preceding(
     order: Sequence[str],
     value: Column,
     name: str,
-    slice_width: timedelta = SLICE_WIDTH,
+    slices: int | None = None,
     max_rows: int = ROWS_PER_KEY,
 ) -> DataFrame:
     """Each distinct row once, with the `value` of its key's previous row in column `name`.
@@ -42,7 +40,7 @@ def with_preceding(
         return _lag_by_key(rows, keys, order, value, name)
     return stack(
         _lag_by_key(rows.where(~is_hot), keys, order, value, name),
-        _lag_by_slice(rows.where(is_hot).distinct(), keys, order, value, name, slice_width),
+        _lag_by_slice(rows.where(is_hot).distinct(), keys, order, value, name, slices),
     )
 
 
@@ -52,7 +50,7 @@ def as_of_join(
     keys: Sequence[str],
     order: Sequence[str],
     value: str,
-    slice_width: timedelta = SLICE_WIDTH,
+    slices: int | None = None,
     max_rows: int = ROWS_PER_KEY,
 ) -> DataFrame:
     """Give every probe the `value` of its key's last fact at or before the probe's time.
@@ -77,11 +75,21 @@ def as_of_join(
     last_fact = F.max_by(value, F.when(present(value), F.struct(*order))).alias(value)
     moments = timeline.where(is_hot).groupBy(*moment)
     moments = moments.agg(last_fact, F.bool_or("_is_probe").alias("_is_probe"))
-    answers = _fill_by_slice(moments, keys, order[0], value, slice_width)
+    answers = _fill_by_slice(moments, keys, order[0], value, slices)
     hot = lookup(placed.where(is_hot), answers, moment)
     return stack(by_key(timeline.where(~is_hot)), hot, unplaced)
 
 
+def cut_into_slices(rows: DataFrame, order: Sequence[str], slices: int | None = None) -> DataFrame:
+    """Add `_slice`, which numbers stretches of about equally many rows in the given order.
+
+    The cuts come from a sample, so the rows are written down to keep them the same for all readers.
+    """
+    slices = slices or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    in_ranges = rows.repartitionByRange(slices, *order)
+    return materialize(in_ranges.withColumn("_slice", F.spark_partition_id()))
+
+
 def _last_known(value: str, window: WindowSpec, up_to: int = Window.currentRow) -> Column:
     frame = window.rowsBetween(Window.unboundedPreceding, up_to)
     return F.last(value, ignorenulls=True).over(frame)
@@ -109,10 +117,10 @@ def _lag_by_slice(
     order: Sequence[str],
     value: Column,
     name: str,
-    slice_width: timedelta,
+    slices: int | None,
 ) -> DataFrame:
     in_slice = Window.partitionBy(*keys, "_slice").orderBy(*order)
-    sliced = rows.withColumns({"_slice": time_slice(order[0], slice_width), "_value": value})
+    sliced = cut_into_slices(rows, [*keys, *order], slices).withColumn("_value", value)
     marked = sliced.withColumns(
         {
             "_neighbour": F.lag("_value").over(in_slice),
@@ -126,13 +134,13 @@ def _lag_by_slice(
 
 
 def _fill_by_slice(
-    moments: DataFrame, keys: Sequence[str], time: str, value: str, slice_width: timedelta
+    moments: DataFrame, keys: Sequence[str], time: str, value: str, slices: int | None
 ) -> DataFrame:
     """The last known `value` at each probed moment, given one row per key and time."""
     same_slice = Window.partitionBy(*keys, "_slice")
     in_order = same_slice.orderBy(time)
     answered = (
-        moments.withColumn("_slice", time_slice(time, slice_width))
+        cut_into_slices(moments, [*keys, time], slices)
         .withColumn(value, _last_known(value, in_order))
         .withColumn("_closes", F.lead("_slice").over(in_order).isNull())
         .where(F.col("_is_probe") | F.col("_closes"))

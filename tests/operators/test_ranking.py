@@ -2,7 +2,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from crosstally.operators.ranking import rank_descending, top_per_group
+from crosstally.operators.ranking import number_rows, rank_descending, top_per_group
 from tests.support.compare import assert_same_rows
 from tests.support.plans import planned
 
@@ -25,3 +25,10 @@ def test_top_per_group_cuts_each_group_before_the_shuffle(spark):
     top = top_per_group(numbers, ["key"], [F.desc("id")], 2)
     assert "row_number(), 2, Partial" in planned(top)
     assert_same_rows(top, [(0, 0, 1), (999, 1, 1), (998, 1, 2)])
+
+
+def test_rows_are_numbered_across_the_tasks_of_the_sort(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    numbers = spark.range(5000)
+    expected = [(n, 5000 - n, 5000) for n in range(5000)]
+    assert_same_rows(number_rows(numbers, [numbers.id.desc()]), expected)

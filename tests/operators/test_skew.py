@@ -16,3 +16,10 @@ def test_a_key_with_a_third_of_the_rows_is_found_and_few_others(spark, hot):
 @pytest.mark.parametrize("size", [0, 1_000_000])
 def test_evenly_spread_keys_are_not_hot_however_full_the_buckets_are(spark, size):
     assert hot_keys(spark.range(size), ["id"], max_rows=10) is None
+
+
+def test_with_more_tasks_a_smaller_share_of_the_rows_is_hot(spark, configure):
+    rows = spark.range(1_000_000).select(F.greatest("id", F.lit(99)).alias("key"))
+    assert hot_keys(rows, ["key"], max_rows=50) is None
+    configure({"spark.sql.shuffle.partitions": "10000"})
+    assert rows.where(hot_keys(rows, ["key"], max_rows=50)).where("key = 99").count() == 100

@@ -1,23 +1,22 @@
 import random
-from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
-from crosstally.operators.timelines import as_of_join, with_preceding
+from crosstally.operators.timelines import as_of_join, cut_into_slices, with_preceding
 from tests.support.compare import assert_same_rows
 from tests.support.plans import planned
 from tests.support.rows import at
 
 COLUMNS = {"key": "string", "time": "timestamp_ntz"}
 NUMBERED = COLUMNS | {"number": "int", "value": "int"}
-# The width of a slice, and the number of rows above which a key is sliced.
+# The number of slices, and the number of rows above which a key is sliced.
 TUNINGS = [
-    pytest.param((timedelta(minutes=1), 0), id="narrow slices"),
-    pytest.param((timedelta(minutes=17), 0), id="wide slices"),
-    pytest.param((timedelta(days=2), 0), id="one slice"),
-    pytest.param((timedelta(minutes=1), 300), id="only the hot key sliced"),
-    pytest.param((timedelta(minutes=1), 10_000), id="no key sliced"),
+    pytest.param((70, 0), id="narrow slices"),
+    pytest.param((4, 0), id="wide slices"),
+    pytest.param((1, 0), id="one slice"),
+    pytest.param((None, 300), id="only the hot key sliced"),
+    pytest.param((None, 10_000), id="no key sliced"),
 ]
 
 
@@ -66,3 +65,9 @@ def test_ordinary_keys_are_shuffled_once(rows):
     lagged = with_preceding(table, ["key"], order, F.col("value"), "before")
     joined = as_of_join(table.select(*COLUMNS), table, ["key"], order, "value")
     assert [planned(result).count("Exchange") for result in (lagged, joined)] == [1, 1]
+
+
+def test_a_key_whose_rows_share_one_instant_is_still_sliced_evenly(rows):
+    table = rows.of(NUMBERED, numbered([("hot", at())] * 8000))
+    sizes = cut_into_slices(table, ["key", "time", "number"]).groupBy("_slice").count().collect()
+    assert len(sizes) == 8 and max(size for _, size in sizes) < 1500
