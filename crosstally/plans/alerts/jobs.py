@@ -30,6 +30,19 @@ OUTBOX = TableSpec(
     },
     [by_column("as_of"), by_column("kind", "string")],
 )
+DIGEST_PAGES = TableSpec(
+    "digest_pages",
+    {
+        "as_of": "date",
+        "page": "bigint",
+        "page_rows": "bigint",
+        "crm_deals": "bigint",
+        "flagged_rows": "bigint",
+        "body_html": "string",
+    },
+    [by_column("as_of")],
+    rebalance=False,
+)
 DIGEST, VOLUME_DROP = "digest", "volume_drop"
 DEFAULT_SETTINGS = AlertSettings()
 
@@ -42,10 +55,14 @@ def post_digest(
 ) -> DataFrame:
     """Post the digest of the stored statistics, and return all flagged rows.
 
-    It is posted even if nothing is flagged, so that silence means the job did not run.
+    Every flagged row is stored in `digest_pages` before the message that points there is posted.
+    Both are written even if nothing is flagged, so that silence means the job did not run.
     """
     flagged = flagged_site_days(warehouse.table(STATISTICS).read(), settings.tolerance)
-    digest = messages.digest(flagged, run_date, settings.max_digest_rows)
+    pages = messages.digest_pages(flagged, run_date, settings.rows_per_page)
+    warehouse.table(DIGEST_PAGES).replace_partitions(pages, [run_date])
+    folder = f"{DIGEST_PAGES.name}/as_of={run_date} of the warehouse"
+    digest = messages.digest(flagged, run_date, settings.max_digest_rows, folder)
     _post(warehouse, messages.address(digest, recipients, settings), run_date, DIGEST)
     return flagged
 

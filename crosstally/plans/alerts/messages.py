@@ -1,6 +1,5 @@
 """The text of the alerts, and one copy of each per recipient."""
 
-import math
 from dataclasses import dataclass
 from datetime import date
 
@@ -9,22 +8,30 @@ from pyspark.sql import functions as F
 
 from crosstally.functions import html
 from crosstally.functions.columns import present
+from crosstally.functions.numbers import or_zero, total
 from crosstally.functions.percents import format_percent
-from crosstally.plans.alerts.gaps import TOLERANCE, gap_size
+from crosstally.operators.joins import stack
+from crosstally.operators.ranking import number_rows
+from crosstally.plans.alerts.gaps import TOLERANCE, deals_at_stake, gap_size
 from crosstally.plans.alerts.volume import DROP, THRESHOLD, only_drops
 from crosstally.plans.reconciliation.statistics import STATISTICS_COLUMNS
-from crosstally.sources.scratch import materialize
+
+_DIGEST_TITLE = "Ad conversions that disagree with the CRM"
 
 
 @dataclass(frozen=True)
 class AlertSettings:
-    """When to alert, and what the messages look like."""
+    """When to alert, and what the messages look like.
+
+    The digest's message previews `max_digest_rows` rows. Its pages hold all, `rows_per_page` each.
+    """
 
     tolerance: float = TOLERANCE
     volume_threshold: float = THRESHOLD
     sender: str = "alerts@crosstally.example"
     subject: str = "Deal tracking alert"
-    max_digest_rows: int = 1000
+    max_digest_rows: int = 200
+    rows_per_page: int = 200
 
 
 def with_volume_message(checks: DataFrame) -> DataFrame:
@@ -42,36 +49,54 @@ def volume_alert(check: DataFrame) -> DataFrame:
     return only_drops(check).select("diff", "message").toDF("figure", "body_html")
 
 
-def digest(flagged: DataFrame, run_date: date, max_rows: int) -> DataFrame:
-    """Always one row: the number of flagged site-days as `figure`, and the digest's `body_html`.
+def digest(flagged: DataFrame, run_date: date, max_rows: int, pages_folder: str) -> DataFrame:
+    """Always one row: the number of flagged site-days as `figure`, and the message's `body_html`.
 
-    A mail can only be so long, so its table shows the `max_rows` widest gaps.
+    The message says where the pages with all rows are, and previews the `max_rows` widest gaps.
     """
     order = ["calm", "hostname", "date"]
     worst = flagged.withColumn("calm", -gap_size()).orderBy(*order).limit(max_rows)
     shown = worst.agg(F.count("*").alias("shown_rows"), _table_by(*order).alias("table_html"))
     counted = shown.withColumn("flagged_rows", flagged.agg(F.count("*")).scalar())
     summary = F.format_string(
-        "Flagged site-days: %d. Shown, widest gap first: %d.", "flagged_rows", "shown_rows"
-    )
-    body = F.concat(
-        _heading(F.lit("Ad conversions that disagree with the CRM"), run_date),
-        html.element("p", summary),
-        "table_html",
+        "Flagged site-days: %d. All are on the pages in %s. Shown here, widest gap first: %d.",
+        *("flagged_rows", html.escape(F.lit(pages_folder)), "shown_rows"),
     )
+    heading = _heading(F.lit(_DIGEST_TITLE), run_date)
+    body = F.concat(heading, html.element("p", summary), "table_html")
     return counted.select(F.col("flagged_rows").cast("double"), body).toDF("figure", "body_html")
 
 
-def digest_pages(flagged: DataFrame, rows_per_page: int) -> DataFrame:
-    """All flagged rows as HTML tables, one per `page`, of `rows_per_page` rows on average.
+def digest_tables(flagged: DataFrame, rows_per_page: int) -> DataFrame:
+    """All flagged rows, most deals at stake first, cut into one `table_html` per `page`.
 
-    Sites are dealt out to the pages by a hash, which keeps each site's days together.
+    Every page but the last has exactly `rows_per_page` rows. No rows give one empty page.
     """
-    flagged = materialize(flagged)
-    pages = max(math.ceil(flagged.count() / rows_per_page), 1)
-    page = (F.pmod(F.xxhash64("hostname"), pages) + 1).alias("page")
-    return flagged.groupBy(page).agg(
-        F.count("*").alias("row_count"), _table_by("hostname", "date").alias("table_html")
+    if rows_per_page < 1:
+        raise ValueError("A page holds one row at least")
+    order = [F.round(deals_at_stake(), 6).desc(), "hostname", "date"]
+    paged = number_rows(flagged, order).withColumn("page", F.ceil(F.col("place") / rows_per_page))
+    first_page = flagged.sparkSession.range(1, 2, 1, 1).toDF("page")
+    return (
+        stack(paged, first_page)
+        .groupBy("page")
+        .agg(
+            F.count("place").alias("page_rows"),
+            total("crm_deals").alias("crm_deals"),
+            or_zero(F.max("places")).alias("flagged_rows"),
+            _table_by("place").alias("table_html"),
+        )
+    )
+
+
+def digest_pages(flagged: DataFrame, run_date: date, rows_per_page: int) -> DataFrame:
+    """The `digest_tables`, each as a `body_html` with a heading and the run date."""
+    last_page = F.greatest(F.ceil(F.col("flagged_rows") / rows_per_page), F.lit(1))
+    title = F.format_string(f"{_DIGEST_TITLE}, page %d of %d", "page", last_page)
+    return digest_tables(flagged, rows_per_page).select(
+        F.lit(run_date).alias("as_of"),
+        *("page", "page_rows", "crm_deals", "flagged_rows"),
+        F.concat(_heading(title, run_date), "table_html").alias("body_html"),
     )
 
 
@@ -109,5 +134,6 @@ def _heading(title_html: Column, run_date: date) -> Column:
 
 def _table_by(*order: str) -> Column:
     """Aggregate: the statistics rows as one HTML table, in the order of the given columns."""
-    row = F.struct(*order, html.table_row(list(STATISTICS_COLUMNS)).alias("html"))
+    cells = html.table_row(list(STATISTICS_COLUMNS)).alias("html")
+    row = F.when(present(*order), F.struct(*order, cells))
     return html.table(list(STATISTICS_COLUMNS), F.sort_array(F.collect_list(row))["html"])

@@ -30,6 +30,20 @@ def discrepancy_digest(spark: SparkSession, data_dir: str, run_date: date = RUN_
     return jobs.post_digest(warehouse, feeds.recipients, run_date)
 
 
+def complete_digest(
+    spark: SparkSession,
+    data_dir: str,
+    run_date: date = RUN_DATE,
+    rows_per_page: int = messages.AlertSettings.rows_per_page,
+) -> DataFrame:
+    """The stored pages of the digest: every flagged site-day, most deals at stake first."""
+    feeds, warehouse = Feeds(spark, data_dir), Warehouse.temporary(spark)
+    replace_statistics(warehouse, _statistics(feeds))
+    settings = messages.AlertSettings(rows_per_page=rows_per_page)
+    jobs.post_digest(warehouse, feeds.recipients, run_date, settings)
+    return warehouse.table(jobs.DIGEST_PAGES).read_partitions([run_date])
+
+
 def crm_volume_alert(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Yesterday's CRM volume against the day before, after posting an alert if it dropped."""
     feeds, warehouse = Feeds(spark, data_dir), Warehouse.temporary(spark)

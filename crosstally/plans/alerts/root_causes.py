@@ -30,27 +30,25 @@ FACTORS = ["campaign_id", "lead_source", "landing_page", "conversion_sent"]
 INCIDENT = ["hostname", "first_date", "last_date"]
 # What each condition costs a suspect's score, so that the shorter of two explanations wins.
 CONDITION_PENALTY = 0.05
+LEAST_TELLING_DEALS = 5
 
 # A day of an incident, with that day's signed gap and the size of the whole incident's gap.
 _INCIDENT_DAY = [*INCIDENT, "date", "gap", "gap_deals"]
 
 
 def explain_incidents(
-    flagged: DataFrame,
-    crm: DataFrame,
-    analytics: DataFrame,
-    ads: DataFrame,
-    max_conditions: int = 2,
+    flagged: DataFrame, crm: DataFrame, analytics: DataFrame, ads: DataFrame
 ) -> DataFrame:
     """The best suspect of each incident among the flagged statistics rows.
 
     A factor is null where the suspect sets no condition on it; with none at all, the whole site
     is affected. `coverage` is the share of the incident's gap that the suspect accounts for, and
     `precision` the share of the suspect's deals that this takes. `score` is their harmonic mean
-    less a penalty per condition.
+    less a penalty per condition. Every combination of the factors is tried. `weak_evidence` marks
+    an explanation that rests on so few deals that it may well be chance.
     """
     days = materialize(_incident_days(flagged))
-    shapes = [shape for size in range(max_conditions + 1) for shape in combinations(FACTORS, size)]
+    shapes = [shape for n in range(len(FACTORS) + 1) for shape in combinations(FACTORS, n)]
     known_to_ads = [shape for shape in shapes if set(shape) <= {"campaign_id"}]
     daily = (
         stack(
@@ -64,7 +62,8 @@ def explain_incidents(
     best_first = [F.desc("score"), *map(F.desc, FACTORS), F.desc("explanation")]
     figures = ["gap_deals", "explained_deals", "coverage", "precision", "score"]
     best = top_per_group(suspects, INCIDENT, best_first, 1)
-    return best.select(*INCIDENT, "explanation", *FACTORS, *figures)
+    weak = (F.col("explained_deals") < LEAST_TELLING_DEALS).alias("weak_evidence")
+    return best.select(*INCIDENT, "explanation", *FACTORS, *figures, weak)
 
 
 def _incident_days(flagged: DataFrame) -> DataFrame:

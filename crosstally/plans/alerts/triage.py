@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crosstally.functions.columns import present
@@ -53,7 +53,11 @@ def odd_system_out(site_days: DataFrame, tolerance: float = TOLERANCE) -> DataFr
     """The site-days on which one system is the `suspect`, as only the other two agree.
 
     Two totals agree within `tolerance` percent of the larger one, and an absent total is 0. If no
-    two agree, the suspect is `unclear`.
+    two agree, the suspect is `unclear`. A host that the CRM has on no day, such as a checkout that
+    all sites share, is no system's fault and is called `not_a_crm_site`.
+
+    `strength` is how far the totals lie apart, in standard deviations of such counts. Below 2, the
+    disagreement is one that chance often brings about.
     """
 
     def agree(first: str, second: str) -> Column:
@@ -63,10 +67,18 @@ def odd_system_out(site_days: DataFrame, tolerance: float = TOLERANCE) -> DataFr
     crm, ga, ads = _TOTALS
     crm_ga, crm_ads, ga_ads = agree(crm, ga), agree(crm, ads), agree(ga, ads)
     suspect = (
-        F.when(~crm_ga & ~crm_ads & ~ga_ads, "unclear")
+        F.when(crm_ga & crm_ads | crm_ga & ga_ads | crm_ads & ga_ads, None)
+        .when(~F.col("in_crm"), "not_a_crm_site")
+        .when(~crm_ga & ~crm_ads & ~ga_ads, "unclear")
         .when(~crm_ga & ~crm_ads, "crm")
         .when(~crm_ga & ~ga_ads, "analytics")
         .when(~crm_ads & ~ga_ads, "ads")
     )
-    judged = site_days.fillna(0, _TOTALS).select(*SITE_DAY, *_TOTALS, suspect.alias("suspect"))
+    most, least = F.greatest(*_TOTALS), F.least(*_TOTALS)
+    strength = F.try_divide(most - least, F.sqrt(F.abs(most) + F.abs(least)))
+    judged = (
+        site_days.withColumn("in_crm", F.count(crm).over(Window.partitionBy("hostname")) > 0)
+        .fillna(0, _TOTALS)
+        .select(*SITE_DAY, *_TOTALS, suspect.alias("suspect"), strength.alias("strength"))
+    )
     return judged.where(present("suspect"))

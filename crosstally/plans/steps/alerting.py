@@ -12,7 +12,7 @@ from crosstally.plans.alerts import gaps, jobs, messages, volume
 from crosstally.plans.defaults import RUN_DATE
 from crosstally.plans.reconciliation.statistics import GAPS, reconcile
 
-_MAX_DIGEST_ROWS = jobs.DEFAULT_SETTINGS.max_digest_rows
+_ROWS_PER_PAGE = jobs.DEFAULT_SETTINGS.rows_per_page
 
 
 def parse_percent(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,15 +27,16 @@ def filter_outside_tolerance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def render_html_digest(
-    spark: SparkSession, data_dir: str, rows_per_page: int = _MAX_DIGEST_ROWS
+    spark: SparkSession, data_dir: str, rows_per_page: int = _ROWS_PER_PAGE
 ) -> DataFrame:
     """Every flagged row rendered as HTML, in pages that each fit into a mail."""
-    return messages.digest_pages(filter_outside_tolerance(spark, data_dir), rows_per_page)
+    return messages.digest_tables(filter_outside_tolerance(spark, data_dir), rows_per_page)
 
 
 def format_digest_body(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
-    """A preview of the digest as it would be posted."""
-    return messages.digest(filter_outside_tolerance(spark, data_dir), run_date, _MAX_DIGEST_ROWS)
+    """Every page of the digest as it would be stored, with its heading and the run date."""
+    flagged = filter_outside_tolerance(spark, data_dir)
+    return messages.digest_pages(flagged, run_date, _ROWS_PER_PAGE)
 
 
 def cast_to_date(spark: SparkSession, data_dir: str) -> DataFrame:

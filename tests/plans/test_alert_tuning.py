@@ -32,6 +32,7 @@ def test_a_gap_that_is_chance_alone_is_real_when_many_sites_share_it(rows):
 
 def test_the_suspect_is_the_system_that_the_other_two_contradict(rows):
     totals = {
+        "not_a_crm_site": (None, 36, None),
         "crm": (None, 10, 9.0),
         "analytics": (10, 20, 10.0),
         "ads": (10, 10, None),
@@ -40,8 +41,11 @@ def test_the_suspect_is_the_system_that_the_other_two_contradict(rows):
         "each agrees with another": (100, 92, 85.0),
     }
     site_days = [statistic(name, crm, ads, ga=ga) for name, (crm, ga, ads) in totals.items()]
-    suspects = triage.odd_system_out(rows.statistics(*site_days)).select("hostname", "suspect")
-    assert_same_rows(suspects, [(name, name) for name in list(totals)[:4]])
+    site_days.append(statistic("crm", 5, 5.0, day(-1), ga=5))
+    suspects = triage.odd_system_out(rows.statistics(*site_days))
+    strengths = [6.0, 10**0.5, 10 / 30**0.5, 10**0.5, 20 / 40**0.5]
+    expected = [(name, name, strength) for name, strength in zip(totals, strengths)]
+    assert_same_rows(suspects.select("hostname", "suspect", "strength"), expected)
 
 
 def test_a_wider_tolerance_can_split_an_incident(rows):

@@ -1,4 +1,6 @@
 import random
+from functools import partial
+from itertools import product
 
 import pytest
 
@@ -80,28 +82,51 @@ def test_the_outbox_has_one_message_per_recipient_and_kind(spark, data_dir):
     _, flagged = run_sql(stated_sql("discrepancy_digest"), data_dir)
     _, drops = run_sql(stated_sql("sink_alert_outbox"), data_dir)
     emails = {row["email"] for row in read_feed(data_dir, "alert_recipients")} - {None}
-    [(figure, body)] = alerting.format_digest_body(spark, data_dir).collect()
+    messages = queries.alert_outbox(spark, data_dir).collect()
 
     flagged.sort(key=lambda row: (-abs(float(row[6][:-1])), row[0], row[1]))
-    assert figure == len(flagged)
     shown = flagged[: AlertSettings.max_digest_rows]
-    assert f"first: {len(shown)}." in body
-    assert table_cells(body) == [HEADER, *map(as_cells, shown)]
-    envelope = (AlertSettings.sender, AlertSettings.subject)
-    digests = [(RUN_DATE, "digest", email, figure, *envelope, body) for email in emails]
-    assert_same_rows(queries.alert_outbox(spark, data_dir), digests + drops)
+    digests = []
+    for body in {message.body_html for message in messages if message.kind == "digest"}:
+        assert f"first: {len(shown)}." in body
+        assert table_cells(body) == [HEADER, *map(as_cells, shown)]
+        content = (float(len(flagged)), AlertSettings.sender, AlertSettings.subject, body)
+        digests += [(RUN_DATE, "digest", email, *content) for email in emails]
+    assert len(digests) == len(emails)
+    assert_same_rows(messages, digests + drops)
 
 
-def test_the_pages_parse_back_into_all_flagged_rows(spark, data_dir):
+@pytest.mark.parametrize(
+    "query, size",
+    [
+        (partial(alerting.render_html_digest, rows_per_page=20), 20),
+        (alerting.format_digest_body, 200),
+        (queries.complete_digest, 200),
+    ],
+)
+def test_the_pages_parse_back_into_all_flagged_rows(spark, data_dir, query, size):
     _, flagged = run_sql(stated_sql("discrepancy_digest"), data_dir)
-    found, sites = [], []
-    for _, row_count, table in alerting.render_html_digest(spark, data_dir, 20).collect():
-        header, *cells = table_cells(table)
-        assert (header, len(cells)) == (HEADER, row_count)
-        found += cells
-        sites += {row[0] for row in cells}
-    assert_same_rows(found, map(as_cells, flagged))
-    assert len(sites) == len(set(sites))
+    flagged.sort(key=lambda row: (-round(abs(row[2] - row[4]), 6), row[0], row[1]))
+    expected = [flagged[start : start + size] for start in range(0, len(flagged) or 1, size)]
+    pages = query(spark, data_dir).drop("as_of").orderBy("page").collect()
+    for number, ((*figures, html), own) in enumerate(zip(pages, expected, strict=True), 1):
+        assert figures == [number, len(own), sum(row[2] for row in own), len(flagged)]
+        assert table_cells(html) == [HEADER, *map(as_cells, own)]
+
+
+def test_one_large_site_fills_pages_and_a_rerun_leaves_no_surplus(warehouse, rows, recipients):
+    days = [("a.example", day(-n), 10, 0, 0.0, None, "100.0%", None) for n in range(1001)]
+    pages = warehouse.table(jobs.DIGEST_PAGES)
+    replace_statistics(warehouse, rows.statistics(*days))
+    jobs.post_digest(warehouse, recipients, DAY)
+    jobs.post_digest(warehouse, recipients, RUN_DATE)
+    jobs.post_digest(warehouse, recipients, RUN_DATE, AlertSettings(rows_per_page=1000))
+
+    expected = [(DAY, page, 200 if page < 6 else 1) for page in range(1, 7)]
+    expected += [(RUN_DATE, 1, 1000), (RUN_DATE, 2, 1)]
+    assert_same_rows(pages.read().select("as_of", "page", "page_rows"), expected)
+    for as_of, body in outbox(warehouse, "as_of", "body_html").collect():
+        assert ": 1001." in body and f"digest_pages/as_of={as_of}" in body
 
 
 def test_a_site_digest_parses_back_into_its_flagged_rows(spark, data_dir):
@@ -154,6 +179,22 @@ def test_a_planted_cause_is_found(rows):
     assert_same_rows(causes.select(*root_causes.INCIDENT, "explanation", "coverage"), expected)
 
 
+def test_a_planted_cause_of_three_factors_is_found(rows):
+    crm, analytics, ads = [], [], []
+    for offset, *deal in product(range(3), ["c1", "c2"], ["phone", "chat"], ["/sale", "/"]):
+        (campaign, source, page), date = deal, day(offset)
+        crm += [crm_row(str(deal), date=date, source=source, url=f"a.example{page}")] * 5
+        analytics.append(analytics_row(str(deal), f"1/{campaign}/1", date=date))
+        ads.append(ad_row(5.0 * (deal != ["c1", "phone", "/sale"]), f"1/{campaign}/1", date=date))
+    crm += [crm[0]] * 10
+    sources = rows.crm(*crm), rows.analytics(*analytics), rows.ads(*ads)
+
+    causes = root_causes.explain_incidents(gaps.flagged_site_days(reconcile(*sources)), *sources)
+
+    planted = "campaign_id = c1 and lead_source = phone and landing_page = /sale"
+    assert_same_rows(causes.select("explanation", "weak_evidence"), [(planted, False)])
+
+
 def test_a_loss_that_hits_all_deals_alike_is_not_blamed_on_some_of_them(rows):
     draw = random.Random(0)
     days = [day(offset) for offset in range(30)]
@@ -171,3 +212,4 @@ def test_every_incident_gets_one_explanation(spark, data_dir):
     causes = queries.gap_root_causes(spark, data_dir).collect()
     assert_same_rows([cause[:3] for cause in causes], [incident[:3] for incident in incidents])
     assert all(0 < cause.coverage <= 1 and 0 < cause.precision <= 1 for cause in causes)
+    assert all(cause.weak_evidence for cause in causes if cause.gap_deals <= 2)
