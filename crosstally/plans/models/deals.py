@@ -21,10 +21,11 @@ from crosstally.sources.scratch import materialize
 
 # The penalty on a weight equals a normal prior with this precision, so rare values stay near 0.
 PRIOR_PRECISION = 2.0
-MAX_ITERATIONS = 30
-# Hash slots per distinct attribute value, and the range that their total is kept in.
-SLOTS_PER_VALUE = 8
-MIN_SLOTS, MAX_SLOTS = 2**13, 2**20
+# A fit ends when its loss stops changing by this share. One that has not by the limit is an error.
+TOLERANCE = 1e-6
+ITERATION_LIMIT = 10_000
+# The width of the features, at any size of the data. Values that share a slot share a weight.
+HASH_SLOTS = 2**16
 
 
 def untracked_risk(
@@ -92,25 +93,22 @@ def _marked(deals: DataFrame, chosen: DataFrame, name: str) -> DataFrame:
 
 
 def _predict(examples: DataFrame, deals: DataFrame) -> DataFrame:
-    size, positives, values = examples.agg(
-        total("weight"),
-        total_if(F.col("label") == 1, "weight"),
-        sum(F.approx_count_distinct(name) for name in _attributes()),
-    ).first()
+    size, positives = examples.agg(total("weight"), total_if(F.col("label") == 1, "weight")).first()
     if positives in (0, size):
         # With at most one kind of outcome there is nothing to tell apart: use Laplace's rule.
         return deals.withColumn("chance", F.lit((positives + 1) / (size + 2)))
 
-    hasher = FeatureHasher(
-        inputCols=list(_attributes()),
-        outputCol="features",
-        numFeatures=min(max(values * SLOTS_PER_VALUE, MIN_SLOTS), MAX_SLOTS),
-    )
+    attributes = list(_attributes())
+    hasher = FeatureHasher(inputCols=attributes, outputCol="features", numFeatures=HASH_SLOTS)
     regression = LogisticRegression(
         weightCol="weight",
         regParam=PRIOR_PRECISION / size,
         standardization=False,
-        maxIter=MAX_ITERATIONS,
+        tol=TOLERANCE,
+        maxIter=ITERATION_LIMIT,
     )
-    scored = regression.fit(hasher.transform(examples)).transform(hasher.transform(deals))
+    model = regression.fit(hasher.transform(examples))
+    if model.summary.totalIterations >= ITERATION_LIMIT:
+        raise ArithmeticError(f"The fit has not converged after {ITERATION_LIMIT} iterations")
+    scored = model.transform(hasher.transform(deals))
     return scored.withColumn("chance", vector_to_array("probability")[1])

@@ -105,3 +105,9 @@ def test_scores_ignore_later_rows_repeats_and_row_order(spark, sample_dir):
 def test_a_history_with_one_outcome_gives_a_cautious_constant(rows):
     crm = rows.crm(crm_row("old", date=day(-1)), crm_row("new", url=None, source=None))
     assert_same_rows(deals.win_probability(crm, DAY, DAY), [("new", False, 1 / 3)])
+
+
+def test_a_fit_that_has_not_converged_is_an_error(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr(deals, "ITERATION_LIMIT", 3)
+    with pytest.raises(ArithmeticError):
+        queries.predict_deal_win(spark, sample_dir)
