@@ -1,37 +1,17 @@
 """Rows that are equal in every column: counting them, and writing them out again."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crosstally.functions.columns import holds
-from crosstally.sources.scratch import materialize
-
-MAX_BROADCAST_HASHES = 2_000_000
+from crosstally.functions.columns import quoted
 
 
 def count_copies(rows: DataFrame, name: str) -> DataFrame:
     """Each distinct row once, with its number of copies in column `name`. Nulls are equal."""
-    return rows.groupBy(*rows.columns).agg(F.count("*").alias(name))
-
-
-def mark_possible_copies(
-    rows: DataFrame, telling: Sequence[str], name: str, max_hashes: int = MAX_BROADCAST_HASHES
-) -> DataFrame:
-    """Add column `name`, which is false only for rows that certainly have no copy.
-
-    This spares wide rows a shuffle where few have copies. Only a hash of the `telling` columns is
-    grouped, and the hashes that repeat are broadcast. If they are too many for that, every row
-    is marked.
-    """
-    hashed = rows.withColumn("_hash", F.xxhash64(*telling))
-    repeated = materialize(hashed.groupBy("_hash").count().where(F.col("count") > 1).drop("count"))
-    if repeated.count() > max_hashes:
-        return rows.withColumn(name, F.lit(True))
-    marks = F.broadcast(repeated.withColumn(name, F.lit(True)))
-    return hashed.join(marks, "_hash", "left").select(*rows.columns, holds(name).alias(name))
+    return rows.groupBy(*map(quoted, rows.columns)).agg(F.count("*").alias(name))
 
 
 def expand_copies(rows: DataFrame, name: str, chunk_size: int = 100_000) -> DataFrame:

@@ -5,7 +5,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 
 from crosstally.plans.quality import double_loads
-from crosstally.plans.quality.validation import Validated, check_crm, check_hits
+from crosstally.plans.quality.validation import Validated, check_crm, check_hits, typed_hits
 from crosstally.sources.schemas import ANALYTICS_HISTORY, CRM_EXPORT, WEB_HITS, require_columns
 from crosstally.sources.scratch import materialize
 from crosstally.sources.tables import TableSpec, by_column
@@ -21,18 +21,16 @@ REPAIRED_ANALYTICS = TableSpec("analytics_repaired", ANALYTICS_HISTORY, [by_colu
 
 def split_crm(warehouse: Warehouse, crm: DataFrame) -> Validated:
     """Replace `crm_clean` and `crm_quarantine`. Extra columns are carried along."""
-    clean, quarantine = check_crm(require_columns(crm, CRM_EXPORT, "crm_export"))
-    return Validated(
-        _store(warehouse, CLEAN_CRM, clean), _store(warehouse, QUARANTINED_CRM, quarantine)
-    )
+    with check_crm(require_columns(crm, CRM_EXPORT, "crm_export")) as (clean, quarantine):
+        stored = _store(warehouse, CLEAN_CRM, clean)
+        return Validated(stored, _store(warehouse, QUARANTINED_CRM, quarantine))
 
 
 def split_hits(warehouse: Warehouse, hits: DataFrame, registry: DataFrame) -> Validated:
     """Replace `hits_clean`, typed and stored by day, and `hits_quarantine`."""
-    clean, quarantine = check_hits(require_columns(hits, WEB_HITS, "web_hits"), registry)
-    return Validated(
-        _store(warehouse, CLEAN_HITS, clean), _store(warehouse, QUARANTINED_HITS, quarantine)
-    )
+    with check_hits(require_columns(hits, WEB_HITS, "web_hits"), registry) as (clean, quarantine):
+        stored = _store(warehouse, CLEAN_HITS, typed_hits(clean))
+        return Validated(stored, _store(warehouse, QUARANTINED_HITS, quarantine))
 
 
 def repair_double_loads(warehouse: Warehouse, analytics: DataFrame) -> DataFrame:

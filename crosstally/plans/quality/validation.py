@@ -1,26 +1,34 @@
 """Verdicts on single rows of the CRM export and of the hits.
 
-Most rows are sound and have no copy, so they pass straight through without a shuffle. The rest
-are counted rather than numbered, so any number of copies costs one row per task in the shuffle.
+Repeats are found on a narrow key. Whole rows are shuffled at most once, to meet the keys that
+repeat, and not at all if Spark broadcasts those. Only faulty and repeated rows go further. They are
+counted rather than numbered, so any number of copies costs one row per task.
+
+A row travels as one struct, so extra columns can have any name. Only one named `verdict` gives
+way, in the quarantine, to the new verdict.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager, contextmanager
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crosstally.functions.columns import present
 from crosstally.functions.dates import parse_day
 from crosstally.functions.numbers import parse_count
 from crosstally.functions.urls import url_host
-from crosstally.operators.copies import count_copies, expand_copies, mark_possible_copies
+from crosstally.operators.copies import count_copies, expand_copies
 from crosstally.operators.joins import lookup
-from crosstally.operators.projections import with_costly_column
 from crosstally.plans.reports.views import registered_views
-from crosstally.sources.scratch import materialize
+from crosstally.sources.scratch import cached, materialize
 
 OK, REPEAT = "ok", "repeat"
 
+_Step = Callable[[DataFrame], DataFrame]
+
 
 class Validated(NamedTuple):
     """One copy of each sound row, and all other rows with their `verdict`."""
@@ -29,54 +37,86 @@ class Validated(NamedTuple):
     quarantine: DataFrame
 
 
-def check_crm(crm: DataFrame) -> Validated:
+def check_crm(crm: DataFrame) -> AbstractContextManager[Validated]:
     """Set aside the rows that the reconciliation would drop or count twice.
 
     All copies of a faulty row share its fault. Only copies of a sound row are repeats.
     """
-    fault = (
-        F.when(F.isnull("deal_id"), "no_deal_id")
-        .when(F.isnull("date"), "no_date")
-        .when(url_host("url").isNull(), "no_host")
-        .when(F.col("lead_date") > F.col("date"), "lead_after_date")
-    )
-    marked = mark_possible_copies(crm, ["property_id", "deal_id", "changed_at"], "_may_repeat")
-    return _split(marked, crm.columns, fault, later_verdict=F.coalesce("_fault", F.lit(REPEAT)))
 
+    def with_fault(rows: DataFrame) -> DataFrame:
+        fault = (
+            F.when(F.isnull("row.deal_id"), "no_deal_id")
+            .when(F.isnull("row.date"), "no_date")
+            .when(url_host("row.url").isNull(), "no_host")
+            .when(F.col("row.lead_date") > F.col("row.date"), "lead_after_date")
+        )
+        return rows.withColumn("fault", fault)
+
+    def with_repeats(counted: DataFrame) -> DataFrame:
+        repeats = F.when(F.isnull("fault"), F.col("copies") - 1).otherwise(0)
+        return counted.withColumn("repeats", repeats)
 
-def check_hits(hits: DataFrame, registry: DataFrame) -> Validated:
-    """Set aside the hits that no load would pick up, and type the day and count of the others.
+    return _split(crm, ["property_id", "deal_id", "changed_at"], with_fault, with_repeats)
 
-    Every redelivery is a repeat, faulty or not.
+
+def check_hits(hits: DataFrame, registry: DataFrame) -> AbstractContextManager[Validated]:
+    """Set aside the hits that no load would pick up.
+
+    Of the rows with one `hit_id` all but one are repeats, faulty or not, equal or not.
     """
-    fault = (
-        F.when(F.isnull("view_id"), "no_view")
-        .when(F.isnull("_is_listed"), "unregistered")
-        .when(parse_day("date").isNull(), "bad_date")
-        .when(parse_count("total_events").isNull(), "bad_count")
-    )
-    listed = registered_views(registry).withColumn("_is_listed", F.lit(True))
-    marked = lookup(mark_possible_copies(hits, ["hit_id"], "_may_repeat"), listed, ["view_id"])
-    clean, quarantine = _split(marked, hits.columns, fault, later_verdict=F.lit(REPEAT))
+
+    def with_fault(rows: DataFrame) -> DataFrame:
+        fault = (
+            F.when(F.isnull("view_id"), "no_view")
+            .when(F.isnull("is_listed"), "unregistered")
+            .when(parse_day("row.date").isNull(), "bad_date")
+            .when(parse_count("row.total_events").isNull(), "bad_count")
+        )
+        listed = registered_views(registry).withColumn("is_listed", F.lit(True))
+        by_view = rows.withColumn("view_id", F.col("row.view_id"))
+        return lookup(by_view, listed, ["view_id"]).withColumn("fault", fault)
+
+    def with_repeats(counted: DataFrame) -> DataFrame:
+        variants = counted.withColumn("hit_id", F.col("row.hit_id"))
+        firsts = variants.groupBy("hit_id").agg(F.min("row").alias("first"))
+        repeats = F.col("copies") - (F.col("row") == F.col("first")).cast("int")
+        return lookup(variants, firsts, ["hit_id"], nulls_match=True).withColumn("repeats", repeats)
+
+    return _split(hits, ["hit_id"], with_fault, with_repeats)
+
+
+def typed_hits(hits: DataFrame) -> DataFrame:
+    """Sound hits with their day and count typed."""
     typed = {"date": parse_day("date"), "total_events": parse_count("total_events")}
-    return Validated(clean.withColumns(typed), quarantine)
+    return hits.withColumns(typed)
 
 
+@contextmanager
 def _split(
-    marked: DataFrame, columns: Sequence[str], fault: Column, later_verdict: Column
-) -> Validated:
-    """A row's first copy is judged by its `fault`, and all further ones get `later_verdict`."""
-    judged = with_costly_column(marked, "_fault", fault)
-    is_sound = F.isnull("_fault")
-    is_plain = is_sound & ~F.col("_may_repeat")
-    doubtful = judged.where(~is_plain).select(*columns, "_fault")
-    counted = materialize(count_copies(doubtful, "_copies"))
-
-    # Counting scatters the days over all tasks, while the plain rows are still in feed order.
-    cleared = counted.where(is_sound).select(*columns).hint("rebalance", "date")
-    clean = judged.where(is_plain).select(*columns).unionByName(cleared)
-
-    first = F.struct(F.col("_fault").alias("verdict"), F.lit(1).alias("_times"))
-    later = F.struct(later_verdict.alias("verdict"), (F.col("_copies") - 1).alias("_times"))
-    verdicts = counted.select(*columns, F.inline(F.array(first, later)))
-    return Validated(clean, expand_copies(verdicts.where(F.isnotnull("verdict")), "_times"))
+    feed: DataFrame, telling: list[str], with_fault: _Step, with_repeats: _Step
+) -> Iterator[Validated]:
+    """Both results are to be used inside the block, where they share one pass over the feed.
+
+    Repeats must agree in the `telling` columns. `with_repeats` says how many of the `copies` of
+    each distinct row are `repeats`. The others are judged by their `fault`.
+    """
+    rows = feed.select(F.struct("*").alias("row"), F.xxhash64(*telling).alias("key"))
+    keys = with_fault(rows).groupBy("key").agg((F.count("*") + F.count("fault")).alias("doubts"))
+    marked = lookup(rows, materialize(keys.where(F.col("doubts") > 1)), ["key"])
+    # What does not fit in memory is read again from the same scan or shuffle, not from a copy.
+    with cached(marked, StorageLevel.MEMORY_ONLY):
+        doubtful = count_copies(marked.where(present("doubts")).select("row"), "copies")
+        counted = with_repeats(materialize(with_fault(doubtful)))
+        not_repeats = F.col("copies") - F.col("repeats")
+
+        # Counting scatters the days over all tasks, which would each write a file for every day.
+        cleared = counted.where(F.isnull("fault") & (not_repeats > 0)).select("row.*")
+        plain = marked.where(F.isnull("doubts")).select("row.*")
+        clean = plain.union(cleared.hint("rebalance", "date"))
+
+        faulty = F.struct(F.col("fault").alias("verdict"), not_repeats.alias("times"))
+        repeated = F.struct(F.lit(REPEAT).alias("verdict"), F.col("repeats").alias("times"))
+        verdicts = counted.select("row", F.inline(F.array(faulty, repeated)))
+        set_aside = expand_copies(verdicts.where(present("verdict")), "times")
+        labelled = set_aside.withColumn("row", F.col("row").withField("verdict", F.col("verdict")))
+        yield Validated(clean, labelled.select("row.*"))

@@ -1,40 +1,16 @@
-import pytest
 from pyspark.sql import functions as F
 
-from crosstally.operators.copies import (
-    count_copies,
-    expand_copies,
-    mark_possible_copies,
-    thin_copies,
-)
+from crosstally.operators.copies import count_copies, expand_copies, thin_copies
 from tests.support.compare import assert_same_rows
-from tests.support.plans import planned
 
 
 def test_expanding_undoes_counting(rows):
     records = [("a", 1)] * 7 + [("a", None)] * 6 + [(None, None)] * 3 + [("", 1)]
-    counted = count_copies(rows.of({"text": "string", "n": "int"}, records), "copies")
+    counted = count_copies(rows.of({"utm.medium": "string", "n": "int"}, records), "copies")
     assert counted.count() == 4
     assert_same_rows(expand_copies(counted, "copies", chunk_size=3), records)
 
 
-@pytest.mark.parametrize(
-    "telling, max_hashes, unmarked",
-    [
-        (["text"], 2, [("b", 2), ("c", 3)]),
-        (["n"], 3, [("c", 3)]),
-        (["text", "n"], 2, [("a", 2), ("b", 2), ("c", 3)]),
-        (["text", "n"], 1, []),
-    ],
-)
-def test_every_copy_is_marked_whichever_columns_are_hashed(rows, telling, max_hashes, unmarked):
-    records = [("a", 1), ("a", 1), ("a", 2), ("b", 2), ("c", 3), (None, None), (None, None)]
-    table = rows.of({"text": "string", "n": "int"}, records)
-    marked = mark_possible_copies(table, telling, "may_repeat", max_hashes)
-    assert_same_rows(marked, [(*record, record not in unmarked) for record in records])
-    assert ("Broadcast" in planned(marked)) == bool(unmarked)
-
-
 def test_the_copies_of_one_row_are_made_by_many_tasks(rows):
     counted = rows.of({"text": "string", "copies": "bigint"}, [("hot", 80_000), ("none", 0)])
     copies = expand_copies(counted, "copies", chunk_size=1000)

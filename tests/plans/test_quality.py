@@ -1,33 +1,57 @@
 from functools import partial
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
-from crosstally import Feeds
-from crosstally.operators.copies import mark_possible_copies
+from crosstally import Feeds, Warehouse
 from crosstally.plans.quality import audits, blanks, double_loads, jobs, validation
 from crosstally.sources.schemas import SchemaError
 from tests.support.compare import assert_same_rows
+from tests.support.plans import NEVER_BROADCAST, planned
 from tests.support.rows import DAY, RUN_DATE, analytics_row, conversion_hit, crm_row, day
 
 
-@pytest.fixture(params=["few copies", "too many copies to broadcast"])
-def either_way_of_finding_copies(request, monkeypatch):
-    if request.param != "few copies":
-        no_broadcast = partial(mark_possible_copies, max_hashes=0)
-        monkeypatch.setattr(validation, "mark_possible_copies", no_broadcast)
-
-
-@pytest.mark.usefixtures("either_way_of_finding_copies")
 def test_clean_and_quarantined_crm_rows_make_up_the_export(spark, warehouse, messy_dir):
-    export = Feeds(spark, messy_dir).crm.withColumn("copies", F.lit("an extra column"))
+    extra = dict.fromkeys(["copies", "row", "key", "fault", "utm.medium", "a`b"], F.lit("extra"))
+    export = Feeds(spark, messy_dir).crm.withColumns(extra)
     clean, quarantine = jobs.split_crm(warehouse, export)
-    assert_same_rows(clean.unionByName(quarantine.drop("verdict")), export)
-    assert validation.check_crm(clean).quarantine.isEmpty()
+    assert_same_rows(clean.union(quarantine.drop("verdict")), export)
+    with validation.check_crm(clean) as again:
+        assert again.quarantine.isEmpty()
     assert quarantine.where("verdict = 'repeat'").drop("verdict").subtract(clean).isEmpty()
 
 
-@pytest.mark.usefixtures("either_way_of_finding_copies")
+def test_a_corrected_quarantine_can_be_validated_again(spark, warehouse, rows):
+    hits = rows.hits(conversion_hit(view_id="v2"), conversion_hit(view_id="v2", date="junk"))
+    tagged = hits.withColumn("utm.medium", F.lit("cpc"))
+    first = jobs.split_hits(warehouse, tagged, rows.views("v1"))
+    second = jobs.split_hits(Warehouse.temporary(spark), first.quarantine, rows.views("v2"))
+    assert_same_rows(second.clean.select("date", "`utm.medium`"), [(DAY, "cpc")])
+    assert_same_rows(second.quarantine.select("date", "verdict"), [("junk", "bad_date")])
+
+
+def test_hits_that_share_an_id_are_repeats_although_they_differ(warehouse, rows):
+    hits = rows.hits(conversion_hit()).withColumn("delivery", F.explode(F.lit([1, 1, 2])))
+    clean, quarantine = jobs.split_hits(warehouse, hits, rows.views("v1"))
+    assert_same_rows(clean.select("delivery"), [(1,)])
+    assert_same_rows(quarantine.select("delivery", "verdict"), [(1, "repeat"), (2, "repeat")])
+
+
+@pytest.mark.parametrize("settings, wide_shuffles", [({}, 0), (NEVER_BROADCAST, 1)])
+def test_wide_rows_are_shuffled_once_at_most(spark, sample_dir, configure, settings, wide_shuffles):
+    configure(settings)
+    feeds = Feeds(spark, sample_dir)
+    with patch.object(validation, "materialize", wraps=validation.materialize) as written:
+        with validation.check_hits(feeds.hits, feeds.views) as (clean, quarantine):
+            keys, doubtful = (planned(call.args[0], "formatted") for call in written.call_args_list)
+            assert "page_path" not in keys and "web_hits" not in planned(quarantine)
+            # The other two uses of the feed share one join.
+            assert "InMemoryTableScan" in doubtful and "InMemoryTableScan" in planned(clean)
+            as_run = planned(clean).split("== Initial Plan ==")[0]
+            assert as_run.count("Exchange hashpartitioning(coalesce(key") == wide_shuffles
+
+
 def test_clean_hits_are_typed_and_quarantined_ones_unchanged(warehouse, rows):
     sound, faulty = conversion_hit(total_events="007"), conversion_hit(date="20240230")
     hits = rows.hits(sound, sound, sound, faulty, faulty, conversion_hit(date="2024-03-13"))
