@@ -2,6 +2,9 @@
 
 Loads from hits store a day whole. The load of report files adds each file once. Use only one of
 the two kinds for any one day, as both describe the same conversions.
+
+Every load also keeps `ad_group_hosts`, the conversions per day, ad group and hostname. That is all
+it takes to give ad groups their sites, so a morning run reads no older analytics rows.
 """
 
 from collections.abc import Sequence
@@ -11,29 +14,58 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crosstally.functions.dates import day_text_in, days_before, days_between
-from crosstally.operators.joins import lookup
+from crosstally.functions.columns import holds, present
+from crosstally.functions.dates import (
+    day_literal,
+    day_text_in,
+    days_before,
+    days_between,
+    months_of,
+)
+from crosstally.functions.numbers import total
+from crosstally.operators.joins import lookup, stack
 from crosstally.plans.ingest import responses
 from crosstally.plans.ingest.conversions import analytics_rows, conversion_hits
 from crosstally.plans.reports.views import days_with_hits, registered_views
 from crosstally.sources.schemas import ANALYTICS_HISTORY
 from crosstally.sources.scratch import cached, materialize
-from crosstally.sources.tables import TableSpec, by_column
+from crosstally.sources.tables import Table, TableSpec, by_column, by_month_of
 from crosstally.sources.warehouse import Warehouse
 
 ANALYTICS = TableSpec("analytics", ANALYTICS_HISTORY, [by_column("date")])
 # The same table with the report file that each row came from, which is null for all other rows.
-_ANALYTICS_WITH_FILE = replace(ANALYTICS, columns={**ANALYTICS_HISTORY, "file_id": "bigint"})
+ANALYTICS_WITH_FILE = replace(ANALYTICS, columns={**ANALYTICS_HISTORY, "file_id": "bigint"})
+_HOST_KEYS = ["adwords_customer_id", "adwords_campaign_id", "adwords_ad_group_id", "hostname"]
+AD_GROUP_HOSTS = TableSpec(
+    "ad_group_hosts",
+    {name: ANALYTICS_HISTORY[name] for name in ("date", *_HOST_KEYS, "total_events")},
+    [by_month_of("date")],
+)
 VIEWS_WITHOUT_CONVERSIONS = TableSpec(
     "views_without_conversions", {"view_id": "string", "date": "date"}, [by_column("date")]
 )
 SKIPPED_REPORTS = TableSpec("skipped_reports")
 REJECTED_REPORT_ROWS = TableSpec("rejected_report_rows")
+_FILE = {"file_id": "bigint", "view_id": "string", "report_date": "date"}
+UNUSABLE_FILES = TableSpec("unusable_report_files", {**_FILE, "error": "string"})
+# Every file that has been dealt with, and the days to which it added rows.
+SEEN_FILES = TableSpec("seen_report_files", {**_FILE, "days": "array<date>"})
 
 
 def create_analytics_table(warehouse: Warehouse, history: DataFrame) -> None:
     """Start the analytics table from earlier loads. A table with rows is left alone."""
-    warehouse.table(ANALYTICS).create(history)
+    analytics = warehouse.table(ANALYTICS)
+    if analytics.is_blank():
+        warehouse.table(AD_GROUP_HOSTS).replace(_host_totals(history))
+        analytics.load(history)
+
+
+def ad_group_hosts(warehouse: Warehouse) -> Table:
+    """The totals that give ad groups their sites. If absent, they are made from all analytics."""
+    table = warehouse.table(AD_GROUP_HOSTS)
+    if not table.exists():
+        table.replace(_host_totals(warehouse.table(ANALYTICS).read()))
+    return table
 
 
 def load_days(
@@ -51,53 +83,127 @@ def load_days(
     analytics = warehouse.table(ANALYTICS).require()
     if days:
         conversions = conversion_hits(hits.where(day_text_in("date", days)), registry, condition)
-        expected = registered_views(registry).withColumn("date", F.explode(F.lit(list(days))))
+        each_day = F.explode(F.array(*map(day_literal, days)))
+        expected = registered_views(registry).withColumn("date", each_day)
         with cached(analytics_rows(conversions)) as rows:
             reported = rows.select("view_id", "date").distinct()
             silent = lookup(expected, reported, ["view_id", "date"], "left_anti")
             warehouse.table(VIEWS_WITHOUT_CONVERSIONS).replace_partitions(silent, days)
+            _store_host_totals(warehouse, rows, days)
             analytics.replace_partitions(rows.drop("view_id"), days)
     return analytics.read_partitions(days)
 
 
 def load_yesterday(
-    warehouse: Warehouse, hits: DataFrame, registry: DataFrame, run_date: date
+    warehouse: Warehouse,
+    hits: DataFrame,
+    registry: DataFrame,
+    run_date: date,
+    condition: Column | None = None,
 ) -> DataFrame:
     """The daily load: store and return the conversions of the day before the run date."""
-    return load_days(warehouse, hits, registry, [days_before(run_date)])
+    return load_days(warehouse, hits, registry, [days_before(run_date)], condition)
 
 
 def reload_period(
-    warehouse: Warehouse, hits: DataFrame, registry: DataFrame, first_day: date, last_day: date
+    warehouse: Warehouse,
+    hits: DataFrame,
+    registry: DataFrame,
+    first_day: date,
+    last_day: date,
+    condition: Column | None = None,
 ) -> DataFrame:
     """Load some days again, to pick up late hits and views that failed the first time."""
-    return load_days(warehouse, hits, registry, days_between(first_day, last_day))
+    return load_days(warehouse, hits, registry, days_between(first_day, last_day), condition)
 
 
 def catch_up(
-    warehouse: Warehouse, hits: DataFrame, registry: DataFrame, run_date: date
+    warehouse: Warehouse,
+    hits: DataFrame,
+    registry: DataFrame,
+    run_date: date,
+    condition: Column | None = None,
 ) -> list[date]:
     """Load every day before the run date that has hits but no stored rows; return those days."""
-    analytics = warehouse.table(ANALYTICS)
-    stored = {day for (day,) in analytics.partitions_of(analytics.read())}
-    due = sorted(day for day in set(days_with_hits(hits).first().days) - stored if day < run_date)
-    load_days(warehouse, hits, registry, due)
+    stored = map(date.fromisoformat, warehouse.table(ANALYTICS).require().filled_partitions())
+    lacking = days_with_hits(hits.where(~day_text_in("date", stored))).first().days
+    due = sorted(day for day in lacking if day < run_date)
+    load_days(warehouse, hits, registry, due, condition)
     return due
 
 
 def load_responses(warehouse: Warehouse, files: DataFrame) -> DataFrame:
     """Append the rows of all complete reports to the analytics table, and return those added.
 
-    Reports with an unusable file go to `skipped_reports`, and rows with a bad date or count to
-    `rejected_report_rows`. Rows are stored with the id of their file, so the one write that adds
-    them also records that the file is done.
+    Reports with an unusable file go to `skipped_reports`, and what they added in earlier runs is
+    taken out again. Rows with a bad date or count go to `rejected_report_rows`.
+
+    Files are recorded as seen last of all, and are never parsed again. Rows are stored with the id
+    of their file, so a run that stopped before that adds none twice.
     """
-    analytics = warehouse.table(_ANALYTICS_WITH_FILE).require()
-    done = materialize(analytics.read().select("file_id").distinct())
-    parsed = materialize(responses.parse_responses(files.join(done, "file_id", "left_anti")))
-    rows = responses.report_rows(responses.complete_reports(parsed))
-    warehouse.table(SKIPPED_REPORTS).load_new(responses.skipped_reports(parsed), responses.REPORT)
+    analytics, seen = warehouse.table(ANALYTICS_WITH_FILE).require(), warehouse.table(SEEN_FILES)
+    if seen.exists():
+        files = files.join(seen.read(), "file_id", "left_anti")
+    parsed = materialize(responses.parse_responses(files))
+    skipped, newly_skipped = warehouse.table(SKIPPED_REPORTS), responses.skipped_reports(parsed)
+    skipped.load_new(newly_skipped, responses.REPORT)
+    rows = responses.report_rows(responses.complete_reports(parsed, skipped.read()))
     warehouse.table(REJECTED_REPORT_ROWS).load_new(responses.rejected_rows(rows), ["file_id"])
+
     loaded = responses.loadable_rows(rows, keep=["file_id"])
-    analytics.append(loaded)
+    days = {day for (day,) in analytics.partitions_of(loaded)}
+    analytics.load_new(loaded, ["file_id"], days)
+    if seen.exists():
+        days |= _take_out(analytics, seen.read().join(newly_skipped, responses.REPORT, "left_semi"))
+    _store_host_totals(warehouse, analytics.read_partitions(days), sorted(days))
+    seen.load(_as_seen(parsed, loaded))
     return loaded.drop("file_id")
+
+
+def rebuild_analytics(
+    warehouse: Warehouse,
+    history: DataFrame,
+    files: DataFrame,
+    conversions: DataFrame,
+    first_day: date,
+    last_day: date,
+) -> None:
+    """Replace the analytics table by the history and the rows of every usable report file.
+
+    From `first_day` to `last_day` the `conversions` among the hits take the place of both. Unusable
+    files are recorded in `unusable_report_files`.
+    """
+    parsed = materialize(responses.parse_responses(files))
+    reported = responses.loadable_rows(responses.report_rows(parsed), keep=["file_id"])
+    in_period = holds(F.col("date").between(first_day, last_day))
+    from_hits = analytics_rows(conversions.where(in_period)).drop("view_id")
+    analytics = warehouse.table(ANALYTICS_WITH_FILE)
+    analytics.replace(stack(stack(history, reported).where(~in_period), from_hits))
+    warehouse.table(AD_GROUP_HOSTS).replace(_host_totals(analytics.read()))
+    warehouse.table(UNUSABLE_FILES).load_new(responses.unusable_files(parsed), ["file_id"])
+    warehouse.table(SEEN_FILES).replace(_as_seen(parsed, reported))
+
+
+def _host_totals(analytics: DataFrame) -> DataFrame:
+    hosts = analytics.where(present(*_HOST_KEYS)).groupBy("date", *_HOST_KEYS)
+    return hosts.agg(total("total_events").alias("total_events"))
+
+
+def _store_host_totals(warehouse: Warehouse, analytics: DataFrame, days: Sequence[date]) -> None:
+    in_days = F.col("date").isin(*map(day_literal, days))
+    ad_group_hosts(warehouse).replace_where(_host_totals(analytics), in_days, months_of(days))
+
+
+def _as_seen(parsed: DataFrame, loaded: DataFrame) -> DataFrame:
+    days = loaded.groupBy("file_id").agg(F.collect_set("date").alias("days"))
+    return parsed.select(*_FILE).join(days, "file_id", "left")
+
+
+def _take_out(analytics: Table, files: DataFrame) -> set[date]:
+    """Remove the rows that came from some seen files, and return the days that had any."""
+    dated = files.select(F.explode("days").alias("date"))
+    days = {day for (day,) in analytics.partitions_of(dated)}
+    if days:
+        others = analytics.read_partitions(days).join(files, "file_id", "left_anti")
+        analytics.replace_partitions(others, days)
+    return days

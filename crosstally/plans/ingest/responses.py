@@ -1,5 +1,6 @@
 """Raw responses of the reporting service: which are usable, and the rows inside them."""
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -27,7 +28,11 @@ REPORT_FIELDS = {
 # A report is what was asked for one view and day. It can span several files.
 REPORT = ["view_id", "report_date"]
 
-_BODY = "struct<columns: array<string>, rows: array<array<string>>>"
+_BODY = "struct<columns: array<string>, rows: array<array<string>>, end: string>"
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
+# The next number that is a value, after all that lies between it and the one before.
+_NEXT_NUMBER = rf'\G((?:{_STRING}|[^"0-9-]++)*+)({_NUMBER})(?!\s*+:)'
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -37,17 +42,20 @@ _STRICT_JSON = {
 
 def parse_responses(files: DataFrame) -> DataFrame:
     """Each file's `columns` and `rows`, or the `error` that makes it unusable. Takes streams."""
-    # Spark stops reading after the first JSON value. Wrapping the body exposes any text after it.
-    wrapped = F.concat(F.lit('{"bodies": ['), "body", F.lit('], "complete": true}'))
-    schema = f"bodies array<{_BODY}>, complete boolean, corrupt string"
+    # Spark would rewrite a number such as 1.50, so numbers are put in quotes first.
+    as_written = F.regexp_replace("body", _NEXT_NUMBER, '$1"$2"')
+    # Spark stops reading after the first JSON value. A body is exactly one value if, put in a list,
+    # it is followed there by a marker that it cannot know.
+    marker = uuid.uuid4().hex
+    wrapped = F.concat(F.lit('{"bodies": ['), as_written, F.lit(f', {{"end": "{marker}"}}]}}'))
+    schema = f"bodies array<{_BODY}>, corrupt string"
     parsed = with_costly_column(files, "json", F.from_json(wrapped, schema, _STRICT_JSON))
 
     body = F.get("json.bodies", 0)
     well_formed = holds(
-        F.col("json.complete")
-        & F.col("json.corrupt").isNull()
-        & (F.size("json.bodies") == 1)
-        & F.forall(body["columns"], F.isnotnull)
+        F.col("json.corrupt").isNull()
+        & (F.get("json.bodies", 1)["end"] == marker)
+        & _are_strings(body["columns"])
         & F.forall(body["rows"], F.isnotnull)
     )
     status, service_message = F.col("http_status"), F.get_json_object("body", "$.error.message")
@@ -61,6 +69,13 @@ def parse_responses(files: DataFrame) -> DataFrame:
     return checked.select("file_id", *REPORT, "http_status", "error", *content)
 
 
+def _are_strings(names: Column) -> Column:
+    """The parser turns any value into text, so look again if a name could have been another."""
+    surely = F.forall(names, lambda name: ~name.rlike(r"\A(?:[-0-9\[{]|true\z|false\z)"))
+    as_json = F.get_json_object("body", "$.columns")
+    return F.when(surely, True).otherwise(as_json.rlike(rf"\A\[(?:{_STRING},?)*+\]\z"))
+
+
 def unusable_files(responses: DataFrame) -> DataFrame:
     """The files that cannot be loaded, with their view, day and error."""
     return responses.where(present("error")).select("file_id", *REPORT, "error")
@@ -72,9 +87,13 @@ def skipped_reports(responses: DataFrame) -> DataFrame:
     return unusable_files(responses).groupBy(*REPORT).agg(first_error)
 
 
-def complete_reports(responses: DataFrame) -> DataFrame:
-    """The files of reports with no unusable file. Half a report would look like lost deals."""
-    return lookup(responses, skipped_reports(responses).select(*REPORT), REPORT, "left_anti")
+def complete_reports(responses: DataFrame, skipped: DataFrame | None = None) -> DataFrame:
+    """The files of reports with no unusable file. Half a report would look like lost deals.
+
+    Give the `skipped` reports if unusable files may lie outside `responses`.
+    """
+    skipped = skipped_reports(responses) if skipped is None else skipped
+    return lookup(responses, skipped.select(*REPORT), REPORT, "left_anti")
 
 
 def report_rows(responses: DataFrame) -> DataFrame:

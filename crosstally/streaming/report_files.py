@@ -1,18 +1,19 @@
 """Loading each report file as soon as it lands."""
 
+from dataclasses import replace
+from functools import partial
+
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from crosstally.plans.ingest import responses
+from crosstally.plans.ingest.jobs import ANALYTICS, ANALYTICS_WITH_FILE, UNUSABLE_FILES
 from crosstally.sources.feeds import Feeds
-from crosstally.sources.schemas import ANALYTICS_HISTORY
-from crosstally.sources.tables import TableSpec, by_column
+from crosstally.sources.scratch import cached
+from crosstally.sources.warehouse import Warehouse
 from crosstally.streaming.runner import StreamRunner
 
-STREAMED_ANALYTICS = TableSpec("analytics_streamed", ANALYTICS_HISTORY, [by_column("date")])
-UNUSABLE_FILES = TableSpec(
-    "unusable_report_files",
-    {"file_id": "bigint", "view_id": "string", "report_date": "date", "error": "string"},
-)
+STREAMED_ANALYTICS = replace(ANALYTICS, name="analytics_streamed")
 
 
 def start(runner: StreamRunner, feeds: Feeds) -> list[StreamingQuery]:
@@ -20,8 +21,14 @@ def start(runner: StreamRunner, feeds: Feeds) -> list[StreamingQuery]:
 
     A stream cannot know that a report is complete, so every file stands alone.
     """
-    parsed = responses.parse_responses(feeds.stream("report_files"))
-    return [
-        runner.append(responses.loadable_rows(responses.report_rows(parsed)), STREAMED_ANALYTICS),
-        runner.append(responses.unusable_files(parsed), UNUSABLE_FILES),
-    ]
+    files, apply = feeds.stream("report_files"), partial(_apply, runner.warehouse)
+    return [runner.maintain(files, STREAMED_ANALYTICS, apply, "append")]
+
+
+def _apply(warehouse: Warehouse, files: DataFrame) -> None:
+    """Parse once for both tables. Their rows carry the file's id, so a replay adds nothing."""
+    analytics = warehouse.table(replace(ANALYTICS_WITH_FILE, name=STREAMED_ANALYTICS.name))
+    with cached(responses.parse_responses(files)) as parsed:
+        rows = responses.loadable_rows(responses.report_rows(parsed), keep=["file_id"])
+        analytics.load_new(rows, ["file_id"], analytics.partitions_of(rows))
+        warehouse.table(UNUSABLE_FILES).load_new(responses.unusable_files(parsed), ["file_id"])

@@ -29,11 +29,6 @@ class StreamRunner:
         self.warehouse = warehouse
         self.interval = interval
 
-    def append(self, rows: DataFrame, spec: TableSpec) -> StreamingQuery:
-        """Append each row exactly once. Spark logs the files, so no other job may add any."""
-        writer = rows.writeStream.format("parquet").option("path", self.warehouse.table(spec).path)
-        return self._start(writer.partitionBy([key.name for key in spec.partition_by]), spec)
-
     def maintain(
         self, rows: DataFrame, spec: TableSpec, apply: Callable[[DataFrame], None], mode: str
     ) -> StreamingQuery:

@@ -1,7 +1,10 @@
+from datetime import date
+from unittest.mock import patch
+
 import pytest
 
 from crosstally.plans.ingest import jobs, responses
-from crosstally.sources.tables import MissingTableError
+from crosstally.sources.tables import MissingTableError, Table
 from tests.support.compare import assert_same_rows
 from tests.support.rows import (
     DAY,
@@ -22,7 +25,7 @@ def brief(analytics):
 
 @pytest.fixture
 def analytics(warehouse, rows):
-    history = rows.analytics(*(analytics_row("old", date=date) for date, _, _ in HISTORY))
+    history = rows.analytics(*(analytics_row("old", date=dated) for dated, _, _ in HISTORY))
     jobs.create_analytics_table(warehouse, history)
     return warehouse.table(jobs.ANALYTICS)
 
@@ -103,10 +106,55 @@ def test_only_one_complete_json_report_is_usable(rows):
     whole = report_body(["20240314", "a", "1"])
     # Deliberately corrupted bodies, made up for the test.
     broken = [whole[:length] for length in range(len(whole))]
-    broken += [whole + tail for tail in ("}", "]", " x", whole, "," + whole, "]}")]
+    broken += [whole + tail for tail in ("}", "]", " x", whole, "," + whole, "]}", '],"x":[1')]
+    broken += [report_body(columns=[name]) for name in (1, {"a": 2}, True, None, ["ga:date"])]
+    broken += [whole.replace('"1"', number) for number in ("01", "1.", "-", "+1", "{1: 2}")]
     broken += [whole.replace('"', "'"), '{"columns": "x", "rows": []}', '{"rows": []}', None]
     sound = [whole, f"\n {whole} \n", report_body(), '{"more": {}, "columns": [], "rows": [[]]}']
+    sound += [report_body(columns=["1", "true", '{"a\\'])]
     files = [report_file(body, "broken") for body in broken] + list(map(report_file, sound))
 
     unusable = responses.unusable_files(responses.parse_responses(rows.files(*files)))
     assert_same_rows(unusable.select("view_id"), [("broken",)] * len(broken))
+
+
+def test_numbers_keep_the_text_they_were_written_in(rows):
+    numbers = ["12345678.0", "1.50", "1e3", "-0", "7"]
+    values = ", ".join(f'[20240314, {each}, "1"], ["20240314", "x", {each}]' for each in numbers)
+    body = report_body(["20240314", 'say \\"5', "1"]).replace("]]", f"], {values}]")
+    loaded = responses.report_rows(responses.parse_responses(rows.files(report_file(body))))
+    expected = [(DAY, action, 1) for action in [*numbers, 'say \\"5']] + [(DAY, "x", 7)]
+    assert_same_rows(brief(responses.loadable_rows(loaded)), expected)
+
+
+def test_a_bad_file_that_lands_later_takes_its_report_out_again(warehouse, analytics, rows):
+    half = report_file(report_body(["20240313", "half", "1"], ["20240314", "half", "1"]))
+    other = report_file(report_body(["20240313", "other", "1"]), "v2")
+    bad, third = report_file(None, http_status=500), report_file(half["body"])
+    untouched = set(analytics.read_partitions([day(-2)]).inputFiles())
+
+    for landed in ([half, other], [half, other, bad], [half, other, bad, third]):
+        jobs.load_responses(warehouse, rows.files(*landed))
+
+    assert_same_rows(brief(analytics.read()), [*HISTORY, (day(-1), "other", 1)])
+    assert untouched <= set(analytics.read().inputFiles())
+
+
+def test_a_stopped_load_adds_no_file_twice_and_scans_no_other_days(warehouse, analytics, rows):
+    files = rows.files(report_file(report_body(["20240314", "a", "1"])))
+    with patch.object(jobs, "_as_seen", side_effect=OSError("stopped")), pytest.raises(OSError):
+        jobs.load_responses(warehouse, files)
+    with patch.object(Table, "read", autospec=True, side_effect=Table.read) as read_whole:
+        jobs.load_responses(warehouse, files)
+    assert "analytics" not in {call.args[0].spec.name for call in read_whole.call_args_list}
+    assert_same_rows(brief(analytics.read()), [*HISTORY, (DAY, "a", 1)])
+
+
+def test_the_first_and_last_days_of_the_calendar_are_loaded(warehouse, analytics, rows, registry):
+    hits = rows.hits(conversion_hit("hit", date="00010101"), conversion_hit(date="99991231"))
+    files = rows.files(report_file(report_body(["9999-12-31", "file", "1"])))
+    for due in ([date.min], []):
+        jobs.load_responses(warehouse, files)
+        assert jobs.catch_up(warehouse, hits, registry, RUN_DATE) == due
+    added = [(date.min, "hit", 1), (date.max, "file", 1)]
+    assert_same_rows(brief(analytics.read()), HISTORY + added)
