@@ -21,15 +21,11 @@ def deal_states(crm: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     single_rows = crm.where(present("deal_id")).withColumns(
         {"first_date": F.col("date"), "ever_won": holds(F.col("current_stage") == WON)}
     )
-    return _fold_states(single_rows, per)
+    return fold_states(single_rows, per)
 
 
-def combine_states(earlier: DataFrame, later: DataFrame) -> DataFrame:
-    """Merge two results of `deal_states`. Their order and any overlap make no difference."""
-    return _fold_states(earlier.unionByName(later))
-
-
-def _fold_states(states: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+def fold_states(states: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    """Merge results of `deal_states`. Their order and any overlap make no difference."""
     latest = F.max(F.struct(*_RECENCY))
     return states.groupBy("deal_id", *per).agg(
         *(latest[name].alias(name) for name in ("current_stage", "changed_at", "exported_at")),

@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crosstally.functions.dates import day_of
-from crosstally.plans.crm.deals import combine_states, deal_states, unsent_changes
+from crosstally.plans.crm.deals import deal_states, fold_states, unsent_changes
 from crosstally.sources.exports import export_csv
 from crosstally.sources.scratch import materialize
-from crosstally.sources.tables import TableSpec, by_column, by_month_of
+from crosstally.sources.tables import TableSpec, by_column, by_hash_of
 from crosstally.sources.warehouse import Warehouse
 
 CRM = TableSpec("crm")
-# Deals come to rest within weeks, so a batch leaves the older months as they are.
+# A batch only adds its own deals' states, which are folded with the earlier ones on reading.
 DEALS = TableSpec(
     "deals",
     {
@@ -22,7 +22,8 @@ DEALS = TableSpec(
         "first_date": "date",
         "ever_won": "boolean",
     },
-    [by_month_of("first_date")],
+    [by_hash_of("deal_id", buckets=4)],
+    fold=fold_states,
 )
 UNSENT_CONVERSIONS = "unsent_conversions"
 
@@ -33,8 +34,11 @@ def load_batch(warehouse: Warehouse, batch: DataFrame) -> None:
 
 
 def upsert_deals(warehouse: Warehouse, batch: DataFrame) -> None:
-    """Bring the `deals` table up to date with a batch, which may be late or a repeat."""
-    _merge_states(warehouse, deal_states(batch))
+    """Bring the `deals` table up to date with a batch, which may be late or a repeat.
+
+    Nothing stored is read or rewritten. Compact the table now and then to keep reading it cheap.
+    """
+    warehouse.table(DEALS).load(deal_states(batch))
 
 
 def backfill_deals(warehouse: Warehouse, crm: DataFrame) -> None:
@@ -43,13 +47,10 @@ def backfill_deals(warehouse: Warehouse, crm: DataFrame) -> None:
     batches = Warehouse.temporary(warehouse.spark).table(spec)
     by_month = crm.withColumn("batch", F.trunc(day_of("exported_at"), "month"))
     batches.load(deal_states(by_month, per=["batch"]))
-    warehouse.table(DEALS).create(deal_states(crm.limit(0)))
+    deals = warehouse.table(DEALS)
+    deals.create(deal_states(crm.limit(0)))
     for month in sorted(batches.partitions_of(batches.read())):
-        _merge_states(warehouse, batches.read_partitions([month]).drop("batch"))
-
-
-def _merge_states(warehouse: Warehouse, states: DataFrame) -> None:
-    warehouse.table(DEALS).merge(states, combine_states, moving_keys=["deal_id"])
+        deals.append(batches.read_partitions([month]).drop("batch"))
 
 
 def export_unsent_conversions(warehouse: Warehouse, crm: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ falls inside it. Those two times per deal and hour are all that is kept of the h
 are never paired with single hits.
 """
 
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -86,5 +86,6 @@ def _apply(warehouse: Warehouse, events: DataFrame) -> None:
         days = {day for (day,) in affected}
         new_changes = events.where(present("changed_at")).drop("hit_time")
         changes = pending.read_partitions(days).unionByName(new_changes)
-        evidence = hours.read_partitions(days | {day + timedelta(days=1) for day in days})
+        next_days = {day + timedelta(days=1) for day in days - {date.max}}
+        evidence = hours.read_partitions(days | next_days)
         pending.replace_partitions(unconfirmed(changes, evidence), days)

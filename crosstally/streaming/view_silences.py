@@ -1,7 +1,8 @@
 """Periods in which a view records no hit, which usually mean a broken tracking tag.
 
 The job remembers each view's active spans: stretches with no pause longer than the limit. They
-take as little room as the silences between them, and a late hit just extends or joins spans.
+take as little room as the silences between them, and a late hit just extends or joins spans. Of
+both tables, only the months in which something changes are written again.
 """
 
 from datetime import timedelta
@@ -13,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from crosstally.functions.columns import present
 from crosstally.functions.dates import time_slice
 from crosstally.sources.feeds import Feeds
-from crosstally.sources.tables import TableSpec, by_hash_of, by_month_of
+from crosstally.sources.tables import TableSpec, by_month_of
 from crosstally.streaming.runner import StreamRunner
 
 LONGEST_PAUSE = timedelta(hours=6)
@@ -26,7 +27,7 @@ VIEW_SILENCES = TableSpec(
 ACTIVE_SPANS = TableSpec(
     "view_active_spans",
     {"view_id": "string", "first_hit": "timestamp_ntz", "last_hit": "timestamp_ntz"},
-    [by_hash_of("view_id", buckets=4)],
+    [by_month_of("last_hit")],
 )
 
 
@@ -36,13 +37,12 @@ def short_spans(hits: DataFrame) -> DataFrame:
     return slices.agg(*_ends("hit_time", "hit_time")).drop("slice")
 
 
-def join_spans(stored: DataFrame, new: DataFrame) -> DataFrame:
+def join_spans(spans: DataFrame) -> DataFrame:
     """Join the spans that overlap or lie within `LONGEST_PAUSE` of each other."""
     in_order = Window.partitionBy("view_id").orderBy("first_hit", "last_hit")
     active_until = F.max("last_hit").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        stored.unionByName(new)
-        .withColumn("ends_silence", F.col("first_hit") > active_until + F.lit(LONGEST_PAUSE))
+        spans.withColumn("ends_silence", F.col("first_hit") > active_until + F.lit(LONGEST_PAUSE))
         .withColumn("span", F.count_if("ends_silence").over(in_order))
         .groupBy("view_id", "span")
         .agg(*_ends("first_hit", "last_hit"))
@@ -65,8 +65,9 @@ def start(runner: StreamRunner, feeds: Feeds) -> list[StreamingQuery]:
     spans, table = runner.warehouse.table(ACTIVE_SPANS), runner.warehouse.table(VIEW_SILENCES)
 
     def apply(batch: DataFrame) -> None:
-        spans.merge(short_spans(batch), join_spans)
-        table.replace(silences(spans.read()))
+        new = short_spans(batch)
+        spans.replace_changed(join_spans(new.unionByName(spans.read()) if spans.exists() else new))
+        table.replace_changed(silences(spans.read()))
 
     hits = feeds.stream("web_hits").where(present("view_id")).select("view_id", "hit_time")
     return [runner.maintain(hits, VIEW_SILENCES, apply, "append")]

@@ -28,17 +28,21 @@ def test_deal_states_do_not_depend_on_batch_order_or_replays(spark, warehouse, m
     assert_matches_sql(stored, stated_sql("deal_current_state"), messy_dir)
 
 
-def test_a_late_early_row_moves_its_deal_and_leaves_other_months_alone(warehouse, rows):
+def test_a_late_early_row_rewrites_nothing_and_compaction_changes_nothing(warehouse, rows):
     table = warehouse.table(jobs.DEALS)
     resting = crm_row("resting", date=day(-60))
     jobs.upsert_deals(warehouse, rows.crm(crm_row(current_stage="won"), resting))
-    january = {file for file in table.read().inputFiles() if "month=2024-01-01" in file}
+    earlier = set(table.read().inputFiles())
 
     jobs.upsert_deals(warehouse, rows.crm(crm_row(date=day(-20), changed_at=at(days=-20))))
 
     stored = table.read().select("deal_id", "current_stage", "first_date")
     assert_same_rows(stored, [("d1", "won", day(-20)), ("resting", "new", day(-60))])
-    assert january and january <= set(stored.inputFiles())
+    assert earlier and earlier <= set(stored.inputFiles())
+
+    before = table.read().collect()
+    table.compact()
+    assert_same_rows(warehouse.spark.read.parquet(table.path).drop("bucket"), before)
 
 
 def test_the_export_reads_back_exactly_and_a_rerun_replaces_it(warehouse, rows):

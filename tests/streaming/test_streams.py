@@ -1,3 +1,4 @@
+from datetime import date, datetime
 from functools import partial
 from pathlib import Path
 
@@ -24,6 +25,7 @@ from tests.support.compare import assert_matches_sql, assert_same_rows
 from tests.support.rows import (
     DAY,
     NOON,
+    ad_row,
     at,
     conversion_hit,
     crm_row,
@@ -91,12 +93,8 @@ def test_lateness_restarts_and_replays_change_nothing(warehouse, feeds, deliver,
     assert_matches_sql(deliver(name), stated_sql(name), feeds.folder)
 
     land_a_third(1)
-    try:
+    with pytest.raises(StreamingQueryException, match="power cut"):
         wait_for(STREAMS[name][0](CrashingRunner(warehouse), feeds))
-    except StreamingQueryException as error:
-        assert "power cut" in str(error)
-    else:
-        assert name == "stream_report_files"
 
     land_a_third(2)
     assert_matches_sql(deliver(name), stated_sql(name), feeds.folder)
@@ -152,3 +150,26 @@ def test_a_stream_with_an_interval_keeps_running(warehouse, feeds):
     finally:
         stream.stop()
     assert_same_rows(warehouse.table(view_silences.VIEW_SILENCES).read(), [("quiet", NOON, None)])
+
+
+@pytest.mark.parametrize("name", STREAMS)
+def test_the_first_and_last_days_of_the_calendar_stop_no_stream(feeds, deliver, name):
+    land(feeds.folder, "view_registry", [{"view_id": "v1"}])
+    for day in (date.min, date.max):
+        time = datetime.combine(day, NOON.time())
+        correction = ad_row(date=day, restatement_id=day.year, restated_at=time)
+        land(feeds.folder, "crm_export", [crm_row(str(day), date=day, changed_at=time)])
+        land(feeds.folder, "web_hits", [conversion_hit(date=str(day), hit_time=time)])
+        land(feeds.folder, "report_files", [report_file(report_body([str(day), "d1", "1"]))])
+        land(feeds.folder, "ad_restatements", [correction])
+    assert_matches_sql(deliver(name), stated_sql(name), feeds.folder)
+
+
+def test_a_small_batch_leaves_the_silences_of_other_months_alone(warehouse, deliver):
+    def january_files() -> set[str]:
+        return set(map(str, Path(warehouse.folder).glob("view_*/month=2024-01-01/*.parquet")))
+
+    deliver("stream_view_silences", web_hits=[page_hit(hit_time=at(days=n)) for n in (-60, -59, 0)])
+    before = january_files()
+    silences = deliver("stream_view_silences", web_hits=[page_hit(hit_time=at(days=1))])
+    assert silences.count() == 3 and len(before) == 2 and january_files() == before
