@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from crosstally import Feeds
-from crosstally.plans.attribution import channels, click_ids
+from crosstally.plans.attribution import channels, click_ids, forms
 
 
 def click_id_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,3 +32,9 @@ def channel_removal_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each view's chance of a lead would fall without each traffic channel."""
     feeds = Feeds(spark, data_dir)
     return channels.removal_effects(feeds.hits, feeds.crm)
+
+
+def lost_form_leads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The submitted forms for which the CRM export shows no opened deal, and why."""
+    feeds = Feeds(spark, data_dir)
+    return forms.unconfirmed_submissions(feeds.hits, feeds.crm)
