@@ -12,16 +12,16 @@ Every pair that step 3 joins is part of an answer.
 """
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crosstally.functions.columns import all_of, holds, present
-from crosstally.functions.dates import format_day, parse_day
+from crosstally.functions.dates import day_literal, day_text_between, format_day, parse_day
 from crosstally.functions.numbers import parse_count, total
 from crosstally.operators.joins import lookup
 from crosstally.operators.projections import with_costly_column
-from crosstally.plans.reports.views import days_with_hits
 from crosstally.sources.scratch import materialize
 
 FIELDS = ["hostname", "source_medium", "event_category", "device_category", "adwords_campaign_id"]
@@ -44,9 +44,10 @@ def answer_requests(requests: DataFrame, hits: DataFrame) -> DataFrame:
     """A row per valid request and combination of its dimensions; what it left out is null."""
     wanted = materialize(_answerable(requests))
     layouts = wanted.groupBy(*_LAYOUT).agg(F.min("request_id").alias("layout_id"))
-    totals = _layout_totals(_view_totals(hits, wanted), layouts)
+    view_totals = materialize(_view_totals(hits.where(_in_any_range(wanted)), wanted))
+    totals = _layout_totals(view_totals, layouts)
     return (
-        _per_day(lookup(wanted, layouts, _LAYOUT), hits)
+        _per_day(lookup(wanted, layouts, _LAYOUT), view_totals)
         .join(totals, ["layout_id", "date"])
         .groupBy("request_id", "shown", *_only("shown", ["date"]), *FIELDS)
         .agg(*_sums())
@@ -113,6 +114,14 @@ def _answerable(requests: DataFrame) -> DataFrame:
     )
 
 
+def _in_any_range(requests: DataFrame) -> Column:
+    """A filter for the scan of the hits, from the first to the last day that any request covers."""
+    earliest, latest = day_literal(date.min), day_literal(date.max)
+    ends = (F.min("start_date"), F.max("end_date"))
+    texts = requests.agg(*(format_day(F.least(F.greatest(end, earliest), latest)) for end in ends))
+    return day_text_between("date", *map(date.fromisoformat, texts.first()))
+
+
 def _view_totals(hits: DataFrame, requests: DataFrame) -> DataFrame:
     needs = requests.groupBy("view_id").agg(
         F.bit_or(F.col("grouped").bitwiseOR(F.col("filtered"))).alias("used"),
@@ -141,13 +150,13 @@ def _layout_totals(view_totals: DataFrame, layouts: DataFrame) -> DataFrame:
     )
 
 
-def _per_day(requests: DataFrame, hits: DataFrame) -> DataFrame:
+def _per_day(requests: DataFrame, view_totals: DataFrame) -> DataFrame:
     """Each request once per day that it covers and that has hits, however wide its range is."""
 
     def covers(day: Column) -> Column:
         in_range = day.between(F.col("start_date"), F.col("end_date"))
         return in_range & ~holds(format_day(day) != F.col("expected_day"))
 
-    with_calendar = requests.withColumn("days", days_with_hits(hits).scalar())
+    with_calendar = requests.withColumn("days", view_totals.agg(F.collect_set("date")).scalar())
     covered = F.explode(F.filter("days", covers)).alias("date")
     return with_calendar.select("request_id", "layout_id", "shown", covered)

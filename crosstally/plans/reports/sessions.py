@@ -5,6 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crosstally.functions.columns import holds
 from crosstally.functions.dates import day_of
 from crosstally.functions.ids import is_captured
 from crosstally.operators.timelines import with_preceding
@@ -24,7 +25,7 @@ def session_totals(
     browsers that the view had not seen before.
     """
     visitor, order = ["view_id", "client_id"], ["hit_time", "hit_id"]
-    from_browsers = hits.where(is_captured("client_id") & ~is_conversion())
+    from_browsers = hits.where(is_captured("client_id") & ~holds(is_conversion()))
     activity = in_registered_views(from_browsers, registry)
     timeline = activity.select(*visitor, *order, "source_medium")
     is_first = F.isnull("last_seen")

@@ -1,13 +1,17 @@
 """Properties of the plans that matter on large data but that no small result would show."""
 
 import re
+from datetime import date
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
 from crosstally import Feeds
 from crosstally.catalog import named_queries
+from crosstally.functions.dates import day_text_between, parse_day
 from crosstally.plans.reconciliation.statistics import reconcile
+from crosstally.plans.reports import saved
 from crosstally.plans.reports.views import in_registered_views
 from tests.support.plans import LIKE_HUGE_TABLES, NEVER_BROADCAST, executed, planned
 from tests.support.rows import DAY
@@ -36,6 +40,25 @@ def test_a_report_pushes_its_view_and_days_into_the_scan(spark, sample_dir):
     assert "In(date, [2024-03-11," in pushed
 
 
+def test_a_long_range_of_days_reaches_the_scan_in_both_spellings(spark, sample_dir):
+    hits = Feeds(spark, sample_dir).hits
+    chosen = hits.where(day_text_between("date", date.min, DAY))
+    [pushed] = re.findall(r"PushedFilters: .*", planned(chosen, "formatted"))
+    assert "OrEqual(date,2024-03-14)" in pushed and "OrEqual(date,20240314)" in pushed
+    assert chosen.count() == hits.where(parse_day("date") <= DAY).count()
+
+
+def test_saved_reports_scan_the_hits_once_and_only_the_days_asked_for(spark, sample_dir):
+    feeds = Feeds(spark, sample_dir)
+    requests = feeds.requests.withColumns({"start_date": F.lit(DAY), "end_date": F.lit(DAY)})
+    with patch.object(saved, "materialize", wraps=saved.materialize) as written:
+        steps = [saved.answer_requests(requests, feeds.hits)]
+    steps += [call.args[0] for call in written.call_args_list]
+    plans = "".join(planned(step, "formatted") for step in steps)
+    [scan] = re.findall(r"web_hits.*\nPushedFilters: .*", plans)
+    assert "In(date, [2024-03-14,20240314])" in scan
+
+
 def test_a_hot_view_is_split_although_its_hits_are_then_grouped_by_view(spark, configure):
     configure(LIKE_HUGE_TABLES)
     view = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 1000)
@@ -66,6 +89,7 @@ def test_the_share_of_a_page_takes_one_scan(spark, sample_dir):
         "gap_breakdown",
         "gap_suspects",
         "last_touch_source_check",
+        "lost_form_leads",
         "report_failed_views",
         "report_sessions",
         "restatement_alert_changes",

@@ -74,3 +74,11 @@ def test_a_session_ends_only_after_more_than_half_an_hour(rows):
     )
     expected = [("v1", DAY, "google / cpc", 2, 1, 1)]
     assert_same_rows(session_totals(hits, rows.views("v1")), expected)
+
+
+def test_a_hit_without_a_category_keeps_its_session_going(rows):
+    hits = [page_hit(hit_time=at(minutes=minutes)) for minutes in (0, 50)]
+    for browser in ("b1", "b2"):
+        hits.append(page_hit(browser, hit_time=at(minutes=25), event_category=None))
+    totals = session_totals(rows.hits(*hits), rows.views("v1"))
+    assert_same_rows(totals.select("sessions", "visitors"), [(2, 2)])
