@@ -5,6 +5,7 @@ and the hostname of each conversion, so it supplies the link.
 """
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -106,6 +107,24 @@ def site_totals(ads: DataFrame, analytics: DataFrame) -> DataFrame:
     return _per_site_day(with_site(ad_group_days(ads), analytics))
 
 
+def site_totals_so_far(ads: DataFrame, analytics: DataFrame, first: date, last: date) -> DataFrame:
+    """Like `site_totals` for a period, but each day goes by the analytics up to that day alone."""
+    by_day = Window.partitionBy(*AD_GROUP, "hostname").orderBy("date")
+    unchanged_until = F.coalesce(F.date_sub(F.lead("date").over(by_day), 1), F.lit(last))
+    running_totals = (
+        with_common_ids(analytics)
+        .where(F.col("date") <= last)
+        .groupBy(*AD_GROUP, "hostname", F.greatest("date", F.lit(first)).alias("date"))
+        .agg(total("total_events").alias("events"))
+        .withColumns({"total_events": F.sum("events").over(by_day), "until": unchanged_until})
+        .withColumn("date", F.explode(F.sequence("date", "until")))
+    )
+    keys = [*AD_GROUP, "date"]
+    sites = sites_of_ad_groups(running_totals, per=["date"]).select(*keys, "hostname")
+    in_period = ad_group_days(ads.where(F.col("date").between(first, last)))
+    return _per_site_day(lookup(in_period, sites, keys))
+
+
 def site_totals_as_of(ads: DataFrame, analytics: DataFrame) -> DataFrame:
     """Like `site_totals`, but by the site an ad group had on its last day with conversions."""
     evidence = sites_of_ad_groups(analytics, per=["date"]).select(*AD_GROUP, "date", "hostname")

@@ -1,43 +1,116 @@
-"""One entry point for everything that happens on a run date."""
+"""The entry points that chain jobs: the morning run, a range of them, and a full rebuild.
+
+In each, `paid_source` is the traffic tag of paid CRM rows, and `condition` replaces the usual test
+for a paid conversion among the hits.
+"""
 
 from datetime import date
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame
 
 from crosstally import Feeds, Warehouse
-from crosstally.functions.dates import days_before
+from crosstally.functions.dates import day_text_between, days_before, days_between
 from crosstally.plans.alerts.gaps import is_flagged
 from crosstally.plans.alerts.jobs import DEFAULT_SETTINGS, post_digest, post_volume_alert
 from crosstally.plans.alerts.messages import AlertSettings
-from crosstally.plans.ingest.jobs import ANALYTICS, load_yesterday
-from crosstally.plans.reconciliation.jobs import replace_statistics
-from crosstally.plans.reconciliation.statistics import reconcile
+from crosstally.plans.crm.rows import PAID_SOURCE
+from crosstally.plans.ingest import jobs as ingest
+from crosstally.plans.ingest.conversions import conversion_hits
+from crosstally.plans.quality import double_loads
+from crosstally.plans.reconciliation.jobs import replace_days, replace_statistics
+from crosstally.plans.reconciliation.statistics import reconcile, reconcile_day_by_day
+from crosstally.sources.scratch import materialize
 
 
-def reconcile_day(warehouse: Warehouse, crm: DataFrame, ads: DataFrame, day: date) -> DataFrame:
-    """Replace the statistics with those of one day, and return them.
+def morning_statistics(
+    warehouse: Warehouse, feeds: Feeds, days: list[date], paid_source: str = PAID_SOURCE
+) -> DataFrame:
+    """The statistics of consecutive loaded days, each as the next morning's run finds them.
 
-    Analytics rows of later days are ignored, so running an old date again gives its old result.
+    Analytics of later days are ignored, so running an old date again gives its old result. Of the
+    analytics table, only these days are read.
     """
-    analytics = warehouse.table(ANALYTICS).read().where(F.col("date") <= day)
-    return replace_statistics(warehouse, reconcile(crm, analytics, ads, [day]))
+    analytics = warehouse.table(ingest.ANALYTICS).read_partitions(days)
+    evidence = ingest.ad_group_hosts(warehouse).read()
+    period = days[0], days[-1]
+    return reconcile_day_by_day(feeds.crm, analytics, feeds.ads, evidence, *period, paid_source)
+
+
+def reconcile_day(
+    warehouse: Warehouse, feeds: Feeds, day: date, paid_source: str, keep_history: bool
+) -> DataFrame:
+    """Store one day's statistics, alone or beside those of other days, and return them."""
+    statistics = morning_statistics(warehouse, feeds, [day], paid_source)
+    if keep_history:
+        return replace_days(warehouse, statistics, [day])
+    return replace_statistics(warehouse, statistics)
 
 
 def run_day(
-    warehouse: Warehouse, feeds: Feeds, run_date: date, settings: AlertSettings = DEFAULT_SETTINGS
+    warehouse: Warehouse,
+    feeds: Feeds,
+    run_date: date,
+    settings: AlertSettings = DEFAULT_SETTINGS,
+    paid_source: str = PAID_SOURCE,
+    condition: Column | None = None,
+    keep_history: bool = False,
 ) -> DataFrame:
     """Load yesterday's conversions, reconcile that day, post the digest and check the CRM volume.
 
+    The statistics then hold yesterday alone. With `keep_history` the other days stay, and the
+    digest covers them too.
+
     Each job replaces its own output, so after a stop at any point it is enough to run again. A
     failure stops the jobs that need its output and is raised. The volume check needs none of the
     others, so it runs regardless. Returns yesterday's statistics with what was alerted on.
     """
+    yesterday = days_before(run_date)
     try:
-        load_yesterday(warehouse, feeds.hits, feeds.views, run_date)
-        statistics = reconcile_day(warehouse, feeds.crm, feeds.ads, days_before(run_date))
+        ingest.load_yesterday(warehouse, feeds.hits, feeds.views, run_date, condition)
+        statistics = reconcile_day(warehouse, feeds, yesterday, paid_source, keep_history)
         post_digest(warehouse, feeds.recipients, run_date, settings)
     finally:
         check = post_volume_alert(warehouse, feeds.crm, feeds.recipients, run_date, settings)
     flagged, volume_status = is_flagged(settings.tolerance), check.select("status").scalar()
     return statistics.withColumns({"flagged": flagged, "volume_status": volume_status})
+
+
+def backfill(
+    warehouse: Warehouse,
+    feeds: Feeds,
+    first_run: date,
+    last_run: date,
+    paid_source: str = PAID_SOURCE,
+    condition: Column | None = None,
+) -> None:
+    """Load and reconcile as the runs of these dates would, keeping other days and posting nothing.
+
+    All days take one pass over the feeds. Splitting or repeating the range changes nothing.
+    """
+    if days := days_between(days_before(first_run), days_before(last_run)):
+        ingest.load_days(warehouse, feeds.hits, feeds.views, days, condition)
+        replace_days(warehouse, morning_statistics(warehouse, feeds, days, paid_source), days)
+
+
+def rebuild(
+    warehouse: Warehouse,
+    feeds: Feeds,
+    first_day: date,
+    last_day: date,
+    paid_source: str = PAID_SOURCE,
+    condition: Column | None = None,
+) -> DataFrame:
+    """Replace the analytics table and the statistics from the feeds alone, and return the former.
+
+    The table gets the history with its double loads undone, the rows of every usable report file,
+    and in place of both, from `first_day` to `last_day`, the conversions among the hits.
+    """
+    loads = materialize(double_loads.loads_per_day(feeds.analytics))
+    history = double_loads.repair(feeds.analytics, loads)
+    hits = feeds.hits.where(day_text_between("date", first_day, last_day))
+    conversions = conversion_hits(hits, feeds.views, condition)
+    files = feeds.report_files
+    ingest.rebuild_analytics(warehouse, history, files, conversions, first_day, last_day)
+    analytics = warehouse.table(ingest.ANALYTICS).read()
+    replace_statistics(warehouse, reconcile(feeds.crm, analytics, feeds.ads, None, paid_source))
+    return analytics

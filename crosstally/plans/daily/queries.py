@@ -1,17 +1,55 @@
-"""The morning run as a named query."""
+"""The chains of jobs as named queries, each on a temporary warehouse."""
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from crosstally import Feeds, Warehouse
-from crosstally.plans.daily.jobs import run_day
-from crosstally.plans.defaults import RUN_DATE
+from crosstally.functions.dates import days_before
+from crosstally.plans.crm.rows import PAID_SOURCE, SITE_DAY
+from crosstally.plans.daily import jobs
+from crosstally.plans.defaults import HIT_FEED_START, RUN_DATE
 from crosstally.plans.ingest.jobs import create_analytics_table
+from crosstally.plans.reconciliation.jobs import STATISTICS_WITH_RUN, replace_statistics
+from crosstally.plans.reconciliation.statistics import all_site_days, analytics_totals, reconcile
 
 
 def daily_run(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Yesterday's statistics and alert states, from a full run on a temporary warehouse."""
     feeds, warehouse = Feeds(spark, data_dir), Warehouse.temporary(spark)
     create_analytics_table(warehouse, feeds.analytics)
-    return run_day(warehouse, feeds, run_date)
+    return jobs.run_day(warehouse, feeds, run_date)
+
+
+def backfill_daily_runs(
+    spark: SparkSession,
+    data_dir: str,
+    first_run: date = RUN_DATE,
+    last_run: date = date(2024, 4, 1),
+    paid_source: str = PAID_SOURCE,
+    condition: Column | None = None,
+) -> DataFrame:
+    """The whole statistics table after making up some morning runs, with each row's run date."""
+    feeds, warehouse = Feeds(spark, data_dir), Warehouse.temporary(spark)
+    create_analytics_table(warehouse, feeds.analytics)
+    so_far = reconcile(feeds.crm, feeds.analytics, feeds.ads, None, paid_source)
+    replace_statistics(warehouse, so_far.where(F.col("date") < days_before(first_run)))
+    jobs.backfill(warehouse, feeds, first_run, last_run, paid_source, condition)
+    return warehouse.table(STATISTICS_WITH_RUN).read()
+
+
+def rebuild_from_all_feeds(
+    spark: SparkSession,
+    data_dir: str,
+    first_day: date = HIT_FEED_START.date(),
+    last_day: date = date(2024, 3, 31),
+    paid_source: str = PAID_SOURCE,
+    condition: Column | None = None,
+) -> DataFrame:
+    """The three totals after rebuilding analytics from all its feeds, and its total before."""
+    feeds, warehouse = Feeds(spark, data_dir), Warehouse.temporary(spark)
+    analytics = jobs.rebuild(warehouse, feeds, first_day, last_day, paid_source, condition)
+    totals = all_site_days(feeds.crm, analytics, feeds.ads, paid_source).drop("deals_without_gclid")
+    before = analytics_totals(feeds.analytics).withColumnRenamed("ga_deals", "ga_before")
+    return totals.join(before, SITE_DAY, "left")

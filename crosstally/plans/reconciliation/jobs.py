@@ -1,15 +1,25 @@
 """Keeping the stored statistics table."""
 
+from collections.abc import Sequence
+from dataclasses import replace
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crosstally.plans.crm.rows import SITE_DAY, paid_site_rows
+from crosstally.functions.dates import months_of
+from crosstally.plans.crm.rows import PAID_SOURCE, SITE_DAY, paid_site_rows
+from crosstally.plans.reconciliation.revisions import REVISION_COLUMNS, statistics_versions
 from crosstally.plans.reconciliation.statistics import STATISTICS_COLUMNS, reconcile
+from crosstally.sources.feeds import Feeds
 from crosstally.sources.scratch import materialize
 from crosstally.sources.tables import TableSpec, by_month_of
 from crosstally.sources.warehouse import Warehouse
 
 STATISTICS = TableSpec("statistics", STATISTICS_COLUMNS, [by_month_of("date")])
+# The same table with the run date of the rows that `replace_days` wrote; null for all others.
+STATISTICS_WITH_RUN = replace(STATISTICS, columns={**STATISTICS_COLUMNS, "as_of": "date"})
+STATISTICS_HISTORY = TableSpec("statistics_history", REVISION_COLUMNS, [by_month_of("date")])
 
 
 def replace_statistics(warehouse: Warehouse, statistics: DataFrame) -> DataFrame:
@@ -22,8 +32,28 @@ def replace_statistics(warehouse: Warehouse, statistics: DataFrame) -> DataFrame
     return table.read()
 
 
+def replace_days(warehouse: Warehouse, statistics: DataFrame, days: Sequence[date]) -> DataFrame:
+    """Store some days' statistics as of the mornings after them, and return those. Others stay."""
+    in_days, months = F.col("date").isin(list(days)), months_of(days)
+    dated = statistics.withColumn("as_of", F.date_add("date", 1))
+    warehouse.table(STATISTICS_WITH_RUN).replace_where(dated, in_days, months)
+    return warehouse.table(STATISTICS).read_partitions(months).where(in_days)
+
+
+def replace_history(warehouse: Warehouse, feeds: Feeds, analytics: DataFrame) -> DataFrame:
+    """Store every version of every site-day's statistics, and return that table."""
+    table = warehouse.table(STATISTICS_HISTORY)
+    table.replace(statistics_versions(feeds.crm, analytics, feeds.ads, feeds.restatements))
+    return table.read()
+
+
 def refresh_site_days(
-    warehouse: Warehouse, arrivals: DataFrame, crm: DataFrame, analytics: DataFrame, ads: DataFrame
+    warehouse: Warehouse,
+    arrivals: DataFrame,
+    crm: DataFrame,
+    analytics: DataFrame,
+    ads: DataFrame,
+    paid_source: str = PAID_SOURCE,
 ) -> DataFrame:
     """Reconcile again only the site-days that newly arrived CRM rows belong to, and upsert them.
 
@@ -31,11 +61,11 @@ def refresh_site_days(
     added to, so repeating a refresh is harmless. Returns the touched site-days, each with the
     `outcome` `inserted` or `updated`.
     """
-    table = warehouse.table(STATISTICS)
+    table = warehouse.table(STATISTICS_WITH_RUN)
     stored = table.read().select(*SITE_DAY, F.lit("updated").alias("outcome"))
-    arrived = paid_site_rows(arrivals).select(*SITE_DAY).distinct()
+    arrived = paid_site_rows(arrivals, paid_source).select(*SITE_DAY).distinct()
     touched = materialize(arrived.join(stored, SITE_DAY, "left").fillna({"outcome": "inserted"}))
     days = touched.agg(F.collect_set("date")).first()[0]
-    fresh = reconcile(crm, analytics, ads, days).join(touched, SITE_DAY, "left_semi")
-    table.upsert(fresh, SITE_DAY)
+    fresh = reconcile(crm, analytics, ads, days, paid_source).join(touched, SITE_DAY, "left_semi")
+    table.upsert(fresh.withColumn("as_of", F.lit(None).cast("date")), SITE_DAY)
     return touched

@@ -42,6 +42,12 @@ def refresh_statistics(
     return stored.join(touched, SITE_DAY, "left").fillna({"outcome": "kept"})
 
 
+def statistics_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each site-day's figures, as late CRM rows and ad corrections arrived."""
+    feeds = Feeds(spark, data_dir)
+    return jobs.replace_history(Warehouse.temporary(spark), feeds, feeds.analytics)
+
+
 def reconcile_canonical_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The statistics without the false gaps that come from different spellings of a site."""
     feeds = Feeds(spark, data_dir)

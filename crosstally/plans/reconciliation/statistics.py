@@ -17,7 +17,7 @@ from crosstally.functions.urls import canonical_host, url_host
 from crosstally.operators.joins import side_by_side
 from crosstally.operators.projections import with_costly_column
 from crosstally.plans.ads.legacy import legacy_site_totals
-from crosstally.plans.ads.sites import credited_rows, site_totals
+from crosstally.plans.ads.sites import credited_rows, site_totals, site_totals_so_far
 from crosstally.plans.crm.rows import (
     PAID_SOURCE,
     SITE_DAY,
@@ -41,9 +41,9 @@ STATISTICS_COLUMNS = {
 GAPS = {"ga_vs_crm": "ga_deals", "ads_vs_crm": "ads_deals"}
 
 
-def crm_totals(rows: DataFrame) -> DataFrame:
+def crm_totals(rows: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """Per site and day, the CRM rows with a deal id and those without a click id (null if none)."""
-    return rows.groupBy(*SITE_DAY).agg(
+    return rows.groupBy(*SITE_DAY, *per).agg(
         F.count("deal_id").alias("crm_deals"),
         F.sum(F.when(lacks_click_id(), 1)).alias("deals_without_gclid"),
     )
@@ -100,6 +100,27 @@ def reconcile(
     )
 
 
+def reconcile_day_by_day(
+    crm: DataFrame,
+    analytics: DataFrame,
+    ads: DataFrame,
+    evidence: DataFrame,
+    first_day: date,
+    last_day: date,
+    paid_source: str = PAID_SOURCE,
+) -> DataFrame:
+    """The statistics for a period, each day's ad groups getting their sites from no later day.
+
+    `evidence` decides those sites. It is all analytics rows, or their totals per day and ad group.
+    """
+    in_period = F.col("date").between(first_day, last_day)
+    return compare(
+        crm_totals(paid_site_rows(crm.where(in_period), paid_source)),
+        analytics_totals(analytics.where(in_period)),
+        site_totals_so_far(credited_rows(ads), evidence, first_day, last_day),
+    )
+
+
 def canonical_totals(crm: DataFrame, analytics: DataFrame, ads: DataFrame) -> list[DataFrame]:
     """The three systems' totals, with a site's spellings and mobile mirror counted as one site."""
     paid = site_rows(crm.where(is_paid()), canonical_host(url_host("url")))
@@ -133,11 +154,13 @@ def reconcile_legacy(
     )
 
 
-def all_site_days(crm: DataFrame, analytics: DataFrame, ads: DataFrame) -> DataFrame:
+def all_site_days(
+    crm: DataFrame, analytics: DataFrame, ads: DataFrame, paid_source: str = PAID_SOURCE
+) -> DataFrame:
     """The totals of every site and day that any system knows; null where one has no rows."""
     return side_by_side(
         SITE_DAY,
-        crm_totals(paid_site_rows(crm)),
+        crm_totals(paid_site_rows(crm, paid_source)),
         analytics_totals(analytics),
         ads_totals(ads, analytics),
     )

@@ -5,8 +5,14 @@ import pytest
 from crosstally import Feeds, Warehouse
 from crosstally.plans.alerts.jobs import OUTBOX
 from crosstally.plans.daily import jobs
-from crosstally.plans.ingest.jobs import ANALYTICS, create_analytics_table
-from crosstally.plans.reconciliation.jobs import STATISTICS
+from crosstally.plans.ingest.jobs import (
+    AD_GROUP_HOSTS,
+    ANALYTICS,
+    UNUSABLE_FILES,
+    create_analytics_table,
+    load_responses,
+)
+from crosstally.plans.reconciliation.jobs import STATISTICS, STATISTICS_WITH_RUN
 from crosstally.sources.tables import MissingTableError
 from tests.support.compare import assert_same_rows
 from tests.support.rows import (
@@ -17,6 +23,8 @@ from tests.support.rows import (
     conversion_hit,
     crm_row,
     day,
+    report_body,
+    report_file,
     write_feeds,
 )
 
@@ -59,3 +67,58 @@ def test_a_failed_load_stops_the_digest_but_not_the_volume_check(warehouse, feed
         jobs.run_day(warehouse, feeds, RUN_DATE)
     assert not warehouse.table(STATISTICS).exists()
     assert_same_rows(warehouse.table(OUTBOX).read().select("kind"), [("volume_drop",)])
+
+
+def test_a_morning_run_reads_one_day_of_analytics_also_in_an_older_warehouse(warehouse, feeds):
+    warehouse.table(ANALYTICS).create(feeds.analytics)
+    statistics = jobs.morning_statistics(warehouse, feeds, [DAY])
+    read = {file.split("/")[-2] for file in statistics.inputFiles() if "/analytics/" in file}
+    assert read == {f"date={DAY}"}
+    assert_same_rows(statistics.select("ga_deals", "ads_deals"), [(7, 1.5)])
+
+
+def test_a_backfill_in_any_pieces_equals_the_single_runs(spark, warehouse, tmp_path):
+    sites = ("a.example", "b.example")
+    folder = write_feeds(
+        tmp_path / "moving",
+        crm_export=[crm_row(url=site, date=day(n)) for site in sites for n in range(3)],
+        analytics_history=[analytics_row(date=day(-9), total_events=2)],
+        web_hits=[conversion_hit(date=str(day(n)), hostname="b.example") for n in range(3)],
+        ad_stats=[ad_row(date=day(n)) for n in range(3)],
+        view_registry=[{"view_id": "v1"}],
+    )
+    feeds, one_by_one = Feeds(spark, folder), Warehouse.temporary(spark)
+    for each in (warehouse, one_by_one):
+        create_analytics_table(each, feeds.analytics)
+    for offset in (1, 2, 3):
+        jobs.run_day(one_by_one, feeds, day(offset), keep_history=True)
+    for first, last in ((1, 2), (3, 3), (1, 3), (2, 2)):
+        jobs.backfill(warehouse, feeds, day(first), day(last))
+
+    # The ad group's new site draws level on the second day, and overtakes on the third.
+    credited = warehouse.table(STATISTICS_WITH_RUN).read().where("ads_deals > 0")
+    expected = [("a.example", day(1)), ("a.example", day(2)), ("b.example", day(3))]
+    assert_same_rows(credited.select("hostname", "as_of"), expected)
+    for spec in (ANALYTICS, AD_GROUP_HOSTS, STATISTICS_WITH_RUN):
+        assert_same_rows(warehouse.table(spec).read(), one_by_one.table(spec).read())
+    assert not warehouse.table(OUTBOX).exists()
+
+
+def test_a_rebuild_uses_every_feed_and_doubles_nothing(spark, warehouse, tmp_path):
+    reported = report_body(["20240101", "reported", "1"], ["20240314", "replaced", "1"])
+    folder = write_feeds(
+        tmp_path / "all",
+        crm_export=[crm_row(date=day(-1))],
+        analytics_history=[analytics_row("doubled", date=day(-1))] * 2 + [analytics_row("old")],
+        report_files=[report_file(reported), report_file(None, http_status=500)],
+        web_hits=[conversion_hit("hit"), conversion_hit("outside", date="20240315")],
+        view_registry=[{"view_id": "v1"}],
+    )
+    feeds = Feeds(spark, folder)
+    for _ in range(2):
+        jobs.rebuild(warehouse, feeds, DAY, DAY)
+        load_responses(warehouse, feeds.report_files)
+    actions = warehouse.table(ANALYTICS).read().select("event_action")
+    assert_same_rows(actions, [("doubled",), ("reported",), ("hit",)])
+    assert_same_rows(warehouse.table(STATISTICS).read().select("ga_deals"), [(1,)])
+    assert_same_rows(warehouse.table(UNUSABLE_FILES).read().select("view_id"), [("v1",)])
