@@ -4,6 +4,7 @@ import inspect
 import logging
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import fields
 from datetime import date, datetime
 from functools import partial
 
@@ -13,16 +14,22 @@ from pyspark.sql import functions as F
 from crosstally import Feeds, Warehouse
 from crosstally.catalog import named_queries
 from crosstally.functions.columns import all_of
-from crosstally.functions.dates import days_before, instant
+from crosstally.functions.dates import days_before, instant, parse_day
+from crosstally.operators.joins import stack
 from crosstally.plans.ads.jobs import AD_FIGURES, add_first_reports, merge_restatements
 from crosstally.plans.alerts.jobs import post_digest, post_volume_alert
 from crosstally.plans.alerts.messages import AlertSettings
-from crosstally.plans.crm.jobs import export_unsent_conversions
-from crosstally.plans.daily.jobs import run_day
+from crosstally.plans.crm.jobs import DEALS, export_unsent_conversions, load_batch
+from crosstally.plans.crm.rows import PAID_SOURCE
+from crosstally.plans.daily.jobs import backfill, rebuild, run_day
 from crosstally.plans.estimates.jobs import refresh_deal_sketches, replace_deal_sketches
 from crosstally.plans.ingest import jobs as ingest
 from crosstally.plans.quality import jobs as quality
-from crosstally.plans.reconciliation.jobs import refresh_site_days, replace_statistics
+from crosstally.plans.reconciliation.jobs import (
+    refresh_site_days,
+    replace_history,
+    replace_statistics,
+)
 from crosstally.plans.reconciliation.statistics import reconcile, reconcile_legacy
 from crosstally.plans.reports.jobs import run_saved_requests, run_view_report
 from crosstally.plans.reports.views import ReportRequest
@@ -50,6 +57,11 @@ SINGLE_FEED_STREAMS = {
     "ad-restatements": ad_restatements,
 }
 TWO_FEED_STREAMS = {"hourly-comparison": hourly_comparison, "untracked-changes": untracked_changes}
+ANALYTICS_TABLES = {
+    "loaded": ingest.ANALYTICS,
+    "repaired": quality.REPAIRED_ANALYTICS,
+    "streamed": report_files.STREAMED_ANALYTICS,
+}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -67,22 +79,37 @@ def _init(feeds: Feeds, warehouse: Warehouse, _: Namespace) -> None:
 
 def _daily(feeds: Feeds, warehouse: Warehouse, options: Namespace) -> None:
     """Load and reconcile yesterday, and post the digest and any volume alert."""
-    run_day(warehouse, feeds, options.run_date, _alert_settings(options))
+    choices = options.paid_tag, _conversion(options), options.keep_history
+    run_day(warehouse, feeds, options.run_date, _alert_settings(options), *choices)
+
+
+def _backfill(feeds: Feeds, warehouse: Warehouse, options: Namespace) -> None:
+    """Make up a range of morning runs, keeping the other days' statistics and posting nothing."""
+    runs = options.first_run, options.last_run
+    backfill(warehouse, feeds, *runs, options.paid_tag, _conversion(options))
+
+
+def _rebuild(feeds: Feeds, warehouse: Warehouse, options: Namespace) -> None:
+    """Rebuild analytics and statistics from history, report files and a range of days of hits."""
+    period = options.first_day, options.last_day
+    rebuild(warehouse, feeds, *period, options.paid_tag, _conversion(options))
 
 
 def _load(feeds: Feeds, warehouse: Warehouse, options: Namespace) -> None:
     """Load yesterday's conversions into the analytics table."""
-    ingest.load_yesterday(warehouse, feeds.hits, feeds.views, options.run_date)
+    condition = _conversion(options)
+    ingest.load_yesterday(warehouse, feeds.hits, feeds.views, options.run_date, condition)
 
 
 def _catch_up(feeds: Feeds, warehouse: Warehouse, options: Namespace) -> None:
     """Load every earlier day that the analytics table lacks."""
-    ingest.catch_up(warehouse, feeds.hits, feeds.views, options.run_date)
+    ingest.catch_up(warehouse, feeds.hits, feeds.views, options.run_date, _conversion(options))
 
 
 def _reload(feeds: Feeds, warehouse: Warehouse, options: Namespace) -> None:
     """Load a range of days again, to pick up late hits."""
-    ingest.reload_period(warehouse, feeds.hits, feeds.views, options.first_day, options.last_day)
+    period = options.first_day, options.last_day
+    ingest.reload_period(warehouse, feeds.hits, feeds.views, *period, _conversion(options))
 
 
 def _load_reports(feeds: Feeds, warehouse: Warehouse, _: Namespace) -> None:
@@ -90,14 +117,25 @@ def _load_reports(feeds: Feeds, warehouse: Warehouse, _: Namespace) -> None:
     ingest.load_responses(warehouse, feeds.report_files)
 
 
+def _load_crm(feeds: Feeds, warehouse: Warehouse, _: Namespace) -> None:
+    """Add the CRM export to the stored table as one batch. Running this again adds it again."""
+    load_batch(warehouse, feeds.raw("crm_export"))
+
+
 def _reconcile(feeds: Feeds, warehouse: Warehouse, options: Namespace) -> None:
     """Replace the statistics table with a reconciliation of all days, or refresh it."""
-    analytics = warehouse.table(ingest.ANALYTICS).read()
+    analytics = _analytics(warehouse, options)
     ads = warehouse.table(AD_FIGURES).read() if options.restated else feeds.ads
     if options.since:
-        refresh_site_days(warehouse, _arrivals(feeds, options.since), feeds.crm, analytics, ads)
+        arrivals = _arrivals(feeds, options.since)
+        refresh_site_days(warehouse, arrivals, feeds.crm, analytics, ads, options.paid_tag)
     else:
-        replace_statistics(warehouse, reconcile(feeds.crm, analytics, ads))
+        replace_statistics(warehouse, reconcile(feeds.crm, analytics, ads, None, options.paid_tag))
+
+
+def _revisions(feeds: Feeds, warehouse: Warehouse, options: Namespace) -> None:
+    """Store every version that each site-day's statistics have gone through."""
+    replace_history(warehouse, feeds, _analytics(warehouse, options))
 
 
 def _reconcile_legacy(feeds: Feeds, warehouse: Warehouse, options: Namespace) -> None:
@@ -146,6 +184,11 @@ def _repair(_feeds: Feeds, warehouse: Warehouse, _: Namespace) -> None:
     quality.repair_double_loads(warehouse, warehouse.table(ingest.ANALYTICS).read())
 
 
+def _compact_deals(_feeds: Feeds, warehouse: Warehouse, _: Namespace) -> None:
+    """Fold the stored batches of deal states into one row per deal."""
+    warehouse.table(DEALS).compact()
+
+
 def _sketch_deals(feeds: Feeds, warehouse: Warehouse, options: Namespace) -> None:
     """Store or refresh the daily sketches from which distinct deals are estimated."""
     if options.since:
@@ -205,13 +248,24 @@ def _arrivals(feeds: Feeds, since: datetime) -> DataFrame:
 
 
 def _alert_settings(options: Namespace) -> AlertSettings:
-    return AlertSettings(
-        options.tolerance, options.volume_threshold, options.sender, options.subject
-    )
+    return AlertSettings(*(getattr(options, setting.name) for setting in fields(AlertSettings)))
+
+
+def _analytics(warehouse: Warehouse, options: Namespace) -> DataFrame:
+    chosen = [spec for name, spec in ANALYTICS_TABLES.items() if name in options.analytics]
+    return stack(*(warehouse.table(spec).read() for spec in chosen))
+
+
+def _conversion(options: Namespace) -> Column | None:
+    return _equal(options.conversion) if options.conversion else None
 
 
 def _equal(values: Sequence[tuple[str, str]]) -> Column:
-    return all_of(F.col(name) == value for name, value in values)
+    """A condition on hits. Their `date` is compared as a day, in either spelling."""
+    return all_of(
+        parse_day(name) == parse_day(F.lit(value)) if name == "date" else F.col(name) == value
+        for name, value in values
+    )
 
 
 def _pair(text: str) -> tuple[str, str]:
@@ -247,21 +301,35 @@ def _parser() -> ArgumentParser:
     add_job("init", _init)
     for name, job in {"daily": _daily, "digest": _digest, "check-volume": _check_volume}.items():
         alert = add_job(name, job, "--run-date")
-        alert.add_argument("--tolerance", type=float, default=AlertSettings.tolerance)
-        alert.add_argument("--volume-threshold", type=float, default=AlertSettings.volume_threshold)
-        alert.add_argument("--sender", default=AlertSettings.sender)
-        alert.add_argument("--subject", default=AlertSettings.subject)
+        for setting in fields(AlertSettings):
+            flag, usual = f"--{setting.name.replace('_', '-')}", setting.default
+            alert.add_argument(flag, type=setting.type, default=usual, help=f"default: {usual}")
+    keep = "replace only yesterday in the statistics table"
+    commands.choices["daily"].add_argument("--keep-history", action="store_true", help=keep)
+    add_job("backfill", _backfill, "--first-run", "--last-run")
+    add_job("rebuild", _rebuild, "--first-day", "--last-day")
 
     add_job("load", _load, "--run-date")
     add_job("catch-up", _catch_up, "--run-date")
     add_job("reload", _reload, "--first-day", "--last-day")
     add_job("load-reports", _load_reports)
+    add_job("load-crm", _load_crm)
 
     statistics = add_job("reconcile", _reconcile)
     only_since = "refresh only what the CRM rows exported since this time touch"
     statistics.add_argument("--since", type=datetime.fromisoformat, help=only_since)
     statistics.add_argument("--restated", action="store_true", help="use the corrected ad figures")
     add_job("reconcile-legacy", _reconcile_legacy, "--run-date")
+    for command in (statistics, add_job("revisions", _revisions)):
+        tables = {"choices": ANALYTICS_TABLES, "default": ["loaded"], "nargs": "+"}
+        command.add_argument("--analytics", help="the analytics tables to read together", **tables)
+
+    for name in ("daily", "backfill", "rebuild", "reconcile"):
+        tag = f"the traffic tag of paid CRM rows; default: {PAID_SOURCE}"
+        commands.choices[name].add_argument("--paid-tag", default=PAID_SOURCE, help=tag)
+    for name in ("daily", "backfill", "rebuild", "load", "catch-up", "reload"):
+        purpose = "what makes a hit a paid conversion, in place of the usual category and channel"
+        _add_pairs(commands.choices[name], "--conversion", "COLUMN=VALUE", purpose)
 
     report = add_job("report", _report, "--first-day", "--last-day")
     report.add_argument("--dimensions", nargs="*", default=[], metavar="COLUMN")
@@ -272,6 +340,7 @@ def _parser() -> ArgumentParser:
     add_job("merge-restatements", _merge_restatements)
     add_job("validate", _validate)
     add_job("repair", _repair)
+    add_job("compact-deals", _compact_deals)
     sketches = add_job("sketch-deals", _sketch_deals)
     sketches.add_argument("--since", type=datetime.fromisoformat, help=only_since)
     add_job("export-unsent", _export_unsent)

@@ -7,11 +7,21 @@ from crosstally.catalog import named_queries, stated_sql
 from crosstally.cli import main
 from crosstally.plans.ads.jobs import AD_FIGURES
 from crosstally.plans.alerts.jobs import OUTBOX
-from crosstally.plans.crm.jobs import DEALS
+from crosstally.plans.crm.jobs import CRM, DEALS
 from crosstally.plans.reconciliation.jobs import STATISTICS
 from crosstally.plans.reports.jobs import VIEW_REPORT
 from crosstally.streaming.hourly_comparison import HOURLY_COMPARISON
-from tests.support.compare import assert_matches_sql
+from tests.support.compare import assert_matches_sql, assert_same_rows
+from tests.support.rows import (
+    DAY,
+    analytics_row,
+    conversion_hit,
+    crm_row,
+    day,
+    report_body,
+    report_file,
+    write_feeds,
+)
 
 
 @pytest.fixture
@@ -23,8 +33,8 @@ def small_dir(data_root):
 def run(warehouse, small_dir, spark, monkeypatch):
     monkeypatch.setattr("crosstally.cli.get_session", lambda: spark)
 
-    def command(line):
-        main([*line.split(), "--feeds", small_dir, "--warehouse", warehouse.folder])
+    def command(line, feeds=small_dir):
+        main([*line.split(), "--feeds", feeds, "--warehouse", warehouse.folder])
 
     return command
 
@@ -73,6 +83,9 @@ def test_a_report_takes_its_request_from_the_options(run, warehouse, small_dir):
     [
         (["validate"], "hits_quarantine"),
         (["init", "repair"], "analytics_repaired"),
+        (["init", "revisions"], "statistics_history"),
+        (["rebuild --first-day 2024-03-11 --last-day 2024-03-12"], "statistics"),
+        (["stream-deal-states", "compact-deals"], "deals"),
         (["saved-reports"], "request_answers"),
         (["sketch-deals"], "deal_sketches"),
         (["export-unsent"], "exports/unsent_conversions"),
@@ -99,6 +112,46 @@ def test_corrections_can_be_merged_twice_and_reconciled(run, warehouse, small_di
     assert_matches_sql(warehouse.table(STATISTICS).read(), with_corrections, small_dir)
 
 
+def test_streamed_and_repaired_analytics_reach_the_statistics(run, warehouse, tmp_path):
+    fields = ("ga:date", "ga:hostname", "ga:totalEvents")
+    feeds = write_feeds(
+        tmp_path / "feeds",
+        crm_export=[crm_row()],
+        analytics_history=[analytics_row()] * 2,
+        report_files=[report_file(report_body(["20240314", "a.example", "10"], columns=fields))],
+    )
+    for command in ("init", "repair", "stream-report-files"):
+        run(command, feeds)
+    for tables, total in {"loaded": 2, "repaired": 1, "repaired streamed": 11}.items():
+        run(f"reconcile --analytics {tables}", feeds)
+        assert warehouse.table(STATISTICS).read().first().ga_deals == total
+
+
+def test_history_the_paid_tag_and_the_conversion_are_options(run, warehouse, tmp_path):
+    feeds = write_feeds(
+        tmp_path / "feeds",
+        crm_export=[crm_row(), *(crm_row(utm_source="search", date=day(n)) for n in (-1, 0))],
+        web_hits=[conversion_hit(), conversion_hit(event_category="sale", total_events="5")],
+        view_registry=[{"view_id": "v1"}],
+    )
+    own_words = "--paid-tag search --conversion event_category=sale"
+    run("init", feeds)
+    run(f"backfill --first-run 2024-03-14 --last-run 2024-03-14 {own_words}", feeds)
+    run(f"daily --run-date 2024-03-15 --keep-history {own_words}", feeds)
+    statistics = warehouse.table(STATISTICS).read().select("date", "crm_deals", "ga_deals")
+    assert_same_rows(statistics, [(day(-1), 1, 0), (DAY, 1, 5)])
+
+    period = "--first-day 2024-01-01 --last-day 2024-12-31"
+    run(f"report {period} --metrics total_events --where date=2024-03-14", feeds)
+    assert_same_rows(warehouse.table(VIEW_REPORT).read(), [("v1", 6)])
+
+
+def test_each_bulk_load_adds_its_batch(run, warehouse, tmp_path):
+    for deal in ("d1", "d2"):
+        run("load-crm", write_feeds(tmp_path / deal, crm_export=[crm_row(deal)]))
+    assert_same_rows(warehouse.table(CRM).read().select("deal_id"), [("d1",), ("d2",)])
+
+
 def test_a_stream_works_off_its_feeds_and_stops(run, warehouse, small_dir):
     run("stream-hourly-comparison --since 2024-03-11")
     stored = warehouse.table(HOURLY_COMPARISON).read()
