@@ -6,17 +6,21 @@ smaller chain is solved the state is put back. Nothing is subtracted on the way
 Taksar and Heyman, 1985), so impossible outcomes are exactly 0 and long loops lose no accuracy.
 
 A chain with a bounded number of states is solved in one task. Larger chains are first reduced
-to that size with joins, taking out many rarely visited states per pass.
+to that size with joins. A pass takes out any number of rarely visited states of which no two are
+adjacent or, where a chain is too dense to have many such, a whole block that one task solves.
 """
 
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crosstally.functions.columns import ColumnOrName, as_column
+from crosstally.functions.columns import ColumnOrName, as_column, present
 from crosstally.functions.numbers import total_if
 from crosstally.operators.joins import lookup, stack
+from crosstally.operators.ranking import top_per_group
 from crosstally.sources.scratch import materialize
 
 # Reserved states. Every other state carries a prefix, so no value in the data can pass for one.
@@ -31,6 +35,18 @@ _EDGE = ["chain", "source", "target"]
 _STATE = ["chain", "state"]
 
 
+class _Pass(NamedTuple):
+    """What putting removed states back takes. Each part is a sparse matrix of `weight`s."""
+
+    entering: DataFrame
+    internal: DataFrame
+    # Visits to each removed state before the walk leaves them: from one of them, and from outside.
+    stays: DataFrame
+    stays_from_outside: DataFrame
+    # The chance that a walk from a removed state leaves them for each remaining state.
+    exits: DataFrame
+
+
 def state(value: ColumnOrName) -> Column:
     """The ordinary state that stands for a value from the data."""
     return F.concat(F.lit(_PREFIX), value)
@@ -50,15 +66,14 @@ def goal_chances(steps: DataFrame, max_states_per_task: int = MAX_STATES_PER_TAS
     edges = materialize(_edges(steps))
     passes = []
     while not (oversized := _oversized_chains(edges, max_states_per_task)).isEmpty():
-        removed = materialize(_states_to_remove(lookup(edges, oversized, ["chain"], "left_semi")))
-        detours = materialize(_detours(edges, removed))
-        edges = materialize(_reroute(edges, removed, detours))
-        passes.append((removed, detours))
+        removed = materialize(_states_to_remove(edges, oversized, max_states_per_task // 2))
+        edges, record = _remove(edges, removed)
+        passes.append(record)
 
     visits = _solve_in_tasks(edges)
-    for removed, detours in reversed(passes):
-        visits = _put_back(materialize(visits), removed, detours)
-    return _chances(materialize(visits))
+    for record in reversed(passes):
+        visits = _put_back(materialize(visits), record)
+    return _chances(materialize(visits.withColumnRenamed("weight", "visits")))
 
 
 def _is_ordinary(name: str) -> Column:
@@ -70,12 +85,23 @@ def _edge(source: ColumnOrName, target: ColumnOrName, weight: ColumnOrName) -> C
     return F.struct(*(as_column(field).alias(name) for name, field in fields.items()))
 
 
-def _summed(edges: DataFrame, name: str) -> DataFrame:
-    return edges.groupBy(*_EDGE).agg(F.sum("weight").alias(name))
+def _summed(*matrices: DataFrame) -> DataFrame:
+    return stack(*matrices).groupBy(*_EDGE).agg(F.sum("weight").alias("weight"))
+
+
+def _paths(first: DataFrame, second: DataFrame) -> DataFrame:
+    """Every way from a `source` by way of a `state` to a `target`, with both weights."""
+    onward = second.toDF("chain", "state", "target", "second")
+    return first.toDF("chain", "source", "state", "first").join(onward, _STATE)
+
+
+def _product(first: DataFrame, second: DataFrame) -> DataFrame:
+    """The terms of a matrix product, still to be summed."""
+    return _paths(first, second).select(*_EDGE, (F.col("first") * F.col("second")).alias("weight"))
 
 
 def _edges(steps: DataFrame) -> DataFrame:
-    """The `chance` of each step.
+    """The chance of each step, as its `weight`.
 
     Solving yields N[target, source] for every edge. Edges with a chance of 0 are added for the
     entries needed in the end: N[state, state], N[state, GOAL] and N[START, state]. One to FAILURE
@@ -88,71 +114,100 @@ def _edges(steps: DataFrame) -> DataFrame:
         edges += [_edge(source, target, F.lit(0.0)) for source, target in pairs]
     edges.append(_edge(F.lit(GOAL), F.lit(START), F.lit(0.0)))
     with_totals = lookup(steps, leaving, ["chain", "source"])
-    return _summed(with_totals.select("chain", F.inline(F.array(*edges))), "chance")
+    return _summed(with_totals.select("chain", F.inline(F.array(*edges))))
 
 
 def _oversized_chains(edges: DataFrame, max_states: int) -> DataFrame:
     states = edges.where((F.col("source") == F.col("target")) & _is_ordinary("source"))
-    return states.groupBy("chain").count().where(F.col("count") > max_states).select("chain")
+    sizes = states.groupBy("chain").agg((F.count("*") - max_states).alias("excess"))
+    return sizes.where(F.col("excess") > 0)
 
 
-def _states_to_remove(edges: DataFrame) -> DataFrame:
-    """States with fewer edges than all their neighbours, so that no two of them are adjacent.
+def _states_to_remove(edges: DataFrame, oversized: DataFrame, block_size: int) -> DataFrame:
+    """The states with fewer edges than all their neighbours, so that no two of them are adjacent.
 
-    `leaving` is the chance of moving on from the state in one step.
+    If a chain has fewer of those than a block would take, its states with the fewest edges are
+    chosen instead, and marked `in_block`.
     """
-    moves = edges.where(F.col("source") != F.col("target"))
-    both_ways = F.array(_edge("source", "target", "chance"), _edge("target", "source", F.lit(0.0)))
+    moves = lookup(edges, oversized, ["chain"], "left_semi").where("source != target")
+    both_ways = F.array(_edge("source", "target", "weight"), _edge("target", "source", "weight"))
     ends = moves.select("chain", F.inline(both_ways)).where(_is_ordinary("source"))
-    ends = ends.toDF("chain", "state", "neighbour", "chance")
-    states = ends.groupBy(*_STATE).agg(
-        F.sum("chance").alias("leaving"),
-        F.struct(F.count("*"), F.xxhash64("state"), "state").alias("cost"),
-    )
-    costs = states.select("chain", F.col("state").alias("neighbour"), "cost")
-    rivals = lookup(ends, costs, ["chain", "neighbour"])
+    ends = ends.toDF("chain", "state", "neighbour", "weight")
+    cost = F.struct(F.count("*"), F.xxhash64("state"), "state").alias("cost")
+    states = materialize(ends.groupBy(*_STATE).agg(cost))
+    rivals = lookup(ends, states.withColumnRenamed("state", "neighbour"), ["chain", "neighbour"])
     cheapest_rival = rivals.groupBy(*_STATE).agg(F.min("cost").alias("rival"))
-    return (
-        states.join(cheapest_rival, _STATE)
-        .where(F.col("rival").isNull() | (F.col("cost") < F.col("rival")))
-        .select(*_STATE, "leaving")
-        .withColumn("stays", F.coalesce(F.try_divide(F.lit(1), "leaving"), F.lit(1.0)))
-    )
-
+    is_cheapest = F.col("rival").isNull() | (F.col("cost") < F.col("rival"))
+    apart = states.join(cheapest_rival, _STATE).where(is_cheapest)
 
-def _detours(edges: DataFrame, removed: DataFrame) -> DataFrame:
-    """Every way from a `source` through a removed `state` to a `target`."""
-    moves = edges.where(F.col("source") != F.col("target"))
-    entering = lookup(moves.toDF("chain", "source", "state", "enters"), removed, _STATE, "inner")
-    ways = entering.join(moves.toDF("chain", "state", "target", "chance"), _STATE)
-    if_stuck = (F.col("target") == FAILURE).cast("double")
-    exits = F.coalesce(F.try_divide("chance", "leaving"), if_stuck)
-    return ways.select(*_EDGE, "state", "enters", "stays", exits.alias("exits"))
+    counted = apart.groupBy("chain").count().join(oversized, "chain")
+    dense = counted.where(F.col("count") < F.least("excess", F.lit(block_size)))
+    candidates = lookup(states, dense, ["chain"], "inner")
+    blocks = top_per_group(candidates, ["chain"], ["cost"], block_size)
+    return stack(
+        lookup(apart, dense, ["chain"], "left_anti").withColumn("in_block", F.lit(False)),
+        blocks.where(F.col("place") <= F.col("excess")).withColumn("in_block", F.lit(True)),
+    ).select(*_STATE, "in_block")
 
 
-def _reroute(edges: DataFrame, removed: DataFrame, detours: DataFrame) -> DataFrame:
+def _remove(edges: DataFrame, removed: DataFrame) -> tuple[DataFrame, _Pass]:
+    """The edges with all traffic rerouted around the removed states."""
     for end in ("source", "target"):
-        gone = removed.select("chain", F.col("state").alias(end))
-        edges = lookup(edges, gone, ["chain", end], "left_anti")
-    shortcuts = detours.select(*_EDGE, (F.col("enters") * F.col("exits")).alias("weight"))
-    return _summed(stack(edges.withColumnRenamed("chance", "weight"), shortcuts), "chance")
+        edges = lookup(edges, removed.toDF("chain", end, f"{end}_in_block"), ["chain", end])
+    edges = materialize(edges)
+    from_inside, to_inside = present("source_in_block"), present("target_in_block")
+
+    def part(condition: Column) -> DataFrame:
+        return edges.where(condition).select(*_EDGE, "weight")
+
+    outside_as_one = F.when(to_inside, F.col("target")).otherwise(FAILURE)
+    own = edges.where(from_inside).withColumn("target", outside_as_one)
+    inside = stack(
+        _solve_in_tasks(_summed(own.where("source_in_block")), as_block=True),
+        _solve_single_states(own.where(~F.col("source_in_block"))),
+    )
+    inside = materialize(inside)
+    stays, stuck = inside.where(_is_ordinary("target")), inside.where(~_is_ordinary("target"))
+
+    entering, internal = part(~from_inside & to_inside), part(from_inside & to_inside)
+    exits = materialize(_summed(_product(stays, part(from_inside & ~to_inside)), stuck))
+    rerouted = materialize(_summed(part(~from_inside & ~to_inside), _product(entering, exits)))
+    return rerouted, _Pass(entering, internal, stays, _summed(_product(entering, stays)), exits)
 
 
-def _put_back(visits: DataFrame, removed: DataFrame, detours: DataFrame) -> DataFrame:
+def _put_back(visits: DataFrame, removed: _Pass) -> DataFrame:
     """Extend a solution to the edges of the states that one pass took out."""
-    enters, stays, exits, returns = (F.col(name) for name in ("enters", "stays", "exits", "visits"))
-    shares = F.array(
-        _edge("source", "state", exits * returns),
-        _edge("state", "target", returns * enters * stays),
-        _edge("state", "state", exits * returns * enters * stays),
-    )
-    around = lookup(detours, visits, _EDGE, "inner").select("chain", F.inline(shares))
-    first_stay = removed.select("chain", F.inline(F.array(_edge("state", "state", "stays"))))
-    return stack(visits, _summed(stack(around, first_stay), "visits"))
+
+    def around(paths: DataFrame, known: DataFrame, ends: list[str], factor: str) -> DataFrame:
+        term = (F.col(factor) * F.col("weight")).alias("weight")
+        terms = lookup(paths, known, _EDGE, "inner").select("chain", *ends, term)
+        return terms.toDF(*_EDGE, "weight")
+
+    def for_edges_in(edges: DataFrame, known: DataFrame) -> DataFrame:
+        return around(_paths(edges, removed.exits), known, ["source", "state"], "second")
+
+    through = _paths(removed.stays_from_outside, removed.exits)
+    outward = materialize(_summed(around(through, visits, ["state", "target"], "first")))
+    reversed_stays = removed.stays.toDF("chain", "target", "source", "weight")
+    before_leaving = lookup(reversed_stays, removed.internal.drop("weight"), _EDGE, "left_semi")
+    inward = for_edges_in(removed.entering, visits), for_edges_in(removed.internal, outward)
+    return stack(visits, outward, _summed(*inward, before_leaving))
 
 
-def _solve_in_tasks(edges: DataFrame) -> DataFrame:
-    """`visits`, which is N[target, source], for every edge of chains that are small enough."""
+def _solve_single_states(edges: DataFrame) -> DataFrame:
+    """What `_solve_in_tasks` gives for a block, where each state is a block of its own."""
+    leaving = _summed(edges.where(F.col("target") == FAILURE))
+    stays = _edge("source", "source", F.coalesce(F.try_divide(F.lit(1), "weight"), F.lit(1.0)))
+    stuck = _edge("source", "target", (F.col("weight") == 0).cast("double"))
+    return leaving.select("chain", F.inline(F.array(stays, stuck)))
+
+
+def _solve_in_tasks(edges: DataFrame, as_block: bool = False) -> DataFrame:
+    """N[target, source] as the `weight` of every edge, for chains that are small enough.
+
+    With `as_block` it is N[source, target] instead, for all ordinary states that edges lead to,
+    and towards FAILURE the chance of getting stuck among them.
+    """
 
     def solve(chain: pa.Table) -> pa.Table:
         names = pa.concat_arrays(chain["source"].chunks + chain["target"].chunks)
@@ -160,12 +215,12 @@ def _solve_in_tasks(edges: DataFrame) -> DataFrame:
         sources, targets = states.indices.to_numpy().reshape(2, -1)
         size = len(states.dictionary)
         chance, visits = np.zeros((size, size)), np.zeros((size, size))
-        ends, stays = np.zeros(size), np.zeros(size)
-        chance[sources, targets] = chain["chance"].to_numpy()
+        ends, stays, is_last_stop = np.zeros(size), np.zeros(size), np.zeros(size, bool)
+        chance[sources, targets] = chain["weight"].to_numpy()
 
         for last in reversed(range(size)):
             if not chance[last, :last].any() and not ends[last]:
-                ends[last] = 1.0
+                ends[last], is_last_stop[last] = 1.0, True
             stays[last] = 1 / (chance[last, :last].sum() + ends[last])
             chance[last, :last] *= stays[last]
             chance[:last, :last] += np.outer(chance[:last, last], chance[last, :last])
@@ -175,10 +230,22 @@ def _solve_in_tasks(edges: DataFrame) -> DataFrame:
             visits[last, :last] = chance[last, :last] @ visits[:last, :last]
             visits[:last, last] = visits[:last, :last] @ chance[:last, last] * stays[last]
             visits[last, last] = stays[last] + chance[last, :last] @ visits[:last, last]
-        return chain.drop_columns("chance").append_column("visits", [visits[targets, sources]])
-
-    schema = edges.withColumnRenamed("chance", "visits").schema
-    return edges.groupBy("chain").applyInArrow(solve, schema)
+        if not as_block:
+            return chain.drop_columns("weight").append_column("weight", [visits[targets, sources]])
+
+        outside = states.dictionary.index(FAILURE).as_py()
+        is_last_stop[outside] = False
+        visits[:, outside] = visits[:, is_last_stop].sum(axis=1)
+        leads_to = np.zeros((size, size), bool)
+        leads_to[sources, targets] = True
+        for via in range(size):
+            leads_to[leads_to[:, via]] |= leads_to[via]
+        sources, targets = np.nonzero(leads_to)
+        both_ends = states.dictionary.take(sources), states.dictionary.take(targets)
+        columns = [pa.repeat(chain["chain"][0], len(sources)), *both_ends, visits[leads_to]]
+        return pa.table(columns, names=chain.column_names)
+
+    return edges.groupBy("chain").applyInArrow(solve, edges.schema.toNullable())
 
 
 def _chances(visits: DataFrame) -> DataFrame:

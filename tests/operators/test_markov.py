@@ -1,8 +1,11 @@
 import random
 from collections import Counter
+from itertools import product
+from unittest.mock import patch
 
 import pytest
 
+from crosstally.operators import markov
 from crosstally.operators.markov import FAILURE, GOAL, START, goal_chances
 from tests.support.compare import assert_same_rows
 from tests.support.graphs import reach_chances
@@ -27,16 +30,30 @@ CHAINS = {f"random {seed}": random_chain(seed) for seed in range(25)} | {
 }
 
 
-@pytest.mark.parametrize("max_states_per_task", [2, 100])
+@pytest.mark.parametrize("max_states_per_task", [2, 4, 100])
 def test_chances_equal_a_long_walk_whether_reduced_by_joins_or_not(rows, max_states_per_task):
+    assert_equal_to_a_long_walk(rows, CHAINS, max_states_per_task)
+
+
+def test_a_dense_chain_loses_a_block_of_states_per_pass(rows):
+    draw, states = random.Random(0), [f":{number}" for number in range(14)]
+    dense = Counter({step: draw.randint(1, 9) for step in product(states, [*states, FAILURE])})
+    dense.update([(START, ":0"), (":3", GOAL), (":9", GOAL)])
+    trap = Counter([(":0", ":x"), (":x", ":y"), (":y", ":x")])
+    with patch.object(markov, "_remove", wraps=markov._remove) as passes:
+        assert_equal_to_a_long_walk(rows, {"dense": dense, "with a trap": dense + trap}, 8)
+    assert passes.call_count == 2
+
+
+def assert_equal_to_a_long_walk(rows, chains, max_states_per_task):
     expected = []
-    for chain, steps in CHAINS.items():
+    for chain, steps in chains.items():
         chances = reach_chances(steps, GOAL)
         for state in chances.keys() - {START, GOAL, FAILURE}:
             avoiding = reach_chances(steps, GOAL, avoiding=state).get(START, 0.0)
             expected.append((chain, state[1:], chances[state], chances.get(START, 0.0), avoiding))
 
-    records = [(chain, *step, n) for chain, steps in CHAINS.items() for step, n in steps.items()]
+    records = [(chain, *step, n) for chain, steps in chains.items() for step, n in steps.items()]
     found = goal_chances(rows.of(STEPS, records), max_states_per_task).collect()
     assert_same_rows(found, expected)
 
