@@ -31,7 +31,7 @@ from crosstally.llm.windows import Block
 WINDOW_WORDS = 20
 BLOCK_BYTES = 8 * 2**20
 
-_MESSAGES = "task int, sender int, payload binary"
+_MESSAGES = "number int, sender int, payload binary"
 _RESULT = (
     "doc_id bigint, n_words bigint, n_removed bigint,"
     " removed array<struct<start: bigint, length: bigint>>, text string"
@@ -63,22 +63,23 @@ def remove_repeated_passages(
         raise ValueError("A window has one word at least")
     texts = documents.select(F.col("doc_id").cast("bigint"), or_empty("text").alias("text"))
     n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    n_tasks = max(shuffle_tasks(texts), n_bytes // block_bytes + 1)
-    steps = _Steps(window_words, n_tasks, counters_per_key)
+    n_tasks = shuffle_tasks(texts)
+    n_blocks = n_tasks * (n_bytes // (n_tasks * block_bytes) + 1)
+    steps = _Steps(window_words, n_blocks, counters_per_key)
 
-    def by_task(rows: DataFrame) -> GroupedData:
-        return rows.repartitionById(n_tasks, "task").groupBy("task")
+    def by_number(rows: DataFrame) -> GroupedData:
+        return rows.repartitionById(n_tasks, "number").groupBy("number")
 
     def blocks() -> GroupedData:
         # Fresh aliases let Spark tell the three uses of the texts apart.
         columns = [F.col(name).alias(name) for name in texts.columns]
-        return by_task(texts.select(*columns, F.pmod(F.hash("*"), n_tasks).alias("task")))
+        return by_number(texts.select(*columns, F.pmod(F.hash("*"), n_blocks).alias("number")))
 
     def in_shards(step: Callable, messages: DataFrame) -> DataFrame:
-        return by_task(messages).applyInArrow(lambda inbox: step(inbox), _MESSAGES)
+        return by_number(messages).applyInArrow(lambda inbox: step(inbox), _MESSAGES)
 
     def in_blocks(step: Callable, messages: DataFrame, schema: str) -> DataFrame:
-        both = blocks().cogroup(by_task(messages))
+        both = blocks().cogroup(by_number(messages))
         return both.applyInArrow(lambda rows, inbox: step(rows, inbox), schema)
 
     sketches = blocks().applyInArrow(lambda rows: steps.sketch(rows), _MESSAGES)
@@ -123,8 +124,8 @@ class _Steps:
         shards = self._addresses(first["high"]) >> 32
         by_shard = np.argsort(shards, kind="stable")
         open_cases = _send(documents, shards[by_shard], first[by_shard])
-        # Repeats within the block need no shard. They come back through its own task number.
-        settled = _send(documents, np.full(len(later), _task_of(documents)), later["window"])
+        # Repeats within the block are settled. The shard with its number just hands them back.
+        settled = _send(documents, np.full(len(later), _number_of(documents)), later["window"])
         is_settled = np.repeat([False, True], [len(open_cases), len(settled)])
         return pa.concat_tables([open_cases, settled]).append_column("is_settled", [is_settled])
 
@@ -151,8 +152,8 @@ def _is_earliest(found: np.ndarray) -> np.ndarray:
     return is_first
 
 
-def _task_of(rows: pa.Table) -> int:
-    return rows["task"][0].as_py()
+def _number_of(rows: pa.Table) -> int:
+    return rows["number"][0].as_py()
 
 
 def _send(
@@ -161,8 +162,8 @@ def _send(
     """One message for each run of values with the same receiver."""
     runs = list(runs_of(receivers))
     columns = {
-        "task": pa.array([int(receivers[run.start]) for run in runs], pa.int32()),
-        "sender": np.full(len(runs), _task_of(own_rows), np.int32),
+        "number": pa.array([int(receivers[run.start]) for run in runs], pa.int32()),
+        "sender": np.full(len(runs), _number_of(own_rows), np.int32),
         "payload": pa.array([pack(values[run]).tobytes() for run in runs], pa.binary()),
     }
     return pa.table(columns)
