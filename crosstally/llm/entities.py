@@ -93,10 +93,10 @@ _SHAPES: list[tuple[str, str, Callable[[str], str | None]]] = [
 ]
 _DETECTORS = [(kind, re.compile(shape), read) for kind, shape, read in _SHAPES]
 
-_NAME = r"(?:\p{Lu}['’])?\p{Lu}\p{Ll}++(?:-?\p{Lu}\p{Ll}++)*+"
+_NAME = r"(?:\p{Lu}['’])?\p{Lu}\p{Ll}++(?:-?\p{Lu}\p{Ll}++){0,3}+"
 _ANY_NAME = regex.compile(rf"\b{_NAME}\b")
 _PERSON = regex.compile(
-    rf"\b(?:(?P<title>{_TITLE})\.? (?:(?:{_TITLE})\.? )*+(?:(?P<given>{_NAME}) )?"
+    rf"\b(?:(?P<title>{_TITLE})\.? (?:(?:{_TITLE})\.? ){{0,3}}+(?:(?P<given>{_NAME}) )?"
     rf"|(?:(?P<given>{_GIVEN_NAME}) ){{1,3}}(?:\p{{Lu}}\. )?)(?P<surname>{_NAME})\b"
 )
 
