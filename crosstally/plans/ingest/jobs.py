@@ -152,7 +152,7 @@ def load_responses(warehouse: Warehouse, files: DataFrame) -> DataFrame:
 
     loaded = responses.loadable_rows(rows, keep=["file_id"])
     days = {day for (day,) in analytics.partitions_of(loaded)}
-    analytics.load_new(loaded, ["file_id"], days)
+    analytics.load_new(loaded, ["file_id", "date"], days)
     if seen.exists():
         days |= _take_out(analytics, seen.read().join(newly_skipped, responses.REPORT, "left_semi"))
     _store_host_totals(warehouse, analytics.read_partitions(days), sorted(days))

@@ -8,7 +8,8 @@ WITH valid_json AS (
 )
 SELECT *, coalesce(
     http_status = 200
-    AND json_type(report, '$.columns') = 'ARRAY' AND list_count(field_names) = len(field_names)
+    AND json_type(report, '$.columns') = 'ARRAY'
+    AND list_has_all(['VARCHAR'], json_type(report, '$.columns[*]'))
     AND json_type(report, '$.rows') = 'ARRAY'
     AND len(list_filter(report_rows, lambda r: json_type(r) = 'ARRAY')) = len(report_rows),
     false

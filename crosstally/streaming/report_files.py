@@ -30,5 +30,5 @@ def _apply(warehouse: Warehouse, files: DataFrame) -> None:
     analytics = warehouse.table(replace(ANALYTICS_WITH_FILE, name=STREAMED_ANALYTICS.name))
     with cached(responses.parse_responses(files)) as parsed:
         rows = responses.loadable_rows(responses.report_rows(parsed), keep=["file_id"])
-        analytics.load_new(rows, ["file_id"], analytics.partitions_of(rows))
+        analytics.load_new(rows, ["file_id", "date"], analytics.partitions_of(rows))
         warehouse.table(UNUSABLE_FILES).load_new(responses.unusable_files(parsed), ["file_id"])
