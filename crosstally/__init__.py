@@ -4,4 +4,4 @@ from crosstally.sources.feeds import Feeds
 from crosstally.sources.warehouse import Warehouse
 
 __all__ = ["Feeds", "Warehouse"]
-__version__ = "0.1.0"
+__version__ = "0.2.0"
