@@ -46,6 +46,11 @@ class BloomFilter:
             bitmap[number * _BITMAP_BYTES : (number + 1) * _BITMAP_BYTES] = filled
         return cls(bytes(bitmap[:n_bytes]), n_hashes, seed)
 
+    @classmethod
+    def of_any_size(cls, keys: DataFrame, max_bytes: int = MAX_BYTES) -> "BloomFilter":
+        """A filter with a byte per key up to `max_bytes`. Beyond, it admits ever more others."""
+        return cls.of(keys, min(keys.count() + 1, max_bytes), n_hashes=3, seed=0)
+
     def admits(self, key: Column) -> Column:
         """True for all of the filter's keys, and for a few others."""
 

@@ -1,7 +1,8 @@
 """Learning from labelled documents which texts are worth training on.
 
 A score depends on nothing but the statistics of the text. All labelled rows are used, and only
-their statistics are shuffled, never the texts.
+their statistics are shuffled, never the texts. A Bloom filter of their ids spares measuring the
+unlabelled texts for that.
 """
 
 from dataclasses import dataclass
@@ -10,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crosstally.functions.columns import ColumnOrName, as_column, holds
+from crosstally.llm.bloom import BloomFilter
 from crosstally.llm.discriminant import SHRINKAGE, Discriminant, fit_discriminant
 from crosstally.llm.text_statistics import STATISTICS, text_statistics
 from crosstally.operators.joins import lookup
@@ -35,8 +37,11 @@ class QualityClassifier:
         and a repeated document counts again. With no bad example every text scores 1, and with
         only bad ones 0.
         """
+        as_key = F.col("doc_id").cast("bigint")
         label_by_id = labels.groupBy("doc_id").agg(F.min("quality").alias("label"))
-        measured = documents.select("doc_id", text_statistics("text").alias("features"))
+        labelled = BloomFilter.of_any_size(labels.select(as_key.alias("key")))
+        candidates = documents.where(labelled.admits(as_key))
+        measured = candidates.select("doc_id", text_statistics("text").alias("features"))
         examples = lookup(measured, label_by_id, ["doc_id"], "inner")
         return cls(fit_discriminant(examples, len(STATISTICS), shrinkage))
 
