@@ -46,9 +46,17 @@ def count_words(text: ColumnOrName) -> Column:
     return F.size(words_of(text)).cast("bigint")
 
 
-def document_key(*more: str) -> Column:
-    """A join key for documents that is never null, and that only repeated rows share."""
-    return F.struct("doc_id", F.xxhash64("text").alias("digest"), *more)
+def document_key(with_source: bool = False) -> Column:
+    """A join key for documents that is never null, and that only repeated rows share.
+
+    Keys sort by id, null last. Their type is the one they have when read back from Parquet, as a
+    cast between the two would make a join shuffle the texts again.
+    """
+    fields = {"no_id: boolean": F.isnull("doc_id"), "doc_id: bigint": "doc_id"}
+    fields["digest: bigint"] = F.xxhash64("text", F.isnull("text"))
+    if with_source:
+        fields["source: string"] = "source"
+    return F.struct(*fields.values()).cast(f"struct<{', '.join(fields)}>")
 
 
 def shuffle_tasks(rows: DataFrame) -> int:

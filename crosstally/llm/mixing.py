@@ -59,7 +59,7 @@ class Mix:
             .agg(F.min(F.struct("slot", "offset")).alias("at"), F.sum("length").alias("taken"))
             .where(2 * F.col("taken") >= F.col("size"))
         )
-        rows = documents.select(document_key("source").alias("key"), F.struct("*").alias("row"))
+        rows = documents.select(_key(), F.struct("*").alias("row"))
         distinct_rows = top_per_group(rows, ["key"], ["key"], 1)
         return distinct_rows.join(uses, "key").orderBy("at").select("row.*")
 
@@ -81,7 +81,7 @@ def plan_mix(
     documents of their own. A long text spans several blocks. No rows give an empty plan.
     """
     counted = (
-        documents.groupBy(document_key("source").alias("key"), count_words("text").alias("size"))
+        documents.groupBy(_key(), count_words("text").alias("size"))
         .agg(F.count("*").alias("n_copies"))
         .withColumn("source", F.col("key.source"))
     )
@@ -120,6 +120,10 @@ def source_targets(
     return levelled.select("source", "weight", "source_size", target.alias("target"))
 
 
+def _key() -> Column:
+    return document_key(with_source=True).alias("key")
+
+
 def _weight(weights: Weights) -> Column:
     values = list(weights.values() if isinstance(weights, Mapping) else weights)
     if not values or min(values) < 0:

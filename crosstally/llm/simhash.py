@@ -79,7 +79,7 @@ def drop_near_duplicates(
 
     Exactly one row of a group stays, also if rows or ids are repeated. Null ids come last.
     """
-    key = F.struct(F.isnull("doc_id").alias("last"), document_key().alias("document")).alias("key")
+    key = document_key().alias("key")
     marked = materialize(documents.select(key, simhash("text", shingle_words).alias("fingerprint")))
     leaders = _group_leaders(marked, "key", max_distance).select(F.col("leader").alias("key"))
     rows = top_per_group(documents.select(key, F.struct("*").alias("row")), ["key"], ["key"], 1)

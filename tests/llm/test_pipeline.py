@@ -3,10 +3,11 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
-from crosstally.llm.corpus import DOCUMENTS
+from crosstally.llm.corpus import DOCUMENTS, read_table
 from crosstally.sources.scratch import materialize
 from tests.llm.texts import ODD_TEXTS, junk, prose
 from tests.support.compare import assert_same_rows
+from tests.support.plans import NEVER_BROADCAST, planned
 
 # Made up for the test.
 ADDRESS = "jo.doe@example.com"
@@ -66,6 +67,13 @@ def test_every_use_of_a_document_is_packed_whole(results):
     assert sum(piece.length for piece in results[4]) == sum(piece.doc_tokens for piece in firsts)
 
 
+@pytest.mark.parametrize("stage", [corpus_pipeline.keep_one_of_each, corpus_pipeline.mix_sources])
+def test_texts_are_shuffled_only_once_to_meet_a_decision(spark, sample_dir, configure, stage):
+    configure(NEVER_BROADCAST)
+    plan = planned(stage(spark, read_table(spark, sample_dir, "documents"), sample_dir))
+    assert plan[plan.index("Join") : plan.index("FileScan")].count("Exchange") == 1
+
+
 def test_no_documents_give_no_sequences(spark, table, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(table, tmp_path, [], [])).collect() == []
 
