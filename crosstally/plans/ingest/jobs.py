@@ -153,8 +153,10 @@ def load_responses(warehouse: Warehouse, files: DataFrame) -> DataFrame:
     loaded = responses.loadable_rows(rows, keep=["file_id"])
     days = {day for (day,) in analytics.partitions_of(loaded)}
     analytics.load_new(loaded, ["file_id", "date"], days)
-    if seen.exists():
-        days |= _take_out(analytics, seen.read().join(newly_skipped, responses.REPORT, "left_semi"))
+    # A run that stopped may have stored rows of files that are not recorded as seen.
+    known = _as_seen(parsed, responses.loadable_rows(responses.report_rows(parsed), ["file_id"]))
+    known = stack(known, seen.read()) if seen.exists() else known
+    days |= _take_out(analytics, known.join(newly_skipped, responses.REPORT, "left_semi"))
     _store_host_totals(warehouse, analytics.read_partitions(days), sorted(days))
     seen.load(_as_seen(parsed, loaded))
     return loaded.drop("file_id")
@@ -200,10 +202,11 @@ def _as_seen(parsed: DataFrame, loaded: DataFrame) -> DataFrame:
 
 
 def _take_out(analytics: Table, files: DataFrame) -> set[date]:
-    """Remove the rows that came from some seen files, and return the days that had any."""
+    """Remove any rows that came from the files, and return the `days` that these could be in."""
     dated = files.select(F.explode("days").alias("date"))
     days = {day for (day,) in analytics.partitions_of(dated)}
-    if days:
-        others = analytics.read_partitions(days).join(files, "file_id", "left_anti")
-        analytics.replace_partitions(others, days)
+    stored = analytics.read_partitions(days).join(files, "file_id", "left_semi")
+    if affected := analytics.partitions_of(stored):
+        others = analytics.read_partitions(affected).join(files, "file_id", "left_anti")
+        analytics.replace_partitions(others, affected)
     return days

@@ -150,6 +150,15 @@ def test_a_stopped_load_adds_no_file_twice_and_scans_no_other_days(warehouse, an
     assert_same_rows(brief(analytics.read()), [*HISTORY, (DAY, "a", 1)])
 
 
+def test_half_a_report_from_a_stopped_load_is_taken_out_too(warehouse, analytics, rows):
+    half = report_file(report_body(["20240314", "half", "1"]))
+    with patch.object(jobs, "_as_seen", side_effect=OSError("stopped")), pytest.raises(OSError):
+        jobs.load_responses(warehouse, rows.files(half))
+    assert analytics.read().count() == len(HISTORY) + 1
+    jobs.load_responses(warehouse, rows.files(half, report_file(None, http_status=500)))
+    assert_same_rows(brief(analytics.read()), HISTORY)
+
+
 def test_the_first_and_last_days_of_the_calendar_are_loaded(warehouse, analytics, rows, registry):
     hits = rows.hits(conversion_hit("hit", date="00010101"), conversion_hit(date="99991231"))
     files = rows.files(report_file(report_body(["9999-12-31", "file", "1"])))
