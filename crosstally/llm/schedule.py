@@ -14,6 +14,7 @@ from math import gcd, sqrt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from crosstally.functions.numbers import total
 from crosstally.llm.corpus import shuffle_tasks
 from crosstally.llm.offsets import with_offsets
 
@@ -48,11 +49,13 @@ def schedule_slots(quotas: DataFrame) -> DataFrame:
     `quotas` has one row per `source`, with its `n_blocks`. Slots are made and ranked in parallel,
     whatever share of them one source has.
     """
-    n_slots = quotas.agg(F.sum("n_blocks")).first()[0] or 0
+    n_slots, n_sources = quotas.agg(total("n_blocks"), F.count("*")).first()
     n_tasks = shuffle_tasks(quotas)
+    # With a band per source at least, a point is tried against about two stretches on average.
+    n_bands = max(n_tasks * BANDS_PER_TASK, n_sources)
 
     def band_of(position: Column) -> Column:
-        return F.floor(position / (n_slots // (n_tasks * BANDS_PER_TASK) + 1))
+        return F.floor(position / (n_slots // n_bands + 1))
 
     end = F.sum("n_blocks").over(Window.orderBy(F.asc_nulls_last("source")))
     stretches = (

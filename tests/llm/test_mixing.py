@@ -63,6 +63,14 @@ def test_every_prefix_of_the_schedule_has_each_source_near_its_share(spark):
     assert seen == Counter(quotas)
 
 
+def test_thousands_of_small_sources_get_their_slots_beside_a_large_one(spark):
+    quotas = {"large": 2000} | {f"site {n}": 1 + n % 2 for n in range(3000)}
+    rows = spark.createDataFrame(list(quotas.items()), "source string, n_blocks bigint")
+    slots = schedule_slots(rows).collect()
+    assert sorted(row.slot for row in slots) == list(range(6500))
+    assert Counter(row.source for row in slots) == quotas
+
+
 def test_odd_and_repeated_rows_meet_their_capped_targets(mix):
     assert_on_target(mix.words_taken().collect(), ROWS)
 
