@@ -14,16 +14,17 @@ from crosstally.llm.names import GIVEN_NAMES, GROUP_OF_NAME, TITLES, stem_of
 
 _TITLE = "|".join(TITLES)
 _GIVEN_NAME = "|".join(name for names in GIVEN_NAMES.values() for name in names)
+_PHONE_LABEL = r"\b(?i:fax|mobile|phone|tel|telefon|telephone)[.: ]{1,3}"
 # What a text must have to mention an entity of each kind. These are much quicker to look for.
 _CUES = {
     "email": "@",
-    "secret": "[=:_]|AKIA|ASIA|sk-",
+    "secret": "[=:_]|AKIA|ASIA|AIza|sk-|xox|eyJ|Bearer|PRIVATE KEY",
     "ipv4": r"\.[0-9]{1,3}\.[0-9]",
     "ipv6": ":",
     "iban": "[A-Z][0-9]{2}",
     "card": "[0-9]{4}[ -]?[0-9]{4}",
     "ssn": "-[0-9]{2}-",
-    "phone": r"\+[0-9]|[0-9]{3}[ .-][0-9]{4}",
+    "phone": rf"\+[0-9]|[0-9]{{3}}[ .-][0-9]{{4}}|{_PHONE_LABEL}[(0-9]",
     "name": f"{_TITLE}|{_GIVEN_NAME}",
 }
 
@@ -73,13 +74,23 @@ def _secret(written: str) -> str | None:
     return None if written.isalpha() else written
 
 
+def _token(written: str) -> str | None:
+    return written if any(map(str.isdigit, written)) else None
+
+
 _SECRET_NAME = r"(?i:password|passwd|pwd|secret|token|(?:api|access|secret)[_-]?key)[\"']? ?"
 _SECRET_VALUE = r" ?[\"']?([^\s\"',;\0]{5,}\w)"
+_PHONE_DIGITS = r"(\(?(?:[0-9]\)?[ .-]?){6,11}[0-9])\b"
 # Kind, shape, and how to read the value from the shape's first group. Earlier ones take precedence.
 _SHAPES: list[tuple[str, str, Callable[[str], str | None]]] = [
+    ("secret", r"PRIVATE KEY-----([A-Za-z0-9+/=\s]{32,})-----END", str),
+    ("secret", r"://[^\s/:@]{0,64}:([^\s/?#@]{1,256})@", str),
     ("email", r"(?<![\w.+%-])([\w.+%-]+@(?:[\w-]+\.)+[^\W\d_]{2,})", str.lower),
     ("secret", r"\b(?:AKIA|ASIA)([A-Z0-9]{16})\b", str),
     ("secret", r"\b(?:gh[oprsu]_|sk-|sk_live_)([A-Za-z0-9]{20,})", str),
+    ("secret", r"\b(?:AIza|xox[abprs]-)([A-Za-z0-9_-]{20,})", str),
+    ("secret", r"(?a)(?<![\w-])eyJ([\w-]{8,}\.[\w-]{8,}\.[\w-]{8,})", str),
+    ("secret", r"(?a)\bBearer ([\w.~+/-]{15,}\w)", _token),
     ("secret", f"{_SECRET_NAME}={_SECRET_VALUE}", str),
     ("secret", f"{_SECRET_NAME}:{_SECRET_VALUE}", _secret),
     ("ipv4", r"\b(?<!\d\.)((?:[0-9]{1,3}\.){3}[0-9]{1,3})\b(?!\.\d)", _address),
@@ -89,12 +100,15 @@ _SHAPES: list[tuple[str, str, Callable[[str], str | None]]] = [
     ("card", r"\b([2-6][0-9]{3}(?:(?:[ -][0-9]{4}){3}|[ -][0-9]{6}[ -][0-9]{5}))\b", _card),
     ("ssn", r"\b(?<!-)([0-9]{3}-[0-9]{2}-[0-9]{4})\b(?!-)", _bare),
     ("phone", r"((?:\([0-9]{3}\) ?|\b[0-9]{3}[.-])[0-9]{3}[ .-][0-9]{4})\b", _bare),
-    ("phone", r"(?<!\w)\+(?:\d{1,3}[ .-]|[17]|\d\d)(\(?(?:[0-9]\)?[ .-]?){6,11}[0-9])\b", _bare),
+    ("phone", r"(?<!\w)\+(?:\d{1,3}[ .-]|[17]|\d\d)" + _PHONE_DIGITS, _bare),
+    ("phone", _PHONE_LABEL + _PHONE_DIGITS, _bare),
+    ("phone", r"\b([2-9][0-9]{2} [2-9][0-9]{2}[ -][0-9]{4})\b", _bare),
 ]
 _DETECTORS = [(kind, re.compile(shape), read) for kind, shape, read in _SHAPES]
 
 _NAME = r"(?:\p{Lu}['’])?\p{Lu}\p{Ll}++(?:-?\p{Lu}\p{Ll}++){0,3}+"
-_ANY_NAME = regex.compile(rf"\b{_NAME}\b")
+_NAME_IN_CAPITALS = r"(?:\p{Lu}['’])?\p{Lu}{2,}+(?:-\p{Lu}++){0,3}+"
+_ANY_NAME = regex.compile(rf"\b(?:{_NAME}|{_NAME_IN_CAPITALS})\b")
 _PERSON = regex.compile(
     rf"\b(?:(?P<title>{_TITLE})\.? (?:(?:{_TITLE})\.? ){{0,3}}+(?:(?P<given>{_NAME}) )?"
     rf"|(?:(?P<given>{_GIVEN_NAME}) ){{1,3}}(?:\p{{Lu}}\. )?)(?P<surname>{_NAME})\b"
@@ -113,8 +127,7 @@ def find_mentions(text: str, kinds: Container[str] = _CUES.keys()) -> list[Menti
     """The mentions in a text, in order and without overlaps."""
     mentions = []
     for kind, shape, read in (detector for detector in _DETECTORS if detector[0] in kinds):
-        found = [Mention(*match.span(1), kind, read(match[1])) for match in shape.finditer(text)]
-        found = [mention for mention in found if mention.value]
+        found = list(_find_shape(text, kind, shape, read))
         text = replace_mentions(text, found, ["\0" * (end - start) for start, end, _, _ in found])
         mentions += found
     return sorted([*mentions, *(_find_names(text) if "name" in kinds else ())])
@@ -129,6 +142,22 @@ def replace_mentions(text: str, mentions: list[Mention], replacements: list[str]
     return "".join([*pieces, text[position:]])
 
 
+def _find_shape(text: str, kind: str, shape: re.Pattern, read: Callable) -> Iterator[Mention]:
+    """The matches that have a value.
+
+    One without may have taken in its neighbours, like the year before a card or the word after an
+    account. So it is tried again with fewer words at its end, and then from further in.
+    """
+    position = 0
+    while match := shape.search(text, position):
+        position = match.start(1) + 1
+        while match and not (value := read(match[1])):
+            match = shape.match(text, match.start(), text.rfind(" ", *match.span(1)))
+        if match:
+            yield Mention(*match.span(1), kind, value)
+            position = match.end()
+
+
 def _find_names(text: str) -> Iterator[Mention]:
     """Names after a title or a common given name, and wherever else the text uses their parts."""
     given_names, stems = {}, set()
@@ -141,11 +170,11 @@ def _find_names(text: str) -> Iterator[Mention]:
                 given_names[name] = f"{gender}_name"
             else:
                 stems.add(stem_of(name))
-        stems.add(stem_of(person["surname"]).lower())
+        stems.add(stem_of(person["surname"].lower()))
 
     for word in _ANY_NAME.finditer(text) if stems else ():
-        name, stem = word[0].lower(), stem_of(word[0])
+        name = word[0].lower()
         if name in given_names:
             yield Mention(*word.span(), given_names[name], name)
-        elif stem.lower() in stems:
-            yield Mention(word.start(), word.start() + len(stem), "surname", stem.lower())
+        elif (stem := stem_of(name)) in stems:
+            yield Mention(word.start(), word.end() - (len(name) - len(stem)), "surname", stem)

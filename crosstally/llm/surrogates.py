@@ -16,6 +16,8 @@ ATTEMPTS_IN_FORMAT = 8
 
 _NUMBERS = ("card", "iban", "phone", "ssn")
 _SHORTEST_NAME = 5
+# Neither the area code nor the exchange of such a phone number starts with 0 or 1.
+_NORTH_AMERICAN = re.compile("([2-9][0-9]{2}){2}[0-9]{4}")
 # A character is replaced by one of the first alphabet that has it.
 _PLAIN = (string.digits, string.ascii_lowercase, string.ascii_uppercase)
 _HEXADECIMAL = (string.digits, "abcdef", "ABCDEF")
@@ -47,6 +49,9 @@ class Surrogates:
             case "iban":
                 country, account = value[:2], _substitute(grown[4:], choose)
                 return f"{country}{98 - iban_sum(f'{country}00{account}'):02}{account}"
+            case "phone" if _NORTH_AMERICAN.fullmatch(value):
+                area, exchange = (choose("2345678") + _substitute("00", choose) for _ in range(2))
+                return area + exchange + _substitute(grown[6:], choose)
             case "phone" | "ssn":
                 return choose("0" if value[0] == "0" else "234578") + _substitute(grown[1:], choose)
             case "ipv4":
