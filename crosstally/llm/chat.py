@@ -19,6 +19,9 @@ from pyspark.sql import functions as F
 from crosstally.functions.columns import ColumnOrName, as_column
 from crosstally.llm.corpus import or_empty
 from crosstally.llm.expressions import fields_of, let
+from crosstally.llm.offsets import with_offsets
+from crosstally.operators.joins import lookup
+from crosstally.sources.scratch import materialize
 
 START, SEPARATOR, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>"
 # Stands for a line break inside a role, as a real one ends the role.
@@ -26,6 +29,7 @@ LINE_BREAK = "<|newline|>"
 LOSS_ROLES = ("assistant",)
 TURNS_PER_PART = 512
 
+_TURN = ["turn", "role", "text"]
 _SPANS = "array<struct<start: bigint, length: bigint>>"
 
 
@@ -50,28 +54,28 @@ def format_conversations(
     The spans (`start` from 0 and `length`, in code points) cover the texts of the `loss_roles`, and
     with `loss_on_end` the markers that end their messages.
 
-    There is one row per `conv_id` and `part`, which is the turn number divided by `turns_per_part`.
-    So a conversation of any length is spread over tasks, and its transcript is that of its parts in
-    order. A new part starts a new message.
+    There is one row per `conv_id` and `part`, numbered from 0 among its `n_parts`. Every part but
+    the last has `turns_per_part` turns, however they are numbered. So only a longer conversation is
+    spread over tasks, and its transcript is that of its parts in order. A new part starts a new
+    message.
 
     Null roles and texts are empty, and null is a conversation like any other. Null turns come last.
     Equal turns are ordered by role and text, and repeated rows are all kept.
     """
-    turn = F.coalesce(F.col("turn").cast("bigint"), F.lit(2**63 - 1))
-    entry = F.struct(turn, or_empty("role").alias("role"), or_empty("text").alias("text"))
-    parts = turns.groupBy("conv_id", part_of("turn", turns_per_part).alias("part")).agg(
-        F.sort_array(F.collect_list(entry)).alias("turns")
+    if turns_per_part < 1:
+        raise ValueError("A part has one turn at least")
+    filled = turns.select(
+        "conv_id",
+        F.coalesce(F.col("turn").cast("bigint"), F.lit(2**63 - 1)).alias("turn"),
+        or_empty("role").alias("role"),
+        or_empty("text").alias("text"),
     )
     by_message = F.transform(
         _merge_adjacent(F.col("turns")),
         lambda message: _fragments(message, message.role.isin(list(loss_roles)), loss_on_end),
     )
-    return parts.select("conv_id", "part", fields_of(let(F.flatten(by_message), _concatenate)))
-
-
-def part_of(turn: ColumnOrName, turns_per_part: int = TURNS_PER_PART) -> Column:
-    """The part of its conversation that a turn belongs to. Null turns form the last one."""
-    return F.coalesce(F.floor(as_column(turn) / turns_per_part), F.lit(2**63 - 1))
+    formatted = fields_of(let(F.flatten(by_message), _concatenate))
+    return _collect_parts(filled, turns_per_part).select("conv_id", "part", "n_parts", formatted)
 
 
 def read_turns(transcript: ColumnOrName) -> Column:
@@ -98,6 +102,39 @@ def read_loss_text(transcript: ColumnOrName, loss_spans: ColumnOrName) -> Column
     return F.concat_ws("", F.transform(loss_spans, under))
 
 
+def _collect_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
+    """The sorted `turns` of each `conv_id` and `part`. Short conversations take one shuffle."""
+    lengths = turns.groupBy("conv_id").agg(F.ceil(F.count("*") / turns_per_part).alias("n_parts"))
+    long_ones = materialize(lengths.where(F.col("n_parts") > 1))
+    whole = (
+        lookup(turns, long_ones, ["conv_id"], "left_anti", nulls_match=True)
+        .groupBy("conv_id")
+        .agg(F.sort_array(F.collect_list(F.struct(*_TURN))).alias("turns"))
+        .withColumns({"part": F.lit(0).cast("bigint"), "n_parts": F.lit(1).cast("bigint")})
+    )
+    if long_ones.isEmpty():
+        return whole
+    to_cut = lookup(turns, long_ones, ["conv_id"], "inner", nulls_match=True)
+    return whole.unionByName(_cut_into_parts(to_cut, turns_per_part))
+
+
+def _cut_into_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
+    """Rank the turns over many tasks. Copies of a row travel as one, until they are in a part."""
+    counted = turns.groupBy(*turns.columns).count().repartitionByRange("conv_id", *_TURN)
+    banded = materialize(counted.withColumn("band", F.spark_partition_id()))
+    ranked = with_offsets(banded, ["conv_id"], F.col("band"), _TURN, F.col("count"))
+
+    first, end = F.col("offset"), F.col("offset") + F.col("count")
+    parts = F.sequence(F.floor(first / turns_per_part), F.floor((end - 1) / turns_per_part))
+    part_first = F.col("part") * turns_per_part
+    n_copies = F.least(end, part_first + turns_per_part) - F.greatest(first, part_first)
+    run = F.struct(F.struct(*_TURN).alias("turn"), n_copies.cast("int").alias("n_copies"))
+    runs = F.sort_array(F.collect_list(run))
+    copies = F.transform(runs, lambda each: F.array_repeat(each.turn, each.n_copies))
+    in_parts = ranked.withColumn("part", F.explode(parts))
+    return in_parts.groupBy("conv_id", "part", "n_parts").agg(F.flatten(copies).alias("turns"))
+
+
 def _merge_adjacent(turns: Column) -> Column:
     """Fold turns into messages, each a `role` with the `texts` that it said in a row."""
 

@@ -3,10 +3,13 @@
 import random
 import re
 
+import pytest
+from pyspark.sql import functions as F
+
 from crosstally.llm import chat
 from crosstally.llm.corpus import read_table
 from tests.llm.texts import ODD_TEXTS, prose, stored_rows
-from tests.support.plans import planned
+from tests.support.plans import NEVER_BROADCAST, planned
 
 COLUMNS = "conv_id turn role text"
 
@@ -64,6 +67,31 @@ def test_a_long_conversation_is_spread_over_parts(table):
     assert_round_trip(formatted, rows)
 
 
+def test_a_short_conversation_stays_whole_however_its_turns_are_numbered(table):
+    rows = [(1, turn, "user", "a") for turn in (-1, 511, 512, 1_700_000_000_000, None)]
+    (whole,) = chat.format_conversations(table(rows, COLUMNS)).collect()
+    assert (whole.part, whole.n_parts) == (0, 1)
+    assert whole.transcript == f"{chat.START}user\n{chat.SEPARATOR.join('aaaaa')}{chat.END}\n"
+
+
+@pytest.mark.parametrize("settings", [{}, NEVER_BROADCAST])
+def test_tied_null_and_repeated_turns_overfill_no_part(table, configure, settings):
+    configure(settings | {"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    rows = [(1, 0, "assistant", str(n)) for n in range(250)]
+    rows += [(None, None, "user", str(n)) for n in range(101)]
+    rows += [(2, 0, "user", "a"), *[(2, 1, "assistant", "again")] * 298, (2, 2, "user", "z")]
+    rows += [(3, n, "user", "a") for n in range(100)]
+    formatted = chat.format_conversations(table(rows, COLUMNS), turns_per_part=100)
+    found = formatted.select("conv_id", "part", "n_parts", F.size(chat.read_turns("transcript")))
+    sizes = {1: [100, 100, 50], None: [100, 1], 2: [100, 100, 100], 3: [100]}
+    assert set(map(tuple, found.collect())) == {
+        (conv_id, part, len(own), size)
+        for conv_id, own in sizes.items()
+        for part, size in enumerate(own)
+    }
+    assert_round_trip(formatted, rows)
+
+
 def test_no_rows_give_no_rows(table):
     assert chat.format_conversations(table([], COLUMNS)).collect() == []
 
