@@ -20,6 +20,18 @@ def runs_of(values: np.ndarray) -> Iterator[slice]:
         yield from (slice(*ends) for ends in pairwise([0, *changes.tolist(), len(values)]))
 
 
+def join_bytes(values: pa.Array) -> np.ndarray:
+    """The bytes of strings or binary values end to end. None may be null."""
+    size = pc.sum(pc.binary_length(values), min_count=0).as_py()
+    return np.frombuffer(pa.concat_arrays([values]).buffers()[2] or b"", np.uint8, size)
+
+
+def cut_bytes(data: np.ndarray, bounds: np.ndarray) -> pa.BinaryArray:
+    """The stretches of less than 2 GiB of bytes between consecutive bounds, without a copy."""
+    offsets = pa.array(bounds, pa.int32()).buffers()[1]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, offsets, pa.py_buffer(data)])
+
+
 def portions(texts: pa.Array, max_bytes: int) -> Iterator[slice]:
     """Stretches of texts that hold at most `max_bytes`, not counting their last text."""
     return runs_of(bounds_of(pc.binary_length(texts).to_numpy())[:-1] // max_bytes)

@@ -7,27 +7,30 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from crosstally.llm.arrays import portions, split_words
+from crosstally.llm.arrays import bounds_of, cut_bytes, join_bytes, portions, split_words
 
 DEFAULT_VOCABULARY = "word_bpe_49k.json"
 MAX_KNOWN_WORDS = 800_000
 
 _BYTES_PER_CALL = 2**14
-# A word that texts hardly ever have.
-_DIVIDER = "\x01"
+_STOPS = ".,;:!?"
+# Small Latin, Greek and Cyrillic letters, on which all versions of Unicode agree.
+_ENDS_IN_LETTER = "[a-zß-öø-ÿά-ώа-џ]$"
 _IDS = pa.list_(pa.int32())
 
 
 class Encoder:
     """A vocabulary that can be sent to tasks. The file need only be readable where this is made.
 
-    Set `by_word` for a vocabulary that drops white space, so that a text's ids are those of its
-    words one after another. Each worker then remembers the ids of the first `max_known_words`
-    words that it meets, which spares most of the work and changes no id.
+    Set `by_word` for a vocabulary that drops white space and keeps letters apart from punctuation,
+    so that a text's ids are those of its words and stops one after another. Each worker then
+    remembers the ids of the first `max_known_words` words that it meets, which spares most of the
+    work and changes no id.
     """
 
     def __init__(
@@ -62,11 +65,10 @@ class Encoder:
         """The ids of each text, with no special tokens added. No text may be null."""
         if not self.by_word:
             return _in_portions(texts, self._encode_each)
-        words, bounds = split_words(texts.cast(pa.string()))
+        words, bounds = _detach_stops(*split_words(texts.cast(pa.string())))
         n_known = len(self._known_words)
         coded = pa.concat_arrays([self._known_words, words]).dictionary_encode()
-        new_ids = _in_portions(coded.dictionary[n_known:], self._encode_together)
-        ids = pa.concat_arrays([self._known_ids, new_ids])
+        ids = pa.concat_arrays([self._known_ids, self._encode_words(coded.dictionary[n_known:])])
         self._known_words = coded.dictionary[: self.max_known_words]
         self._known_ids = ids[: self.max_known_words]
         by_word = ids.take(coded.indices[n_known:])
@@ -81,6 +83,14 @@ class Encoder:
         tokenizer.no_padding()
         return tokenizer
 
+    @cached_property
+    def _ends_word(self) -> np.ndarray:
+        """For each id, whether the vocabulary marks it as the last of a word."""
+        suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        vocabulary = self._tokenizer.get_vocab()
+        last_ids = [n for token, n in vocabulary.items() if suffix and token.endswith(suffix)]
+        return np.isin(np.arange(max(vocabulary.values()) + 1), last_ids)
+
     def _ids_of(self, texts: list[str]) -> list[list[int]]:
         encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [encoding.ids for encoding in encodings]
@@ -88,15 +98,32 @@ class Encoder:
     def _encode_each(self, texts: list[str]) -> pa.ListArray:
         return pa.array(self._ids_of(texts), _IDS)
 
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        is_plain = pc.utf8_is_alpha(words).to_numpy(False)
+        plain = _in_portions(words.filter(is_plain), self._encode_together)
+        others = _in_portions(words.filter(~is_plain), self._encode_each)
+        places = np.where(is_plain, is_plain.cumsum(), len(plain) + (~is_plain).cumsum()) - 1
+        return pa.concat_arrays([plain, others]).take(places)
+
     def _encode_together(self, words: list[str]) -> pa.ListArray:
-        """Like `_encode_each` in half the time: as one text, with a divider after each word."""
-        divider, ids = self._ids_of([_DIVIDER, f" {_DIVIDER} ".join([*words, ""])])
-        ids = np.array(ids, np.int32)
-        ends = np.flatnonzero(np.isin(ids, divider))
+        """Like `_encode_each`, but faster: as one text, if that gives one marked end per word."""
+        ids = np.array(self._ids_of([" ".join(words)])[0], np.int32)
+        ends = np.flatnonzero(self._ends_word[ids]) + 1
         if len(ends) != len(words):
             return self._encode_each(words)
-        bounds = np.append(0, ends - np.arange(len(ends)))
-        return pa.ListArray.from_arrays(bounds, np.delete(ids, ends))
+        return pa.ListArray.from_arrays(np.append(0, ends), ids)
+
+
+def _detach_stops(words: pa.Array, bounds: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """Make the stops after a word's last letter a word of their own, so that fewer words differ."""
+    stems = pc.ascii_rtrim(words, _STOPS)
+    lengths, stem_lengths = (pc.binary_length(each).to_numpy() for each in (words, stems))
+    cut = np.flatnonzero(stem_lengths < lengths)
+    cut = cut[pc.match_substring_regex(stems.take(cut), _ENDS_IN_LETTER).to_numpy(False)]
+    starts = bounds_of(lengths)
+    starts = np.insert(starts, cut + 1, starts[cut] + stem_lengths[cut])
+    detached = cut_bytes(join_bytes(words), starts).view(pa.string())
+    return detached, bounds + np.searchsorted(cut, bounds)
 
 
 def _in_portions(texts: pa.Array, encode: Callable[[list[str]], pa.ListArray]) -> pa.ListArray:

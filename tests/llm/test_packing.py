@@ -1,4 +1,5 @@
 import os
+import random
 import zlib
 from collections import defaultdict
 from pathlib import Path
@@ -55,6 +56,17 @@ def test_the_encoder_gives_the_ids_of_whole_texts_also_when_its_memory_is_full(n
         assert encoder.encode(pa.array(batch, pa.string())).to_pylist() == expected
 
 
+def test_encoding_by_word_changes_no_id_around_stops_marks_and_rare_letters(ids_of):
+    chance = random.Random(1)
+    parts = [*"asJéßΣςя漢İ7 \n.,;:!?'-\u0301\u030c\xa0\x85", "'s", "</w>", "<|endoftext|>"]
+    mixed = ["".join(chance.choices(parts, k=chance.randrange(12))) for _ in range(5000)]
+    letters = [chr(point) for point in range(0x20000) if chr(point).isalpha()]
+    stopped = [f"a{letter}. {letter}a" for letter in [*letters[:1500], *letters[1500::20]]]
+    encoder = Encoder.default()
+    for texts in (mixed, stopped):
+        assert encoder.encode(pa.array(texts)).to_pylist() == list(map(ids_of, texts))
+
+
 def test_a_bin_is_filled_with_items_that_need_what_it_has_left():
     items = [("wide", (6, 1)), ("wide", (6, 1)), ("tall", (1, 6)), ("tall", (1, 6))]
     assert [sorted(each) for each in fill_bins(items, (7, 7), 4)] == [["tall", "wide"]] * 2
