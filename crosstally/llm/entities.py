@@ -10,7 +10,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 
-from crosstally.llm.names import GIVEN_NAMES, GROUP_OF_NAME, TITLES, stem_of
+from crosstally.llm.names import GIVEN_NAMES, GROUP_OF_NAME, PARTICLES, TITLES, stem_of
+from crosstally.llm.streets import STREET_CUE, STREET_SHAPES
 
 _TITLE = "|".join(TITLES)
 _GIVEN_NAME = "|".join(name for names in GIVEN_NAMES.values() for name in names)
@@ -21,10 +22,12 @@ _CUES = {
     "secret": "[=:_]|AKIA|ASIA|AIza|sk-|xox|eyJ|Bearer|PRIVATE KEY",
     "ipv4": r"\.[0-9]{1,3}\.[0-9]",
     "ipv6": ":",
+    "mac": "[:-][0-9A-Fa-f]{2}[:-]",
     "iban": "[A-Z][0-9]{2}",
     "card": "[0-9]{4}[ -]?[0-9]{4}",
-    "ssn": "-[0-9]{2}-",
+    "ssn": "-[0-9]{2}-|SSN",
     "phone": rf"\+[0-9]|[0-9]{{3}}[ .-][0-9]{{4}}|{_PHONE_LABEL}[(0-9]",
+    "street": STREET_CUE,
     "name": f"{_TITLE}|{_GIVEN_NAME}",
 }
 
@@ -69,6 +72,10 @@ def _address(written: str) -> str | None:
         return None
 
 
+def _mac(written: str) -> str:
+    return _bare(written).lower()
+
+
 def _secret(written: str) -> str | None:
     """After a colon, a plain word is more likely prose than a password."""
     return None if written.isalpha() else written
@@ -95,14 +102,18 @@ _SHAPES: list[tuple[str, str, Callable[[str], str | None]]] = [
     ("secret", f"{_SECRET_NAME}:{_SECRET_VALUE}", _secret),
     ("ipv4", r"\b(?<!\d\.)((?:[0-9]{1,3}\.){3}[0-9]{1,3})\b(?!\.\d)", _address),
     ("ipv6", r"(?i)(?<![\w:])([0-9a-f]{4}(?:::?[0-9a-f]{1,4}){2,7})(?![\w:])", _address),
+    ("mac", r"(?i)\b((?:[0-9a-f]{2}:){5}[0-9a-f]{2}|(?:[0-9a-f]{2}-){5}[0-9a-f]{2})\b", _mac),
     ("iban", r"\b([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?)\b", _iban),
     ("card", r"\b(?<!\d\.)([2-6][0-9]{12,18}|[0-9]{16})\b", _card),
     ("card", r"\b([2-6][0-9]{3}(?:(?:[ -][0-9]{4}){3}|[ -][0-9]{6}[ -][0-9]{5}))\b", _card),
+    ("card", r"\b(?i:card(?: number| no\.?)?)[:# ]{1,3}([0-9]{4}(?:[ -]?[0-9]{4}){3})\b", _bare),
+    ("ssn", r"\bSSN[:# ]{1,3}([0-9]{3} ?[0-9]{2} ?[0-9]{4})\b", _bare),
     ("ssn", r"\b(?<!-)([0-9]{3}-[0-9]{2}-[0-9]{4})\b(?!-)", _bare),
     ("phone", r"((?:\([0-9]{3}\) ?|\b[0-9]{3}[.-])[0-9]{3}[ .-][0-9]{4})\b", _bare),
     ("phone", r"(?<!\w)\+(?:\d{1,3}[ .-]|[17]|\d\d)" + _PHONE_DIGITS, _bare),
     ("phone", _PHONE_LABEL + _PHONE_DIGITS, _bare),
     ("phone", r"\b([2-9][0-9]{2} [2-9][0-9]{2}[ -][0-9]{4})\b", _bare),
+    *(("street", shape, str) for shape in STREET_SHAPES),
 ]
 _DETECTORS = [(kind, re.compile(shape), read) for kind, shape, read in _SHAPES]
 
@@ -111,7 +122,8 @@ _NAME_IN_CAPITALS = r"(?:\p{Lu}['’])?\p{Lu}{2,}+(?:-\p{Lu}++){0,3}+"
 _ANY_NAME = regex.compile(rf"\b(?:{_NAME}|{_NAME_IN_CAPITALS})\b")
 _PERSON = regex.compile(
     rf"\b(?:(?P<title>{_TITLE})\.? (?:(?:{_TITLE})\.? ){{0,3}}+(?:(?P<given>{_NAME}) )?"
-    rf"|(?:(?P<given>{_GIVEN_NAME}) ){{1,3}}(?:\p{{Lu}}\. )?)(?P<surname>{_NAME})\b"
+    rf"|(?:(?P<given>{_GIVEN_NAME}) ){{1,3}})(?:\p{{Lu}}\. ?){{0,3}}+"
+    rf"(?:(?P<particle>{'|'.join(PARTICLES)}) ){{0,2}}(?P<surname>{_NAME})\b"
 )
 
 
@@ -162,7 +174,8 @@ def _find_names(text: str) -> Iterator[Mention]:
     """Names after a title or a common given name, and wherever else the text uses their parts."""
     given_names, stems = {}, set()
     for person in _PERSON.finditer(text):
-        gender = TITLES.get(person["title"])
+        # The name before a particle may well be a surname, as in "Madame Roux de Lyon".
+        gender = None if person["particle"] else TITLES.get(person["title"])
         for name in map(str.lower, person.captures("given")):
             if name in GROUP_OF_NAME:
                 given_names[name] = "common_name"

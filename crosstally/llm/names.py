@@ -28,14 +28,17 @@ GIVEN_NAMES = {
 }
 GROUP_OF_NAME = {name.lower(): group for group, names in GIVEN_NAMES.items() for name in names}
 
-# Forms of address, with the gender that they show.
+# Forms of address and labels of fields, with the gender that they show.
 TITLES = {
     **dict.fromkeys(["Frau", "Madame", "Miss", "Mme", "Mrs", "Ms", "Señora", "Sra"], FEMALE),
     **dict.fromkeys(["Herr", "Monsieur", "Mr", "Señor", "Sr"], MALE),
     **dict.fromkeys(["Dr", "Prof"], None),
+    **dict.fromkeys(["Cardholder:", "Full name:", "Last name:", "Surname:"], None),
     "госпожа": FEMALE,
     "господин": MALE,
 }
+# Small words that may lead a surname.
+PARTICLES = "al bin da de del della den der di dos du la le ten ter van von".split()
 
 # For inventing names: consonants, vowels, and the ending of a given name by gender.
 SOUNDS = {

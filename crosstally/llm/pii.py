@@ -40,10 +40,11 @@ def session_key(spark: SparkSession) -> bytes:
 def replace_personal_data(documents: DataFrame, key: bytes) -> DataFrame:
     """Rewrite the `text` of `documents` (`doc_id`, `text`) and list its `surrogates`.
 
-    Finds e-mail and IP addresses, phone, card, account and social security numbers, passwords,
-    access tokens, private keys, and the names that follow a title or a common given name. A number
-    that fails its checksum is no card or account. `surrogates` gives the `kind`, `start` and
-    `length` of each replacement, in code points of the new text.
+    Finds street, e-mail, IP and MAC addresses, phone, card, account and social security numbers,
+    passwords, access tokens, private keys, and the names that follow a title or a common given
+    name. A number that fails its checksum is no account, and no card unless the text calls it one.
+    `surrogates` gives the `kind`, `start` and `length` of each replacement, in code points of the
+    new text.
 
     Different entities get different surrogates, and none gets the value of a real entity of the
     corpus. The exception is the common given names, which trade places with each other.

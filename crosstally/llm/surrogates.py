@@ -10,11 +10,12 @@ from itertools import count
 
 from crosstally.llm.entities import iban_sum, luhn_sum
 from crosstally.llm.names import GIVEN_NAMES, GROUP_OF_NAME, SOUNDS, script_of
+from crosstally.llm.streets import NUMBER_OR_NAME
 
 # After this many collisions an entity's format is taken to be used up, and surrogates grow longer.
 ATTEMPTS_IN_FORMAT = 8
 
-_NUMBERS = ("card", "iban", "phone", "ssn")
+_NUMBERS = ("card", "iban", "mac", "phone", "ssn")
 _SHORTEST_NAME = 5
 # Neither the area code nor the exchange of such a phone number starts with 0 or 1.
 _NORTH_AMERICAN = re.compile("([2-9][0-9]{2}){2}[0-9]{4}")
@@ -61,6 +62,10 @@ class Surrogates:
                 return ".".join(str(choose(options)) for options in octets) + overflow
             case "ipv6":
                 return re.sub(r"\w", lambda _: choose("123456789abcdef"), grown)
+            case "mac":
+                return _substitute(grown, choose, _HEXADECIMAL)
+            case "street":
+                return NUMBER_OR_NAME.sub(lambda old: _address_part(old[0], growth, choose), value)
             case "secret":
                 codes = _HEXADECIMAL, _BASE_32
                 fitting = (code for code in codes if set(value) <= set("".join(code)))
@@ -89,9 +94,9 @@ class Surrogates:
 def written_like(written: str, kind: str, surrogate: str) -> str:
     """A surrogate with the grouping of digits, or the capitals, that a mention has."""
     if kind in _NUMBERS:
-        rest = iter(surrogate)
+        rest = iter(surrogate.upper() if written.isupper() else surrogate)
         return "".join([next(rest) if old.isalnum() else old for old in written] + list(rest))
-    if kind == "secret":
+    if kind in ("secret", "street"):
         return surrogate
     if written.isupper():
         return surrogate.upper()
@@ -118,6 +123,12 @@ def _kin_of(letter: str) -> list[str]:
     return [other for other in nearby if (unicodedata.category(other), script_of(other)) == traits]
 
 
+def _address_part(old: str, growth: int, choose: Choose) -> str:
+    if old.isdigit():
+        return choose("123456789") + _substitute(old[1:] + "0" * growth, choose)
+    return _invent_name(old.lower(), "", choose).capitalize()
+
+
 def _invent_name(name: str, gender: str, choose: Choose) -> str:
     if script_of(name[0]) not in SOUNDS:
         return _substitute(name, choose)
