@@ -13,11 +13,16 @@ def bounds_of(sizes: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
 
 
+def run_bounds(values: np.ndarray) -> np.ndarray:
+    """Where each stretch of equal neighbours starts, and where the last one ends."""
+    is_bound = np.ones(len(values) + 1, bool)
+    is_bound[1:-1] = values[1:] != values[:-1]
+    return np.flatnonzero(is_bound)
+
+
 def runs_of(values: np.ndarray) -> Iterator[slice]:
     """The stretches of equal neighbours."""
-    if len(values):
-        changes = np.flatnonzero(values[1:] != values[:-1]) + 1
-        yield from (slice(*ends) for ends in pairwise([0, *changes.tolist(), len(values)]))
+    return (slice(*ends) for ends in pairwise(run_bounds(values).tolist()))
 
 
 def join_bytes(values: pa.Array) -> np.ndarray:

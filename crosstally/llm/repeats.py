@@ -23,15 +23,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from crosstally.llm.arrays import runs_of
 from crosstally.llm.corpus import or_empty, shuffle_tasks
 from crosstally.llm.count_min import COUNTERS_PER_KEY, CountMinSketch, sparse_sketch
+from crosstally.llm.messages import MESSAGES, number_of, receive, receive_marks, send, send_marks
 from crosstally.llm.windows import Block
 
 WINDOW_WORDS = 20
 BLOCK_BYTES = 8 * 2**20
 
-_MESSAGES = "number int, sender int, payload binary"
 _RESULT = (
     "doc_id bigint, n_words bigint, n_removed bigint,"
     " removed array<struct<start: bigint, length: bigint>>, text string"
@@ -76,15 +75,15 @@ def remove_repeated_passages(
         return by_number(texts.select(*columns, F.pmod(F.hash("*"), n_blocks).alias("number")))
 
     def in_shards(step: Callable, messages: DataFrame) -> DataFrame:
-        return by_number(messages).applyInArrow(lambda inbox: step(inbox), _MESSAGES)
+        return by_number(messages).applyInArrow(lambda inbox: step(inbox), MESSAGES)
 
     def in_blocks(step: Callable, messages: DataFrame, schema: str) -> DataFrame:
         both = blocks().cogroup(by_number(messages))
         return both.applyInArrow(lambda rows, inbox: step(rows, inbox), schema)
 
-    sketches = blocks().applyInArrow(lambda rows: steps.sketch(rows), _MESSAGES)
+    sketches = blocks().applyInArrow(lambda rows: steps.sketch(rows), MESSAGES)
     suspects = in_shards(steps.estimate, sketches)
-    occurrences = in_blocks(steps.report, suspects, f"{_MESSAGES}, is_settled boolean")
+    occurrences = in_blocks(steps.report, suspects, f"{MESSAGES}, is_settled boolean")
     return in_blocks(steps.remove, in_shards(steps.group, occurrences), _RESULT)
 
 
@@ -99,20 +98,20 @@ class _Steps:
     def sketch(self, documents: pa.Table) -> pa.Table:
         (high,), _ = Block(documents, self.window_words).digests(halves=1)
         addresses = sparse_sketch(self._addresses(high))
-        return _send(documents, addresses >> 32, addresses.astype(_KEY))
+        return send(documents, addresses >> 32, addresses.astype(_KEY))
 
     def estimate(self, inbox: pa.Table) -> pa.Table:
-        senders, keys = _receive(inbox, _KEY)
+        senders, keys = receive(inbox, _KEY)
         merged = CountMinSketch(int(len(keys) * self.counters_per_key))
         merged.merge(keys)
-        return _send(inbox, senders, merged.estimate(keys) > 1, pack=np.packbits)
+        return send_marks(inbox, senders, merged.estimate(keys) > 1)
 
     def report(self, documents: pa.Table, inbox: pa.Table) -> pa.Table:
         block = Block(documents, self.window_words)
         (high, low), bounds = block.digests()
         addresses = self._addresses(high)
         sent = sparse_sketch(addresses)
-        suspects = sent[_receive_marks(inbox, sent >> 32)]
+        suspects = sent[receive_marks(inbox, sent >> 32)]
         windows = np.flatnonzero(pc.is_in(addresses, pa.array(suspects)))
         doc_ids = block.doc_ids.fill_null(np.iinfo(np.int64).max).to_numpy()
         owners = doc_ids[np.searchsorted(bounds, windows, "right") - 1]
@@ -123,21 +122,21 @@ class _Steps:
         first, later = found[is_first], found[~is_first]
         shards = self._addresses(first["high"]) >> 32
         by_shard = np.argsort(shards, kind="stable")
-        open_cases = _send(documents, shards[by_shard], first[by_shard])
+        open_cases = send(documents, shards[by_shard], first[by_shard])
         # Repeats within the block are settled. The shard with its number just hands them back.
-        settled = _send(documents, np.full(len(later), _number_of(documents)), later["window"])
+        settled = send(documents, np.full(len(later), number_of(documents)), later["window"])
         is_settled = np.repeat([False, True], [len(open_cases), len(settled)])
         return pa.concat_tables([open_cases, settled]).append_column("is_settled", [is_settled])
 
     def group(self, inbox: pa.Table) -> pa.Table:
-        senders, found = _receive(inbox.filter(pc.invert(inbox["is_settled"])), _OCCURRENCE)
+        senders, found = receive(inbox.filter(pc.invert(inbox["is_settled"])), _OCCURRENCE)
         later = ~_is_earliest(found)
-        replies = _send(inbox, senders[later], found["window"][later])
+        replies = send(inbox, senders[later], found["window"][later])
         settled = inbox.filter(inbox["is_settled"]).select(replies.column_names)
         return pa.concat_tables([replies, settled.cast(replies.schema)])
 
     def remove(self, documents: pa.Table, inbox: pa.Table) -> pa.Table:
-        return Block(documents, self.window_words).without(_receive(inbox, _WINDOW)[1])
+        return Block(documents, self.window_words).without(receive(inbox, _WINDOW)[1])
 
     def _addresses(self, digests: np.ndarray) -> np.ndarray:
         """The number of a shard, above the window's key in that shard's sketch."""
@@ -150,37 +149,3 @@ def _is_earliest(found: np.ndarray) -> np.ndarray:
     is_first = np.ones(len(order), bool)
     is_first[order[1:]] = (np.diff(found["high"][order]) | np.diff(found["low"][order])) != 0
     return is_first
-
-
-def _number_of(rows: pa.Table) -> int:
-    return rows["number"][0].as_py()
-
-
-def _send(
-    own_rows: pa.Table, receivers: np.ndarray, values: np.ndarray, pack: Callable = np.asarray
-) -> pa.Table:
-    """One message for each run of values with the same receiver."""
-    runs = list(runs_of(receivers))
-    columns = {
-        "number": pa.array([int(receivers[run.start]) for run in runs], pa.int32()),
-        "sender": np.full(len(runs), _number_of(own_rows), np.int32),
-        "payload": pa.array([pack(values[run]).tobytes() for run in runs], pa.binary()),
-    }
-    return pa.table(columns)
-
-
-def _receive(inbox: pa.Table, kind: np.dtype) -> tuple[np.ndarray, np.ndarray]:
-    """The sender of each value, and the values, in an order that does not depend on arrival."""
-    inbox = inbox.sort_by("sender")
-    counts = pc.binary_length(inbox["payload"]).to_numpy() // kind.itemsize
-    values = np.frombuffer(b"".join(inbox["payload"].to_pylist()), kind)
-    return np.repeat(inbox["sender"].to_numpy(), counts), values
-
-
-def _receive_marks(inbox: pa.Table, receivers: np.ndarray) -> np.ndarray:
-    """The bit that came back for each value that was sent to these ascending receivers."""
-    payloads = inbox.sort_by("sender")["payload"].to_pylist()
-    marks = np.empty(len(receivers), bool)
-    for run, payload in zip(runs_of(receivers), payloads, strict=True):
-        marks[run] = np.unpackbits(np.frombuffer(payload, np.uint8), count=run.stop - run.start)
-    return marks
