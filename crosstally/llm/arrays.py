@@ -7,6 +7,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+_CACHE_BYTES = 2**17
+
 
 def bounds_of(sizes: np.ndarray) -> np.ndarray:
     """Where each of several runs starts when they lie end to end, and where the last one ends."""
@@ -42,6 +44,12 @@ def portions(texts: pa.Array, max_bytes: int) -> Iterator[slice]:
     return runs_of(bounds_of(pc.binary_length(texts).to_numpy())[:-1] // max_bytes)
 
 
+def cache_sized(values: np.ndarray) -> Iterator[slice]:
+    """Stretches of values so short that a chain of operations stays in the processor's cache."""
+    size = _CACHE_BYTES // values.itemsize
+    return (slice(start, start + size) for start in range(0, len(values), size))
+
+
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The words of all texts end to end, and the bounds of each text's words among them."""
     pieces = pc.ascii_split_whitespace(texts)

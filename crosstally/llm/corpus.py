@@ -1,14 +1,19 @@
 """The tables of a corpus, and column expressions for the words and identity of a document."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crosstally.functions.columns import ColumnOrName, as_column
+from crosstally.llm.expressions import let
 from crosstally.sources.schemas import Columns
 
 # Space, tab, line feed, vertical tab, form feed and carriage return, for a character class.
 SPACE = r"\x20\x09-\x0D"
 WORD = f"[^{SPACE}]+"
+_NOT_ONE_SPACE = f"[{SPACE}](?:[{SPACE}]+|(?<! ))"
 
 DOCUMENTS: Columns = {
     "doc_id": "bigint",
@@ -41,6 +46,16 @@ def words_of(text: ColumnOrName) -> Column:
     return F.regexp_extract_all(or_empty(text), F.lit(WORD), 0)
 
 
+def single_spaced(text: ColumnOrName) -> Column:
+    """The words of a text joined by one space, without cutting each of them out."""
+
+    def tidied(line: Column) -> Column:
+        is_untidy = reduce(or_, (line.contains(space) for space in ("  ", *"\t\v\f\r")))
+        return F.when(is_untidy, F.regexp_replace(line, _NOT_ONE_SPACE, " ")).otherwise(line)
+
+    return F.trim(let(F.replace(or_empty(text), F.lit("\n"), F.lit(" ")), tidied))
+
+
 def count_words(text: ColumnOrName) -> Column:
     """The number of words in a text."""
     return F.size(words_of(text)).cast("bigint")

@@ -7,7 +7,7 @@ from collections.abc import Iterator
 
 import numpy as np
 
-from crosstally.llm.arrays import scramble
+from crosstally.llm.arrays import runs_of, scramble
 
 DEPTH = 3
 # With this many counters per key in each row, about one in a hundred single keys seems repeated.
@@ -20,6 +20,23 @@ def sparse_sketch(keys: np.ndarray) -> np.ndarray:
     return np.concatenate([keys[:2], keys[2:][keys[2:] != keys[:-2]]])
 
 
+def seem_repeated(keys: np.ndarray, counters_per_key: float) -> np.ndarray:
+    """Which of some evenly spread 32-bit keys a sketch of them all estimates to be repeated.
+
+    The sketch has a section for each first byte of a key. One section is filled and read at a time,
+    so that its counters stay in the processor's cache.
+    """
+    sections = (keys >> 24).astype(np.uint8)
+    order = np.argsort(sections, kind="stable")
+    marks = np.empty(len(keys), bool)
+    for run in runs_of(sections.take(order)):
+        own = keys.take(order[run])
+        section = CountMinSketch(int(len(own) * counters_per_key))
+        section.merge(own)
+        marks[order[run]] = section.estimate(own) > 1
+    return marks
+
+
 class CountMinSketch:
     """`depth` rows of `width` counters that stop at 2. A key has one counter in each row."""
 
@@ -29,15 +46,13 @@ class CountMinSketch:
     def merge(self, keys: np.ndarray) -> None:
         """Add a sparse sketch, or any other keys."""
         for row, cells in self._cells(keys):
-            cells.sort()
-            row[cells] = np.minimum(row[cells] + 1, 2)
-            row[cells[1:][cells[1:] == cells[:-1]]] = 2
+            row[cells] = np.minimum(row.take(cells) + np.bincount(cells).take(cells), 2)
 
     def estimate(self, keys: np.ndarray) -> np.ndarray:
         """For each key 0, 1 or 2: never less than how often it was added, or than 2."""
-        return np.minimum.reduce([row[cells] for row, cells in self._cells(keys)])
+        return np.minimum.reduce([row.take(cells) for row, cells in self._cells(keys)])
 
     def _cells(self, keys: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         hashes = keys.astype(np.uint64)
         for row in self.counters:
-            yield row, ((scramble(hashes) >> 32) * len(row) >> 32).astype(np.uint32)
+            yield row, ((scramble(hashes) >> 32) * len(row) >> 32).view(np.int64)

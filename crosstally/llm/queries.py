@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crosstally.llm.corpus import read_table, words_of
+from crosstally.llm.corpus import read_table, single_spaced
 from crosstally.llm.mixing import plan_mix
 from crosstally.llm.packing import list_pieces, pack_sequences
 from crosstally.llm.pii import replace_personal_data, session_key
@@ -48,7 +48,7 @@ def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What each document loses as repeats of earlier passages, and a digest of the words left."""
     remains = remove_repeated_passages(read_table(spark, sf_dir, "documents"))
-    digest = F.sha2(F.concat_ws(" ", words_of("text")), 256).alias("kept_sha256")
+    digest = F.sha2(single_spaced("text"), 256).alias("kept_sha256")
     return remains.select("doc_id", "n_words", "n_removed", digest, "removed")
 
 

@@ -1,13 +1,13 @@
 """Removing passages that occur earlier in the corpus, behind a count-min prefilter.
 
-Documents are dealt into blocks, and windows of words into shards by their digest. Blocks and
-shards then exchange packed arrays:
-
-1. Every block sends each shard its part of the block's sketch, four bytes per window. The shard
-   merges them and marks the keys that it estimates to be repeated. The sketch never exists in one
-   place, so it grows with the corpus and is as selective at any size.
-2. Every block sends the full 128-bit digests of just those windows, each with its first
-   occurrence. The shard groups them and names the occurrences that are not the first of all.
+Documents are dealt into blocks, and windows of words into shards by a hash. Blocks and shards then
+exchange packed arrays:
+
+1. Every block sends each shard its part of the block's sketch, four bytes of a rough hash per
+   window. The shard merges them and marks the keys that it estimates to be repeated. The sketch
+   never exists in one place, so it grows with the corpus and is as selective at any size.
+2. Every block computes the full 128-bit digests of just those windows, and sends each with its
+   first occurrence. The shard groups them and names the occurrences that are not the first of all.
 3. Every block removes the words of those windows.
 
 Texts are shuffled once, and the three steps read that same shuffle. A block sends a window at most
@@ -18,19 +18,23 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from crosstally.llm.arrays import cache_sized
 from crosstally.llm.corpus import or_empty, shuffle_tasks
-from crosstally.llm.count_min import COUNTERS_PER_KEY, CountMinSketch, sparse_sketch
+from crosstally.llm.count_min import COUNTERS_PER_KEY, seem_repeated, sparse_sketch
 from crosstally.llm.messages import MESSAGES, number_of, receive, receive_marks, send, send_marks
 from crosstally.llm.windows import Block
 
 WINDOW_WORDS = 20
 BLOCK_BYTES = 8 * 2**20
 
+# A shard holds no texts, so it has room for the windows of several blocks. That saves messages.
+_BLOCKS_PER_SHARD = 3
 _RESULT = (
     "doc_id bigint, n_words bigint, n_removed bigint,"
     " removed array<struct<start: bigint, length: bigint>>, text string"
@@ -64,7 +68,8 @@ def remove_repeated_passages(
     n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_tasks = shuffle_tasks(texts)
     n_blocks = n_tasks * (n_bytes // (n_tasks * block_bytes) + 1)
-    steps = _Steps(window_words, n_blocks, counters_per_key)
+    n_shards = n_tasks * (n_bytes // (n_tasks * block_bytes * _BLOCKS_PER_SHARD) + 1)
+    steps = _Steps(window_words, n_shards, counters_per_key)
 
     def by_number(rows: DataFrame) -> GroupedData:
         return rows.repartitionById(n_tasks, "number").groupBy("number")
@@ -96,35 +101,29 @@ class _Steps:
     counters_per_key: float
 
     def sketch(self, documents: pa.Table) -> pa.Table:
-        (high,), _ = Block(documents, self.window_words).digests(halves=1)
-        addresses = sparse_sketch(self._addresses(high))
+        addresses = sparse_sketch(self._addresses(Block(documents, self.window_words)))
         return send(documents, addresses >> 32, addresses.astype(_KEY))
 
     def estimate(self, inbox: pa.Table) -> pa.Table:
         senders, keys = receive(inbox, _KEY)
-        merged = CountMinSketch(int(len(keys) * self.counters_per_key))
-        merged.merge(keys)
-        return send_marks(inbox, senders, merged.estimate(keys) > 1)
+        return send_marks(inbox, senders, seem_repeated(keys, self.counters_per_key))
 
     def report(self, documents: pa.Table, inbox: pa.Table) -> pa.Table:
         block = Block(documents, self.window_words)
-        (high, low), bounds = block.digests()
-        addresses = self._addresses(high)
+        addresses = self._addresses(block)
         sent = sparse_sketch(addresses)
-        suspects = sent[receive_marks(inbox, sent >> 32)]
-        windows = np.flatnonzero(pc.is_in(addresses, pa.array(suspects)))
+        windows = _places_of(sent.compress(receive_marks(inbox, sent >> 32)), addresses)
         doc_ids = block.doc_ids.fill_null(np.iinfo(np.int64).max).to_numpy()
-        owners = doc_ids[np.searchsorted(bounds, windows, "right") - 1]
-        found = np.rec.fromarrays([high[windows], low[windows], windows, owners], _OCCURRENCE)
+        owners = doc_ids[block.owners(windows)]
+        found = np.rec.fromarrays([*block.digests(windows), windows, owners], _OCCURRENCE)
 
         # In the order of their windows, occurrences compress better than in that of their digests.
         is_first = _is_earliest(found)
-        first, later = found[is_first], found[~is_first]
-        shards = self._addresses(first["high"]) >> 32
-        by_shard = np.argsort(shards, kind="stable")
-        open_cases = send(documents, shards[by_shard], first[by_shard])
-        # Repeats within the block are settled. The shard with its number just hands them back.
-        settled = send(documents, np.full(len(later), number_of(documents)), later["window"])
+        first, later = np.flatnonzero(is_first), found["window"][~is_first]
+        by_shard = np.sort(self._shards(found["high"][first]) << 32 | first.astype(_WINDOW))
+        open_cases = send(documents, by_shard >> 32, found.take(by_shard.astype(_WINDOW)))
+        # Repeats within the block are settled. The group with its number just hands them back.
+        settled = send(documents, np.full(len(later), number_of(documents)), later)
         is_settled = np.repeat([False, True], [len(open_cases), len(settled)])
         return pa.concat_tables([open_cases, settled]).append_column("is_settled", [is_settled])
 
@@ -138,14 +137,44 @@ class _Steps:
     def remove(self, documents: pa.Table, inbox: pa.Table) -> pa.Table:
         return Block(documents, self.window_words).without(receive(inbox, _WINDOW)[1])
 
-    def _addresses(self, digests: np.ndarray) -> np.ndarray:
-        """The number of a shard, above the window's key in that shard's sketch."""
-        return ((digests >> 32) * self.n_shards >> 32) << 32 | digests.astype(_KEY)
+    def _shards(self, hashes: np.ndarray) -> np.ndarray:
+        return (hashes >> 32) * self.n_shards >> 32
+
+    def _addresses(self, block: Block) -> np.ndarray:
+        """For each window the number of a shard, above its key in that shard's sketch."""
+        hashes = block.rough_hashes()
+        for part in cache_sized(hashes):
+            hashes[part] = self._shards(hashes[part]) << 32 | hashes[part].astype(_KEY)
+        return hashes
+
+
+def _places_of(suspects: np.ndarray, addresses: np.ndarray) -> np.ndarray:
+    """Where the suspects stand among the addresses. A table of their last bits rules out most."""
+    mask = 2 ** (8 * len(suspects)).bit_length() - 1
+    is_taken = np.zeros(mask + 1, bool)
+    is_taken[suspects.view(np.int64) & mask] = True
+    places = np.flatnonzero(is_taken.take(addresses.view(np.int64) & mask))
+    return places.compress(pd.Index(addresses[places]).isin(suspects))
 
 
 def _is_earliest(found: np.ndarray) -> np.ndarray:
     """Which occurrences are the first of their digest. Those of a document must come in order."""
-    order = np.lexsort([found["doc_id"], found["low"], found["high"]])
-    is_first = np.ones(len(order), bool)
-    is_first[order[1:]] = (np.diff(found["high"][order]) | np.diff(found["low"][order])) != 0
+    high, low, doc_ids = (found[name].copy() for name in ("high", "low", "doc_id"))
+    # One half brings equal digests together, unless different digests share it.
+    order = np.argsort(high)
+    high, low = high.take(order), low.take(order)
+    if ((high[1:] == high[:-1]) & (low[1:] != low[:-1])).any():
+        by_both = np.lexsort([low, high])
+        order, low = order[by_both], low[by_both]
+    is_new = np.ones(len(order), bool)
+    is_new[1:] = (high[1:] != high[:-1]) | (low[1:] != low[:-1])
+    starts, runs = np.flatnonzero(is_new), np.cumsum(is_new) - 1
+
+    def is_least(values: np.ndarray) -> np.ndarray:
+        least = values[starts]
+        np.minimum.at(least, runs, values)
+        return values == least.take(runs)
+
+    is_first = np.empty(len(order), bool)
+    is_first[order] = is_least(np.where(is_least(doc_ids.take(order)), order, len(order)))
     return is_first

@@ -1,87 +1,139 @@
 """The windows of consecutive words in a block of documents, as one task sees them."""
 
-import re
-from itertools import compress
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from xxhash import xxh3_128_digest
 
-from crosstally.llm.arrays import bounds_of, portions, scramble, split_words
+from crosstally.llm.arrays import bounds_of, cache_sized, cut_bytes, join_bytes, scramble
 
-_PORTION_BYTES = 2**22
-_WORD_AND_SPACE = re.compile(rb"\S+\s*")
 _SPANS = pa.list_(pa.struct([("start", pa.int64()), ("length", pa.int64())]))
+_FIRST_BYTES = np.array([2 ** (8 * n) - 1 for n in range(9)], np.uint64)
 
 
 class Block:
-    """Documents in the order of their ids, with their windows numbered in that order."""
+    """Documents in the order of their ids, with their windows numbered in that order.
+
+    Words are known by their edges in the bytes of all texts. Only those that are digested are cut
+    out.
+    """
 
     def __init__(self, documents: pa.Table, window_words: int):
         ordered = documents.sort_by([("doc_id", "ascending"), ("text", "ascending")])
         self.doc_ids = ordered["doc_id"].combine_chunks()
-        self.texts = ordered["text"].combine_chunks()
         self.window_words = window_words
 
-    def digests(self, halves: int = 2) -> tuple[np.ndarray, np.ndarray]:
-        """The halves of the windows' 128-bit digests as rows, and each document's bounds there."""
-        digests, counts = [], []
-        for portion in portions(self.texts, _PORTION_BYTES):
-            words, bounds = split_words(self.texts[portion])
-            counts.append(self._count_windows(np.diff(bounds)))
-            skipped = np.repeat(bounds[:-1] - bounds_of(counts[-1])[:-1], counts[-1])
-            starts = np.arange(len(skipped)) + skipped
-
-            coded = words.cast(pa.binary()).dictionary_encode()
-            hashes = b"".join(map(xxh3_128_digest, coded.dictionary.to_numpy(False)))
-            by_half = np.frombuffer(hashes, "<u8").reshape(-1, 2).T[:halves]
-            codes = coded.indices.to_numpy()
-            digests.append(np.array([self._roll(half[codes])[starts] for half in by_half]))
-        return np.concatenate(digests, axis=1), bounds_of(np.concatenate(counts))
+        # The spaces end a text's last word, and let eight bytes be read at the start of any word.
+        texts = ordered["text"].cast(pa.string())
+        padded = pc.binary_join_element_wise(texts, "", " " * 8).combine_chunks()
+        self._bytes = join_bytes(padded)
+        text_bounds = bounds_of(pc.binary_length(padded).to_numpy()).astype(np.int32)
+        self._text_starts, self._text_ends = text_bounds[:-1], text_bounds[1:] - 8
+        self._edges = _word_edges(self._bytes)
+        self._word_bounds = np.searchsorted(self._edges, text_bounds) // 2
+        self._n_words = np.diff(self._word_bounds)
+        self._window_bounds = bounds_of(np.maximum(self._n_words - window_words + 1, 0))
+
+    def rough_hashes(self) -> np.ndarray:
+        """A cheap hash of every window, blind to the middle of words of more than 16 bytes."""
+        starts, ends = self._edges[::2], self._edges[1::2]
+        eights = np.ndarray(len(self._bytes) - 7, "<u8", self._bytes, strides=(1,))
+        hashes = self._roll(len(starts), lambda part: _hash_ends(eights, starts[part], ends[part]))
+        n_windows = np.diff(self._window_bounds)
+        return np.delete(hashes, _ranges(self._word_bounds[:-1] + n_windows, self._word_bounds[1:]))
+
+    def digests(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The two halves of the 128-bit digests of the windows with these ascending numbers."""
+        _, starts, ends = self._covered(windows)
+        words = cut_bytes(self._bytes, self._edges) if len(windows) else pa.array([], pa.binary())
+        coded = words.take(2 * _ranges(starts, ends)).dictionary_encode()
+        hashes = b"".join(map(xxh3_128_digest, coded.dictionary.to_numpy(False)))
+        codes = coded.indices.to_numpy()
+        steps = np.minimum(np.diff(self._first_words(windows)), self.window_words)
+        firsts = bounds_of(steps)[: len(windows)]
+
+        def of_windows(half: np.ndarray) -> np.ndarray:
+            return self._roll(len(codes), lambda part: half.take(codes[part]))[firsts]
+
+        return tuple(map(of_windows, np.frombuffer(hashes, "<u8").reshape(-1, 2).T.copy()))
+
+    def owners(self, windows: np.ndarray) -> np.ndarray:
+        """The place in the block of the document of each of these ascending windows."""
+        counts = np.diff(np.searchsorted(windows, self._window_bounds))
+        return np.repeat(np.arange(len(counts)), counts)
 
     def without(self, windows: np.ndarray) -> pa.Table:
         """The documents without the words that the windows with these numbers cover."""
-        texts = self.texts.cast(pa.large_binary()).to_pylist()
-        n_words = np.array([len(text.split()) for text in texts])
-        bounds = bounds_of(self._count_windows(n_words))
-        windows = np.sort(windows).astype(np.int64)
-        by_text = np.split(windows, np.searchsorted(windows, bounds[1:-1]))
-        spans = [self._covered(own - first) for own, first in zip(by_text, bounds)]
+        owners, starts, ends = self._covered(np.sort(windows).astype(np.int64))
+        bounds = np.searchsorted(owners, np.arange(len(self._word_bounds)))
+        spans = pa.StructArray.from_arrays(
+            [starts - self._word_bounds[owners], ends - starts], ["start", "length"]
+        )
+
+        # A cut runs up to the next word, or to the end of its text.
+        cut_starts, cut_ends = self._edges[2 * starts], self._text_ends[owners]
+        has_next = ends < self._word_bounds[owners + 1]
+        cut_ends[has_next] = self._edges[2 * ends[has_next]]
+        edges = np.sort(np.concatenate([self._text_starts, cut_starts, cut_ends, self._text_ends]))
+        kept = cut_bytes(self._bytes, edges).take(np.arange(0, len(edges), 2))
+        n_cut = np.diff(bounds_of(cut_ends - cut_starts)[bounds])
+        texts = cut_bytes(join_bytes(kept), bounds_of(self._text_ends - self._text_starts - n_cut))
         columns = {
             "doc_id": self.doc_ids,
-            "n_words": n_words,
-            "n_removed": [sum(length for _, length in own) for own in spans],
-            "removed": pa.array(spans, _SPANS),
-            "text": pa.array(map(_cut, texts, spans), pa.binary()).view(pa.string()),
+            "n_words": self._n_words,
+            "n_removed": np.diff(bounds_of(ends - starts)[bounds]),
+            "removed": pa.ListArray.from_arrays(bounds.astype(np.int32), spans, _SPANS),
+            "text": texts.view(pa.string()),
         }
         return pa.table(columns)
 
-    def _count_windows(self, n_words: np.ndarray) -> np.ndarray:
-        return np.maximum(n_words - self.window_words + 1, 0)
-
-    def _roll(self, hashes: np.ndarray) -> np.ndarray:
+    def _roll(self, n_words: int, hash_words: Callable[[slice], np.ndarray]) -> np.ndarray:
         """From a hash of each word to one of the window that starts there, doubling the span."""
-        span = 1
-        while step := min(span, self.window_words - span):
-            hashes = scramble(hashes[:-step] + np.uint64(span)) + hashes[step:]
-            span += step
-        return hashes
-
-    def _covered(self, starts: np.ndarray) -> list[tuple[int, int]]:
-        """The start and length of each run of words that windows with ascending starts cover."""
-        if not len(starts):
-            return []
-        gaps = np.flatnonzero(np.diff(starts) > self.window_words)
-        firsts, lasts = starts[np.append(0, gaps + 1)], starts[np.append(gaps, -1)]
-        return list(zip(firsts.tolist(), (lasts + self.window_words - firsts).tolist()))
-
-
-def _cut(text: bytes, spans: list[tuple[int, int]]) -> bytes:
-    if not spans:
-        return text
-    words = _WORD_AND_SPACE.findall(text)
-    is_kept = np.ones(len(words), bool)
-    for start, length in spans:
-        is_kept[start : start + length] = False
-    indent = text[: len(text) - len(text.lstrip())]
-    return indent + b"".join(compress(words, is_kept.tolist()))
+        rolled = np.zeros(n_words, np.uint64)
+        for part in cache_sized(rolled):
+            hashes, span = hash_words(slice(part.start, part.stop + self.window_words - 1)), 1
+            while step := min(span, self.window_words - span):
+                hashes = scramble(hashes[:-step] + np.uint64(span)) + hashes[step:]
+                span += step
+            rolled[part][: len(hashes)] = hashes
+        return rolled
+
+    def _first_words(self, windows: np.ndarray) -> np.ndarray:
+        return windows + (self._word_bounds - self._window_bounds)[self.owners(windows)]
+
+    def _covered(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The document, start and end of each run of words that ascending windows cover."""
+        owners, starts = self.owners(windows), self._first_words(windows)
+        is_bound = np.ones(len(windows) + 1, bool)
+        is_bound[1:-1] = (np.diff(starts) > self.window_words) | (owners[1:] != owners[:-1])
+        is_first, is_last = is_bound[:-1], is_bound[1:]
+        return owners[is_first], starts[is_first], starts[is_last] + self.window_words
+
+
+def _word_edges(data: np.ndarray) -> np.ndarray:
+    """Where each word starts and ends, in turn, in bytes that end in white space."""
+    edges, was_space = [], True
+    for part in cache_sized(data):
+        is_space = (data[part] == 0x20) | (data[part] >= 0x09) & (data[part] <= 0x0D)
+        changes = np.flatnonzero(np.diff(is_space, prepend=was_space))
+        edges.append(changes.astype(np.int32) + part.start)
+        was_space = is_space[-1]
+    return np.concatenate(edges)
+
+
+def _hash_ends(eights: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of each word's first and last eight bytes, given the eight at every position."""
+    lengths = ends - starts
+    hashes = eights[starts.astype(np.intp)] & _FIRST_BYTES.take(lengths, mode="clip")
+    long = np.flatnonzero(lengths > 8)
+    tails = eights[ends[long].astype(np.intp) - 8] + lengths[long].astype(np.uint64)
+    hashes[long] += scramble(tails)
+    return scramble(hashes)
+
+
+def _ranges(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The numbers from each start up to its end, end to end."""
+    bounds = bounds_of(ends - starts)
+    return np.arange(bounds[-1]) + np.repeat(starts - bounds[:-1], ends - starts)

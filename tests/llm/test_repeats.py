@@ -1,12 +1,16 @@
 import hashlib
 import random
+from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from xxhash import xxh3_128_digest
 
-from crosstally.llm.count_min import CountMinSketch, sparse_sketch
+from crosstally.llm.corpus import single_spaced
+from crosstally.llm.count_min import CountMinSketch, seem_repeated, sparse_sketch
 from crosstally.llm.queries import repeated_passages
-from crosstally.llm.repeats import remove_repeated_passages
+from crosstally.llm.repeats import _OCCURRENCE, _is_earliest, _Steps, remove_repeated_passages
 from tests.llm.texts import ODD_TEXTS, prose, stored_rows, words
 from tests.support.compare import assert_same_rows
 from tests.support.plans import executed
@@ -45,6 +49,36 @@ def test_merged_sketches_never_underestimate_and_seldom_overestimate():
     assert (merged.estimate(keys[counts == 1]) > 1).mean() < 0.02
 
 
+def test_a_sketch_in_sections_misses_no_repeat_and_stays_selective():
+    singles = np.unique(np.random.default_rng(2).integers(2**32, size=100_000, dtype=np.uint32))
+    keys = np.concatenate([singles, singles[::10], [singles[1]] * 255])
+    is_repeated = np.isin(keys, keys[len(singles) :])
+    marks = seem_repeated(keys, 4)
+    assert marks[is_repeated].all()
+    assert marks[~is_repeated].mean() < 0.02
+
+
+def test_only_the_words_of_suspect_windows_are_digested(monkeypatch):
+    digested = []
+
+    def counting(word: bytes) -> bytes:
+        digested.append(word)
+        return xxh3_128_digest(word)
+
+    monkeypatch.setattr("crosstally.llm.windows.xxh3_128_digest", counting)
+    texts = [" ".join(f"w{n}" for n in range(*ends)) for ends in [(0, 50_000), (16_370, 16_400)]]
+    block = pa.table({"doc_id": [1, 2], "text": texts, "number": [0, 0]})
+    steps = _Steps(window_words=20, n_shards=1, counters_per_key=4)
+    occurrences = steps.report(block, steps.estimate(steps.sketch(block)))
+    assert steps.remove(block, steps.group(occurrences))["n_removed"].to_pylist() == [0, 30]
+    assert len(digested) < 50_000 / 4
+
+
+def test_digests_that_share_one_half_are_told_apart():
+    rows = [(1, 1, 0, 5), (1, 2, 1, 5), (1, 1, 0, 3), (1, 1, 1, 3), (2, 2, 0, 9), (1, 2, 1, 9)]
+    assert np.flatnonzero(_is_earliest(np.array(rows, _OCCURRENCE))).tolist() == [1, 2, 4]
+
+
 def test_a_hot_key_is_shipped_twice_at_most():
     assert sparse_sketch(np.array([7] * 1000 + [3, 9, 9])).tolist() == [3, 7, 7, 9, 9]
 
@@ -66,6 +100,17 @@ def test_odd_long_and_repeated_rows_match_brute_force(table):
     assert_same_rows(spelled_out(remove_repeated_passages(table(rows))), brute_force(rows))
 
 
+def test_long_words_that_differ_only_in_the_middle_are_no_repeats(table):
+    rows = [(n, f"see aaaaaaaaa{n % 50:02}zzzzzzzzz now") for n in range(60)]
+    assert_same_rows(spelled_out(remove_repeated_passages(table(rows), 3)), brute_force(rows, 3))
+
+
+def test_any_white_space_becomes_one_space(table):
+    texts = [*ODD_TEXTS, *map("".join, product("é \t\n\v\f\r\x1c\xa0", repeat=4))]
+    found = table(enumerate(texts)).select("doc_id", single_spaced("text"))
+    assert_same_rows(found, [(n, " ".join(words(text))) for n, text in enumerate(texts)])
+
+
 def test_the_layout_of_what_stays_is_kept(table):
     remains = remove_repeated_passages(table([(1, "a b\tc "), (2, " x\n\na  b c y\n z")]), 3)
     assert_same_rows(remains.select("doc_id", "text"), [(1, "a b\tc "), (2, " x\n\ny\n z")])
